@@ -22,7 +22,7 @@ from gradtrail.session import checkpoint
 # Tasks carry the arithmetic with them, so the executors do not need this package installed.
 cloudpickle.register_pickle_by_value(newton)
 
-_FIT = StructType.fromDDL("coefficients array<double>, total_loss double, right double")
+_FIT = "coefficients array<double>, total_loss double, right double"
 _NO_FIT = (None, None, None)
 
 
@@ -75,7 +75,7 @@ def fit_logistic(rows: DataFrame, keys: Sequence[str], features: Sequence[str],
 
 
 def _fit_schema(points: DataFrame, keys: Sequence[str]) -> StructType:
-    return StructType([*(points.schema[key] for key in keys), *_FIT])
+    return StructType([*(points.schema[key] for key in keys), *StructType.fromDDL(_FIT)])
 
 
 def _fit_in_tasks(points: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -27,7 +27,7 @@ class Measure(NamedTuple):
     over: Callable[[Column | str, WindowSpec], Column]
     # The aggregate that stands for a whole slice.
     summarise: Callable[[Column | str], Column]
-    # The answer from the row's own slice, completed by the one from the other slices.
+    # The answer from the row's own slice, completed by that from the other slices (null if none).
     combine: Callable[[Column, Column, WindowSpec], Column]
 
 
@@ -52,7 +52,7 @@ def _neighbour(value: Column | str, step: Callable[..., Column], edge: Callable[
 
 def sum_before(value: Column | str) -> Measure:
     """The sum of ``value`` over all earlier rows; 0 in the first row."""
-    return Measure(value, over=_sum_before, summarise=F.sum, combine=lambda own, others, _: own + others)
+    return Measure(value, _sum_before, F.sum, combine=lambda own, others, _: own + F.zeroifnull(others))
 
 
 def _sum_before(value: Column | str, window: WindowSpec) -> Column:
