@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gradtrail.session import checkpoint
+from gradtrail.session import checkpoint, write_and_reread
 
 
 def component_roots(links: DataFrame) -> DataFrame:
@@ -19,7 +19,7 @@ def component_roots(links: DataFrame) -> DataFrame:
     """
     edges = checkpoint(_downward(links))
     while not _only_stars(edges):
-        edges = checkpoint(_small_star(_large_star(edges)))
+        edges = write_and_reread(_small_star(_large_star(edges)))
     return edges
 
 

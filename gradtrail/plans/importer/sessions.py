@@ -59,19 +59,21 @@ def unusable_rows(rows: DataFrame) -> DataFrame:
     return _with_problems(rows).dropna(subset="problem")
 
 
+def _relevant_rows(rows: DataFrame) -> DataFrame:
+    """An unusable row may still confirm its student. It is kept without a college, and so sorts out of the way."""
+    rows = _with_problems(rows).where("student_id IS NOT NULL AND (problem IS NULL OR record_found_y_n = 'Y')")
+    return rows.withColumn("nces_id", F.expr("if(problem IS NULL, nces_id, NULL)"))
+
+
 def combine_sessions(rows: DataFrame, gaps: Sequence[int] = (GAP_DAYS,)) -> Timelines:
     """Combine import rows into sessions, once for each allowed gap in days (column ``gap_days``).
 
     A session ends before a row that starts more than the gap after the row before it ended, or that
     follows an award without being one. Students whom the registry never confirmed are left out.
     """
-    rows = _with_problems(rows).where("student_id IS NOT NULL AND (problem IS NULL OR record_found_y_n = 'Y')")
-    # An unusable row may still confirm its student. Without a college it sorts last, out of the way.
-    rows = rows.withColumn("nces_id", F.expr("if(problem IS NULL, nces_id, NULL)"))
     students = Timelines.of(rows.withColumn("gap_days", F.explode(F.lit(list(gaps)))), "student_id", "gap_days")
-
     in_order = ["nces_id", "start_date", "row_id"]
-    students = students.scan(
+    students = students.transform(_relevant_rows).scan(
         in_order,
         confirmed=group_max(F.col("record_found_y_n") == "Y"),
         previous_end=previous("end_date"),

@@ -2,24 +2,23 @@
 
 The matching is greedy. Pairs are taken in order of rule, then latest imported start, greatest session
 and greatest enrollment, unless one of their sides is taken already. Only rows of one contact and college
-compete, and nearly every such group is tiny, so its pairs are listed and walked in one array. A crowded
-group gets the same result without its pairs ever being listed, and without being gathered in one task.
+compete, and nearly every such group is tiny, so its pairs are listed and walked in one array. The groups
+are counted first: a crowded one gets the same result without its pairs being listed, and an oversized one
+without being gathered in one task.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gradtrail.operators.skew import broadcast_if_small, max_group_rows
-from gradtrail.operators.slices import number_rows
-from gradtrail.plans.merge.cases import NEAR_FROM, NEAR_TO, RULES, Rule, match_rank
-from gradtrail.session import checkpoint
+from gradtrail.plans.merge.cases import GROUP, match_rank
+from gradtrail.plans.merge.crowded import match_across_tasks, match_in_one_task
 from gradtrail.vocabulary import NO_ID
 
-GROUP = ["contact_id", "account_id"]
 PAIR_COLUMNS = ("session_id", "enrollment_id", *GROUP, "start_offset", "match_rank")
 
 
@@ -30,9 +29,12 @@ def _side(rows: DataFrame, key: str, side: str) -> DataFrame:
     )
 
 
+def _start_offset() -> Column:
+    return F.datediff("crm_start", "import_start")
+
+
 def _ranked_pairs(sessions: DataFrame, stays: DataFrame) -> DataFrame:
-    ranking = {"start_offset": F.datediff("crm_start", "import_start"), "match_rank": match_rank()}
-    return sessions.join(stays, GROUP).withColumns(ranking)
+    return sessions.join(stays, GROUP).withColumns({"start_offset": _start_offset(), "match_rank": match_rank()})
 
 
 def candidate_pairs(imported: DataFrame, enrollments: DataFrame) -> DataFrame:
@@ -45,15 +47,25 @@ def assign(imported: DataFrame, enrollments: DataFrame) -> DataFrame:
     """The matched pairs. Both inputs are read more than once, so they should be tables or checkpoints."""
     sessions, stays = _side(imported, "session_id", "import"), _side(enrollments, "enrollment_id", "crm")
     sides = sessions.selectExpr(*GROUP, "true AS imported").union(stays.selectExpr(*GROUP, "false"))
-    sizes = sides.groupBy(*GROUP).agg(F.expr("double(count_if(imported)) * count_if(NOT imported) AS pairs"))
-    crowded = sizes.where(F.col("pairs") > max_group_rows(imported.sparkSession)).select(*GROUP)
+    limit = max_group_rows(imported.sparkSession)
+    sizes = sides.groupBy(*GROUP).agg(F.expr("count_if(imported) AS sessions"), F.expr("count_if(NOT imported) AS stays"))
+    crowded = sizes.where(f"double(sessions) * stays > {limit}")
     if crowded.isEmpty():
         return _walk_pairs(sessions, stays)
 
+    def both_sides(groups: DataFrame, how: str) -> tuple[DataFrame, DataFrame]:
+        return sessions.join(groups, GROUP, how), stays.join(groups, GROUP, how)
+
     crowded = broadcast_if_small(crowded)
-    ordinary = _walk_pairs(sessions.join(crowded, GROUP, "anti"), stays.join(crowded, GROUP, "anti"))
-    by_rule = _match_rule_by_rule(sessions.join(crowded, GROUP, "semi"), stays.join(crowded, GROUP, "semi"))
-    return reduce(DataFrame.unionByName, by_rule, ordinary)
+    fits_one_task = F.greatest("sessions", "stays") <= limit
+    pairs = match_in_one_task(*both_sides(crowded.where(fits_one_task), "semi"))
+    if not (oversized := crowded.where(~fits_one_task)).isEmpty():
+        pairs = reduce(DataFrame.union, match_across_tasks(*both_sides(oversized, "semi")), pairs)
+
+    crowded_sessions, crowded_stays = both_sides(crowded, "semi")
+    pairs = pairs.join(crowded_sessions, "session_id").join(crowded_stays.drop(*GROUP), "enrollment_id")
+    pairs = pairs.withColumn("start_offset", _start_offset()).select(*PAIR_COLUMNS)
+    return _walk_pairs(*both_sides(crowded, "anti")).union(pairs)
 
 
 def _walk_pairs(sessions: DataFrame, stays: DataFrame) -> DataFrame:
@@ -64,60 +76,3 @@ def _walk_pairs(sessions: DataFrame, stays: DataFrame) -> DataFrame:
                       taken, array_append(taken, pair)))"""
     groups = _ranked_pairs(sessions, stays).groupBy(*GROUP).agg(F.expr(best_first).alias("pairs"))
     return groups.selectExpr(*GROUP, f"inline({taken})").select(*PAIR_COLUMNS)
-
-
-def _match_rule_by_rule(sessions: DataFrame, stays: DataFrame) -> list[DataFrame]:
-    matched = []
-    sessions, stays = checkpoint(sessions), checkpoint(stays)
-    for rule in RULES:
-        pairs = _match_under(rule, sessions, stays)
-        if pairs is None:
-            continue
-        matched.append(pairs)
-        sessions = checkpoint(sessions.join(pairs, "session_id", "anti"))
-        stays = checkpoint(stays.join(pairs, "enrollment_id", "anti"))
-        if sessions.isEmpty() or stays.isEmpty():
-            break
-    return matched
-
-
-def _match_under(rule: Rule, sessions: DataFrame, stays: DataFrame) -> DataFrame | None:
-    """The greedy matching under one rule, found by deferred acceptance; None if the rule pairs nothing.
-
-    The sessions that start on one day are that day's seats. Each stay queues for the latest day within its
-    reach, greatest id first, and one that finds no seat moves on to the next earlier day. Both sides rank
-    each other as the greedy order does, so the outcome is the greedy one. A rule that ignores the starts
-    has a single day.
-    """
-
-    def eligible(rows: DataFrame, side: str) -> DataFrame:
-        pool = ", ".join([*GROUP, *(f"{side}_{field} AS {field}" for field in rule.equal)])
-        day = f"unix_date({side}_start)" if rule.near else "0"
-        return rows.where(rule.admits(side)).withColumns({"pool": F.expr(f"struct({pool})"), "day": F.expr(day)})
-
-    back, ahead = (NEAR_TO, -NEAR_FROM) if rule.near else (0, 0)
-    seats = eligible(sessions, "import")
-    days = seats.groupBy("pool", "day").agg(F.count("*").alias("seats"))
-    # For every day that a stay can ask for, the nearest day with seats on or before it.
-    nearest = days.withColumn("next_day", F.lead("day").over(Window.partitionBy("pool").orderBy("day"))).selectExpr(
-        "pool", "day", "seats", f"explode(sequence(day, least(day + {back + ahead}, next_day - 1))) AS wanted"
-    )
-
-    def queue_up(rows: DataFrame, wanted: str) -> DataFrame:
-        asking = rows.selectExpr("pool", "enrollment_id", "crm_start", "earliest", f"{wanted} AS wanted")
-        return checkpoint(asking.join(nearest, ["pool", "wanted"]).where("day >= earliest"))
-
-    queues = queue_up(eligible(stays, "crm").withColumn("earliest", F.col("day") - back), f"day + {ahead}")
-    if queues.isEmpty():
-        return None
-    while True:
-        places = number_rows(queues, ["pool", "day"], [F.desc("enrollment_id")], "seat")
-        seated = places.where("seat <= seats")
-        moving_on = queue_up(places.where("seat > seats"), "day - 1")
-        if moving_on.isEmpty():
-            break
-        queues = seated.drop("seat").unionByName(moving_on)
-
-    seats = number_rows(seats, ["pool", "day"], [F.desc("import_start"), F.desc("session_id")], "seat")
-    ranking = {"start_offset": F.datediff("crm_start", "import_start"), "match_rank": F.lit(rule.rank)}
-    return checkpoint(seats.join(seated, ["pool", "day", "seat"]).withColumns(ranking).select(*PAIR_COLUMNS))

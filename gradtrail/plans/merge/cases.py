@@ -22,6 +22,9 @@ from gradtrail.vocabulary import (
     WITHDREW,
 )
 
+# Only rows that agree in these columns can be paired.
+GROUP = ["contact_id", "account_id"]
+
 # Two starts are near if the CRM's lies from 59 days before to 130 days after the imported one.
 NEAR_FROM, NEAR_TO = -59, 130
 
@@ -47,6 +50,18 @@ class Rule:
         equal = [f"import_{field} <=> crm_{field}" for field in self.equal]
         return " AND ".join([self.admits("import"), self.admits("crm"), *near, *equal])
 
+    def day(self, side: str) -> str:
+        return f"unix_date({side}_start)" if self.near else "0"
+
+    def pool(self, side: str) -> str:
+        """SQL for a text of the fields that have to be equal; null for a row that the rule cannot pair."""
+        fields = ", ".join(f"string({side}_{field})" for field in self.equal)
+        return f"if({self.admits(side)} AND {self.day(side)} IS NOT NULL, to_json(array({fields})), NULL)"
+
+    def reach(self) -> tuple[int, int]:
+        """How many days before and after a stay's ``day`` its session's may lie."""
+        return (NEAR_TO, -NEAR_FROM) if self.near else (0, 0)
+
 
 def _near(rank: int, description: str, imported: tuple[str, ...], crm: tuple[str, ...]) -> Rule:
     return Rule(rank, description, near=True, import_statuses=imported, crm_statuses=crm)

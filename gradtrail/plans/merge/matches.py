@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from gradtrail.functions.text import starts_with_any
 from gradtrail.plans.crm.enrollments import FIELDS, plausible_type, typed_enrollments, with_account
 from gradtrail.plans.merge import cases
-from gradtrail.plans.merge.assignment import GROUP, assign
-from gradtrail.plans.merge.cases import in_cases
+from gradtrail.plans.merge.assignment import assign
+from gradtrail.plans.merge.cases import GROUP, in_cases
 from gradtrail.session import checkpoint
 from gradtrail.sources.tables import Crm
 from gradtrail.vocabulary import COORDINATOR_SOURCE, EMPLOYMENT, MILITARY, TRANSCRIPT_SOURCE

@@ -20,6 +20,12 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Rows are narrow and compress tenfold, so small splits and partitions are still worth a task each.
+    "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # A job has more generated classes than the default cache holds, and no other session to isolate them from.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every expression takes longer than planning these jobs.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -55,6 +61,17 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def write_and_reread(rows: DataFrame) -> DataFrame:
+    """Cut the lineage of ``rows`` with a table in the shared folder, for use in loops that join.
+
+    A checkpoint inherits the size estimate of its plan. Every join multiplies such estimates, so after a
+    few dozen passes they have millions of digits and planning stalls. A table has a real size.
+    """
+    path = scratch_folder(rows.sparkSession, "pass")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The partition count to ask for ahead of work that is far larger than the bytes being shuffled."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
