@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gradtrail.operators.skew import broadcast_if_small
-from gradtrail.session import checkpoint
+from gradtrail.session import checkpoint, shuffle_partitions
 
 GROUP, SLICE, POSITION = "_group", "_slice", "_position"
 
@@ -83,37 +83,53 @@ def nulls_last(order: Sequence[Column | str]) -> list[Column]:
     return [F.asc_nulls_last(key) if isinstance(key, str) else key for key in order]
 
 
-def _cut_into_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """Slice bounds come from a sample, so they are fixed by a checkpoint before anything relies on them."""
-    ordering = nulls_last([*keys, *order])
-    in_order = rows.repartitionByRange(*ordering).sortWithinPartitions(*ordering)
-    sliced = checkpoint(in_order.withColumns({SLICE: F.spark_partition_id(), POSITION: F.monotonically_increasing_id()}))
-    return sliced.withColumn(GROUP, F.struct(*keys))
+def _cut_into_slices(rows: DataFrame, ordering: Sequence[Column | str], slices: int | None = None) -> DataFrame:
+    """Add each row's slice and a position that rises with ``ordering``. Without ``slices``, size decides their number.
+
+    Slice bounds come from a sample, so they are fixed by a checkpoint before anything relies on them.
+    """
+    ordering = nulls_last(ordering)
+    ranges = rows.repartitionByRange(slices, *ordering) if slices else rows.repartitionByRange(*ordering)
+    places = {SLICE: F.spark_partition_id(), POSITION: F.monotonically_increasing_id()}
+    return checkpoint(ranges.sortWithinPartitions(*ordering).withColumns(places))
 
 
 def scan_in_slices(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], measures: Mapping[str, Measure]
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], *stages: Mapping[str, Measure]
 ) -> DataFrame:
-    """Add ``measures`` over the groups of ``keys``. ``order`` must leave no ties within a group."""
-    sliced = _cut_into_slices(rows, keys, order)
-    summaries = sliced.groupBy(GROUP, SLICE).agg(*(m.summarise(m.value).alias(name) for name, m in measures.items()))
-
+    """Add measures over the groups of ``keys``; those of a later stage may use those of an earlier one.
+
+    ``order`` must leave no ties within a group.
+    """
+    slices = shuffle_partitions(rows.sparkSession)
+    sliced = _cut_into_slices(rows, [*keys, *order], slices)
+    # Spark does not know that the checkpoint is partitioned by slice. Hashing would stack slices in one task.
+    scanned = sliced.repartitionById(slices, SLICE)
+    window = Window.partitionBy(SLICE, *keys).orderBy(POSITION)
+    for measures in stages:
+        carried = _from_other_slices(sliced, keys, measures)
+        results = (m.combine(m.over(m.value, window), F.col("_others")[n], window).alias(n) for n, m in measures.items())
+        joined = scanned.withColumn(GROUP, F.struct(*keys)).join(carried, [GROUP, SLICE], "left")
+        sliced = scanned = joined.select(*scanned.columns, *results)
+    return scanned.drop(SLICE, POSITION)
+
+
+def _from_other_slices(sliced: DataFrame, keys: Sequence[str], measures: Mapping[str, Measure]) -> DataFrame:
+    """What the other slices of a group contribute to each of its slices.
+
+    Only a slice's first and last group can reach beyond it, so at most two rows per slice are broadcast.
+    """
+    parts = sliced.groupBy(F.struct(*keys).alias(GROUP), SLICE)
+    summaries = parts.agg(*(m.summarise(m.value).alias(name) for name, m in measures.items()))
     group = Window.partitionBy(GROUP)
     others = F.struct(*(m.over(name, group.orderBy(SLICE)).alias(name) for name, m in measures.items()))
     carried = summaries.select(GROUP, SLICE, others.alias("_others"), F.count("*").over(group).alias("_slices"))
-    # Only a slice's first and last group reach beyond it, so at most two rows per slice are broadcast.
-    carried = F.broadcast(carried.where("_slices > 1").drop("_slices"))
-
-    window = Window.partitionBy(GROUP, SLICE).orderBy(POSITION)
-    results = (
-        m.combine(m.over(m.value, window), F.col("_others")[name], window).alias(name) for name, m in measures.items()
-    )
-    return sliced.join(carried, [GROUP, SLICE], "left").select(*rows.columns, *results)
+    return F.broadcast(checkpoint(carried.where("_slices > 1").drop("_slices")))
 
 
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:
     """Number each group's rows from 1, as a bigint. ``order`` must leave no ties within a group."""
-    sliced = _cut_into_slices(rows, keys, order)
+    sliced = _cut_into_slices(rows, [*keys, *order]).withColumn(GROUP, F.struct(*keys))
     sizes = sliced.groupBy(GROUP, SLICE).agg(F.min(POSITION).alias("first"), F.count("*").alias("size"))
     earlier_rows = _sum_before("size", Window.partitionBy(GROUP).orderBy(SLICE))
     offsets = sizes.select(GROUP, SLICE, (earlier_rows - F.col("first") + 1).alias("_offset"))

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -53,17 +54,20 @@ class Timelines:
     def with_columns(self, **columns: Column) -> Timelines:
         return self.transform(lambda rows: rows.withColumns(columns))
 
-    def scan(self, order: Sequence[str], *, per: Sequence[str] = (), **measures: Measure) -> Timelines:
+    def scan(
+        self, order: Sequence[str], *, per: Sequence[str] = (), then: Mapping[str, Measure] | None = None, **measures: Measure
+    ) -> Timelines:
         """Add ``measures`` along each timeline, or along each of its parts with equal ``per`` columns.
 
-        ``order`` is ascending with nulls last and must leave no ties.
+        ``order`` is ascending with nulls last and must leave no ties. The measures in ``then`` may use the others.
         """
         keys = [*self.keys, *per]
         window = Window.partitionBy(*keys).orderBy(*nulls_last(order))
-        added = {name: measure.over(measure.value, window) for name, measure in measures.items()}
+        stages = [measures, then] if then else [measures]
+        windowed = [{name: m.over(m.value, window) for name, m in stage.items()} for stage in stages]
         return self._apply(
-            lambda rows: rows.repartition(*self.keys).withColumns(added),
-            lambda rows: scan_in_slices(rows, keys, order, measures),
+            lambda rows: reduce(DataFrame.withColumns, windowed, rows.repartition(*self.keys)),
+            lambda rows: scan_in_slices(rows, keys, order, *stages),
         )
 
     def look_up(self, table: DataFrame) -> Timelines:

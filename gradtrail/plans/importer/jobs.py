@@ -12,7 +12,8 @@ from gradtrail.defaults import GAP_DAYS
 from gradtrail.operators.timelines import Timelines
 from gradtrail.plans.importer import lookups, sessions
 from gradtrail.plans.importer.records import enrollment_records
-from gradtrail.session import run_together
+from gradtrail.plans.intake import detail_files
+from gradtrail.session import checkpoint, run_together
 from gradtrail.sources.snapshots import one_snapshot
 from gradtrail.sources.store import publish, write_table
 from gradtrail.sources.tables import Crm, Tables
@@ -32,16 +33,13 @@ class RegistryImport:
     college_list: DataFrame
     degree_list: DataFrame
     gap_days: int = GAP_DAYS
-    # The day on which statuses are judged; by default the snapshot's own date.
-    effective_date: date | None = None
 
     @classmethod
     def of_newest_snapshot(cls, tables: Tables, gap_days: int = GAP_DAYS) -> RegistryImport:
         return cls(one_snapshot(tables["registry_detail"]), tables["college_list"], tables["degree_list"], gap_days)
 
     def rows(self) -> DataFrame:
-        rows = sessions.import_rows(self.snapshot, self.college_list)
-        return rows.withColumn("verified_date", F.lit(self.effective_date)) if self.effective_date else rows
+        return sessions.import_rows(self.snapshot, self.college_list)
 
     def sessions(self) -> Timelines:
         return sessions.combine_sessions(self.rows(), [self.gap_days])
@@ -71,3 +69,23 @@ class RegistryImport:
             raise IncompleteLists(f"add the lines of missing_colleges.csv and missing_degrees.csv in {output} first")
         files = {"quarantine.csv": sessions.unusable_rows(self.rows()), RESULT_FILE: self.records(crm)}
         return publish(spark, output, files)[RESULT_FILE].read()
+
+
+def import_detail_file(
+    path: str,
+    college_list: DataFrame,
+    degree_list: DataFrame,
+    crm: Crm,
+    output: str,
+    effective_date: date,
+    gap_days: int = GAP_DAYS,
+    strict: bool = False,
+) -> DataFrame:
+    """Import a detail file straight from its CSV, judging who still attends as of ``effective_date``."""
+    parsed = checkpoint(detail_files.read_detail_file(college_list.sparkSession, path, effective_date))
+    if parsed.where("header_ok").isEmpty():
+        raise ValueError(f"{path} does not have the header of a detail file")
+    snapshot = detail_files.as_registry_detail(detail_files.accepted_records(parsed, "snapshot_date"))
+    records = RegistryImport(snapshot, college_list, degree_list, gap_days).run(crm, output, strict)
+    write_table(f"{output}/rejected_records.csv", detail_files.rejected_records(parsed))
+    return records

@@ -72,31 +72,28 @@ def combine_sessions(rows: DataFrame, gaps: Sequence[int] = (GAP_DAYS,)) -> Time
     follows an award without being one. Students whom the registry never confirmed are left out.
     """
     students = Timelines.of(rows.withColumn("gap_days", F.explode(F.lit(list(gaps)))), "student_id", "gap_days")
-    in_order = ["nces_id", "start_date", "row_id"]
+    opens = F.expr("""if(datediff(start_date, previous_end) > gap_days
+                         OR (previous_award IS NOT NULL AND grad_date IS NULL), 1, 0)""")
     students = students.transform(_relevant_rows).scan(
-        in_order,
+        ["nces_id", "start_date", "row_id"],
         confirmed=group_max(F.col("record_found_y_n") == "Y"),
         previous_end=previous("end_date"),
         previous_award=previous("grad_date"),
+        then={"opened_before": sum_before(opens), "position": sum_before(F.lit(1))},
     )
-    opens = F.expr("""if(datediff(start_date, previous_end) > gap_days
-                         OR (previous_award IS NOT NULL AND grad_date IS NULL), 1, 0)""")
-    students = students.scan(in_order, opened_before=sum_before(opens))
     return students.with_columns(session_no=F.col("opened_before") + opens).transform(_roll_up)
 
 
 def _roll_up(rows: DataFrame) -> DataFrame:
-    keys = ("student_id", "gap_days", "nces_id")
-    position = F.struct("start_date", "row_id")
     return (
         rows.where("confirmed AND nces_id IS NOT NULL")
-        .groupBy(*keys, "session_no")
+        .groupBy("student_id", "gap_days", "nces_id", "session_no")
         .agg(
-            F.min_by("row_id", position).alias("session_id"),
-            *(F.min_by(name, position).alias(name) for name in FROM_FIRST_ROW),
+            F.min_by("row_id", "position").alias("session_id"),
+            *(F.min_by(name, "position").alias(name) for name in FROM_FIRST_ROW),
             F.min("start_date").alias("start_date"),
             *(F.max(name).alias(name) for name in (*GREATEST_OF_ROWS, "verified_date")),
-            F.max_by("enrollment_status", position).alias("last_status"),
+            F.max_by("enrollment_status", "position").alias("last_status"),
             F.count("*").alias("source_rows"),
         )
         .drop("session_no")

@@ -9,6 +9,7 @@ without being gathered in one task.
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -17,9 +18,11 @@ from pyspark.sql import functions as F
 from gradtrail.operators.skew import broadcast_if_small, max_group_rows
 from gradtrail.plans.merge.cases import GROUP, match_rank
 from gradtrail.plans.merge.crowded import match_across_tasks, match_in_one_task
+from gradtrail.session import shuffle_partitions
 from gradtrail.vocabulary import NO_ID
 
 PAIR_COLUMNS = ("session_id", "enrollment_id", *GROUP, "start_offset", "match_rank")
+_TILE = ("sessions_strip", "stays_strip")
 
 
 def _side(rows: DataFrame, key: str, side: str) -> DataFrame:
@@ -33,23 +36,45 @@ def _start_offset() -> Column:
     return F.datediff("crm_start", "import_start")
 
 
-def _ranked_pairs(sessions: DataFrame, stays: DataFrame) -> DataFrame:
-    return sessions.join(stays, GROUP).withColumns({"start_offset": _start_offset(), "match_rank": match_rank()})
+def _ranked_pairs(sessions: DataFrame, stays: DataFrame, *also_equal: str) -> DataFrame:
+    pairs = sessions.join(stays, [*GROUP, *also_equal])
+    return pairs.withColumns({"start_offset": _start_offset(), "match_rank": match_rank()})
+
+
+def _crowded_groups(sessions: DataFrame, stays: DataFrame) -> DataFrame:
+    """The groups with more pairs than a task should list, each with its number of ``sessions`` and ``stays``."""
+    sides = sessions.selectExpr(*GROUP, "true AS imported").union(stays.selectExpr(*GROUP, "false"))
+    sizes = sides.groupBy(*GROUP).agg(F.expr("count_if(imported) AS sessions"), F.expr("count_if(NOT imported) AS stays"))
+    return sizes.where(f"double(sessions) * stays > {max_group_rows(sessions.sparkSession)}")
 
 
 def candidate_pairs(imported: DataFrame, enrollments: DataFrame) -> DataFrame:
-    """Every pair that could be matched, with its rank, to explain a match. ``assign`` does not rely on this list."""
-    pairs = _ranked_pairs(_side(imported, "session_id", "import"), _side(enrollments, "enrollment_id", "crm"))
-    return pairs.select(*PAIR_COLUMNS)
+    """Every pair that could be matched, with its rank, to explain a match. ``assign`` does not rely on this list.
+
+    The pairs of a crowded group are listed as a grid of tiles, which go to different tasks.
+    """
+    sessions, stays = _side(imported, "session_id", "import"), _side(enrollments, "enrollment_id", "crm")
+    crowded = _crowded_groups(sessions, stays)
+    if crowded.isEmpty():
+        return _ranked_pairs(sessions, stays).select(*PAIR_COLUMNS)
+
+    spark = imported.sparkSession
+    crowded, tile_side = broadcast_if_small(crowded), math.isqrt(max_group_rows(spark))
+
+    def tiled(rows: DataFrame, key: str, own: str, other: str) -> DataFrame:
+        own_strips, other_strips = (f"int(nvl(ceil({side} / {tile_side}), 1))" for side in (own, other))
+        strips = f"pmod(hash({key}), {own_strips}) AS {own}_strip", f"explode(sequence(0, {other_strips} - 1)) AS {other}_strip"
+        tiles = rows.join(crowded, GROUP, "left").selectExpr(*rows.columns, *strips)
+        return tiles.repartition(shuffle_partitions(spark), *GROUP, *_TILE)
+
+    sides = tiled(sessions, "session_id", "sessions", "stays"), tiled(stays, "enrollment_id", "stays", "sessions")
+    return _ranked_pairs(*sides, *_TILE).select(*PAIR_COLUMNS)
 
 
 def assign(imported: DataFrame, enrollments: DataFrame) -> DataFrame:
     """The matched pairs. Both inputs are read more than once, so they should be tables or checkpoints."""
     sessions, stays = _side(imported, "session_id", "import"), _side(enrollments, "enrollment_id", "crm")
-    sides = sessions.selectExpr(*GROUP, "true AS imported").union(stays.selectExpr(*GROUP, "false"))
-    limit = max_group_rows(imported.sparkSession)
-    sizes = sides.groupBy(*GROUP).agg(F.expr("count_if(imported) AS sessions"), F.expr("count_if(NOT imported) AS stays"))
-    crowded = sizes.where(f"double(sessions) * stays > {limit}")
+    crowded = _crowded_groups(sessions, stays)
     if crowded.isEmpty():
         return _walk_pairs(sessions, stays)
 
@@ -57,7 +82,7 @@ def assign(imported: DataFrame, enrollments: DataFrame) -> DataFrame:
         return sessions.join(groups, GROUP, how), stays.join(groups, GROUP, how)
 
     crowded = broadcast_if_small(crowded)
-    fits_one_task = F.greatest("sessions", "stays") <= limit
+    fits_one_task = F.greatest("sessions", "stays") <= max_group_rows(imported.sparkSession)
     pairs = match_in_one_task(*both_sides(crowded.where(fits_one_task), "semi"))
     if not (oversized := crowded.where(~fits_one_task)).isEmpty():
         pairs = reduce(DataFrame.union, match_across_tasks(*both_sides(oversized, "semi")), pairs)

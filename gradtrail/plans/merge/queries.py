@@ -37,7 +37,7 @@ def merge_scope(spark: SparkSession, data_dir: str) -> DataFrame:
 def match_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair the imported and CRM enrollments of one student and college, and rank each pair."""
     imported, crm = _both_sides(spark, data_dir)
-    return assignment.candidate_pairs(imported, matches.enrollments_in_scope(imported, crm))
+    return assignment.candidate_pairs(imported, checkpoint(matches.enrollments_in_scope(imported, crm)))
 
 
 def match_assignment(spark: SparkSession, data_dir: str) -> DataFrame:

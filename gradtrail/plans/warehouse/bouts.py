@@ -16,7 +16,7 @@ from gradtrail.defaults import GAP_DAYS
 from gradtrail.functions.dates import compact_date
 from gradtrail.functions.text import blanks_to_null, recode
 from gradtrail.operators.intervals import merge_intervals
-from gradtrail.operators.slices import following, number_rows, previous, sum_before
+from gradtrail.operators.slices import Measure, following, number_rows, previous, sum_before
 from gradtrail.operators.timelines import Timelines
 from gradtrail.sources.snapshots import batch
 from gradtrail.vocabulary import GRADUATED, REGISTRY_SOURCE, WITHDREW
@@ -145,37 +145,42 @@ def roll_up(islands: Timelines, **aggregates: Column) -> Timelines:
     )
 
 
-def mark_overlaps(bouts: Timelines) -> Timelines:
-    """Add ``is_child``: the bout before it at the college ends within it, or cannot be shown not to."""
-    bouts = bouts.scan(
-        BOUT_ORDER, per=["college_name"], previous_start=previous("start_date"), previous_end=previous("end_date")
-    )
-    is_child = """coalesce(previous_start, previous_end) IS NOT NULL
-                  AND (previous_end BETWEEN start_date AND end_date) IS NOT FALSE"""
-    return bouts.with_columns(is_child=F.expr(is_child))
+def _is_child(bout: str, before: str) -> str:
+    """SQL for whether the bout before ends within a bout, or cannot be shown not to. Both are column prefixes."""
+    return f"""(coalesce({before}start_date, {before}end_date) IS NOT NULL
+                AND ({before}end_date BETWEEN {bout}start_date AND {bout}end_date) IS NOT FALSE)"""
+
+
+def _previous_dates() -> dict[str, Measure]:
+    return {"previous_start_date": previous("start_date"), "previous_end_date": previous("end_date")}
 
 
 def merge_overlaps(bouts: Timelines, also: Mapping[str, str] | None = None) -> Timelines:
-    """Merge each child into the parent just before it. A child that follows a child is lost.
+    """Merge each overlapping bout, a *child*, into the *parent* just before it. A child after a child is lost.
 
     ``also`` names further columns of the child, each with the parent's column that it is merged with.
     """
     parent_columns = {name: name for name in MERGED_BY_GREATEST} | dict(also or {})
-    of_child = {f"child_{name}": following(F.expr(f"if(is_child, {name}, NULL)")) for name in parent_columns}
-    bouts = mark_overlaps(bouts).scan(BOUT_ORDER, per=["college_name"], has_child=following("is_child"), **of_child)
-    merged = [
-        *("batch", IDENTIFIER, "college_name", "start_date"),
-        *(f"greatest({own}, child_{name}) AS {name}" for name, own in parent_columns.items()),
-        "least(previous_end, if(has_child, end_date, NULL)) AS previous_end",
-        "if(has_child, 2, 1) AS bouts",
-    ]
-    return bouts.transform(lambda rows: rows.where("NOT is_child").selectExpr(*merged))
+    of_next = {f"next_{name}": following(name) for name in ("start_date", *parent_columns)}
+    bouts = bouts.scan(BOUT_ORDER, per=["college_name"], **_previous_dates(), **of_next)
+
+    def merge(rows: DataFrame) -> DataFrame:
+        parents = rows.where(f"NOT {_is_child('', 'previous_')}")
+        return parents.withColumn("has_child", F.expr(f"next_bout_id IS NOT NULL AND {_is_child('next_', '')}")).selectExpr(
+            *("batch", IDENTIFIER, "college_name", "start_date"),
+            *(f"greatest({own}, if(has_child, next_{name}, NULL)) AS {name}" for name, own in parent_columns.items()),
+            "least(previous_end_date, if(has_child, end_date, NULL)) AS previous_end",
+            "if(has_child, 2, 1) AS bouts",
+        )
+
+    return bouts.transform(merge)
 
 
 def chained_bouts(bouts: Timelines) -> DataFrame:
     """The bouts that ``merge_overlaps`` loses."""
-    marked = mark_overlaps(bouts).scan(BOUT_ORDER, per=["college_name"], follows_child=previous("is_child"))
-    return marked.rows.where("is_child AND follows_child")
+    is_child = F.expr(_is_child("", "previous_"))
+    marked = bouts.scan(BOUT_ORDER, per=["college_name"], **_previous_dates(), then={"follows_child": previous(is_child)})
+    return marked.rows.where(is_child & F.col("follows_child"))
 
 
 def merge_all_overlaps(bouts: DataFrame) -> DataFrame:

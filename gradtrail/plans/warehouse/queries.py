@@ -30,7 +30,8 @@ def _new_warehouse(spark: SparkSession) -> Warehouse:
 
 def warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load new deliveries, clean them into bouts, republish the enrollment and degree tables, and count their rows."""
-    return _new_warehouse(spark).refresh(Tables(spark, data_dir))
+    tables = Tables(spark, data_dir)
+    return _new_warehouse(spark).refresh(tables["delivered_files"], tables.schools(), tables["registry_detail"])
 
 
 def spell_islands(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,4 +141,4 @@ def earned_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def submission_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the file of recent graduates that is sent to the registry for matching."""
-    return _new_warehouse(spark).write_submission_file(Tables(spark, data_dir), NEWEST_SUBMITTED_CLASS)
+    return _new_warehouse(spark).write_submission_file(Tables(spark, data_dir).schools(), NEWEST_SUBMITTED_CLASS)

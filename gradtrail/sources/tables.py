@@ -25,6 +25,14 @@ class Crm(NamedTuple):
     enrollments: DataFrame
 
 
+class SchoolRecords(NamedTuple):
+    """What the network itself knows of its graduates and schools."""
+
+    graduates: DataFrame
+    student_history: DataFrame
+    site_history: DataFrame
+
+
 class Tables:
     """The input tables, each at ``folder/NAME.parquet`` unless ``paths`` puts it elsewhere.
 
@@ -34,6 +42,7 @@ class Tables:
 
     def __init__(self, spark: SparkSession, folder: str | None, paths: Mapping[str, str] | None = None):
         self.spark = spark
+        self.folder = folder
         self._paths = {name: f"{folder}/{name}.parquet" for name in SCHEMAS if folder} | dict(paths or {})
 
     def _path(self, name: str) -> str:
@@ -54,6 +63,9 @@ class Tables:
     def crm(self) -> Crm:
         return Crm(self["crm_contacts"], self["crm_accounts"], self["crm_enrollments"])
 
+    def schools(self) -> SchoolRecords:
+        return SchoolRecords(self["graduates"], self["student_history"], self["site_history"])
+
     def stream(self, name: str, max_bytes_per_batch: int = MAX_BYTES_PER_BATCH) -> DataFrame:
         """A Parquet table as a stream of the files that it has and gains."""
         path = self._path(name)

@@ -17,6 +17,7 @@ WITH_OVERSIZED_GROUPS = [
     "gap_sensitivity",
     "transfer_flows",
     "college_pathways",
+    "match_candidates",
     "match_assignment",
     "school_split_export",
 ]
