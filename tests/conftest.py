@@ -5,6 +5,7 @@ import pytest
 
 from gradtrail.operators.skew import MAX_GROUP_ROWS_SETTING
 from gradtrail.session import build_session
+from gradtrail.sources.store import StoredTable
 from tests.awkward_tables import write_awkward_tables
 from tests.support import settings
 
@@ -35,3 +36,26 @@ def small_tasks(spark):
     """Make groups of more than 20 rows oversized, and keep their slices from being coalesced into one."""
     with settings(spark, {MAX_GROUP_ROWS_SETTING: "20", "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         yield
+
+
+@pytest.fixture(params=["sample_dir", "awkward_dir"])
+def any_dir(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def stop_before_commit(monkeypatch):
+    """``stop_before_commit(name)`` makes the next write to that table stop after its files are written."""
+
+    def arrange(name: str) -> None:
+        commit = StoredTable._commit
+
+        def stop_once(table: StoredTable, state) -> None:
+            if not table.path.endswith(f"/{name}"):
+                return commit(table, state)
+            monkeypatch.setattr(StoredTable, "_commit", commit)
+            raise InterruptedError(f"stopped while writing {name}")
+
+        monkeypatch.setattr(StoredTable, "_commit", stop_once)
+
+    return arrange

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import csv
+import io
 import math
 from collections.abc import Iterable, Mapping
 from contextlib import contextmanager
@@ -14,7 +16,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from gradtrail.catalog import plain_sql
-from gradtrail.sources.schemas import SCHEMAS
+from gradtrail.sources.schemas import DETAIL_COLUMNS, SCHEMAS
 from gradtrail.sources.tables import Crm
 
 ARROW_TYPES = {
@@ -92,6 +94,15 @@ def award(day: str | None, title: str | None = None, **columns) -> dict:
     return {"graduated": "Y", "graduation_date": day, "degree_title": title, **columns}
 
 
+def delivery(effective: str, *rows: Mapping) -> dict:
+    """A row of ``delivered_files`` whose content is a detail file with the given partial rows."""
+    text = io.StringIO()
+    writer = csv.DictWriter(text, DETAIL_COLUMNS, extrasaction="ignore")
+    writer.writeheader()
+    writer.writerows({**DEFAULTS["registry_detail"], **row} for row in rows)
+    return {"file_name": f"x-DETAIL-EFFDT-{effective}-RUNDT-20241001.csv", "file_bytes": text.getvalue().encode("latin-1")}
+
+
 def values(rows: DataFrame, *columns: str) -> list:
     """The sorted values of one column, or tuples of several."""
     found = [row[0] if len(columns) == 1 else tuple(row) for row in rows.select(*columns).collect()]
