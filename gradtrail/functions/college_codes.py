@@ -10,23 +10,23 @@ from gradtrail.functions.text import matches
 MAIN_CAMPUS = "00"
 
 
-def is_well_formed(code: Column | str) -> Column:
+def is_well_formed(code: str) -> Column:
     return matches(code, "[0-9]+-[0-9]+")
 
 
-def main_code(code: Column | str) -> Column:
+def main_code(code: str) -> Column:
     return F.substring_index(code, "-", 1)
 
 
-def branch_key(code: Column | str) -> Column:
+def branch_key(code: str) -> Column:
     """The key under which the college list holds this very branch; null for a malformed code."""
-    return _list_key(code, F.replace(code, F.lit("-")))
+    return _list_key(code, f"replace({code}, '-')")
 
 
-def main_campus_key(code: Column | str) -> Column:
+def main_campus_key(code: str) -> Column:
     """The key under which the college list holds the branch's main campus; null for a malformed code."""
-    return _list_key(code, F.concat(main_code(code), F.lit(MAIN_CAMPUS)))
+    return _list_key(code, f"substring_index({code}, '-', 1) || '{MAIN_CAMPUS}'")
 
 
-def _list_key(code: Column | str, digits: Column) -> Column:
-    return F.when(is_well_formed(code), F.ltrim(digits, F.lit("0")))
+def _list_key(code: str, digits: str) -> Column:
+    return F.when(is_well_formed(code), F.expr(f"trim(LEADING '0' FROM {digits})"))

@@ -83,7 +83,8 @@ def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
 def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """The ``cells`` of one hand-kept file by ``line_no``, dropping any bytes that are not valid UTF-8."""
     text = csv_text.reread_as_utf8(F.decode("content", csv_text.LATIN_1))
-    lines = F.posexplode(csv_text.records(F.ltrim(text, F.lit("\N{BYTE ORDER MARK}")))).alias("position", "record")
+    text = F.regexp_replace(text, "^\N{BYTE ORDER MARK}", "")
+    lines = F.posexplode(csv_text.records(text)).alias("position", "record")
     records = spark.read.format("binaryFile").load(path).select(lines)
     line_no = (F.col("position") + 1).cast("long")
     return records.select(line_no.alias("line_no"), csv_text.fields(F.col("record")).alias("cells"))
