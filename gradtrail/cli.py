@@ -60,7 +60,9 @@ def import_snapshot(tables: Tables, output: str, snapshot: date | None, gap_days
     RegistryImport(rows, tables["college_list"], tables["degree_list"], gap_days).run(tables.crm(), output, strict)
 
 
-def import_file(tables: Tables, output: str, detail_file: str, effective_date: date, gap_days: int, strict: bool) -> None:
+def import_file(
+    tables: Tables, output: str, detail_file: str, effective_date: date, gap_days: int, strict: bool
+) -> None:
     """Turn a detail file into enrollment records for the CRM."""
     lists = tables["college_list"], tables["degree_list"]
     import_detail_file(detail_file, *lists, tables.crm(), output, effective_date, gap_days, strict)
@@ -194,7 +196,7 @@ def _parser() -> argparse.ArgumentParser:
         sub = commands.add_parser(command.__name__.replace("_", "-"), help=command.__doc__, description=command.__doc__)
         sub.set_defaults(command=command)
         sub.add_argument("--data", metavar="FOLDER", help="folder that holds the input tables as NAME.parquet")
-        sub.add_argument("--table", action="append", default=[], metavar="NAME=PATH", help="read one table from elsewhere")
+        sub.add_argument("--table", action="append", default=[], metavar="NAME=PATH", help="a table kept elsewhere")
         for name in list(inspect.signature(command).parameters)[1:]:
             sub.add_argument("--" + name.replace("_", "-"), **options[name])
     return parser

@@ -96,7 +96,8 @@ def _fit_all_sizes(points: DataFrame, keys: list[str], large: Sequence[Row]) ->
     schema = _fit_schema(points, keys)
     names = [tuple(model[key] for key in keys) for model in large]
     numbered = [(*name, number) for number, name in enumerate(names)]
-    numbers = F.broadcast(spark.createDataFrame(numbered, StructType(schema.fields[: len(keys)]).add("model", "integer")))
+    key_and_number = StructType(schema.fields[: len(keys)]).add("model", "integer")
+    numbers = F.broadcast(spark.createDataFrame(numbered, key_and_number))
     large_points = checkpoint(points.join(numbers, keys).drop(*keys))
 
     searches = [newton.NewtonSearch(np.array(model.magnitudes)) for model in large]

@@ -108,7 +108,10 @@ def scan_in_slices(
     window = Window.partitionBy(SLICE, *keys).orderBy(POSITION)
     for measures in stages:
         carried = _from_other_slices(sliced, keys, measures)
-        results = (m.combine(m.over(m.value, window), F.col("_others")[n], window).alias(n) for n, m in measures.items())
+        results = (
+            measure.combine(measure.over(measure.value, window), F.col("_others")[name], window).alias(name)
+            for name, measure in measures.items()
+        )
         joined = scanned.withColumn(GROUP, F.struct(*keys)).join(carried, [GROUP, SLICE], "left")
         sliced = scanned = joined.select(*scanned.columns, *results)
     return scanned.drop(SLICE, POSITION)

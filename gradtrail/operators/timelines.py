@@ -55,7 +55,12 @@ class Timelines:
         return self.transform(lambda rows: rows.withColumns(columns))
 
     def scan(
-        self, order: Sequence[str], *, per: Sequence[str] = (), then: Mapping[str, Measure] | None = None, **measures: Measure
+        self,
+        order: Sequence[str],
+        *,
+        per: Sequence[str] = (),
+        then: Mapping[str, Measure] | None = None,
+        **measures: Measure,
     ) -> Timelines:
         """Add ``measures`` along each timeline, or along each of its parts with equal ``per`` columns.
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gradtrail.functions.text import blank_to_null
@@ -20,30 +20,34 @@ COLLEGE_TOTALS = {
 }
 
 
-def attending_by_contact(enrollments: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Each contact's attending enrollments: how many, when last changed, and the named ``colleges`` among them."""
-    attending = enrollments.where(F.col("status") == ATTENDING)
-    named = attending.join(accounts.select("account_id", "account_name"), "account_id", "left")
-    return named.groupBy("contact_id").agg(
-        F.count("*").alias("attending_count"),
-        F.expr("collect_list(struct(enrollment_id, account_name)) FILTER (WHERE account_name <> '') AS colleges"),
-        F.max("last_modified").alias("last_change"),
+def attendances(crm: Crm) -> DataFrame:
+    """The known contacts' attending enrollments, each laid out as a summary of one. They may be a stream."""
+    attending = crm.enrollments.where(F.col("status") == ATTENDING).join(crm.contacts, "contact_id", "semi")
+    return attending.join(crm.accounts.select("account_id", "account_name"), "account_id", "left").selectExpr(
+        "contact_id",
+        "1L AS attending_count",
+        "if(account_name <> '', array(struct(enrollment_id, account_name)), NULL) AS colleges",
+        "last_modified AS last_change",
     )
 
 
-def enrolled_at() -> Column:
-    """The names in ``colleges`` as one text, in enrollment order; null without any."""
-    return blank_to_null(F.array_join(F.sort_array("colleges")["account_name"], "; "))
+def combine_attendances(summaries: DataFrame) -> DataFrame:
+    """One summary per contact. ``enrolled_at`` names the colleges in enrollment order, and is null without any."""
+    combined = summaries.groupBy("contact_id").agg(
+        F.sum("attending_count").alias("attending_count"),
+        F.sort_array(F.flatten(F.collect_list("colleges"))).alias("colleges"),
+        F.max("last_change").alias("last_change"),
+    )
+    return combined.withColumn("enrolled_at", blank_to_null(F.array_join("colleges.account_name", "; ")))
 
 
 def currently_enrolled(crm: Crm) -> DataFrame:
     """Each contact's typed-in and recomputed "currently enrolled at" text, and whether they differ."""
-    of_contacts = crm.enrollments.join(crm.contacts, "contact_id", "semi")
-    compared = crm.contacts.join(attending_by_contact(of_contacts, crm.accounts), "contact_id", "left").select(
+    compared = crm.contacts.join(combine_attendances(attendances(crm)), "contact_id", "left").select(
         "contact_id",
         F.coalesce("attending_count", F.lit(0)).alias("attending_count"),
         blank_to_null("currently_enrolled_at").alias("old_enrolled_at"),
-        enrolled_at().alias("new_enrolled_at"),
+        F.col("enrolled_at").alias("new_enrolled_at"),
     )
     unchanged = F.equal_null("old_enrolled_at", "new_enrolled_at")
     return compared.withColumn("change_status", F.when(unchanged, NO_CHANGE).otherwise(CHANGE))

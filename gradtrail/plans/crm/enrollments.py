@@ -55,8 +55,8 @@ def plausible_type(degree_type: Column) -> Column:
 def corrections(enrollment: Column, run_date: date) -> Column:
     """A warning that lists what is missing or out of date in an enrollment, given as a struct; null if nothing is."""
     degree_type, status, start = enrollment["degree_type"], enrollment["status"], enrollment["start_date"]
-    checked_type = plausible_type(degree_type)
-    type_change = F.format_string("Changed Degree Type from %s to %s", F.nvl(degree_type, F.lit("<blank>")), checked_type)
+    old_type, checked_type = F.coalesce(degree_type, F.lit("<blank>")), plausible_type(degree_type)
+    type_change = F.format_string("Changed Degree Type from %s to %s", old_type, checked_type)
     overdue = F.format_string("Matriculating enrollment set to start in the past (%s)", month_label(start))
     notes = F.concat_ws(
         ", ",

@@ -6,7 +6,6 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from gradtrail.defaults import GAP_DAYS
 from gradtrail.operators.timelines import Timelines

@@ -38,14 +38,15 @@ def import_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def import_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that the import cannot use, each with the reason."""
-    return sessions.unusable_rows(_newest(spark, data_dir).rows()).select("row_id", "student_id", lookups.CODE, "problem")
+    unusable = sessions.unusable_rows(_newest(spark, data_dir).rows())
+    return unusable.select("row_id", "student_id", lookups.CODE, "problem")
 
 
 def import_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Combine a student's contiguous terms and awards at one college into sessions."""
     return _newest(spark, data_dir).sessions().rows.select(
-        *("session_id", "student_id", "nces_id", *sessions.FROM_FIRST_ROW),
-        *("start_date", *sessions.GREATEST_OF_ROWS, "last_status", "source_rows"),
+        "session_id", "student_id", "nces_id", *sessions.FROM_FIRST_ROW,
+        "start_date", *sessions.GREATEST_OF_ROWS, "last_status", "source_rows",
     )
 
 

@@ -33,8 +33,8 @@ def import_rows(snapshot: DataFrame, college_list: DataFrame) -> DataFrame:
         compact_date("enrollment_begin").alias("start_date"),
         compact_date("enrollment_end").alias("end_date"),
         compact_date("graduation_date").alias("grad_date"),
-        *("last_name", "first_name", "record_found_y_n", "two_year_4_year"),
-        *("enrollment_status", "graduated", "degree_title", "major"),
+        "last_name", "first_name", "record_found_y_n", "two_year_4_year",
+        "enrollment_status", "graduated", "degree_title", "major",
         lookups.CODE,
         F.col("snapshot_date").alias("verified_date"),
     )
@@ -139,7 +139,7 @@ def decide_status(sessions: Timelines) -> Timelines:
 
 
 def with_degree_type(sessions: DataFrame, degree_list: DataFrame) -> DataFrame:
-    """Add ``degree_type``: the list's type for the title, a guess if it is unlisted, the college's usual one if none."""
+    """Add ``degree_type``: the list's for the title, a guess if that is unlisted, the college's usual if untitled."""
     untitled = F.when(F.col("two_year_4_year").startswith("4"), BACHELORS).otherwise(ASSOCIATES_OR_CERTIFICATE)
     degree_type = (
         F.when(F.isnull("degree_title"), untitled)

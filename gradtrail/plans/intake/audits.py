@@ -35,12 +35,13 @@ def _faults() -> dict[str, Column]:
 def count_faults(detail: DataFrame) -> DataFrame:
     """Count, per feed and snapshot, the rows that would break or distort the cleaning and the import.
 
-    Repeated lines are found by their SHA-256 digest, so the text of the rows is never shuffled.
+    Repeated lines are found by a 128-bit digest, so the text of the rows is never shuffled.
     """
     faults = _faults()
-    digest = F.unhex(F.sha2(F.to_json(F.array(*DETAIL_COLUMNS)), 256))
-    rows = blanks_to_null(detail, *DETAIL_COLUMNS).withColumns({**faults, "digest": digest})
-    lines = rows.groupBy("feed", "snapshot_date", "digest", *faults).agg(F.count("*").alias("copies"))
+    line = ", ".join(f"coalesce({name}, '')" for name in DETAIL_COLUMNS)
+    digest = {f"digest_{half}": F.expr(f"xxhash64({half}, {line})") for half in (1, 2)}
+    rows = blanks_to_null(detail, *DETAIL_COLUMNS).withColumns(digest | faults)
+    lines = rows.groupBy(*digest, "feed", "snapshot_date", *faults).agg(F.count("*").alias("copies"))
     return lines.groupBy("feed", "snapshot_date").agg(
         F.sum("copies").alias("row_count"),
         *(F.expr(f"sum(if({name}, copies, 0)) AS {name}") for name in faults),
@@ -68,8 +69,11 @@ def term_changes(detail: DataFrame) -> DataFrame:
     terms = (
         sides.where("graduated = 'N'")
         .dropna(subset=TERM_KEY)
-        .groupBy("compared_at", *TERM_KEY)
-        .agg(F.expr("max(version) FILTER (WHERE NOT is_new) AS old"), F.expr("max(version) FILTER (WHERE is_new) AS new"))
+        .groupBy(*TERM_KEY, "compared_at")
+        .agg(
+            F.expr("max(version) FILTER (WHERE NOT is_new) AS old"),
+            F.expr("max(version) FILTER (WHERE is_new) AS new"),
+        )
     )
     change_kind = """CASE WHEN old IS NULL THEN 'added'
                           WHEN new IS NULL THEN 'removed'

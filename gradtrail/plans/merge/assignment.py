@@ -24,6 +24,8 @@ from gradtrail.vocabulary import NO_ID
 PAIR_COLUMNS = ("session_id", "enrollment_id", *GROUP, "start_offset", "match_rank")
 _TILE = ("sessions_strip", "stays_strip")
 
+MAX_LISTED_PAIRS = 10_000
+
 
 def _side(rows: DataFrame, key: str, side: str) -> DataFrame:
     linked = rows.where((F.col("contact_id") != NO_ID) & (F.col("account_id") != NO_ID))
@@ -42,10 +44,11 @@ def _ranked_pairs(sessions: DataFrame, stays: DataFrame, *also_equal: str) -> Da
 
 
 def _crowded_groups(sessions: DataFrame, stays: DataFrame) -> DataFrame:
-    """The groups with more pairs than a task should list, each with its number of ``sessions`` and ``stays``."""
+    """The groups with more pairs than one task should list, each with its number of ``sessions`` and ``stays``."""
     sides = sessions.selectExpr(*GROUP, "true AS imported").union(stays.selectExpr(*GROUP, "false"))
-    sizes = sides.groupBy(*GROUP).agg(F.expr("count_if(imported) AS sessions"), F.expr("count_if(NOT imported) AS stays"))
-    return sizes.where(f"double(sessions) * stays > {max_group_rows(sessions.sparkSession)}")
+    counts = F.expr("count_if(imported) AS sessions"), F.expr("count_if(NOT imported) AS stays")
+    limit = min(MAX_LISTED_PAIRS, max_group_rows(sessions.sparkSession))
+    return sides.groupBy(*GROUP).agg(*counts).where(f"double(sessions) * stays > {limit}")
 
 
 def candidate_pairs(imported: DataFrame, enrollments: DataFrame) -> DataFrame:
@@ -63,8 +66,11 @@ def candidate_pairs(imported: DataFrame, enrollments: DataFrame) -> DataFrame:
 
     def tiled(rows: DataFrame, key: str, own: str, other: str) -> DataFrame:
         own_strips, other_strips = (f"int(nvl(ceil({side} / {tile_side}), 1))" for side in (own, other))
-        strips = f"pmod(hash({key}), {own_strips}) AS {own}_strip", f"explode(sequence(0, {other_strips} - 1)) AS {other}_strip"
-        tiles = rows.join(crowded, GROUP, "left").selectExpr(*rows.columns, *strips)
+        tiles = rows.join(crowded, GROUP, "left").selectExpr(
+            *rows.columns,
+            f"pmod(hash({key}), {own_strips}) AS {own}_strip",
+            f"explode(sequence(0, {other_strips} - 1)) AS {other}_strip",
+        )
         return tiles.repartition(shuffle_partitions(spark), *GROUP, *_TILE)
 
     sides = tiled(sessions, "session_id", "sessions", "stays"), tiled(stays, "enrollment_id", "stays", "sessions")
@@ -94,8 +100,8 @@ def assign(imported: DataFrame, enrollments: DataFrame) -> DataFrame:
 
 
 def _walk_pairs(sessions: DataFrame, stays: DataFrame) -> DataFrame:
-    best_first = """sort_array(collect_list(struct(
-                        -match_rank AS merit, import_start, session_id, enrollment_id, start_offset, match_rank)), false)"""
+    pair = "struct(-match_rank AS merit, import_start, session_id, enrollment_id, start_offset, match_rank)"
+    best_first = f"sort_array(collect_list({pair}), false)"
     taken = """aggregate(pairs, slice(pairs, 1, 1), (taken, pair) ->
                    if(exists(taken, t -> t.session_id = pair.session_id OR t.enrollment_id = pair.enrollment_id),
                       taken, array_append(taken, pair)))"""

@@ -56,7 +56,8 @@ def match_in_one_task(sessions: DataFrame, stays: DataFrame) -> DataFrame:
         return pd.DataFrame(matched, columns=["session_id", "enrollment_id", "match_rank"])
 
     session_groups = with_pools(sessions, "import", "session_id", "import_start").groupBy(*GROUP)
-    return session_groups.cogroup(with_pools(stays, "crm", "enrollment_id").groupBy(*GROUP)).applyInPandas(match, _PAIRS)
+    stay_groups = with_pools(stays, "crm", "enrollment_id").groupBy(*GROUP)
+    return session_groups.cogroup(stay_groups).applyInPandas(match, _PAIRS)
 
 
 def match_across_tasks(sessions: DataFrame, stays: DataFrame) -> Iterator[DataFrame]:
@@ -83,20 +84,22 @@ def _seat_in_blocks(seats: DataFrame, queue: DataFrame, rule: Rule) -> DataFrame
     seats = number_rows(seats, _POOL, ["import_start", "session_id"], "seat")
     queue = number_rows(queue, _POOL, [F.desc("enrollment_id")], "place")
     block = F.floor((F.col("place") - 1) / max_group_rows(seats.sparkSession)).alias("block")
-    blocks = queue.groupBy(*_POOL, block).agg(F.expr("sort_array(collect_list(struct(place, day, enrollment_id))) AS stays"))
-    blocks = checkpoint(blocks)
+    in_order = F.expr("sort_array(collect_list(struct(place, day, enrollment_id)))")
+    blocks = checkpoint(queue.groupBy(*_POOL, block).agg(in_order.alias("stays")))
 
     days = seats.groupBy(*_POOL, "day").agg(F.min("seat").alias("first_seat"), F.max("seat").alias("last_seat"))
     offers = blocks.select(*_BLOCK).join(days, _POOL).withColumn("last_free", F.col("last_seat"))
     earlier_blocks = Window.partitionBy(*_POOL, "day").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    last_free = F.greatest(F.col("last_seat") - F.zeroifnull(F.sum("count").over(earlier_blocks)), F.col("first_seat") - 1)
+    taken_before = F.zeroifnull(F.sum("count").over(earlier_blocks))
+    last_free = F.greatest(F.col("last_seat") - taken_before, F.col("first_seat") - 1)
     while True:
         seated = checkpoint(_seat_blocks(blocks, offers, rule))
         outcome = offers.join(seated.groupBy(*_BLOCK, "day").count(), [*_BLOCK, "day"], "left")
         revised = {"last_free": last_free, "was_right": last_free == F.col("last_free")}
         offers = write_and_reread(outcome.withColumns(revised).drop("count"))
         if offers.where("NOT was_right").isEmpty():
-            return seats.join(seated, [*_POOL, "seat"]).selectExpr("session_id", "enrollment_id", f"{rule.rank} match_rank")
+            pairs = seats.join(seated, [*_POOL, "seat"])
+            return pairs.select("session_id", "enrollment_id", F.lit(rule.rank).alias("match_rank"))
 
 
 def _seat_blocks(blocks: DataFrame, offers: DataFrame, rule: Rule) -> DataFrame:
@@ -108,5 +111,6 @@ def _seat_blocks(blocks: DataFrame, offers: DataFrame, rule: Rule) -> DataFrame:
 
     free = offers.groupBy(*_BLOCK).agg(F.expr("sort_array(collect_list(struct(day, first_seat, last_free))) AS free"))
     taken = F.pandas_udf(seat, "array<array<bigint>>")("free.day", "free.first_seat", "free.last_free", "stays.day")
-    named = "inline(transform(taken, t -> struct(stays[int(t[0])].enrollment_id AS enrollment_id, t[1] AS day, t[2] AS seat)))"
+    named = """inline(transform(taken, t ->
+                   struct(stays[int(t[0])].enrollment_id AS enrollment_id, t[1] AS day, t[2] AS seat)))"""
     return blocks.join(free, _BLOCK).withColumn("taken", taken).selectExpr(*_BLOCK, named)

@@ -67,10 +67,10 @@ def newest_change_files(spark: SparkSession, folder: str) -> dict[str, StoredTab
     listing = spark.range(1).select(
         F.lit(folder).alias("folder"), F.posexplode(F.lit(finished).cast("array<string>")).alias("file_id", "file_name")
     )
-    newest = {row.kind: StoredTable(spark, f"{folder}/{row.file_name}") for row in newest_merge_outputs(listing).collect()}
+    newest = newest_merge_outputs(listing).collect()
     if len(newest) < 2:
         raise FileNotFoundError(f"{folder} lacks an {UPDATES} or a {INSERTS} file")
-    return newest
+    return {row.kind: StoredTable(spark, f"{folder}/{row.file_name}") for row in newest}
 
 
 def attach_status(imported: DataFrame, folder: str) -> DataFrame:

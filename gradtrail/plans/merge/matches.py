@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gradtrail.functions.text import starts_with_any
+from gradtrail.functions.text import recode, starts_with_any
+from gradtrail.operators.skew import broadcast_if_small
 from gradtrail.plans.crm.enrollments import FIELDS, plausible_type, typed_enrollments, with_account
 from gradtrail.plans.merge import cases
 from gradtrail.plans.merge.assignment import assign
@@ -21,7 +22,8 @@ EARLIER_START_DAYS = 180
 
 def enrollments_in_scope(imported: DataFrame, crm: Crm) -> DataFrame:
     """The typed enrollments of the contacts in the classes that the import covers."""
-    contacts = crm.contacts.join(imported.select("hs_class").distinct(), "hs_class", "semi")
+    classes = broadcast_if_small(imported.select("hs_class").distinct())
+    contacts = crm.contacts.join(classes, "hs_class", "semi")
     in_scope = typed_enrollments(crm.enrollments).join(contacts.select("contact_id", "hs_class"), "contact_id")
     return in_scope.select("enrollment_id", *GROUP, "hs_class", *FIELDS)
 
@@ -54,9 +56,9 @@ def reconcile(imported: DataFrame, crm: Crm) -> DataFrame:
 def match_table(matches: DataFrame) -> DataFrame:
     """The dates and statuses of both sides next to each other."""
     return matches.selectExpr(
-        *("session_id", "enrollment_id", "case_no", *GROUP),
-        *("imported.start_date AS import_start", "imported.end_date AS import_end", "imported.status AS import_status"),
-        *("crm.start_date AS crm_start", "crm.end_date AS crm_end", "crm.status AS crm_status"),
+        "session_id", "enrollment_id", "case_no", *GROUP,
+        "imported.start_date AS import_start", "imported.end_date AS import_end", "imported.status AS import_status",
+        "crm.start_date AS crm_start", "crm.end_date AS crm_end", "crm.status AS crm_status",
     )
 
 
@@ -69,6 +71,18 @@ def case_counts(matches: DataFrame) -> DataFrame:
     return ranked.select("case_no", side.alias("side"), "frequency", "list_position")
 
 
+def class_coverage(imported: DataFrame, crm: Crm) -> DataFrame:
+    """The classes that an import covers, with the rows that each side brings to the merge.
+
+    A class with few sessions beside many CRM enrollments points to an incomplete file.
+    """
+    sides = imported.dropna(subset="hs_class").selectExpr("hs_class", "true AS is_imported")
+    sides = sides.union(enrollments_in_scope(imported, crm).selectExpr("hs_class", "false"))
+    return sides.groupBy("hs_class").agg(
+        F.expr("count_if(is_imported) AS imported_sessions"), F.expr("count_if(NOT is_imported) AS crm_enrollments")
+    )
+
+
 def reconciled_type() -> Column:
     """A pair's degree type: the CRM's, unless it is missing or a two-year college could not award it."""
     crm_type, import_type, college_type = F.col("crm.degree_type"), F.col("imported.degree_type"), F.col("college_type")
@@ -100,7 +114,7 @@ def _merged_fields() -> Column:
     started_earlier = in_cases(*cases.STARTS_APART) & (
         F.datediff("imported.start_date", "crm.start_date") > EARLIER_START_DAYS
     )
-    staff_source = F.when(F.col("crm.data_source") == TRANSCRIPT_SOURCE, TRANSCRIPT_SOURCE).otherwise(COORDINATOR_SOURCE)
+    staff_source = recode("crm.data_source", {TRANSCRIPT_SOURCE: TRANSCRIPT_SOURCE}, COORDINATOR_SOURCE)
 
     def crm_if(condition: Column, field: str) -> Column:
         return F.when(condition, F.col(f"crm.{field}")).otherwise(F.col(f"imported.{field}")).alias(field)

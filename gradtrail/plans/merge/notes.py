@@ -32,6 +32,7 @@ def near_match_note() -> Column:
     degree_type, crm_status = reconciled_type(), _shown("crm.status", "None")
     old_and_new_type = _shown("crm.degree_type", "None"), _shown(degree_type, "None")
     indicates = "<Not changed>Registry indicates {} (currently %s)"
+    unconfirmed = "<Not changed>Graduation not confirmed (%s in Registry)"
     finding = (
         F.when(
             in_cases(1, 2, 3, 5, 6) & replaces_type(degree_type),
@@ -39,15 +40,17 @@ def near_match_note() -> Column:
         )
         .when(in_cases(4), F.format_string("<Changed>New unreported graduation (was %s)", crm_status))
         .when(in_cases(7), F.format_string(indicates.format("actually enrolled"), crm_status))
-        .when(in_cases(8, 10), F.format_string("<Not changed>Graduation not confirmed (%s in Registry)", "imported.status"))
+        .when(in_cases(8, 10), F.format_string(unconfirmed, "imported.status"))
         .when(in_cases(9), F.format_string(indicates.format("still attending"), crm_status))
         .when(in_cases(11), "<Changed>New unreported left college")
         .when(in_cases(12), F.format_string(indicates.format("actually enrolled then withdrew"), crm_status))
     )
-    start_and_end = month_label("imported.start_date"), F.date_format("crm.end_date", "MM/dd/yyyy")
+    start_and_end = F.format_string(
+        " (%s start currently %s end)", month_label("imported.start_date"), F.date_format("crm.end_date", "MM/dd/yyyy")
+    )
     dates = (
         F.when(in_cases(4), F.format_string(" (%s)", month_label("imported.end_date")))
-        .when(in_cases(9) & F.isnotnull("crm.end_date"), F.format_string(" (%s start currently %s end)", *start_and_end))
+        .when(in_cases(9) & F.isnotnull("crm.end_date"), start_and_end)
         .otherwise(_start_remark("imported"))
     )
     return F.concat(finding, F.lit(": "), "account_name", dates)
@@ -82,7 +85,9 @@ def one_sided_note(run_date: date) -> Column:
         _start_remark("imported"),
     )
     unconfirmed = F.format_string("<Warning>%s enrollment not confirmed by Registry", "crm.status")
-    warnings = F.concat_ws(" and ", F.when(in_cases(*cases.UNCONFIRMED), unconfirmed), corrections(F.col("crm"), run_date))
+    warnings = F.concat_ws(
+        " and ", F.when(in_cases(*cases.UNCONFIRMED), unconfirmed), corrections(F.col("crm"), run_date)
+    )
     warning = F.concat(blank_to_null(warnings), F.lit(": "), _shown("account_name", ""), _start_remark("crm"))
     return F.when(in_cases(*cases.IMPORT_ONLY), added).when(in_cases(*cases.CHECKED_ALONE), warning)
 

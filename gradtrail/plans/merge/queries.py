@@ -34,6 +34,13 @@ def merge_scope(spark: SparkSession, data_dir: str) -> DataFrame:
     return matches.enrollments_in_scope(RegistryImport.of_newest_snapshot(tables).sessions().rows, tables.crm())
 
 
+def merge_class_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the classes that the import covers, with the rows that each side brings to the merge."""
+    tables = Tables(spark, data_dir)
+    sessions = RegistryImport.of_newest_snapshot(tables).sessions().rows
+    return matches.class_coverage(checkpoint(sessions.select("hs_class")), tables.crm())
+
+
 def match_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair the imported and CRM enrollments of one student and college, and rank each pair."""
     imported, crm = _both_sides(spark, data_dir)

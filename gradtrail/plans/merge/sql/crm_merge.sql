@@ -5,7 +5,8 @@ SELECT i.session_id, c.enrollment_id,
             ELSE coalesce(
                 21 + list_position(['Employment', 'Trade/Vocational', 'Certificate'], c.degree_type),
                 24 + list_position(
-                    ['Attending', 'Withdrew', 'Transferred out', 'Graduated', 'Matriculating', '', 'Did not matriculate'],
+                    ['Attending', 'Withdrew', 'Transferred out', 'Graduated', 'Matriculating', '',
+                     'Did not matriculate'],
                     coalesce(c.status, '')))
        END::INTEGER AS case_no,
        coalesce(i.contact_id, c.contact_id) AS contact_id, coalesce(i.account_id, c.account_id) AS account_id,

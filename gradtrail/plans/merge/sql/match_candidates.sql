@@ -13,7 +13,8 @@ SELECT session_id, enrollment_id, contact_id, account_id, start_offset,
        CASE WHEN start_offset = 0 AND same_end AND same_status THEN 1
             WHEN start_offset > -60 AND start_offset < 131 THEN
                 CASE WHEN same_end AND same_status THEN 2 WHEN statuses = 'GG' THEN 3 WHEN statuses LIKE 'G_' THEN 4
-                     ELSE coalesce(4 + list_position(['AA', 'LL', 'AM', 'AG', 'AL', 'LG', 'LA', 'LM'], statuses), 13) END
+                     ELSE coalesce(4 + list_position(['AA', 'LL', 'AM', 'AG', 'AL', 'LG', 'LA', 'LM'], statuses), 13)
+                END
             WHEN same_status THEN 14 WHEN statuses LIKE '_G' THEN 15 WHEN statuses LIKE 'G_' THEN 16
             ELSE 17 END::INTEGER AS match_rank
 FROM pairs

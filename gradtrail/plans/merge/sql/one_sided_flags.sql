@@ -6,7 +6,8 @@ WHERE case_no BETWEEN 18 AND 21
 UNION ALL
 SELECT session_id, enrollment_id, contact_id, case_no,
        concat_ws(
-           ' and ', CASE WHEN case_no <= 28 THEN '<Warning>' || crm_status || ' enrollment not confirmed by Registry' END,
+           ' and ',
+           CASE WHEN case_no <= 28 THEN '<Warning>' || crm_status || ' enrollment not confirmed by Registry' END,
            corrections
        ) || ': ' || coalesce(account_name, '') || coalesce(strftime(crm_start, ' (%b %Y start)'), '')
 FROM crm_merge JOIN crm_corrections USING (enrollment_id) LEFT JOIN crm_accounts USING (account_id)

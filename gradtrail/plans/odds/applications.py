@@ -66,9 +66,6 @@ def with_cases(results: DataFrame, case_lines: DataFrame) -> DataFrame:
     cases = _conditions(case_lines, [name for name, kind in results.dtypes if kind == "string"])
     # Each set is a subset of the few text columns.
     column_sets = sorted(row.tests for row in cases.select("tests").distinct().collect()) or [[]]
-    offers = (
-        F.struct(F.lit(names).cast("array<string>").alias("tests"), F.array(*names).cast("array<string>").alias("wanted"))
-        for names in column_sets
-    )
-    offered = results.select("*", F.inline(F.array(*offers)))
+    offers = F.array(*(F.struct(F.lit(names), F.array(*names)) for names in column_sets))
+    offered = results.select("*", F.inline(offers.cast("array<struct<tests: array<string>, wanted: array<string>>>")))
     return offered.join(cases, ["tests", "wanted"]).select("case_name", *results.columns)

@@ -24,9 +24,9 @@ def _fit(applications: DataFrame) -> DataFrame:
 def fit_cases(results: DataFrame, case_lines: DataFrame, variants: Sequence[str] = (ABSOLUTE,)) -> DataFrame:
     """One model per case and variant. One that has no single best fit keeps its row, with null coefficients."""
     return _fit(with_features(with_cases(results, case_lines), variants)).selectExpr(
-        *(*MODEL_KEY, "n", "n_used"),
-        *("coefficients[1] AS gpa_coef", "coefficients[2] AS act_coef", "coefficients[0] AS intercept"),
-        *("score", "loss"),
+        *MODEL_KEY, "n", "n_used",
+        "coefficients[1] AS gpa_coef", "coefficients[2] AS act_coef", "coefficients[0] AS intercept",
+        "score", "loss",
     )
 
 
@@ -34,7 +34,8 @@ def score_applications(
     results: DataFrame, case_lines: DataFrame, models: DataFrame, variants: Sequence[str] = (ABSOLUTE,)
 ) -> DataFrame:
     """The odds of every application with both numbers under each of its cases' models, decided or not."""
-    fitted = models.dropna(subset="intercept").selectExpr(*MODEL_KEY, "array(intercept, gpa_coef, act_coef) AS coefficients")
+    coefficients = F.array("intercept", "gpa_coef", "act_coef").alias("coefficients")
+    fitted = models.dropna(subset="intercept").select(*MODEL_KEY, coefficients)
     applications = with_features(with_cases(results, case_lines), variants).dropna(subset=FEATURES)
     return applications.join(fitted, MODEL_KEY).select(
         *MODEL_KEY, "result_id", probability(FEATURES).alias("probability"), F.isnotnull("y").alias("trained_on")

@@ -51,7 +51,8 @@ def headcounts(detail: DataFrame) -> DataFrame:
     """
     terms = _identified(detail).withColumn("begin_date", compact_date("enrollment_begin"))
     years = terms.groupBy(CODE, academic_year("begin_date").alias("academic_year")).agg(
-        F.count("begin_date").alias("row_count"), F.hll_sketch_agg(F.xxhash64("student_id"), SKETCH_BITS).alias("sketch")
+        F.count("begin_date").alias("row_count"),
+        F.hll_sketch_agg(F.xxhash64("student_id"), SKETCH_BITS).alias("sketch"),
     )
     return (
         years.where("row_count > 0")

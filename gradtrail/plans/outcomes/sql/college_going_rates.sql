@@ -1,6 +1,7 @@
 WITH students AS (
     SELECT site_id, graduation_year, student_id, bool_or(term = 'Semester 1 ' || (graduation_year + 1)) AS at_once,
-           bool_or(academic_year = graduation_year + 1) AS year_1, bool_or(academic_year = graduation_year + 2) AS year_2
+           bool_or(academic_year = graduation_year + 1) AS year_1,
+           bool_or(academic_year = graduation_year + 2) AS year_2
     FROM graduates LEFT JOIN term_enrollments USING (student_id)
     WHERE graduation_year IS NOT NULL
     GROUP BY ALL

@@ -23,6 +23,8 @@ ALL_SCHOOLS = "All"
 GROUP = ("hs_class", "high_school", "is_total")
 CHECK = ("check_no", "check_date", "semester", "is_last_check")
 
+OVERVIEW_SHARES = {"share_in_college": IN_COLLEGE, "share_in_4yr": IN_FOUR_YEAR}
+
 # Each share of the cohort summary, with the statuses that it counts.
 STATUS_SHARES = {
     "grad_4yr": (FOUR_YEAR_DEGREE,),
@@ -79,7 +81,7 @@ def _shares(counts: DataFrame, conditions: Mapping[str, Column], by_school: bool
 
 def overview(counts: DataFrame, by_school: bool = True) -> DataFrame:
     """The share in college or graduated, and the same for four-year colleges alone, in every semester."""
-    conditions = {"share_in_college": is_one_of("status", IN_COLLEGE), "share_in_4yr": is_one_of("status", IN_FOUR_YEAR)}
+    conditions = {name: is_one_of("status", statuses) for name, statuses in OVERVIEW_SHARES.items()}
     shares = _shares(counts.dropna(subset="semester"), conditions, by_school)
     return shares.select(*GROUP, "semester", "students", *conditions)
 

@@ -44,7 +44,8 @@ VERBOSE_COLUMNS = ("initial_nces_id", "persist_semesters", "ba_semester")
 
 def _short_status(status: str, grad_status: str) -> Column:
     degree = F.col(grad_status)
-    return F.coalesce(*(F.when(degree.eqNullSafe(held), recode(status, *labels)) for held, labels in SHORT_STATUS.items()))
+    by_degree = (F.when(degree.eqNullSafe(held), recode(status, *labels)) for held, labels in SHORT_STATUS.items())
+    return F.coalesce(*by_degree)
 
 
 def student_details(standing: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -68,7 +69,7 @@ def student_details(standing: DataFrame, accounts: DataFrame) -> DataFrame:
 
 def with_semesters(details: DataFrame, term_rates: DataFrame) -> DataFrame:
     """Add ``semesters``, the list of the contact's semesters in order."""
-    in_order = F.sort_array(F.collect_list(F.struct("semester", *SEMESTER_COLUMNS)))
+    in_order = F.sort_array(F.collect_list(F.struct("semester", "check_date", *COLLEGE_COLUMNS, "rate_change")))
     return details.join(term_rates.groupBy("contact_id").agg(in_order.alias("semesters")), "contact_id")
 
 

@@ -51,8 +51,9 @@ def write_student_sheets(
     stored = write_table(f"{output}/student_details", students.hint("rebalance", "hs_class"), ["hs_class"])
 
     semesters = _semesters_by_class(stored, run_date)
+    in_order = stored.sort(details.list_order())
     sheets = {
-        f"{hs_class}.csv": details.side_by_side(stored.where(f"hs_class = {hs_class}").sort(details.list_order()), count)
+        f"{hs_class}.csv": details.side_by_side(in_order.where(F.col("hs_class") == hs_class), count)
         for hs_class, count in semesters.items()
     }
     publish(standing.sparkSession, f"{output}/student_sheets", sheets)

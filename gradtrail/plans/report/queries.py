@@ -58,7 +58,8 @@ def college_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enrollment_slots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find for every graduate and check date where they were enrolled, and what they had earned, at each level."""
-    return _standings(spark, data_dir).select(*_CHECK, "enrolled_count", *standing.ENROLLED_SLOTS, *standing.EARNED_SLOTS)
+    slots = (*standing.ENROLLED_SLOTS, *standing.EARNED_SLOTS)
+    return _standings(spark, data_dir).select(*_CHECK, "enrolled_count", *slots)
 
 
 def term_status(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -50,7 +50,7 @@ def college_rates(accounts: DataFrame) -> DataFrame:
         "(grad_pct - nullif(grad_aah_pct, 0)) / 2 AS half_gap",
     )
     return groups.selectExpr(
-        *("account_id", "is_aah", "college_name", "nces_id", "simple_type"),
+        "account_id", "is_aah", "college_name", "nces_id", "simple_type",
         """CASE WHEN simple_type NOT IN ('2 yr', '4 yr') THEN 0
                 WHEN simple_type = '2 yr' AND transferring <> 0 THEN coalesce(graduating, 0) + transferring / 2
                 ELSE graduating END AS grad_rate""",

@@ -1,7 +1,8 @@
 WITH shares AS (
     SELECT hs_class, high_school, is_total, check_date, count(*) AS students,
            avg(if(status = '4yr Degree', 1, 0)) AS grad_4yr, avg(if(status = '2yr Degree', 1, 0)) AS grad_2yr,
-           avg(if(status = 'Bachelor''s', 1, 0)) AS enrolled_4yr, avg(if(status = 'Associate''s', 1, 0)) AS enrolled_2yr,
+           avg(if(status = 'Bachelor''s', 1, 0)) AS enrolled_4yr,
+           avg(if(status = 'Associate''s', 1, 0)) AS enrolled_2yr,
            avg(if(status = 'Trade/Vocational', 1, 0)) AS enrolled_trade,
            avg(if(status = 'Master''s', 1, 0)) AS enrolled_masters,
            avg(if(status = 'Grad Degree', 1, 0)) AS grad_masters, avg(if(status = 'Trade Degree', 1, 0)) AS grad_trade,

@@ -9,5 +9,6 @@ WITH semesters AS (
            if(is_grad, 1, retention_rate) AS retention_rate
     FROM semesters LEFT JOIN crm_accounts USING (account_id) LEFT JOIN college_rates USING (account_id, is_aah)
 )
-SELECT r.*, CASE WHEN r.semester > 1 THEN round(coalesce(r.grad_rate, 0) - coalesce(p.grad_rate, 0), 6) END AS rate_change
+SELECT r.*,
+       CASE WHEN r.semester > 1 THEN round(coalesce(r.grad_rate, 0) - coalesce(p.grad_rate, 0), 6) END AS rate_change
 FROM rated r LEFT JOIN rated p ON p.contact_id = r.contact_id AND p.semester = r.semester - 1

@@ -83,7 +83,8 @@ def with_history(
     history = F.sort_array(F.collect_list(F.struct("winner", *shape, "enrollments")), asc=False)
     histories = entries.groupBy("contact_id").agg(history.alias("history"))
     # Each contact is about to become one row per check, so the partitions must not be coalesced by size.
-    return alumni.repartition(shuffle_partitions(alumni.sparkSession), "contact_id").join(histories, "contact_id", "left")
+    alumni = alumni.repartition(shuffle_partitions(alumni.sparkSession), "contact_id")
+    return alumni.join(histories, "contact_id", "left")
 
 
 def with_standing(checks: DataFrame, history: str = "history") -> DataFrame:
@@ -143,5 +144,5 @@ def journeys(standing: DataFrame, **aggregates: Column) -> DataFrame:
         "first_account",
         F.coalesce(check_dates.semesters_reached("run_end"), F.lit(0)).alias("persist_semesters"),
         F.coalesce(check_dates.semesters_reached("degree_check"), F.lit(0)).alias("ba_semester"),
-        *("has_4yr", "has_2yr", "has_trade", *aggregates),
+        "has_4yr", "has_2yr", "has_trade", *aggregates,
     )

@@ -100,8 +100,8 @@ def dated_spells(detail: DataFrame) -> Timelines:
         {"batch": batch(), "begin_date": spell_date("enrollment_begin"), "end_date": spell_date("enrollment_end")}
     )
     spells = spells.select(
-        *("row_id", "batch", "snapshot_date", IDENTIFIER, *DESCRIPTIVE),
-        *("begin_date", "end_date", "graduated", "enrollment_status", "major"),
+        "row_id", "batch", "snapshot_date", IDENTIFIER, *DESCRIPTIVE,
+        "begin_date", "end_date", "graduated", "enrollment_status", "major",
     )
     return Timelines.of(spells, IDENTIFIER, "batch")
 
@@ -141,7 +141,7 @@ def roll_up(islands: Timelines, **aggregates: Column) -> Timelines:
     }
     bout_id = F.concat(IDENTIFIER, "college_code_branch", F.col("island").cast("string")).alias("bout_id")
     return islands.condense(
-        lambda rows: rows.groupBy("batch", bout_id).agg(*(column.alias(name) for name, column in columns.items()))
+        lambda rows: rows.groupBy(bout_id, "batch").agg(*(column.alias(name) for name, column in columns.items()))
     )
 
 
@@ -165,9 +165,10 @@ def merge_overlaps(bouts: Timelines, also: Mapping[str, str] | None = None) -> T
     bouts = bouts.scan(BOUT_ORDER, per=["college_name"], **_previous_dates(), **of_next)
 
     def merge(rows: DataFrame) -> DataFrame:
-        parents = rows.where(f"NOT {_is_child('', 'previous_')}")
-        return parents.withColumn("has_child", F.expr(f"next_bout_id IS NOT NULL AND {_is_child('next_', '')}")).selectExpr(
-            *("batch", IDENTIFIER, "college_name", "start_date"),
+        has_child = F.expr(f"next_bout_id IS NOT NULL AND {_is_child('next_', '')}")
+        parents = rows.where(f"NOT {_is_child('', 'previous_')}").withColumn("has_child", has_child)
+        return parents.selectExpr(
+            "batch", IDENTIFIER, "college_name", "start_date",
             *(f"greatest({own}, if(has_child, next_{name}, NULL)) AS {name}" for name, own in parent_columns.items()),
             "least(previous_end_date, if(has_child, end_date, NULL)) AS previous_end",
             "if(has_child, 2, 1) AS bouts",
@@ -179,7 +180,8 @@ def merge_overlaps(bouts: Timelines, also: Mapping[str, str] | None = None) -> T
 def chained_bouts(bouts: Timelines) -> DataFrame:
     """The bouts that ``merge_overlaps`` loses."""
     is_child = F.expr(_is_child("", "previous_"))
-    marked = bouts.scan(BOUT_ORDER, per=["college_name"], **_previous_dates(), then={"follows_child": previous(is_child)})
+    follows_child = {"follows_child": previous(is_child)}
+    marked = bouts.scan(BOUT_ORDER, per=["college_name"], **_previous_dates(), then=follows_child)
     return marked.rows.where(is_child & F.col("follows_child"))
 
 
@@ -189,12 +191,13 @@ def merge_all_overlaps(bouts: DataFrame) -> DataFrame:
     A bout that lacks a date or ends before it starts stays by itself.
     """
     bouts = bouts.selectExpr(
-        *("batch", "bout_id", IDENTIFIER, "college_name", "start_date", "end_date"),
-        *("graduated <=> 'Y' AS graduated", "1L AS bouts"),
+        "batch", "bout_id", IDENTIFIER, "college_name", "start_date", "end_date",
+        "graduated <=> 'Y' AS graduated", "1L AS bouts",
     )
     aggregates = {"bout_id": F.max, "graduated": F.bool_or, "bouts": F.sum}
-    merged = merge_intervals(bouts.where("start_date <= end_date"), ["batch", IDENTIFIER, "college_name"], 0, aggregates)
-    return bouts.where("(start_date <= end_date) IS NOT TRUE").unionByName(merged)
+    is_sound = F.expr("(start_date <= end_date) IS TRUE")
+    merged = merge_intervals(bouts.where(is_sound), [IDENTIFIER, "batch", "college_name"], 0, aggregates)
+    return bouts.where(~is_sound).unionByName(merged)
 
 
 def with_next_bout(bouts: Timelines) -> DataFrame:

@@ -37,8 +37,8 @@ def warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def spell_islands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Date every raw row and number the islands of unbroken enrollment per student and college."""
     return bouts.spell_islands(_detail(spark, data_dir)).rows.select(
-        *("row_id", "batch", bouts.IDENTIFIER, "college_code_branch", "college_name"),
-        *("begin_date", "end_date", "previous_end", "island"),
+        "row_id", "batch", bouts.IDENTIFIER, "college_code_branch", "college_name",
+        "begin_date", "end_date", "previous_end", "island",
     )
 
 

@@ -9,13 +9,16 @@ from pyspark.sql import SparkSession
 
 class Folder:
     def __init__(self, spark: SparkSession, path: str):
-        self._jvm = spark.sparkContext._jvm
-        self._path = self._jvm.org.apache.hadoop.fs.Path(path)
-        self._files = self._path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        context = spark.sparkContext
+        self._path = context._jvm.org.apache.hadoop.fs.Path(path)
+        self._files = self._path.getFileSystem(context._jsc.hadoopConfiguration())
 
     def _child(self, name: str):
         return self._path.suffix(f"/{name}")
 
+    def is_file(self) -> bool:
+        return self._files.isFile(self._path)
+
     def holds(self, name: str) -> bool:
         return self._files.exists(self._child(name))
 

@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 from gradtrail.functions.text import blanks_to_null
 from gradtrail.operators.slices import number_rows
 from gradtrail.sources import csv_text
+from gradtrail.sources.folders import Folder
 from gradtrail.sources.schemas import SCHEMAS
 
 MAX_BYTES_PER_BATCH = 256 * 2**30
@@ -69,10 +70,11 @@ class Tables:
     def stream(self, name: str, max_bytes_per_batch: int = MAX_BYTES_PER_BATCH) -> DataFrame:
         """A Parquet table as a stream of the files that it has and gains."""
         path = self._path(name)
-        # The file source takes a plain path to be a folder. A pattern may match a folder or a single file.
-        pattern = f"{path[:-1]}[{path[-1]}]"
+        if Folder(self.spark, path).is_file():
+            # The file source takes a plain path to be a folder, but a pattern may match a single file.
+            path = f"{path[:-1]}[{path[-1]}]"
         reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", max_bytes_per_batch)
-        return reader.parquet(pattern)
+        return reader.parquet(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:

@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from gradtrail.plans.crm.derived_fields import attending_by_contact, enrolled_at
+from gradtrail.plans.crm.derived_fields import attendances, combine_attendances
+from gradtrail.sources.tables import Crm
 from gradtrail.streaming.live_table import LiveTable
 
 
@@ -13,14 +13,6 @@ def currently_enrolled(contacts: DataFrame, accounts: DataFrame) -> LiveTable:
     """One row per known contact with an attending enrollment, naming the colleges in enrollment order."""
 
     def summarise(enrollments: DataFrame) -> DataFrame:
-        return attending_by_contact(enrollments.join(contacts, "contact_id", "semi"), accounts)
+        return attendances(Crm(contacts, accounts, enrollments))
 
-    def combine(summaries: DataFrame) -> DataFrame:
-        combined = summaries.groupBy("contact_id").agg(
-            F.sum("attending_count").alias("attending_count"),
-            F.flatten(F.collect_list("colleges")).alias("colleges"),
-            F.max("last_change").alias("last_change"),
-        )
-        return combined.withColumn("enrolled_at", enrolled_at())
-
-    return LiveTable("currently_enrolled", summarise, combine)
+    return LiveTable("currently_enrolled", summarise, combine_attendances)

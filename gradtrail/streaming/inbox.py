@@ -16,8 +16,8 @@ def _combine_log(entries: DataFrame) -> DataFrame:
     last_copy = F.max(F.struct("file_id", "snapshot_date", "header_ok", "accepted", "rejected"))
     combined = entries.groupBy(*files.FILE_KEY).agg(last_copy.alias("copy"), F.sum("deliveries").alias("deliveries"))
     return combined.select(
-        *(*files.FILE_KEY, "copy.file_id", "copy.snapshot_date"),
-        *("deliveries", "copy.header_ok", "copy.accepted", "copy.rejected"),
+        *files.FILE_KEY, "copy.file_id", "copy.snapshot_date",
+        "deliveries", "copy.header_ok", "copy.accepted", "copy.rejected",
     )
 
 

@@ -28,8 +28,9 @@ def start_batches(
 class LiveTable:
     """A table of summaries.
 
-    ``summarise`` lays input rows out as summaries, without grouping them. ``combine`` folds summaries into
-    one per key, and has to give the same result however they are ordered or were folded before.
+    ``summarise`` lays input rows out as summaries, without grouping them. It is part of the streaming plan,
+    so its filters and its choice of columns reach the scan. ``combine`` folds summaries into one per key,
+    and has to give the same result however they are ordered or were folded before.
     """
 
     name: str
@@ -41,9 +42,9 @@ class LiveTable:
 
     def start(self, stream: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
         def upsert(batch: DataFrame, tag: str) -> None:
-            self._stored(batch.sparkSession, output).upsert(self.combine(self.summarise(batch)), tag)
+            self._stored(batch.sparkSession, output).upsert(self.combine(batch), tag)
 
-        return start_batches(stream, upsert, f"{output}/_progress/{self.name}", every)
+        return start_batches(self.summarise(stream), upsert, f"{output}/_progress/{self.name}", every)
 
     def read(self, spark: SparkSession, output: str) -> DataFrame:
         return self._stored(spark, output).read()

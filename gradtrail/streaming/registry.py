@@ -24,7 +24,11 @@ def _sightings(rows: DataFrame, *columns: Column | str) -> DataFrame:
 
 
 def _all_sightings() -> list[Column]:
-    return [F.expr("min(first_seen) AS first_seen"), F.expr("max(last_seen) AS last_seen"), F.expr("sum(reports) AS reports")]
+    return [
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
+        F.sum("reports").alias("reports"),
+    ]
 
 
 def _newest(*names: str) -> list[Column]:
@@ -55,8 +59,8 @@ def earned_degrees() -> LiveTable:
     def summarise(rows: DataFrame) -> DataFrame:
         return _sightings(
             _of_students(rows).where("graduated = 'Y'"),
-            *(student_id().alias("student_id"), "college_name", "degree_title"),
-            *(compact_date("graduation_date").alias("graduation_date"), "major"),
+            student_id().alias("student_id"), "college_name", "degree_title",
+            compact_date("graduation_date").alias("graduation_date"), "major",
         )
 
     def combine(degrees: DataFrame) -> DataFrame:
@@ -103,15 +107,17 @@ def student_standings(gap_days: int = GAP_DAYS) -> LiveTable:
             .otherwise(not_found)
         )
         return rows.select(
-            *(student_id().alias("student_id"), F.col("snapshot_date").alias("as_of")),
-            *(standing.alias("standing"), "last_end", F.expr("1L AS current_rows")),
+            student_id().alias("student_id"), F.col("snapshot_date").alias("as_of"),
+            standing.alias("standing"), "last_end", F.expr("1L AS current_rows"),
         )
 
     def combine(students: DataFrame) -> DataFrame:
         in_order = F.lit(list(STANDINGS))
         strongest = F.element_at(in_order, F.max(F.array_position(in_order, F.col("standing"))).cast("int"))
         per_snapshot = students.groupBy("student_id", "as_of").agg(
-            strongest.alias("standing"), F.max("last_end").alias("last_end"), F.sum("current_rows").alias("current_rows")
+            strongest.alias("standing"),
+            F.max("last_end").alias("last_end"),
+            F.sum("current_rows").alias("current_rows"),
         )
         latest = F.max(F.struct("as_of", "standing", "last_end", "current_rows"))
         return per_snapshot.groupBy("student_id").agg(latest.alias("latest")).select("student_id", "latest.*")
@@ -123,7 +129,7 @@ def unknown_colleges(college_list: DataFrame) -> LiveTable:
     """One row per code that the college list lacked when its rows arrived."""
 
     def summarise(rows: DataFrame) -> DataFrame:
-        codes = combine(_sightings(rows.where(F.col(CODE) != ""), CODE, "college_name", "row_id"))
+        codes = _sightings(rows.where(F.col(CODE) != ""), CODE, "college_name", "row_id")
         return unlisted_colleges(codes, college_list)
 
     def combine(codes: DataFrame) -> DataFrame:

@@ -43,6 +43,7 @@ COLLEGE_TYPES = [
 FREE_TEXT = ["ART", 'A "B", C', "two\r\nlines", "back\\slash\\", " spaced ", "ZOÖLOGY", "line\nfeed"]
 PERCENTAGES = ["80", "62%", "40.5", "0", ".5", "20", "#N/A", " 30", "1.2.3"]
 SNAPSHOTS = [date(2021, 3, 1), date(2021, 9, 1), date(2022, 4, 1)]
+MERGE_DAYS = ["12_31_2023", "01_02_2024", "02_30_2024"]
 
 # Starts and lengths whose differences land on either side of the limits of 60, 131 and 180 days.
 OFFSETS = [0, 0, 1, 59, 60, 130, 131, 132, 180, 181, 262, 263, 365, 425, 496, 600, 730, 812, 813, 900]
@@ -110,10 +111,12 @@ def _registry_detail(dice: _Dice) -> list[dict]:
         for _ in range(2500)
     ]
     # Students whom no row confirms, and one who is confirmed only by a row that is itself unusable.
-    rows += [row | {"your_unique_identifier": f"U{n % 2}_", "record_found_y_n": None} for n, row in enumerate(rows[:40])]
+    for n, row in enumerate(rows[:40]):
+        rows.append(row | {"your_unique_identifier": f"U{n % 2}_", "record_found_y_n": None})
     rows.append({"snapshot_date": SNAPSHOTS[-1], "your_unique_identifier": "U1_"})
     rows += dice.choices(rows[:60], k=300)
-    return [row | {"row_id": row_id} for row, row_id in zip(rows, dice.sample(range(-50, 10**6), len(rows)), strict=True)]
+    row_ids = dice.sample(range(-50, 10**6), len(rows))
+    return [row | {"row_id": row_id} for row, row_id in zip(rows, row_ids, strict=True)]
 
 
 def _csv_file(dice: _Dice) -> bytes | None:
@@ -133,17 +136,17 @@ def _csv_file(dice: _Dice) -> bytes | None:
 def _delivered_files(dice: _Dice) -> list[dict]:
     with_content = [
         *(f"x-DETAIL-EFFDT-{day}-RUNDT-20229999.csv" for day in ("20210901", "20220901", "20220901", "20220231")),
-        *("legacy_A_B_2018_02.csv", "legacy_C_2017_12_45.csv", "legacy_C_2017_13.csv", "Legacy_C_2017_01.csv"),
+        "legacy_A_B_2018_02.csv", "legacy_C_2017_12_45.csv", "legacy_C_2017_13.csv", "Legacy_C_2017_01.csv",
     ]
     without_content = [
         *(f"{'r' * 22}{scope}_654321_{title}.pdf" for scope in ("HS000001", "HS000009", "DI000001") for title in "AB"),
-        *("short.pdf", "ACADEMICS.pdf", "academics.pdf", "upper.PDF", "new_enr_01_02_2024 (1).csv"),
-        *(f"{kind}_{day}.csv" for kind in ("enr_update", "new_enr") for day in ("12_31_2023", "01_02_2024", "02_30_2024")),
+        "short.pdf", "ACADEMICS.pdf", "academics.pdf", "upper.PDF", "new_enr_01_02_2024 (1).csv",
+        *(f"{kind}_{day}.csv" for kind in ("enr_update", "new_enr") for day in MERGE_DAYS),
     ]
     files = [{"file_name": dice.choice(with_content), "file_bytes": _csv_file(dice)} for _ in range(70)]
     files += [{"file_name": dice.choice(without_content)} for _ in range(70)]
     ids = dice.sample(range(1, 10**12), len(files))
-    return [file | {"file_id": number, "folder": dice.choice("abcdef")} for file, number in zip(files, ids, strict=True)]
+    return [file | {"file_id": n, "folder": dice.choice("abcdef")} for file, n in zip(files, ids, strict=True)]
 
 
 def _school_tables(dice: _Dice) -> dict[str, list[dict]]:
@@ -272,7 +275,7 @@ def _admissions(dice: _Dice) -> dict[str, list[dict]]:
         "# comment": [],
         "": [],
     }
-    lines = [{"case_name": "all", "cells": ["y", "1"]}] + [{"case_name": n, "cells": cells} for n, cells in cases.items()]
+    lines = [{"case_name": name, "cells": cells} for name, cells in [("all", ["y", "1"]), *cases.items()]]
     return {"admission_results": results, "odds_cases": lines}
 
 

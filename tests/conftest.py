@@ -3,11 +3,10 @@ from pathlib import Path
 
 import pytest
 
-from gradtrail.operators.skew import MAX_GROUP_ROWS_SETTING
 from gradtrail.session import build_session
 from gradtrail.sources.store import StoredTable
 from tests.awkward_tables import write_awkward_tables
-from tests.support import settings
+from tests.support import SMALL_TASKS, settings
 
 
 @pytest.fixture(scope="session")
@@ -33,8 +32,7 @@ def awkward_dir(tmp_path_factory) -> str:
 
 @pytest.fixture
 def small_tasks(spark):
-    """Make groups of more than 20 rows oversized, and keep their slices from being coalesced into one."""
-    with settings(spark, {MAX_GROUP_ROWS_SETTING: "20", "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with settings(spark, SMALL_TASKS):
         yield
 
 

@@ -16,6 +16,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from gradtrail.catalog import plain_sql
+from gradtrail.operators.skew import MAX_GROUP_ROWS_SETTING
 from gradtrail.sources.schemas import DETAIL_COLUMNS, SCHEMAS
 from gradtrail.sources.tables import Crm
 
@@ -31,6 +32,9 @@ ARROW_TYPES = {
     "array<string>": pa.list_(pa.string()),
 }
 
+# Groups of more than 20 rows are oversized, and their slices are not coalesced into one.
+SMALL_TASKS = {MAX_GROUP_ROWS_SETTING: "20", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
 SNAPSHOT = date(2024, 8, 21)
 MOMENT = datetime(2024, 9, 1, 12, 30, 15, 123456, UTC)
 
@@ -100,7 +104,8 @@ def delivery(effective: str, *rows: Mapping) -> dict:
     writer = csv.DictWriter(text, DETAIL_COLUMNS, extrasaction="ignore")
     writer.writeheader()
     writer.writerows({**DEFAULTS["registry_detail"], **row} for row in rows)
-    return {"file_name": f"x-DETAIL-EFFDT-{effective}-RUNDT-20241001.csv", "file_bytes": text.getvalue().encode("latin-1")}
+    name = f"x-DETAIL-EFFDT-{effective}-RUNDT-20241001.csv"
+    return {"file_name": name, "file_bytes": text.getvalue().encode("latin-1")}
 
 
 def values(rows: DataFrame, *columns: str) -> list:

@@ -38,4 +38,5 @@ def test_schools_with_the_same_short_label_get_their_own_extracts(spark, tmp_pat
     jobs.extract_schools(crm(spark, contacts, enrollments=enrollments), str(tmp_path))
     first, second = "1 Collegiate Academy", "2 Collegiate Academy"
     assert values(StoredTable(spark, f"{tmp_path}/enrollments").read(), "school") == [first, second, second]
-    assert values(StoredTable(spark, f"{tmp_path}/accounts").read(), "school", "account_id") == [(first, "A1"), (second, "A1")]
+    accounts = StoredTable(spark, f"{tmp_path}/accounts").read()
+    assert values(accounts, "school", "account_id") == [(first, "A1"), (second, "A1")]

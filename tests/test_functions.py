@@ -13,13 +13,15 @@ def only(readable: dict, *unreadable: str) -> dict:
 CASES = {
     dates.compact_date: only(
         {"20200229": date(2020, 2, 29), "99991231": date(9999, 12, 31)},
-        *("20190229", "20221301", "2021091", "202109011", "00000101", "2020-1-1", " 2020101", "20200101\n", ""),
+        "20190229", "20221301", "2021091", "202109011", "00000101", "2020-1-1", " 2020101", "20200101\n", "",
     ),
     dates.typed_date: only(
         {"2020-02-29": date(2020, 2, 29), "1/2/2020": date(2020, 1, 2), "12/03/2020": date(2020, 12, 3)},
-        *("2/30/2020", "13/1/2020", "01/02/20", "2020-1-5", " 2020-01-05", "2020-01-05T00", "Fall 2020", "1/1/0000"),
+        "2/30/2020", "13/1/2020", "01/02/20", "2020-1-5", " 2020-01-05", "2020-01-05T00", "Fall 2020", "1/1/0000",
+    ),
+    numbers.plain_number: only(
+        {"3.25": 3.25, "3.": 3.0, ".5": 0.5}, "-1", " 1", "3,25", "1e2", ".", "1.2.3", "NaN", "２"
     ),
-    numbers.plain_number: only({"3.25": 3.25, "3.": 3.0, ".5": 0.5}, "-1", " 1", "3,25", "1e2", ".", "1.2.3", "NaN", "２"),
     numbers.percentage: only({"62": 0.62, "50%": 0.5, "0": 0.0}, "#N/A", "5%%", "%"),
     numbers.loose_integer: only({" 24 ": 24, "-3": -3, "+7": 7}, "24.0", "1234567890", "2 4", "\t24"),
     numbers.loose_share: only({" 85% ": 0.85, "-.5%": -0.005}, "85", "85 %"),
@@ -47,9 +49,12 @@ def test_recode_takes_any_characters(spark):
 
 def test_check_indexes_bracket_every_day_of_a_leap_year(spark):
     days = spark.range(366).selectExpr("date_add(DATE '2020-01-01', int(id)) AS day")
-    indexes = days.withColumns({"after": check_dates.check_on_or_after("day"), "before": check_dates.check_on_or_before("day")})
+    indexes = days.withColumns(
+        {"after": check_dates.check_on_or_after("day"), "before": check_dates.check_on_or_before("day")}
+    )
     checks = [date(year, *day) for year in (2019, 2020, 2021) for day in check_dates.CHECK_DAYS]
-    for day, index, before, after in indexes.select("day", "before", *map(check_dates.check_date, ("before", "after"))).collect():
+    brackets = indexes.select("day", "before", check_dates.check_date("before"), check_dates.check_date("after"))
+    for day, index, before, after in brackets.collect():
         assert before == max(check for check in checks if check <= day)
         assert after == min(check for check in checks if check >= day)
         assert index == check_dates.latest_check(day)

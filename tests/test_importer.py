@@ -27,7 +27,8 @@ def test_only_a_break_of_more_than_131_days_ends_a_session(spark):
         for days in (131, 132)
         for row in (term("20200110", "20200501"), term(f"{date(2020, 5, 1) + timedelta(days):%Y%m%d}", "20201215"))
     ]
-    assert values(importing(spark, *rows).sessions().rows, "student_id", "source_rows") == [("131", 2), ("132", 1), ("132", 1)]
+    sessions = importing(spark, *rows).sessions().rows
+    assert values(sessions, "student_id", "source_rows") == [("131", 2), ("132", 1), ("132", 1)]
 
 
 def test_a_term_after_an_award_starts_a_new_session(spark):
@@ -36,7 +37,10 @@ def test_a_term_after_an_award_starts_a_new_session(spark):
 
 
 def test_a_student_attends_until_131_days_after_the_last_term(spark):
-    rows = [term("20240110", f"{SNAPSHOT - timedelta(days):%Y%m%d}", your_unique_identifier=f"{days}_") for days in (131, 132)]
+    rows = [
+        term("20240110", f"{SNAPSHOT - timedelta(days):%Y%m%d}", your_unique_identifier=f"{days}_")
+        for days in (131, 132)
+    ]
     statuses = importing(spark, *rows).sessions_with_status().rows
     assert values(statuses, "student_id", "status") == [("131", "Attending"), ("132", "Withdrew")]
 
@@ -84,7 +88,8 @@ def test_a_file_is_imported_as_of_its_effective_date(spark, tmp_path):
     assert values(records, "last_name", "contact_id", "account_id", "status", "end_date", "verified_date") == [
         ("O'Díaz", "C1", "N/A", "Attending", None, date(2020, 6, 1))
     ]
-    quarantine, rejected = (StoredTable(spark, f"{tmp_path}/out/{name}.csv").read() for name in ("quarantine", "rejected_records"))
+    quarantine = StoredTable(spark, f"{tmp_path}/out/quarantine.csv").read()
+    rejected = StoredTable(spark, f"{tmp_path}/out/rejected_records.csv").read()
     assert values(quarantine, "row_id", "problem") == [(2, "unknown college"), (3, "unusable dates")]
     assert values(rejected, "record") == ["cut,short"]
 

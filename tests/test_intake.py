@@ -20,7 +20,8 @@ def test_records_and_fields_are_split_as_the_csv_module_splits_them(spark):
     dice = random.Random(11)
     texts = ["".join(dice.choices(["a", "é", " ", "\\", ",", ",", '"', '"', "\n", "\r\n"], k=25)) for _ in range(500)]
     split = F.transform(csv_text.records("text"), csv_text.fields)
-    for text, records in spark.createDataFrame([(text,) for text in texts], "text string").select("text", split).collect():
+    files = spark.createDataFrame([(text,) for text in texts], "text string")
+    for text, records in files.select("text", split).collect():
         assert records == [record for record in csv.reader(io.StringIO(text, newline="")) if record], repr(text)
 
 
@@ -67,7 +68,8 @@ def test_tolerant_read_on_every_kind_of_broken_sequence(spark, tmp_path):
 
 
 def test_a_rerun_replaces_its_own_snapshots_and_no_others(spark, tmp_path):
-    first = table(spark, "delivered_files", delivery("20240101", {"major": "OLD"}), delivery("20240601", {"major": "A"}))
+    earlier_files = delivery("20240101", {"major": "OLD"}), delivery("20240601", {"major": "A"})
+    first = table(spark, "delivered_files", *earlier_files)
     second = table(spark, "delivered_files", delivery("20240601", {"major": "B"}, {"major": "B"}))
     jobs.ingest_snapshots(first, str(tmp_path))
     for _ in range(2):
@@ -94,7 +96,15 @@ def test_rejected_files_and_records_are_quarantined_with_a_reason(spark, tmp_pat
 def test_legacy_exports_get_one_view(spark, tmp_path):
     export = delivery("", {}, {}) | {"file_name": "legacy_EAST_SIDE_2017_03_15.csv"}
     jobs.stack_legacy_exports(table(spark, "delivered_files", export), str(tmp_path))
-    assert values(spark.table(jobs.LEGACY_VIEW), "export_label", "date_updated") == [("EAST_SIDE", date(2017, 3, 1))] * 2
+    feed = spark.table(jobs.LEGACY_VIEW)
+    assert values(feed, "export_label", "date_updated") == [("EAST_SIDE", date(2017, 3, 1))] * 2
+
+
+def test_a_misnamed_export_can_be_given_its_true_date(spark):
+    names = "legacy_A_2016_09.csv", "legacy_B_2016_09.csv"
+    files = table(spark, "delivered_files", *({"file_name": name} for name in names))
+    exports = detail_files.legacy_exports(files, misnamed={names[1]: date(2017, 12, 1)})
+    assert values(exports, "date_updated") == [date(2016, 9, 1), date(2017, 12, 1)]
 
 
 def test_an_inbox_folder_is_read_in_order_of_arrival(spark, tmp_path):
@@ -103,7 +113,11 @@ def test_an_inbox_folder_is_read_in_order_of_arrival(spark, tmp_path):
         (tmp_path / name).write_text(name[0])
         os.utime(tmp_path / name, (arrival, arrival))
     inbox = Tables(spark, None, {"delivered_files": str(tmp_path)})["delivered_files"]
-    assert values(inbox, "file_id", "file_name", "file_bytes") == [(1, "résumé 1.txt", b"b"), (2, "z.csv", b"a"), (3, "y.csv", b"a")]
+    assert values(inbox, "file_id", "file_name", "file_bytes") == [
+        (1, "résumé 1.txt", b"b"),
+        (2, "z.csv", b"a"),
+        (3, "y.csv", b"a"),
+    ]
 
 
 def test_hand_kept_files_keep_their_line_order(spark, tmp_path):

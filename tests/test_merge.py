@@ -39,6 +39,10 @@ PAIRS = [
 ]
 
 
+def shifted(offset: int | None) -> date | None:
+    return None if offset is None else START + timedelta(offset)
+
+
 def sides(spark, sessions, stays):
     return (
         checkpoint(spark.createDataFrame(sessions, f"session_id long, {SIDE}").coalesce(1)),
@@ -49,7 +53,7 @@ def sides(spark, sessions, stays):
 def test_each_rule_gives_its_rank(spark):
     sessions = [(rank, f"C{rank}", "A", START, None, status) for rank, status, *_ in PAIRS]
     stays = [
-        (f"E{rank}", f"C{rank}", "A", None if offset is None else START + timedelta(offset), None if same_end else END, status)
+        (f"E{rank}", f"C{rank}", "A", shifted(offset), None if same_end else END, status)
         for rank, _, status, offset, same_end in PAIRS
     ]
     ranks = values(assignment.candidate_pairs(*sides(spark, sessions, stays)), "session_id", "match_rank")
@@ -62,7 +66,8 @@ def test_every_route_gives_the_greedy_matching(spark, limit):
 
     def row(statuses, may_lack_start: bool) -> tuple:
         start = None if may_lack_start and dice.random() < 0.1 else START + timedelta(dice.randrange(0, 1500, 30))
-        return dice.choice(["hot"] * 9 + ["other", "N/A"]), "A", start, dice.choice([None, END, START]), dice.choice(statuses)
+        contact = dice.choice(["hot"] * 9 + ["other", "N/A"])
+        return contact, "A", start, dice.choice([None, END, START]), dice.choice(statuses)
 
     sessions = [(n, *row(STARTED, False)) for n in range(150)]
     stays = [(f"E{n}", *row([*STARTED, MATRICULATING, None], True)) for n in range(160)]
@@ -82,7 +87,8 @@ def test_every_route_gives_the_greedy_matching(spark, limit):
 def test_a_crm_start_more_than_180_days_earlier_is_kept(spark):
     people = [{"contact_id": str(days)} for days in (180, 181)]
     stays = [who | {"start_date": str(START - timedelta(int(who["contact_id"]))), "status": WITHDREW} for who in people]
-    imported = spark.createDataFrame([(n, str(n), "A1", START, END, WITHDREW) for n in (180, 181)], f"session_id long, {SIDE}")
+    sessions = [(days, str(days), "A1", START, END, WITHDREW) for days in (180, 181)]
+    imported = spark.createDataFrame(sessions, f"session_id long, {SIDE}")
     texts = (f"'x' AS {name}" for name in ("degree_type", "data_source", "degree_text", "major_text"))
     imported = imported.selectExpr("*", "'2019' AS hs_class", "end_date AS verified_date", *texts)
     updates = matches.enrollment_updates(matches.reconcile(imported, crm(spark, people, enrollments=stays)))
@@ -100,7 +106,7 @@ def matched(both_sides):
     return checkpoint(matches.reconcile(*both_sides))
 
 
-def test_the_merge_writes_its_dated_files_and_the_newest_are_taken_up(spark, awkward_dir, both_sides, matched, tmp_path):
+def test_the_newest_dated_files_are_taken_up(spark, awkward_dir, both_sides, matched, tmp_path):
     jobs.run_merge(*both_sides, str(tmp_path), RUN_DATE)
     files = {
         "enr_update_10_31_2024.csv": "enrollment_updates",

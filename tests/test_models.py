@@ -68,7 +68,8 @@ def used_rows(ids, usable: dict) -> np.ndarray:
 def assert_models_are_right(models, folder: str, variant: str) -> None:
     cases, usable = members(folder), features(folder, variant)
     used = {name: used_rows(ids, usable) for name, ids in cases.items()}
-    assert sorted(model.case_name for model in models) == sorted(n for n, rows in used.items() if len(set(rows[:, 2])) == 2)
+    with_both_outcomes = [name for name, rows in used.items() if len(set(rows[:, 2])) == 2]
+    assert sorted(model.case_name for model in models) == sorted(with_both_outcomes)
     assert {model.intercept is None for model in models} == {True, False}
     for model in models:
         rows, coefficients = used[model.case_name], (model.intercept, model.gpa_coef, model.act_coef)
@@ -95,16 +96,19 @@ def test_relative_admission_odds(spark, any_dir):
 def test_scoring_applies_each_model_to_all_its_applications(spark, any_dir):
     usable = features(any_dir)
     decided = run_sql(any_dir, "SELECT * REPLACE ('1' AS y) FROM admission_results")
-    scorable = {r["result_id"]: r for r in stated(any_dir, "odds_features", admission_results=decided).to_pylist() if r["variant"] == "school"}
+    numeric = stated(any_dir, "odds_features", admission_results=decided).to_pylist()
+    scorable = {row["result_id"]: row for row in numeric if row["variant"] == "school"}
     expected = {}
     for name, ids in members(any_dir).items():
         if len(rows := used_rows(ids, usable)) and has_finite_maximum(rows):
             scored = [scorable[result_id] for result_id in ids if result_id in scorable]
             probabilities = predicted(np.array([(row["gpa"], row["act"]) for row in scored]), best_fit(rows))
-            expected |= {(name, r["result_id"], r["result_id"] in usable): p for r, p in zip(scored, probabilities, strict=True)}
+            for row, probability in zip(scored, probabilities, strict=True):
+                expected[name, row["result_id"], row["result_id"] in usable] = probability
     scores = queries.admission_scoring(spark, any_dir).collect()
     assert len(scores) == len(expected)
-    assert {(s.case_name, s.result_id, s.trained_on): s.probability for s in scores} == pytest.approx(expected, abs=1e-8)
+    found = {(score.case_name, score.result_id, score.trained_on): score.probability for score in scores}
+    assert found == pytest.approx(expected, abs=1e-8)
 
 
 def test_the_backtest_fits_on_earlier_classes_only(spark, any_dir):
@@ -118,7 +122,8 @@ def test_the_backtest_fits_on_earlier_classes_only(spark, any_dir):
             figures = (None, None, None)
             if has_finite_maximum(train):
                 probabilities = predicted(test, coefficients := best_fit(train))
-                figures = (probabilities.mean(), np.mean((probabilities - test[:, 2]) ** 2), mean_loss(test, coefficients))
+                brier = np.mean((probabilities - test[:, 2]) ** 2)
+                figures = (probabilities.mean(), brier, mean_loss(test, coefficients))
             expected[name] = pytest.approx((len(train), len(test), test[:, 2].mean(), *figures), abs=1e-7)
     assert {row[0]: row[1:] for row in queries.admission_odds_backtest(spark, any_dir).collect()} == expected
 
@@ -135,7 +140,8 @@ def test_the_risk_model_is_the_best_fit_for_the_known_outcomes(spark, sample_dir
     assert sorted((row.contact_id, row.left_college) for row in risks) == sorted(outcomes.items())
 
     known = [row for row in risks if row.left_college is not None]
-    assert_is_maximum(np.array([(*starters[r.contact_id], r.left_college) for r in known]), np.array([r.risk for r in known]))
+    examples = np.array([(*starters[row.contact_id], row.left_college) for row in known])
+    assert_is_maximum(examples, np.array([row.risk for row in known]))
     design = np.array([(1, *starters[row.contact_id]) for row in risks])
     log_odds = np.log([row.risk / (1 - row.risk) for row in risks])
     assert design @ np.linalg.lstsq(design, log_odds)[0] == pytest.approx(log_odds)
@@ -156,7 +162,8 @@ def test_large_models_are_fitted_across_tasks_and_hold_on_unseen_rows(spark, sma
         "infinite": np.vstack([train[:19], (np.inf, 20, 1)]),
     }
     examples = [(name, float(a), float(b), int(y)) for name, model in models.items() for a, b, y in model]
-    fitted = fit_logistic(spark.createDataFrame(examples, "name string, a double, b double, y int"), ["name"], "ab", "y")
+    examples = spark.createDataFrame(examples, "name string, a double, b double, y int")
+    fitted = fit_logistic(examples, ["name"], ["a", "b"], "y")
     fits = {row.name: row.coefficients for row in fitted.collect()}
 
     assert {name for name, coefficients in fits.items() if coefficients} == {"large", "with an outlier"}

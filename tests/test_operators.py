@@ -3,6 +3,7 @@
 import random
 from collections import defaultdict
 from datetime import date, timedelta
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
@@ -17,9 +18,9 @@ from tests.support import assert_same_rows, values
 @pytest.fixture
 def skewed(spark):
     """Rows of which one key holds most, with null keys, null values and ties in the leading sort column."""
-    dice = random.Random(3)
+    dice, keys = random.Random(3), ["hot"] * 30 + ["a", "b", None]
     rows = [
-        (dice.choice(["hot"] * 30 + ["a", "b", None]), dice.choice([1, 1, 1, 2, None]), number, dice.choice([1, 5, 9, None]))
+        (dice.choice(keys), dice.choice([1, 1, 1, 2, None]), number, dice.choice([1, 5, 9, None]))
         for number in dice.sample(range(1000), 400)
     ]
     return spark.createDataFrame(rows, "key string, day int, id int, value int")
@@ -88,7 +89,8 @@ def test_left_join_with_a_hot_right_side_keeps_every_row(spark, skewed, small_ta
 
 def test_only_a_counted_small_table_is_broadcast(spark, monkeypatch):
     monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 10)
-    plans = [skew.broadcast_if_small(spark.range(rows))._jdf.queryExecution().analyzed().toString() for rows in (10, 11)]
+    tables = (skew.broadcast_if_small(spark.range(rows)) for rows in (10, 11))
+    plans = [table._jdf.queryExecution().analyzed().toString() for table in tables]
     assert ["broadcast" in plan for plan in plans] == [True, False]
 
 
@@ -111,6 +113,6 @@ def test_merged_intervals_are_the_runs_of_covered_days(spark):
 def test_components_follow_long_chains_and_hubs(spark):
     dice = random.Random(7)
     chain = dice.sample(range(100), 100)
-    links = [*zip(chain, chain[1:], strict=False), *((250, n) for n in range(200, 260)), (300, 300), (401, 400), (400, 401)]
+    links = [*pairwise(chain), *((250, n) for n in range(200, 260)), (300, 300), (401, 400), (400, 401)]
     expected = [*((n, 0) for n in range(1, 100)), *((n, 200) for n in range(201, 260)), (401, 400)]
     assert values(component_roots(spark.createDataFrame(links, "a int, b int")), "node", "root") == expected

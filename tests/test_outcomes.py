@@ -54,16 +54,18 @@ def expected_shift(folder: str) -> list[tuple]:
     """The report's statuses before and after the merge, compared contact by contact."""
     classes = {row["contact_id"]: row["hs_class"] for row in stated(folder, "report_contacts").to_pylist()}
     semesters = {row["check_no"]: row["semester"] for row in stated(folder, "check_calendar").to_pylist()}
+    merged = stated(folder, "enrollments_after_merge")
     before, after = (
-        {(row["contact_id"], row["check_no"]): row["in_college"] for row in stated(folder, "term_status", **tables).to_pylist()}
-        for tables in ({}, {"crm_enrollments": stated(folder, "enrollments_after_merge")})
+        {(row["contact_id"], row["check_no"]): row["in_college"] for row in statuses.to_pylist()}
+        for statuses in (stated(folder, "term_status"), stated(folder, "term_status", crm_enrollments=merged))
     )
     moves = defaultdict(Counter)
     for (contact, check_no), was in before.items():
         if semesters[check_no]:
             moves[classes[contact], semesters[check_no]][was, after[contact, check_no]] += 1
+    stayed, gained, lost = (True, True), (False, True), (True, False)
     return sorted(
-        (*key, n.total(), n[True, True] + n[True, False], n[True, True] + n[False, True], n[False, True], n[True, False])
+        (*key, n.total(), n[stayed] + n[lost], n[stayed] + n[gained], n[gained], n[lost])
         for key, n in moves.items()
     )
 
@@ -73,7 +75,7 @@ def test_persistence_after_merge(spark, sample_dir):
     assert values(shift, *shift.columns) == expected_shift(sample_dir)
 
 
-def test_the_update_resumes_after_its_last_finished_stage(spark, awkward_dir, tmp_path, stop_before_commit, monkeypatch):
+def test_the_update_resumes_after_a_finished_stage(spark, awkward_dir, tmp_path, stop_before_commit, monkeypatch):
     tables = Tables(spark, awkward_dir)
     stop_before_commit("quarantined_inserts")
     with pytest.raises(InterruptedError):

@@ -1,15 +1,19 @@
 """Every query that plain SQL can state returns exactly what that SQL returns in DuckDB."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from gradtrail.catalog import named_queries, sql_files
-from tests.support import assert_same_rows, stated
+from tests.support import SMALL_TASKS, assert_same_rows, settings, stated
 
 QUERIES = named_queries()
 STATED = [name for name in QUERIES if name in sql_files()]
 
 # Between them, these take every route that an oversized group can take.
 WITH_OVERSIZED_GROUPS = [
+    "match_assignment",
+    "match_candidates",
     "clean_bouts",
     "crm_bouts",
     "lost_bouts",
@@ -17,26 +21,49 @@ WITH_OVERSIZED_GROUPS = [
     "gap_sensitivity",
     "transfer_flows",
     "college_pathways",
-    "match_candidates",
-    "match_assignment",
     "school_split_export",
 ]
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_sample_tables(spark, sample_dir, name):
-    expected = stated(sample_dir, name)
+def run_selected(request, spark, folder: str) -> dict[str, Future]:
+    """Run the queries of all selected tests that use this fixture. On small tables several fit side by side."""
+    names = [item.callspec.params["name"] for item in request.session.items if request.fixturename in item.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(lambda query: query(spark, folder).toArrow(), QUERIES[name]) for name in names}
+
+
+@pytest.fixture(scope="module")
+def sample_results(request, spark, sample_dir):
+    return run_selected(request, spark, sample_dir)
+
+
+@pytest.fixture(scope="module")
+def awkward_results(request, spark, awkward_dir):
+    return run_selected(request, spark, awkward_dir)
+
+
+@pytest.fixture(scope="module")
+def split_results(request, spark, awkward_dir):
+    with settings(spark, SMALL_TASKS):
+        return run_selected(request, spark, awkward_dir)
+
+
+def assert_as_stated(result: Future, folder: str, name: str) -> None:
+    expected = stated(folder, name)
     assert expected.num_rows > 0
-    assert_same_rows(QUERIES[name](spark, sample_dir), expected)
+    assert_same_rows(result.result(), expected)
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_awkward_tables(spark, awkward_dir, name):
-    expected = stated(awkward_dir, name)
-    assert expected.num_rows > 0
-    assert_same_rows(QUERIES[name](spark, awkward_dir), expected)
+def test_on_sample_tables(sample_results, sample_dir, name):
+    assert_as_stated(sample_results[name], sample_dir, name)
+
+
+@pytest.mark.parametrize("name", STATED)
+def test_on_awkward_tables(awkward_results, awkward_dir, name):
+    assert_as_stated(awkward_results[name], awkward_dir, name)
 
 
 @pytest.mark.parametrize("name", WITH_OVERSIZED_GROUPS)
-def test_splitting_oversized_groups_changes_nothing(spark, awkward_dir, small_tasks, name):
-    assert_same_rows(QUERIES[name](spark, awkward_dir), stated(awkward_dir, name))
+def test_splitting_oversized_groups_changes_nothing(split_results, awkward_dir, name):
+    assert_as_stated(split_results[name], awkward_dir, name)

@@ -11,7 +11,7 @@ from gradtrail.sources.tables import Tables
 from tests.support import assert_same_rows, crm, stated, values
 
 
-def stay(start: str | None, end: str | None, status: str = "Withdrew", degree_type: str = "Bachelor's", **columns) -> dict:
+def stay(start: str, end: str | None, status: str = "Withdrew", degree_type: str = "Bachelor's", **columns) -> dict:
     return {"start_date": start, "end_date": end, "status": status, "degree_type": degree_type, **columns}
 
 
@@ -30,14 +30,17 @@ def test_an_enrollment_covers_checks_on_its_first_and_last_day(spark):
 
 
 def test_the_greatest_enrollment_wins_even_without_an_account(spark):
-    first_check = standings(spark, stay("2019-09-01", None), stay("2019-09-01", None, account_id=None)).where("check_no = 0")
+    enrollments = stay("2019-09-01", None), stay("2019-09-01", None, account_id=None)
+    first_check = standings(spark, *enrollments).where("check_no = 0")
     assert values(first_check, "enrolled_count", "status") == [(2, None)]
 
 
 def test_a_degree_ends_the_run_and_a_return_does_not_extend_it(spark):
-    graduated = stay("2019-09-01", "2023-05-20", "Graduated"), stay("2023-06-01", None, "Attending", "Master's", account_id="A2")
+    elsewhere = stay("2023-06-01", None, "Attending", "Master's", account_id="A2")
+    graduated = stay("2019-09-01", "2023-05-20", "Graduated"), elsewhere
     returned = stay("2019-09-01", "2019-12-20"), stay("2020-09-01", None, "Attending")
-    figures = [values(standing.journeys(standings(spark, *rows)), "persist_semesters", "ba_semester") for rows in (graduated, returned)]
+    journeys = (standing.journeys(standings(spark, *rows)) for rows in (graduated, returned))
+    figures = [values(journey, "persist_semesters", "ba_semester") for journey in journeys]
     assert figures == [[(8, 8)], [(1, 0)]]
 
 
@@ -53,8 +56,11 @@ def test_the_wide_sheet_holds_the_long_tables(spark, any_dir):
     assert_same_rows(wide.select(*students.column_names), students)
 
     semesters = range(1, 1 + sum(name.endswith("_rate_change") for name in wide.columns))
-    blocks = (f"struct({n} AS semester, {', '.join(f'semester_{n}_{c} AS {c}' for c in details.SEMESTER_COLUMNS)})" for n in semesters)
-    long = wide.selectExpr("contact_id", f"inline(array({', '.join(blocks)}))").where("semester = 1 OR rate_change IS NOT NULL")
+    blocks = (
+        F.struct(F.lit(n).alias("semester"), *(wide[f"semester_{n}_{c}"].alias(c) for c in details.SEMESTER_COLUMNS))
+        for n in semesters
+    )
+    long = wide.select("contact_id", F.inline(F.array(*blocks))).where("semester = 1 OR rate_change IS NOT NULL")
     assert_same_rows(long, stated(any_dir, "student_term_rates").select(long.columns))
 
 

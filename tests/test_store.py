@@ -60,7 +60,8 @@ def test_reading_a_table_that_was_never_written_fails(spark, tmp_path):
 @pytest.mark.parametrize("name", ["t.csv", "t.csv.gz"])
 def test_csv_keeps_every_value(spark, tmp_path, name):
     # Made-up texts with every character that CSV writers tend to damage.
-    texts = ["a\r\nb", "a\rb", "a\nb", " a ", "", None, '"', '""', "\\", '\\"', "#x", "\N{BYTE ORDER MARK}x", "a\0b", "😀,", "\r"]
+    texts = ["a\r\nb", "a\rb", "a\nb", "\r", " a ", "", None, '"', '""', "\\", '\\"']
+    texts += ["#x", "\N{BYTE ORDER MARK}x", "a\0b", "😀,"]
     numbers = [0.1 + 0.2, float("nan"), float("inf"), None, 1e-320]
     rows = [(text, numbers[n % len(numbers)], MOMENT, text) for n, text in enumerate(texts)]
     source = spark.createDataFrame([*rows, (None,) * 4], "first string, number double, moment timestamp, last string")

@@ -67,8 +67,10 @@ def test_a_piece_cut_back_by_february_stays_cut_back(spark):
 
 
 def test_an_untitled_degree_record_gives_way_to_a_titled_one(spark):
-    rows = detail(spark, award("20230520", "BA"), award("20230520"), award("20210520", **SOUTH), term("1", "2", college_name=None))
-    assert values(degrees.degree_records(rows), "college_name", "degree_title") == [(None, None), ("NORTH", "BA"), ("SOUTH", None)]
+    awards = award("20230520", "BA"), award("20230520"), award("20210520", **SOUTH)
+    rows = detail(spark, *awards, term("1", "2", college_name=None))
+    records = values(degrees.degree_records(rows), "college_name", "degree_title")
+    assert records == [(None, None), ("NORTH", "BA"), ("SOUTH", None)]
     assert values(degrees.degree_records(rows, awards_only=True), "college_name") == ["NORTH", "SOUTH"]
 
 
@@ -78,7 +80,8 @@ def test_the_colleges_with_untitled_awards_are_a_parameter(spark):
     assert values(typed, "college_name", "degree_type") == [("NORTH", None), ("SOUTH", "Associates")]
 
 
-def assert_refreshed(warehouse: Warehouse, summary, folder: str) -> None:
+def assert_refreshed(warehouse: Warehouse | None, summary, folder: str) -> None:
+    """The summary and, if a warehouse is given, its tables are those of the history with the deliveries in it."""
     combined = stated(folder, "refreshed_detail")
     expected_summary = []
     for name, (day, student) in REFRESHED_TABLES.items():
@@ -87,7 +90,8 @@ def assert_refreshed(warehouse: Warehouse, summary, folder: str) -> None:
             assert_same_rows(warehouse.table(name).read().select(*expected.column_names), expected)
         rows = list(zip(expected[day].to_pylist(), expected[student].to_pylist(), strict=True))
         students = Counter(as_of for as_of, someone in set(rows) if someone)
-        expected_summary += [(name, as_of, n, students[as_of]) for as_of, n in Counter(as_of for as_of, _ in rows).items()]
+        row_counts = Counter(as_of for as_of, _ in rows)
+        expected_summary += [(name, as_of, count, students[as_of]) for as_of, count in row_counts.items()]
     assert values(summary, *summary.columns) == sorted(expected_summary)
 
 
@@ -108,7 +112,8 @@ def test_a_restarted_refresh_gives_the_same_tables(spark, awkward_dir, tmp_path,
 
 def test_a_later_refresh_rewrites_only_the_delivered_snapshots(spark, awkward_dir, tmp_path):
     tables, warehouse = Tables(spark, awkward_dir), Warehouse(spark, str(tmp_path))
-    warehouse.refresh(table(spark, "delivered_files", delivery("20210901", {})), tables.schools(), tables["registry_detail"])
+    first_inbox = table(spark, "delivered_files", delivery("20210901", {}))
+    warehouse.refresh(first_inbox, tables.schools(), tables["registry_detail"])
     assert_refreshed(warehouse, warehouse.refresh(tables["delivered_files"], tables.schools()), awkward_dir)
     rewritten = [folder[-10:] for folder in warehouse.table("clean_bouts").current_folders() if "commit_no=2" in folder]
     assert rewritten == ["2021-09-01", "2022-09-01"]
