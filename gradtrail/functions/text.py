@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Characters that a label for a sheet or folder may not hold.
+# Characters that a label for a sheet may not hold.
 UNSAFE_IN_LABELS = ".?!\"'*/[]:"
 LABEL_LENGTH = 18
 
@@ -44,10 +44,15 @@ def _rest(word: Column) -> Column:
 
 
 def safe_label(name: Column | str) -> Column:
-    """A short form of a name that can label a sheet or a folder."""
+    """A short form of a name that can label a sheet."""
     return F.translate(F.substring(name, 1, LABEL_LENGTH), UNSAFE_IN_LABELS, "_" * len(UNSAFE_IN_LABELS))
 
 
+def folder_name(label: Column | str) -> Column:
+    """A label in plain ASCII, with other bytes as ``~C3``. A JVM without a UTF-8 locale can create no other folder."""
+    return F.translate(F.url_encode(label), "+%", " ~")
+
+
 def sql_text(value: str) -> str:
     """``value`` as a literal for use inside a SQL expression."""
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"

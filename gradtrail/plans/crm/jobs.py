@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gradtrail.functions.text import safe_label
+from gradtrail.functions.text import folder_name, safe_label
+from gradtrail.operators.skew import broadcast_if_small
 from gradtrail.operators.slices import number_rows
 from gradtrail.plans.crm.derived_fields import CHANGE, currently_enrolled
 from gradtrail.plans.crm.stored_copy import StoredContacts
@@ -38,9 +39,9 @@ def extract_schools(crm: Crm, output: str) -> DataFrame:
     """
     contacts = crm.contacts.where("high_school <> ''")
     schools = number_rows(contacts.select("high_school").distinct(), [], ["high_school"], "list_position")
-    schools = schools.withColumn("school", F.concat_ws(" ", "list_position", safe_label("high_school")))
+    schools = schools.withColumn("school", folder_name(F.concat_ws(" ", "list_position", safe_label("high_school"))))
 
-    contacts = contacts.join(schools, "high_school").select(*crm.contacts.columns, "school")
+    contacts = contacts.join(broadcast_if_small(schools), "high_school").select(*crm.contacts.columns, "school")
     enrollments = crm.enrollments.join(contacts.select("contact_id", "school"), "contact_id")
     accounts = crm.accounts.join(enrollments.select("account_id", "school").distinct(), "account_id")
     extracts = {

@@ -6,10 +6,11 @@ from collections.abc import Sequence
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gradtrail.functions.check_dates import semesters_of_class
+from gradtrail.functions.text import folder_name
 from gradtrail.plans.crm.enrollments import typed_enrollments
 from gradtrail.plans.report import alumni, cohorts, details, rates
 from gradtrail.plans.report.standing import standings, with_history
@@ -38,6 +39,11 @@ def _semesters_by_class(rows: DataFrame, run_date: date) -> dict[int, int]:
     return {hs_class: semesters_of_class(hs_class, run_date) for hs_class in classes}
 
 
+def _by_sheet(rows: DataFrame, label: Column | str, *order: str) -> DataFrame:
+    """Rows ready to be split by ``sheet``. Sorting spreads a long sheet over files whose names are in order."""
+    return rows.withColumn("sheet", folder_name(label)).sort("sheet", *order)
+
+
 def write_student_sheets(
     standing: DataFrame, accounts: DataFrame, output: str, run_date: date, verbose: bool = False
 ) -> DataFrame:
@@ -73,7 +79,7 @@ def _write_cohort_sheets(standing: DataFrame, output: str, run_date: date, by_sc
         "overview.csv": wide.where("measure = 'BA/AA'").sort(*in_order),
         "overview_4yr.csv": wide.where("measure = 'BA'").sort(*in_order),
         "graduation_summary.csv": cohorts.graduation_milestones(counts, by_school).sort("years_out", *in_order),
-        COHORT_SUMMARY: summary.withColumn("sheet", details.sheet_label()).sort("sheet", *in_order, "check_date"),
+        COHORT_SUMMARY: _by_sheet(summary, details.sheet_label(), *in_order, "check_date"),
     }
     publish(standing.sparkSession, output, sheets, {COHORT_SUMMARY: ["sheet"]})
     return Report(by_semester, summary)
@@ -106,11 +112,8 @@ def write_report(
 
 
 def write_alumni_lists(contacts: DataFrame, output: str, run_date: date) -> DataFrame:
-    """Write one sorted CSV list per class and school, and return all their rows.
-
-    A long list is spread over several files, whose names are in the order of their rows.
-    """
+    """Write one sorted CSV list per class and school, and return all their rows."""
     rows = details.alumni_list(alumni.report_contacts(contacts, run_date))
-    in_order = rows.sort("piece_label", "piece_position")
-    StoredTable(contacts.sparkSession, f"{output}/alumni_lists.csv").replace(in_order, ["piece_label"])
+    in_order = _by_sheet(rows, "piece_label", "piece_position")
+    StoredTable(contacts.sparkSession, f"{output}/alumni_lists.csv").replace(in_order, ["sheet"])
     return rows

@@ -29,6 +29,7 @@ CASES = {
     college_codes.main_campus_key: only({"012345-01": "1234500", "7-123": "700"}, "-01"),
     text.title_case: {name: name.title() for name in ("O'NEIL-DÍAZ", " mc  coy", "jo2ann", "ÉLAN", "X", "", "李 A")},
     text.safe_label: {"St. Mary's [East] Academy": "St_ Mary_s _East_ ", 'a/b:c*?!"\\': "a_b_c____\\"},
+    text.folder_name: {"2019 École_A-1": "2019 ~C3~89cole_A-1", "~+%": "~7E~2B~25"},
     text.student_id: {"_0012__": "0012", "A_B_": "A_B", "_": ""},
 }
 

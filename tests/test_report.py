@@ -92,7 +92,7 @@ def test_summary_mode_and_a_choice_of_schools(spark, tmp_path):
 
 def test_each_alumni_list_is_in_order_across_its_files(spark, awkward_dir, tmp_path, small_tasks):
     listed = jobs.write_alumni_lists(Tables(spark, awkward_dir)["crm_contacts"], str(tmp_path), RUN_DATE)
-    pieces = list(tmp_path.glob("alumni_lists.csv/*/piece_label=*"))
+    pieces = list(tmp_path.glob("alumni_lists.csv/*/sheet=*"))
     positions = [[int(row["piece_position"]) for row in sheet_rows(piece)] for piece in pieces]
     assert all(found == list(range(1, len(found) + 1)) for found in positions)
     assert sum(map(len, positions)) == listed.count()

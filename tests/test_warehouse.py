@@ -1,3 +1,4 @@
+from calendar import monthrange
 from collections import Counter
 from datetime import date, timedelta
 
@@ -66,6 +67,15 @@ def test_a_piece_cut_back_by_february_stays_cut_back(spark):
     ]
 
 
+def test_a_bout_with_a_placeholder_end_is_split_whole(spark):
+    pieces = terms.term_pieces(bouts.clean_bouts(detail(spark, term("20190831", "99981231"))))
+    starts = [date(2019, 8, 31)]
+    for months in range(2020 * 12, 9999 * 12, 5):
+        year, month = months // 12, months % 12 + 1
+        starts.append(date(year, month, min(starts[-1].day, monthrange(year, month)[1])))
+    assert values(pieces, "start_date") == starts
+
+
 def test_an_untitled_degree_record_gives_way_to_a_titled_one(spark):
     awards = award("20230520", "BA"), award("20230520"), award("20210520", **SOUTH)
     rows = detail(spark, *awards, term("1", "2", college_name=None))
