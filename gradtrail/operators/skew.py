@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gradtrail.session import checkpoint
 
 MAX_GROUP_ROWS_SETTING = "spark.gradtrail.maxGroupRows"
-DEFAULT_MAX_GROUP_ROWS = 250_000
+DEFAULT_MAX_GROUP_ROWS = 100_000
 
 # A key that is not among the heaviest 10,000 holds less than a 10,000th of the rows.
 MAX_HOT_KEYS = 10_000

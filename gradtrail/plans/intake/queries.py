@@ -31,7 +31,7 @@ def legacy_feed_union(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tolerant_detail_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the detail files as UTF-8 without failing on bad bytes, and show which text that damages."""
-    return files.reread_as_utf8(files.accepted_records(_parsed_detail_files(spark, data_dir)))
+    return files.reread_as_utf8(_parsed_detail_files(spark, data_dir))
 
 
 def site_codes(spark: SparkSession, data_dir: str) -> DataFrame:

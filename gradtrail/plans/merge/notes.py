@@ -99,8 +99,8 @@ def any_note(run_date: date) -> Column:
 def review_flags(matches: DataFrame, note: Column) -> DataFrame:
     """The rows of the match table for which ``note`` has something to say."""
     # Exploding the note, rather than filtering on it, has Spark build each message once and not twice.
-    message = F.explode(F.array(note)).alias("message")
-    return matches.select("session_id", "enrollment_id", "contact_id", "case_no", message).dropna(subset="message")
+    message = F.explode(F.array_compact(F.array(note))).alias("message")
+    return matches.select("session_id", "enrollment_id", "contact_id", "case_no", message)
 
 
 def contacts_to_review(flags: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gradtrail.functions.numbers import loose_decimal, loose_integer, loose_share, plain_number
@@ -32,16 +32,15 @@ def convert_numbers(results: DataFrame) -> DataFrame:
 
 
 def with_features(results: DataFrame, variants: Sequence[str] = (ABSOLUTE,)) -> DataFrame:
-    """One row per line and ``variant``, in which ``gpa``, ``act`` and the outcome ``y`` are numbers or null."""
-    outcome = plain_number("y")
-    numbers = results.withColumns(
-        {"gpa": plain_number("gpa"), "act": plain_number("act"), "y": F.when(outcome.isin(0, 1), outcome).cast("int")}
-    )
-    baselines = (
-        F.struct(F.lit(name).alias("variant"), (F.lit(0.0) if name == ABSOLUTE else plain_number(name)).alias("base"))
-        for name in variants
-    )
-    return numbers.select("*", F.inline(F.array(*baselines))).withColumn("act", F.expr("act - base")).drop("base")
+    """One row per line and variant. ``features`` holds the ``variant``, and ``gpa``, ``act`` and ``y`` as numbers."""
+    numbers = results.withColumns({f"{name}_number": plain_number(name) for name in ("gpa", "act", "y")})
+    outcome = F.expr("if(y_number IN (0, 1), int(y_number), NULL) AS y")
+
+    def features(variant: str) -> Column:
+        act = F.col("act_number") if variant == ABSOLUTE else F.col("act_number") - plain_number(variant)
+        return F.struct(F.lit(variant).alias("variant"), F.col("gpa_number").alias("gpa"), act.alias("act"), outcome)
+
+    return numbers.select(*results.columns, F.explode(F.array(*map(features, variants))).alias("features"))
 
 
 def _conditions(case_lines: DataFrame, text_columns: Sequence[str]) -> DataFrame:
@@ -69,3 +68,9 @@ def with_cases(results: DataFrame, case_lines: DataFrame) -> DataFrame:
     offers = F.array(*(F.struct(F.lit(names), F.array(*names)) for names in column_sets))
     offered = results.select("*", F.inline(offers.cast("array<struct<tests: array<string>, wanted: array<string>>>")))
     return offered.join(cases, ["tests", "wanted"]).select("case_name", *results.columns)
+
+
+def case_rows(results: DataFrame, case_lines: DataFrame, variants: Sequence[str] = (ABSOLUTE,)) -> DataFrame:
+    """One numeric row per application, case and variant. A line's numbers are read once, however many its cases."""
+    rows = with_cases(with_features(results, variants), case_lines)
+    return rows.select("case_name", "result_id", "hs_class", "features.*")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from gradtrail.functions.text import matches
 from gradtrail.operators.logistic import fit_logistic, log_loss, probability
 from gradtrail.operators.skew import broadcast_if_small
-from gradtrail.plans.odds.applications import ABSOLUTE, with_cases, with_features
+from gradtrail.plans.odds.applications import ABSOLUTE, case_rows
 
 MODEL_KEY = ["case_name", "variant"]
 FEATURES = ("gpa", "act")
@@ -23,7 +23,7 @@ def _fit(applications: DataFrame) -> DataFrame:
 
 def fit_cases(results: DataFrame, case_lines: DataFrame, variants: Sequence[str] = (ABSOLUTE,)) -> DataFrame:
     """One model per case and variant. One that has no single best fit keeps its row, with null coefficients."""
-    return _fit(with_features(with_cases(results, case_lines), variants)).selectExpr(
+    return _fit(case_rows(results, case_lines, variants)).selectExpr(
         *MODEL_KEY, "n", "n_used",
         "coefficients[1] AS gpa_coef", "coefficients[2] AS act_coef", "coefficients[0] AS intercept",
         "score", "loss",
@@ -36,7 +36,7 @@ def score_applications(
     """The odds of every application with both numbers under each of its cases' models, decided or not."""
     coefficients = F.array("intercept", "gpa_coef", "act_coef").alias("coefficients")
     fitted = models.dropna(subset="intercept").select(*MODEL_KEY, coefficients)
-    applications = with_features(with_cases(results, case_lines), variants).dropna(subset=FEATURES)
+    applications = case_rows(results, case_lines, variants).dropna(subset=FEATURES)
     return applications.join(fitted, MODEL_KEY).select(
         *MODEL_KEY, "result_id", probability(FEATURES).alias("probability"), F.isnotnull("y").alias("trained_on")
     )
@@ -46,7 +46,7 @@ def backtest(results: DataFrame, case_lines: DataFrame) -> DataFrame:
     """Fit each case on the earlier classes and measure how well it predicts the newest one."""
     results = results.where(matches("hs_class", "[0-9]{4}"))
     is_newest = F.col("hs_class") == results.agg(F.max("hs_class")).first()[0]
-    applications = with_features(with_cases(results, case_lines)).dropna(subset=[*FEATURES, "y"])
+    applications = case_rows(results, case_lines).dropna(subset=[*FEATURES, "y"])
     models = _fit(applications.where(~is_newest)).selectExpr("case_name", "n_used AS n_train", "coefficients")
     predicted = probability(FEATURES)
     return (

@@ -29,7 +29,7 @@ def odds_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn application lines into numeric model rows, with the test score absolute or relative."""
     variants = (applications.ABSOLUTE, *applications.RELATIVE)
     rows = applications.with_features(Tables(spark, data_dir)["admission_results"], variants)
-    return rows.select("result_id", "variant", *models.FEATURES, "y").dropna()
+    return rows.select("result_id", "features.*").dropna()
 
 
 def admission_odds(spark: SparkSession, data_dir: str) -> DataFrame:

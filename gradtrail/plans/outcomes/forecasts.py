@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gradtrail.functions.text import is_one_of
 from gradtrail.operators.logistic import fit_logistic, probability
 from gradtrail.plans.report.rates import with_college
-from gradtrail.plans.report.standing import FOUR_YEAR_DEGREE, GRAD_DEGREE, TWO_YEAR_DEGREE
+from gradtrail.plans.report.standing import FOUR_YEAR_DEGREE, GRAD_DEGREE, TWO_YEAR_DEGREE, contact_checks
 from gradtrail.session import checkpoint
 
 SECOND_AUTUMN_CHECK = 3
@@ -24,7 +24,7 @@ def _starters(standing: DataFrame, accounts: DataFrame, later_check: int) -> Dat
     """
     later = F.lead(F.struct("in_college", "grad_status", "grad_account_id"))
     both_checks = standing.where(F.col("check_no").isin(0, later_check))
-    first = both_checks.withColumn("later", later.over(Window.partitionBy("contact_id").orderBy("check_no")))
+    first = both_checks.withColumn("later", later.over(contact_checks()))
     return with_college(first.where("check_no = 0 AND account_id IS NOT NULL"), accounts).fillna(0.0, "grad_rate")
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gradtrail.functions.text import recode, safe_label
 from gradtrail.operators.slices import number_rows
-from gradtrail.plans.report.rates import COLLEGE_COLUMNS, with_college
+from gradtrail.plans.report.rates import COLLEGE_COLUMNS, TERM_COLUMNS, with_rate_change
 from gradtrail.plans.report.standing import FOUR_YEAR_DEGREE, GRAD_DEGREE, TRADE_DEGREE, TWO_YEAR_DEGREE, journeys
 from gradtrail.vocabulary import ASSOCIATES, BACHELORS, MASTERS, TRADE
 
@@ -49,14 +49,18 @@ def _short_status(status: str, grad_status: str) -> Column:
 
 
 def student_details(standing: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Each graduate's profile, current status, first college and persistence."""
-    at_start = F.struct(*PROFILE_COLUMNS, "is_aah", "account_id", "grad_account_id")
+    """Each graduate's profile, current status, first college, persistence, and the list of their ``semesters``."""
+
+    def at(check: str, *columns: str) -> Column:
+        return F.any_value(F.when(F.expr(check), F.struct(*columns)), True)
+
     summary = journeys(
-        standing,
-        at_start=F.any_value(F.when(F.col("check_no") == 0, at_start), True),
-        now=F.expr("any_value(if(is_last_check, struct(status, grad_status), NULL), true)"),
+        with_rate_change(standing, accounts),
+        at_start=at("check_no = 0", *PROFILE_COLUMNS, *COLLEGE_COLUMNS),
+        now=at("is_last_check", "status", "grad_status"),
+        semesters=F.sort_array(F.collect_list(F.when(F.isnotnull("semester"), F.struct(*TERM_COLUMNS)))),
     )
-    summary = with_college(summary.select("*", "at_start.*"), accounts).fillna(0.0, "grad_rate")
+    summary = summary.select("*", "at_start.*").fillna(0.0, "grad_rate")
     return summary.select(
         "contact_id",
         *PROFILE_COLUMNS,
@@ -64,15 +68,10 @@ def student_details(standing: DataFrame, accounts: DataFrame) -> DataFrame:
         *(F.col(name).alias(f"initial_{name}") for name in COLLEGE_COLUMNS),
         "persist_semesters",
         "ba_semester",
+        "semesters",
     )
 
 
-def with_semesters(details: DataFrame, term_rates: DataFrame) -> DataFrame:
-    """Add ``semesters``, the list of the contact's semesters in order."""
-    in_order = F.sort_array(F.collect_list(F.struct("semester", "check_date", *COLLEGE_COLUMNS, "rate_change")))
-    return details.join(term_rates.groupBy("contact_id").agg(in_order.alias("semesters")), "contact_id")
-
-
 def side_by_side(details: DataFrame, semesters: int) -> DataFrame:
     """Spread ``semesters`` over columns such as ``semester_3_grad_rate``, null where a class is not that far."""
     spread = (

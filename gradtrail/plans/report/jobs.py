@@ -6,15 +6,15 @@ from collections.abc import Sequence
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gradtrail.functions.check_dates import semesters_of_class
 from gradtrail.functions.text import folder_name
 from gradtrail.plans.crm.enrollments import typed_enrollments
-from gradtrail.plans.report import alumni, cohorts, details, rates
-from gradtrail.plans.report.standing import standings, with_history
-from gradtrail.session import checkpoint, run_together
+from gradtrail.plans.report import alumni, cohorts, details
+from gradtrail.plans.report.standing import by_contact, standings, with_history
+from gradtrail.session import checkpoint, run_together, shuffle_partitions
 from gradtrail.sources.store import StoredTable, publish, write_table
 from gradtrail.sources.tables import Crm
 
@@ -39,11 +39,6 @@ def _semesters_by_class(rows: DataFrame, run_date: date) -> dict[int, int]:
     return {hs_class: semesters_of_class(hs_class, run_date) for hs_class in classes}
 
 
-def _by_sheet(rows: DataFrame, label: Column | str, *order: str) -> DataFrame:
-    """Rows ready to be split by ``sheet``. Sorting spreads a long sheet over files whose names are in order."""
-    return rows.withColumn("sheet", folder_name(label)).sort("sheet", *order)
-
-
 def write_student_sheets(
     standing: DataFrame, accounts: DataFrame, output: str, run_date: date, verbose: bool = False
 ) -> DataFrame:
@@ -53,7 +48,6 @@ def write_student_sheets(
     its own rows. Returns all sheets as one, as wide as that of the oldest class.
     """
     students = details.student_details(standing, accounts).drop(*(() if verbose else details.VERBOSE_COLUMNS))
-    students = details.with_semesters(students, rates.term_rates(standing, accounts))
     stored = write_table(f"{output}/student_details", students.hint("rebalance", "hs_class"), ["hs_class"])
 
     semesters = _semesters_by_class(stored, run_date)
@@ -75,11 +69,14 @@ def _write_cohort_sheets(standing: DataFrame, output: str, run_date: date, by_sc
     columns = (f"get(shares, {number}) AS semester_{number + 1}" for number in semesters)
     in_order = ("hs_class", "is_total", "high_school")
     wide = cohorts.overview_series(by_semester).selectExpr(*cohorts.GROUP, "measure", "students", *columns)
+    # The summaries are tiny but many, so it is the number of files that is worth spreading.
+    by_sheet = summary.withColumn("sheet", folder_name(details.sheet_label()))
+    by_sheet = by_sheet.repartition(shuffle_partitions(standing.sparkSession), "sheet")
     sheets = {
         "overview.csv": wide.where("measure = 'BA/AA'").sort(*in_order),
         "overview_4yr.csv": wide.where("measure = 'BA'").sort(*in_order),
         "graduation_summary.csv": cohorts.graduation_milestones(counts, by_school).sort("years_out", *in_order),
-        COHORT_SUMMARY: _by_sheet(summary, details.sheet_label(), *in_order, "check_date"),
+        COHORT_SUMMARY: by_sheet.sortWithinPartitions("sheet", *in_order, "check_date"),
     }
     publish(standing.sparkSession, output, sheets, {COHORT_SUMMARY: ["sheet"]})
     return Report(by_semester, summary)
@@ -102,7 +99,7 @@ def write_report(
         crm = alumni.of_schools(crm, schools)
         crm = crm._replace(accounts=checkpoint(crm.accounts))
     by_school = not summary_mode and (schools is None or len(set(schools)) > 1)
-    standing = standings(checkpoint(contact_histories(crm, run_date)), run_date)
+    standing = standings(by_contact(checkpoint(contact_histories(crm, run_date))), run_date)
     report, _ = run_together(
         standing.sparkSession,
         lambda: _write_cohort_sheets(standing, output, run_date, by_school),
@@ -112,8 +109,11 @@ def write_report(
 
 
 def write_alumni_lists(contacts: DataFrame, output: str, run_date: date) -> DataFrame:
-    """Write one sorted CSV list per class and school, and return all their rows."""
+    """Write one sorted CSV list per class and school, and return all their rows.
+
+    A long list is spread over several files, whose names are in the order of their rows.
+    """
     rows = details.alumni_list(alumni.report_contacts(contacts, run_date))
-    in_order = _by_sheet(rows, "piece_label", "piece_position")
+    in_order = rows.withColumn("sheet", folder_name("piece_label")).sort("sheet", "piece_position")
     StoredTable(contacts.sparkSession, f"{output}/alumni_lists.csv").replace(in_order, ["sheet"])
     return rows

@@ -75,12 +75,12 @@ def student_persistence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def student_term_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track each graduate's college and projected graduation rate from semester to semester."""
-    return rates.term_rates(_standings(spark, data_dir), _accounts(spark, data_dir)).drop("hs_class")
+    return rates.term_rates(_standings(spark, data_dir), _accounts(spark, data_dir))
 
 
 def cohort_student_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the student sheet: each graduate's profile, current status, first college and persistence."""
-    return details.student_details(_standings(spark, data_dir), _accounts(spark, data_dir))
+    return details.student_details(_standings(spark, data_dir), _accounts(spark, data_dir)).drop("semesters")
 
 
 def cohort_detail_wide(spark: SparkSession, data_dir: str) -> DataFrame:

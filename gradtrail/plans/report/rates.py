@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from gradtrail.functions.numbers import percentage
 from gradtrail.functions.text import recode
+from gradtrail.plans.report.standing import contact_checks
 from gradtrail.vocabulary import EMPLOYMENT, MILITARY
 
 # The CRM's college types and the short form in which the report shows them.
@@ -28,6 +29,7 @@ PERCENTAGES = ("retention_pct", "grad_pct", "grad_aah_pct", "transfer_pct", "tra
 
 # What the report shows of the college at which a graduate stands.
 COLLEGE_COLUMNS = ("college_name", "nces_id", "simple_type", "grad_rate", "retention_rate")
+TERM_COLUMNS = ("semester", "check_date", *COLLEGE_COLUMNS, "rate_change")
 
 
 def college_rates(accounts: DataFrame) -> DataFrame:
@@ -68,11 +70,14 @@ def with_college(standing: DataFrame, accounts: DataFrame) -> DataFrame:
     return standing.join(colleges, ["account_id", "is_aah"], "left").withColumns(shown).drop("college")
 
 
+def with_rate_change(standing: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Add ``COLLEGE_COLUMNS``, and the ``rate_change`` of the graduation rate since the last semester's check."""
+    rate = F.when(F.isnotnull("semester"), F.coalesce("grad_rate", F.lit(0.0)))
+    earlier_checks = contact_checks().rowsBetween(Window.unboundedPreceding, -1)
+    change = rate - F.last(rate, ignorenulls=True).over(earlier_checks)
+    return with_college(standing, accounts).withColumn("rate_change", F.round(change, 6))
+
+
 def term_rates(standing: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Each graduate's college and rates per semester, with the ``rate_change`` since the semester before."""
-    semesters = with_college(standing.dropna(subset="semester"), accounts)
-    rate = F.coalesce("grad_rate", F.lit(0.0))
-    change = rate - F.lag(rate).over(Window.partitionBy("contact_id").orderBy("semester"))
-    return semesters.select(
-        "contact_id", "hs_class", "semester", "check_date", *COLLEGE_COLUMNS, F.round(change, 6).alias("rate_change")
-    )
+    """Each graduate's college and rates in every semester."""
+    return with_rate_change(standing.dropna(subset="semester"), accounts).select("contact_id", *TERM_COLUMNS)

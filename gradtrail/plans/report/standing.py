@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gradtrail.functions import check_dates
@@ -82,9 +82,20 @@ def with_history(
     )
     history = F.sort_array(F.collect_list(F.struct("winner", *shape, "enrollments")), asc=False)
     histories = entries.groupBy("contact_id").agg(history.alias("history"))
-    # Each contact is about to become one row per check, so the partitions must not be coalesced by size.
-    alumni = alumni.repartition(shuffle_partitions(alumni.sparkSession), "contact_id")
-    return alumni.join(histories, "contact_id", "left")
+    return by_contact(alumni).join(histories, "contact_id", "left")
+
+
+def by_contact(contacts: DataFrame) -> DataFrame:
+    """Partition contacts before each becomes one row per check, so that those many rows need no shuffle.
+
+    The number of partitions is fixed, because their present size says little about the work to come.
+    """
+    return contacts.repartition(shuffle_partitions(contacts.sparkSession), "contact_id")
+
+
+def contact_checks() -> WindowSpec:
+    """A contact's rows in time order. There is one per check, so the window is small."""
+    return Window.partitionBy("contact_id").orderBy("check_no")
 
 
 def with_standing(checks: DataFrame, history: str = "history") -> DataFrame:
@@ -122,9 +133,9 @@ def journeys(standing: DataFrame, **aggregates: Column) -> DataFrame:
     """One row per contact: where they started, for how long they stayed there, and any further ``aggregates``.
 
     The run at the first college ends at the first check elsewhere, or with a bachelor's degree, whose own
-    check still counts if that college awarded it. A contact has one row per check, so the window is small.
+    check still counts if that college awarded it.
     """
-    at_first_check = F.max(F.expr("if(check_no = 0, account_id, NULL)")).over(Window.partitionBy("contact_id"))
+    at_first_check = F.first("account_id").over(contact_checks())
     run_ends_at = """CASE WHEN earned_4yr IS NOT NULL
                               THEN if(check_no = 0 OR earned_4yr = first_account, check_no, check_no - 1)
                           WHEN NOT account_id <=> first_account THEN check_no - 1

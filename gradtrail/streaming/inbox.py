@@ -68,7 +68,7 @@ class LiveInbox:
         )
         copies = parsed.groupBy(*files.FILE_KEY, "file_id", "snapshot_date", "header_ok").agg(
             F.expr("1L AS deliveries"),
-            F.expr("count_if(record_no > 0 AND problem IS NULL) AS accepted"),
+            F.expr(f"count_if({files.IS_ACCEPTED}) AS accepted"),
             F.expr("count_if(record_no > 0 AND problem IS NOT NULL) AS rejected"),
         )
         self._log.upsert(_combine_log(copies), tag)
