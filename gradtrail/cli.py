@@ -11,12 +11,12 @@ from gradtrail.catalog import named_queries
 from gradtrail.defaults import GAP_DAYS
 from gradtrail.plans.crm import jobs as crm_jobs
 from gradtrail.plans.crm.backup import back_up
-from gradtrail.plans.crm.stored_copy import StoredEnrollments
 from gradtrail.plans.importer.jobs import RESULT_FILE, RegistryImport, import_detail_file
 from gradtrail.plans.intake.jobs import ingest_snapshots, stack_legacy_exports
 from gradtrail.plans.merge import jobs as merge_jobs
 from gradtrail.plans.odds.applications import ABSOLUTE, RELATIVE
 from gradtrail.plans.odds.jobs import write_models
+from gradtrail.plans.odds.models import score_applications
 from gradtrail.plans.outcomes import jobs as outcome_jobs
 from gradtrail.plans.report.jobs import write_alumni_lists, write_report
 from gradtrail.plans.warehouse import crm_bouts as crm_flavour
@@ -43,6 +43,15 @@ def refresh(tables: Tables, output: str, with_history: bool, gap_days: int) -> N
     write_table(f"{output}/row_counts.csv", counts.sort("table_name", "as_of"))
 
 
+def update_terms(tables: Tables, output: str, snapshot: date | None, rebuild: bool, gap_days: int) -> None:
+    """Merge one snapshot into the stored term table without cleaning the others again."""
+    warehouse, detail = Warehouse(tables.spark, output), tables["registry_detail"]
+    if rebuild:
+        warehouse.rebuild_terms(detail, gap_days)
+    else:
+        warehouse.merge_into_terms(one_snapshot(detail, snapshot), gap_days)
+
+
 def crm_bouts(tables: Tables, output: str, snapshot: date | None, gap_days: int) -> None:
     """Write one snapshot's bouts in the flavour that is loaded into the CRM."""
     rows = one_snapshot(tables["registry_detail"], snapshot)
@@ -80,10 +89,8 @@ def attach_status(tables: Tables, output: str, import_output: str) -> None:
 
 
 def upsert(tables: Tables, output: str, merge_output: str) -> None:
-    """Apply a merge's newest update and insert files to the stored copy of the enrollments."""
-    files = merge_jobs.newest_change_files(tables.spark, merge_output)
-    stored = StoredEnrollments(tables.spark, output, tables["crm_enrollments"])
-    stored.apply(files[merge_jobs.UPDATES].read(), files[merge_jobs.INSERTS].read())
+    """Apply the newest merge to a stored copy of the CRM, which the first run makes from the export."""
+    merge_jobs.apply_newest_files(merge_output, tables.crm(), output)
 
 
 def update_crm(tables: Tables, output: str, run_date: date, gap_days: int) -> None:
@@ -115,8 +122,10 @@ def report(
 
 
 def odds(tables: Tables, output: str, variants: Sequence[str]) -> None:
-    """Fit an admission model for every case in the case file."""
-    write_models(tables["admission_results"], tables["odds_cases"], output, variants)
+    """Fit an admission model for every case in the case file, and score all applications with them."""
+    results, cases = tables["admission_results"], tables["odds_cases"]
+    models = write_models(results, cases, output, variants)
+    write_table(f"{output}/application_odds", score_applications(results, cases, models, variants))
 
 
 def follow(tables: Tables, output: str, every: str | None, gap_days: int) -> None:
@@ -147,6 +156,7 @@ def query(tables: Tables, output: str, name: str) -> None:
 COMMANDS: tuple[Callable[..., None], ...] = (
     ingest,
     refresh,
+    update_terms,
     crm_bouts,
     submission,
     import_snapshot,
@@ -176,6 +186,7 @@ def _options() -> dict[str, dict]:
         "effective_date": {**day, "required": True, "help": "the day that the file is as of"},
         "detail_file": {"required": True},
         "with_history": {"action": "store_true", "help": "also load registry_detail; needed once"},
+        "rebuild": {"action": "store_true", "help": "build the table from all snapshots; needed once"},
         "newest_class": {"type": int, "required": True, "metavar": "YEAR"},
         "strict": {"action": "store_true", "help": "stop if the college list or the degree list is incomplete"},
         "import_output": {"required": True, "help": "output folder of the import"},

@@ -38,9 +38,9 @@ def hot_keys(rows: DataFrame, key: str, *within: str) -> list:
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Compute and count narrow ``rows``, and mark them for broadcast if they are few."""
+    """Compute narrow ``rows``, and mark them for broadcast if there prove to be few."""
     rows = checkpoint(rows)
-    return F.broadcast(rows) if rows.count() <= MAX_BROADCAST_ROWS else rows
+    return F.broadcast(rows) if rows.offset(MAX_BROADCAST_ROWS).isEmpty() else rows
 
 
 def left_join_skewed_right(left: DataFrame, right: DataFrame, key: str) -> DataFrame:

@@ -10,10 +10,13 @@ from pyspark.sql import functions as F
 
 from gradtrail.functions.dates import file_stamp
 from gradtrail.functions.text import sql_text
-from gradtrail.session import run_together
+from gradtrail.session import checkpoint, run_together
 from gradtrail.sources.store import write_table
 from gradtrail.sources.tables import Crm
 
+# The row count and a sum of row hashes, which depend on every value but not on the order of the rows.
+_FINGERPRINT = "struct(count(*) AS row_count, sum(cast(xxhash64(to_json(struct(*))) AS decimal(38, 0))) AS hashes)"
+
 
 class DamagedBackup(Exception):
     """A backup does not read back as the rows that were written."""
@@ -28,9 +31,10 @@ def back_up(crm: Crm, output: str, run_date: date) -> DataFrame:
 
     def copy(name: str, source: DataFrame) -> DataFrame:
         backup = write_table(f"{output}/{folder}/{name}.csv.gz", source)
-        if _fingerprint(backup) != _fingerprint(source):
+        totals = checkpoint(backup.selectExpr(f"{_FINGERPRINT} AS fingerprint", f"{_per_column(backup)} AS columns"))
+        if totals.first().fingerprint != source.selectExpr(_FINGERPRINT).first()[0]:
             raise DamagedBackup(f"{name} in {output}/{folder}")
-        return _describe(backup).select(F.lit(name).alias("table_name"), "*")
+        return totals.select(F.lit(name).alias("table_name"), "fingerprint.row_count", F.inline("columns"))
 
     copies = (partial(copy, f"crm_{name}", source) for name, source in crm._asdict().items())
     return reduce(DataFrame.union, run_together(crm.contacts.sparkSession, *copies)).select(
@@ -38,18 +42,13 @@ def back_up(crm: Crm, output: str, run_date: date) -> DataFrame:
     )
 
 
-def _fingerprint(rows: DataFrame) -> tuple:
-    """The row count and a sum of row hashes, which depend on every value but not on the order of the rows."""
-    return tuple(rows.selectExpr("count(*)", "sum(cast(xxhash64(to_json(struct(*))) AS decimal(38, 0)))").first())
-
+def _per_column(rows: DataFrame) -> str:
+    """SQL for an array of each column's name, number of filled values and, for text, total length."""
 
-def _describe(rows: DataFrame) -> DataFrame:
     def figures(name: str, kind: str) -> str:
         filled, length = f"count(`{name}`)", "bigint(NULL)"
         if kind == "string":
             filled, length = f"count_if(`{name}` <> '')", f"coalesce(sum(length(`{name}`)), 0)"
         return f"struct({sql_text(name)} AS column_name, {filled} AS filled_count, {length} AS text_length)"
 
-    per_column = ", ".join(figures(name, kind) for name, kind in rows.dtypes)
-    totals = rows.selectExpr("count(*) AS row_count", f"array({per_column}) AS per_column")
-    return totals.selectExpr("row_count", "inline(per_column)")
+    return f"array({', '.join(figures(name, kind) for name, kind in rows.dtypes)})"

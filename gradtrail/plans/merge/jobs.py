@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gradtrail.functions.dates import file_stamp
 from gradtrail.plans.crm.enrollments import FIELDS
-from gradtrail.plans.crm.stored_copy import StoredContacts
+from gradtrail.plans.crm.stored_copy import StoredContacts, StoredEnrollments
 from gradtrail.plans.intake.manifest import newest_merge_outputs
 from gradtrail.plans.merge import cases, matches, notes
 from gradtrail.session import checkpoint, run_together
@@ -17,7 +17,7 @@ from gradtrail.sources.folders import Folder
 from gradtrail.sources.store import StoredTable, publish, write_table
 from gradtrail.sources.tables import Crm
 
-UPDATES, INSERTS = "enr_update", "new_enr"
+UPDATES, INSERTS, CONTACTS = "enr_update", "new_enr", "con_update"
 MATCH_TABLE = "debug/match_table.csv"
 
 
@@ -44,7 +44,7 @@ def run_merge(imported: DataFrame, crm: Crm, output: str, run_date: date) -> Dat
     files = {
         **change_files(matched, run_date),
         dated_name("con_long", run_date): flags,
-        dated_name("con_update", run_date): notes.contacts_to_review(flags),
+        dated_name(CONTACTS, run_date): notes.contacts_to_review(flags),
         MATCH_TABLE: matches.match_table(matched),
         "debug/unmatched_import.csv": matches.match_table(matched.where("crm IS NULL")),
         "debug/unmatched_crm.csv": matches.unmatched_enrollments(matched),
@@ -73,6 +73,16 @@ def newest_change_files(spark: SparkSession, folder: str) -> dict[str, StoredTab
     return {row.kind: StoredTable(spark, f"{folder}/{row.file_name}") for row in newest}
 
 
+def apply_newest_files(folder: str, export: Crm, location: str) -> None:
+    """Apply the newest merge in ``folder`` to the copy of the CRM at ``location``, which starts as ``export``."""
+    spark = export.contacts.sparkSession
+    newest = newest_change_files(spark, folder)
+    StoredEnrollments(spark, location, export.enrollments).apply(newest[UPDATES].read(), newest[INSERTS].read())
+    same_date = newest[UPDATES].path.removeprefix(f"{folder}/{UPDATES}")
+    flagged = StoredTable(spark, f"{folder}/{CONTACTS}{same_date}").read()
+    StoredContacts(spark, location, export.contacts).update(flagged.drop("flags"))
+
+
 def attach_status(imported: DataFrame, folder: str) -> DataFrame:
     """Write the newest update and insert files again, with the registry's full-time or part-time code added.
 

@@ -1,7 +1,7 @@
 import pytest
 
 from gradtrail import cli
-from gradtrail.plans.crm.stored_copy import StoredEnrollments
+from gradtrail.plans.crm.stored_copy import StoredContacts, StoredEnrollments
 from gradtrail.sources.store import StoredTable
 from gradtrail.sources.tables import Tables
 from gradtrail.streaming import registry
@@ -16,8 +16,11 @@ def test_import_merge_and_upsert_hand_their_files_on(spark, awkward_dir, tmp_pat
     run("merge", "merge", "--import-output", f"{tmp_path}/import", "--run-date", "2024-10-31")
     run("attach-status", "merge", "--import-output", f"{tmp_path}/import")
     run("upsert", "crm", "--merge-output", f"{tmp_path}/merge")
-    stored = StoredEnrollments(spark, f"{tmp_path}/crm", Tables(spark, awkward_dir)["crm_enrollments"])
-    assert_same_rows(stored.read(), stated(awkward_dir, "crm_upsert"))
+    export, location = Tables(spark, awkward_dir).crm(), f"{tmp_path}/crm"
+    assert_same_rows(StoredEnrollments(spark, location, export.enrollments).read(), stated(awkward_dir, "crm_upsert"))
+    marked = StoredContacts(spark, location, export.contacts).read().where("needs_review")
+    notes = ["contact_id", "review_reason"]
+    assert_same_rows(marked.select(notes), stated(awkward_dir, "contact_review").select(notes))
 
 
 def test_the_report_reads_csv_exports(spark, awkward_dir, tmp_path):
@@ -46,6 +49,7 @@ def test_a_named_query_is_stored(spark, awkward_dir, tmp_path):
     [
         "ingest",
         "refresh --with-history",
+        "update-terms --rebuild",
         "crm-bouts",
         "submission --newest-class 2024",
         "update-crm",

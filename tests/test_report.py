@@ -81,6 +81,9 @@ def test_the_report_writes_every_sheet(spark, awkward_dir, tmp_path):
 
     columns = written("student_sheets/2019.csv").columns
     assert columns[-1] == "semester_11_rate_change" and "persist_semesters" not in columns
+    students = sheet_rows(tmp_path / "student_sheets/2019.csv")
+    places = [row["high_school"] + row["hs_class"] + row["last_name"] + row["contact_id"] for row in students]
+    assert places == sorted(places)
 
 
 def test_summary_mode_and_a_choice_of_schools(spark, tmp_path):
