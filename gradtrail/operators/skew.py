@@ -16,6 +16,7 @@ MAX_HOT_KEYS = 10_000
 # A group at the limit leaves this many rows in the sample, which measures its size to about 7%.
 SAMPLED_ROWS_AT_LIMIT = 200
 
+MAX_BROADCAST_BYTES = 4 * 2**20
 MAX_BROADCAST_ROWS = 200_000
 
 
@@ -38,7 +39,14 @@ def hot_keys(rows: DataFrame, key: str, *within: str) -> list:
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Compute narrow ``rows``, and mark them for broadcast if there prove to be few."""
+    """Prepare the narrow side of a join whose other side may have hot keys.
+
+    Rows that come from little data are marked for broadcast at once. Others are computed and counted. If
+    they are too many to broadcast, they are by then a plain table, which is what adaptive execution needs
+    in order to split the skewed partitions of a shuffle join.
+    """
+    if rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= MAX_BROADCAST_BYTES:
+        return F.broadcast(rows)
     rows = checkpoint(rows)
     return F.broadcast(rows) if rows.offset(MAX_BROADCAST_ROWS).isEmpty() else rows
 

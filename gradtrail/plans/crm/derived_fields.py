@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gradtrail.functions.text import blank_to_null
+from gradtrail.plans.crm.enrollments import with_account
 from gradtrail.sources.tables import Crm
 from gradtrail.vocabulary import ATTENDING, GRADUATED, LEFT, MATRICULATING, STARTED
 
@@ -23,7 +24,7 @@ COLLEGE_TOTALS = {
 def attendances(crm: Crm) -> DataFrame:
     """The known contacts' attending enrollments, each laid out as a summary of one. They may be a stream."""
     attending = crm.enrollments.where(F.col("status") == ATTENDING).join(crm.contacts, "contact_id", "semi")
-    return attending.join(crm.accounts.select("account_id", "account_name"), "account_id", "left").selectExpr(
+    return with_account(attending, crm.accounts).selectExpr(
         "contact_id",
         "1L AS attending_count",
         "if(account_name <> '', array(struct(enrollment_id, account_name)), NULL) AS colleges",

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from gradtrail.functions.dates import month_label, typed_date
 from gradtrail.functions.text import blank_to_null, blanks_to_null, starts_with_any
+from gradtrail.operators.skew import broadcast_if_small
 from gradtrail.sources.tables import Crm
 from gradtrail.vocabulary import (
     ASSOCIATES_OR_CERTIFICATE,
@@ -37,7 +38,7 @@ def typed_enrollments(enrollments: DataFrame) -> DataFrame:
 def with_account(rows: DataFrame, accounts: DataFrame) -> DataFrame:
     """Add ``account_name`` and ``college_type``, which are null for an unknown account."""
     described = accounts.select("account_id", "account_name", blank_to_null("college_type").alias("college_type"))
-    return rows.join(described, "account_id", "left")
+    return rows.join(broadcast_if_small(described), "account_id", "left")
 
 
 def plausible_type(degree_type: Column) -> Column:
@@ -81,15 +82,12 @@ def check_enrollments(crm: Crm, run_date: date) -> DataFrame:
 
 def find_problems(crm: Crm) -> DataFrame:
     """One row per enrollment and problem that would distort the merge or the report."""
-    rows = (
-        blanks_to_null(crm.enrollments)
-        .join(crm.contacts.selectExpr("contact_id", "true AS has_contact"), "contact_id", "left")
-        .join(crm.accounts.selectExpr("account_id", "true AS has_account"), "account_id", "left")
-    )
+    contacts = crm.contacts.selectExpr("contact_id", "true AS has_contact")
+    rows = with_account(blanks_to_null(crm.enrollments).join(contacts, "contact_id", "left"), crm.accounts)
     dates = {name: typed_date(name) for name in DATE_FIELDS}
     problems = {
         "unknown contact": F.isnull("has_contact"),
-        "unknown account": F.isnull("has_account"),
+        "unknown account": F.isnull("account_name"),
         "bad date": reduce(operator.or_, (F.isnotnull(name) & F.isnull(day) for name, day in dates.items())),
         "ends before start": dates["end_date"] < dates["start_date"],
         "unknown status": ~F.col("status").isin(*STARTED, *NOT_STARTED),

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from gradtrail.functions.college_codes import branch_key, main_campus_key
 from gradtrail.functions.text import blanks_to_null, recode
+from gradtrail.operators.skew import broadcast_if_small
 from gradtrail.vocabulary import ASSOCIATES, BACHELORS, CERTIFICATE, MASTERS
 
 # Marks a value that someone has to look up before a fix-up file is appended to its list.
@@ -18,9 +19,9 @@ CODE = "college_code_branch"
 
 
 def latest_lines(lines: DataFrame, key: str, *values: str) -> DataFrame:
-    """One row per ``key`` of a hand-kept list, in which a later line puts an earlier one right."""
+    """A hand-kept list ready for a join: one row per ``key``, as a later line puts an earlier one right."""
     keyed = blanks_to_null(lines).dropna(subset=key)
-    return keyed.groupBy(key).agg(F.max_by(F.struct(*values), "line_no").alias("listed"))
+    return broadcast_if_small(keyed.groupBy(key).agg(F.max_by(F.struct(*values), "line_no").alias("listed")))
 
 
 def with_listed_college(rows: DataFrame, college_list: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gradtrail.functions.text import title_case
+from gradtrail.operators.skew import broadcast_if_small
 from gradtrail.operators.timelines import Timelines
 from gradtrail.plans.importer.sessions import with_degree_type
 from gradtrail.sources.tables import Crm
@@ -17,7 +18,7 @@ def enrollment_records(sessions: Timelines, degree_list: DataFrame, crm: Crm) ->
     contacts = crm.contacts.groupBy(F.col("network_student_id").alias("student_id"))
     accounts = crm.accounts.groupBy("nces_id").agg(F.max("account_id").alias("account_id"))
     linked = sessions.look_up(contacts.agg(F.max("contact_id").alias("contact_id"))).rows
-    return with_degree_type(linked.join(accounts, "nces_id", "left"), degree_list).select(
+    return with_degree_type(linked.join(broadcast_if_small(accounts), "nces_id", "left"), degree_list).select(
         "session_id",
         "student_id",
         title_case("last_name").alias("last_name"),

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from gradtrail.operators.skew import broadcast_if_small, max_group_rows
 from gradtrail.plans.merge.cases import GROUP, match_rank
 from gradtrail.plans.merge.crowded import match_across_tasks, match_in_one_task
-from gradtrail.session import shuffle_partitions
+from gradtrail.session import checkpoint, shuffle_partitions
 from gradtrail.vocabulary import NO_ID
 
 PAIR_COLUMNS = ("session_id", "enrollment_id", *GROUP, "start_offset", "match_rank")
@@ -62,7 +62,7 @@ def candidate_pairs(imported: DataFrame, enrollments: DataFrame) -> DataFrame:
         return _ranked_pairs(sessions, stays).select(*PAIR_COLUMNS)
 
     spark = imported.sparkSession
-    crowded, tile_side = broadcast_if_small(crowded), math.isqrt(max_group_rows(spark))
+    crowded, tile_side = broadcast_if_small(checkpoint(crowded)), math.isqrt(max_group_rows(spark))
 
     def tiled(rows: DataFrame, key: str, own: str, other: str) -> DataFrame:
         own_strips, other_strips = (f"int(nvl(ceil({side} / {tile_side}), 1))" for side in (own, other))
@@ -87,7 +87,7 @@ def assign(imported: DataFrame, enrollments: DataFrame) -> DataFrame:
     def both_sides(groups: DataFrame, how: str) -> tuple[DataFrame, DataFrame]:
         return sessions.join(groups, GROUP, how), stays.join(groups, GROUP, how)
 
-    crowded = broadcast_if_small(crowded)
+    crowded = broadcast_if_small(checkpoint(crowded))
     fits_one_task = F.greatest("sessions", "stays") <= max_group_rows(imported.sparkSession)
     pairs = match_in_one_task(*both_sides(crowded.where(fits_one_task), "semi"))
     if not (oversized := crowded.where(~fits_one_task)).isEmpty():

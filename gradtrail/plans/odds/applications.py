@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from gradtrail.functions.numbers import loose_decimal, loose_integer, loose_share, plain_number
 from gradtrail.functions.text import sql_text
+from gradtrail.operators.skew import broadcast_if_small
 
 # A model for one college takes the test score as it is. A general one takes it relative to the
 # college's 25th or 50th percentile, which stands in the column of the variant's name.
@@ -62,7 +63,7 @@ def with_cases(results: DataFrame, case_lines: DataFrame) -> DataFrame:
     Cases that test the same columns differ only in the values that they want. An application offers its
     own values once per such set of columns and finds its cases by an equi-join, however many there are.
     """
-    cases = _conditions(case_lines, [name for name, kind in results.dtypes if kind == "string"])
+    cases = broadcast_if_small(_conditions(case_lines, [name for name, kind in results.dtypes if kind == "string"]))
     # Each set is a subset of the few text columns.
     column_sets = sorted(row.tests for row in cases.select("tests").distinct().collect()) or [[]]
     offers = F.array(*(F.struct(F.lit(names), F.array(*names)) for names in column_sets))

@@ -37,7 +37,7 @@ def score_applications(
     coefficients = F.array("intercept", "gpa_coef", "act_coef").alias("coefficients")
     fitted = models.dropna(subset="intercept").select(*MODEL_KEY, coefficients)
     applications = case_rows(results, case_lines, variants).dropna(subset=FEATURES)
-    return applications.join(fitted, MODEL_KEY).select(
+    return applications.join(broadcast_if_small(fitted), MODEL_KEY).select(
         *MODEL_KEY, "result_id", probability(FEATURES).alias("probability"), F.isnotnull("y").alias("trained_on")
     )
 

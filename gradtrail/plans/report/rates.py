@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from gradtrail.functions.numbers import percentage
 from gradtrail.functions.text import recode
+from gradtrail.operators.skew import broadcast_if_small
 from gradtrail.plans.report.standing import contact_checks
 from gradtrail.vocabulary import EMPLOYMENT, MILITARY
 
@@ -67,7 +68,8 @@ def with_college(standing: DataFrame, accounts: DataFrame) -> DataFrame:
     colleges = college_rates(accounts).select("account_id", "is_aah", F.struct(*COLLEGE_COLUMNS).alias("college"))
     as_graduate = dict(zip(COLLEGE_COLUMNS, ("NULL", "NULL", "'Grad'", "1", "1"), strict=True))
     shown = {n: F.expr(f"if(account_id = grad_account_id, {value}, college.{n})") for n, value in as_graduate.items()}
-    return standing.join(colleges, ["account_id", "is_aah"], "left").withColumns(shown).drop("college")
+    joined = standing.join(broadcast_if_small(colleges), ["account_id", "is_aah"], "left")
+    return joined.withColumns(shown).drop("college")
 
 
 def with_rate_change(standing: DataFrame, accounts: DataFrame) -> DataFrame:

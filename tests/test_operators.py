@@ -12,7 +12,7 @@ from gradtrail.operators import skew, slices
 from gradtrail.operators.components import component_roots
 from gradtrail.operators.intervals import merge_intervals
 from gradtrail.operators.timelines import Timelines
-from tests.support import assert_same_rows, values
+from tests.support import assert_same_rows, settings, values
 
 
 @pytest.fixture
@@ -87,11 +87,25 @@ def test_left_join_with_a_hot_right_side_keeps_every_row(spark, skewed, small_ta
     assert_same_rows(skew.left_join_skewed_right(left, skewed, "key"), left.join(skewed, "key", "left"))
 
 
-def test_only_a_counted_small_table_is_broadcast(spark, monkeypatch):
-    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 10)
-    tables = (skew.broadcast_if_small(spark.range(rows)) for rows in (10, 11))
+def test_only_a_table_that_is_small_in_bytes_or_in_rows_is_broadcast(spark):
+    many = spark.range(1_000_000)
+    tables = (skew.broadcast_if_small(rows) for rows in (spark.range(10), many.where("id < 200000"), many))
     plans = [table._jdf.queryExecution().analyzed().toString() for table in tables]
-    assert ["broadcast" in plan for plan in plans] == [True, False]
+    assert ["broadcast" in plan for plan in plans] == [True, True, False]
+
+
+def test_a_hot_key_is_split_when_the_lookup_is_too_large_to_broadcast(spark):
+    lookup = spark.range(600_000).groupBy(F.expr("id DIV 2 AS key")).count()
+    rows = spark.range(0, 300_000, 1, 8).selectExpr("if(id % 3 = 0, id, 7) AS key", "xxhash64(id) AS value")
+    small_partitions = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
+    }
+    with settings(spark, small_partitions):
+        joined = rows.join(skew.broadcast_if_small(lookup), "key", "left").agg(F.sum("count"), F.max("value"))
+        assert joined.collect()[0][0] == 600_000
+        assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
 
 
 def test_merged_intervals_are_the_runs_of_covered_days(spark):
