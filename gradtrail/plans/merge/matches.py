@@ -40,10 +40,11 @@ def reconcile(imported: DataFrame, crm: Crm) -> DataFrame:
     sessions = imported.select("session_id", *GROUP, F.struct(*FIELDS).alias("imported"))
     stays = in_scope.select("enrollment_id", *GROUP, F.struct(*FIELDS).alias("crm"))
 
-    # An enrollment without a partner is joined by its own id, as null keys would all meet in one task.
+    # An enrollment without a partner is shuffled by its own id, as null keys would all meet in one task.
+    by_session = F.concat(F.lit("session "), "session_id")
     stays = stays.join(pairs, "enrollment_id", "left")
-    stays = stays.withColumn("alone", F.expr("if(session_id IS NULL, enrollment_id, '')"))
-    both = sessions.withColumn("alone", F.lit("")).join(stays, ["session_id", "alone", *GROUP], "full")
+    stays = stays.withColumn("match_key", F.coalesce(by_session, F.concat(F.lit("enrollment "), "enrollment_id")))
+    both = sessions.withColumn("match_key", by_session).join(stays, ["match_key", "session_id", *GROUP], "full")
     case_no = (
         F.when(F.isnull("crm"), cases.lone_case("imported", cases.IMPORT_ONLY))
         .when(F.isnull("imported"), cases.lone_case("crm", cases.CRM_ONLY))

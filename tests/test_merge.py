@@ -2,6 +2,7 @@ import random
 from datetime import date, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from gradtrail.defaults import RUN_DATE
 from gradtrail.operators.skew import MAX_GROUP_ROWS_SETTING
@@ -84,13 +85,23 @@ def test_every_route_gives_the_greedy_matching(spark, limit):
         assert values(assignment.assign(imported, enrollments), *assignment.PAIR_COLUMNS) == sorted(expected)
 
 
+def import_records(spark, *sessions):
+    texts = (f"'x' AS {name}" for name in ("degree_type", "data_source", "degree_text", "major_text"))
+    rows = spark.createDataFrame(sessions, f"session_id long, {SIDE}")
+    return rows.selectExpr("*", "'2019' AS hs_class", "end_date AS verified_date", *texts)
+
+
+def test_the_unmatched_enrollments_of_a_hot_contact_are_spread_over_the_tasks(spark):
+    imported = import_records(spark, (1, "C1", "A1", START, END, WITHDREW))
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        matched = checkpoint(matches.reconcile(imported, crm(spark, enrollments=[{}] * 800)))
+    assert max(values(matched.groupBy(F.spark_partition_id()).count(), "count")) < 200
+
+
 def test_a_crm_start_more_than_180_days_earlier_is_kept(spark):
     people = [{"contact_id": str(days)} for days in (180, 181)]
     stays = [who | {"start_date": str(START - timedelta(int(who["contact_id"]))), "status": WITHDREW} for who in people]
-    sessions = [(days, str(days), "A1", START, END, WITHDREW) for days in (180, 181)]
-    imported = spark.createDataFrame(sessions, f"session_id long, {SIDE}")
-    texts = (f"'x' AS {name}" for name in ("degree_type", "data_source", "degree_text", "major_text"))
-    imported = imported.selectExpr("*", "'2019' AS hs_class", "end_date AS verified_date", *texts)
+    imported = import_records(spark, *((days, str(days), "A1", START, END, WITHDREW) for days in (180, 181)))
     updates = matches.enrollment_updates(matches.reconcile(imported, crm(spark, people, enrollments=stays)))
     assert values(updates, "session_id", "start_date") == [(180, START), (181, START - timedelta(181))]
 
