@@ -33,7 +33,7 @@ def hot_keys(rows: DataFrame, key: str, *within: str) -> list:
     """
     limit = max_group_rows(rows.sparkSession)
     fraction = min(1.0, SAMPLED_ROWS_AT_LIMIT / limit)
-    sizes = rows.select(key, *within).dropna(subset=key).sample(fraction, seed=0).groupBy(key, *within).count()
+    sizes = rows.select(key, *within).sample(fraction, seed=0).dropna(subset=key).groupBy(key, *within).count()
     heaviest = sizes.where(F.col("count") > limit * fraction).orderBy(F.desc("count")).limit(MAX_HOT_KEYS)
     return sorted({row[key] for row in heaviest.collect()})
 

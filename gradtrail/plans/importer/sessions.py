@@ -61,7 +61,7 @@ def unusable_rows(rows: DataFrame) -> DataFrame:
 
 def _relevant_rows(rows: DataFrame) -> DataFrame:
     """An unusable row may still confirm its student. It is kept without a college, and so sorts out of the way."""
-    rows = _with_problems(rows).where("student_id IS NOT NULL AND (problem IS NULL OR record_found_y_n = 'Y')")
+    rows = _with_problems(rows).dropna(subset="student_id")
     return rows.withColumn("nces_id", F.expr("if(problem IS NULL, nces_id, NULL)"))
 
 

@@ -20,7 +20,7 @@ TERM_KEY = ("your_unique_identifier", "college_code_branch", "enrollment_begin")
 
 
 def _faults() -> dict[str, Column]:
-    dates = {name: compact_date(name) for name in DATE_COLUMNS}
+    dates = {name: F.col(f"{name}_day") for name in DATE_COLUMNS}
     return {
         "not_found": F.col("record_found_y_n") == "N",
         "no_identifier": F.isnull("your_unique_identifier"),
@@ -40,7 +40,8 @@ def count_faults(detail: DataFrame) -> DataFrame:
     faults = _faults()
     line = ", ".join(f"coalesce({name}, '')" for name in DETAIL_COLUMNS)
     digest = {f"digest_{half}": F.expr(f"xxhash64({half}, {line})") for half in (1, 2)}
-    rows = blanks_to_null(detail, *DETAIL_COLUMNS).withColumns(digest | faults)
+    days = {f"{name}_day": compact_date(name) for name in DATE_COLUMNS}
+    rows = blanks_to_null(detail.withColumns(digest | days), *DETAIL_COLUMNS).withColumns(faults)
     lines = rows.groupBy(*digest, "feed", "snapshot_date", *faults).agg(F.count("*").alias("copies"))
     return lines.groupBy("feed", "snapshot_date").agg(
         F.sum("copies").alias("row_count"),

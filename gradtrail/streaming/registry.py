@@ -41,16 +41,12 @@ def _of_students(rows: DataFrame) -> DataFrame:
 
 
 def _terms(rows: DataFrame) -> DataFrame:
-    terms = _sightings(
-        _of_students(rows).where(f"graduated = 'N' AND {CODE} <> ''"),
-        student_id().alias("student_id"),
-        CODE,
-        compact_date("enrollment_begin").alias("begin_date"),
-        compact_date("enrollment_end").alias("end_date"),
-        "enrollment_status",
-        "row_id",
-    )
-    return terms.dropna(subset="begin_date")
+    terms = _of_students(rows).where(f"graduated = 'N' AND {CODE} <> ''")
+    dates = compact_date("enrollment_begin").alias("begin_date"), compact_date("enrollment_end").alias("end_date")
+    # Filters are not pushed below a generator, so each date is parsed once rather than once per condition.
+    dated = terms.select("*", F.inline(F.array(F.struct(*dates))))
+    columns = (student_id().alias("student_id"), CODE, "begin_date", "end_date", "enrollment_status", "row_id")
+    return _sightings(dated.dropna(subset="begin_date"), *columns)
 
 
 def earned_degrees() -> LiveTable:
