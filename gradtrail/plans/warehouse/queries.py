@@ -9,7 +9,7 @@ from gradtrail.operators.timelines import Timelines
 from gradtrail.plans.warehouse import bouts, degrees, graduates, terms
 from gradtrail.plans.warehouse import crm_bouts as crm_flavour
 from gradtrail.plans.warehouse.jobs import Warehouse
-from gradtrail.session import scratch_folder
+from gradtrail.session import run_together, scratch_folder
 from gradtrail.sources import snapshots
 from gradtrail.sources.tables import Tables
 
@@ -114,8 +114,9 @@ def graduate_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def college_enrollments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the term-level enrollment table over both feeds, with each graduate's profile."""
-    clean = bouts.clean_bouts(_detail(spark, data_dir))
-    return _new_warehouse(spark).publish_enrollments(clean, graduate_profiles(spark, data_dir))
+    warehouse, detail = _new_warehouse(spark), _detail(spark, data_dir)
+    run_together(spark, lambda: warehouse.clean_snapshots(detail), lambda: warehouse.clean_legacy_feed(detail))
+    return warehouse.publish_enrollments(graduate_profiles(spark, data_dir))
 
 
 def degree_records(spark: SparkSession, data_dir: str) -> DataFrame:

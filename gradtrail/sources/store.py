@@ -76,14 +76,15 @@ class StoredTable:
         number, folder = self._write(rows, partition_by)
         self._commit(Commit(number, rows.schema.jsonValue(), [folder], tag))
 
-    def replace_partitions(self, rows: DataFrame, column: str) -> None:
-        """Replace the partitions that ``rows`` has values for, and no others."""
+    def replace_partitions(self, rows: DataFrame, column: str, even_if_empty: Sequence[str] = ()) -> None:
+        """Replace the partitions that ``rows`` has values for, those named in ``even_if_empty``, and no others."""
         kept = self._folders()
         if not all(f"/{column}=" in folder for folder in kept):
             raise ValueError(f"{self.path} was not written one {column} at a time")
         number, folder = self._write(rows, [column])
         written = self._folder.names(f"{folder}/{column}=*")
-        kept = [old for old in kept if old.split("/")[1] not in written]
+        replaced = {*written, *(f"{column}={value}" for value in even_if_empty)}
+        kept = [old for old in kept if old.split("/")[1] not in replaced]
         self._commit(Commit(number, rows.schema.jsonValue(), kept + [f"{folder}/{name}" for name in written], None))
 
     def append(self, rows: DataFrame, tag: str | None = None, partition_by: Sequence[str] = ()) -> None:

@@ -13,7 +13,7 @@ from tests.support import SMALL_TASKS, settings
 def spark():
     session = build_session(
         "local[*]",
-        {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g", "spark.ui.showConsoleProgress": "false"},
+        {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "3g", "spark.ui.showConsoleProgress": "false"},
     )
     session.sparkContext.setLogLevel("ERROR")
     return session

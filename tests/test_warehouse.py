@@ -7,7 +7,7 @@ import pytest
 from gradtrail.plans.warehouse import bouts, crm_bouts, degrees, queries, terms
 from gradtrail.plans.warehouse.jobs import REFRESHED_TABLES, Warehouse
 from gradtrail.sources.tables import Tables
-from tests.support import assert_same_rows, award, delivery, stated, table, term, values, write_tables
+from tests.support import SNAPSHOT, assert_same_rows, award, delivery, stated, table, term, values, write_tables
 
 SOUTH = {"college_name": "SOUTH", "college_code_branch": "000200-00"}
 
@@ -90,6 +90,13 @@ def test_the_colleges_with_untitled_awards_are_a_parameter(spark):
     assert values(typed, "college_name", "degree_type") == [("NORTH", None), ("SOUTH", "Associates")]
 
 
+def test_a_snapshot_that_now_has_no_bouts_loses_its_stored_ones(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+    warehouse.clean_snapshots(detail(spark, {}, {"snapshot_date": date(2020, 1, 1)}))
+    nobody_found = detail(spark, {"college_code_branch": None})
+    assert values(warehouse.clean_snapshots(nobody_found, [SNAPSHOT]), "batch") == ["2020-01-01"]
+
+
 def assert_refreshed(warehouse: Warehouse | None, summary, folder: str) -> None:
     """The summary and, if a warehouse is given, its tables are those of the history with the deliveries in it."""
     combined = stated(folder, "refreshed_detail")
