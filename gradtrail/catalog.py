@@ -39,7 +39,8 @@ def named_queries() -> dict[str, Query]:
 def sql_files() -> dict[str, str]:
     """The text of every ``sql/NAME.sql``, by name. The dialect is DuckDB's."""
     files = (file for package in PACKAGES for file in (resources.files(package) / "sql").iterdir())
-    return {file.name.removesuffix(".sql"): file.read_text(encoding="utf-8").strip() for file in files}
+    statements = (file for file in files if file.name.endswith(".sql"))
+    return {file.name.removesuffix(".sql"): file.read_text(encoding="utf-8").strip() for file in statements}
 
 
 def sql_inputs(name: str) -> list[str]:
