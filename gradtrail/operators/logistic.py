@@ -7,6 +7,7 @@ models with many take their Newton steps together, each step being one aggregati
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -16,12 +17,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gradtrail.operators import newton
-from gradtrail.operators.skew import MAX_HOT_KEYS, max_group_rows
+from gradtrail.operators.skew import broadcast_if_small, max_group_rows
 from gradtrail.session import checkpoint
 
 # Tasks carry the arithmetic with them, so the executors do not need this package installed.
 cloudpickle.register_pickle_by_value(newton)
 
+# So many large models take their steps together. Further ones wait for their turn.
+MODELS_PER_TURN = 10_000
+
 _FIT = "coefficients array<double>, total_loss double, right double"
 _NO_FIT = (None, None, None)
 
@@ -65,10 +69,9 @@ def fit_logistic(rows: DataFrame, keys: Sequence[str], features: Sequence[str],
         F.expr(f"array({magnitudes}) AS magnitudes"),
     )
     oversized = models.where(F.col("points") > max_group_rows(rows.sparkSession))
-    large = oversized.orderBy(F.desc("points")).limit(MAX_HOT_KEYS).collect()
 
     points = counted.dropna(subset="point")
-    fits = _fit_all_sizes(points, keys, large) if large else _fit_in_tasks(points, keys)
+    fits = _fit_in_tasks(points, keys) if oversized.isEmpty() else _fit_all_sizes(points, keys, checkpoint(oversized))
     return models.join(fits, keys, "left").selectExpr(
         *keys, "n", "n_used", "positives", "coefficients", "right / n_used AS score", "total_loss / n_used AS loss"
     )
@@ -90,8 +93,16 @@ def _fit_in_tasks(points: DataFrame, keys: Sequence[str]) -> DataFrame:
     return points.groupBy(*keys).applyInPandas(fit, _fit_schema(points, keys))
 
 
-def _fit_all_sizes(points: DataFrame, keys: list[str], large: Sequence[Row]) -> DataFrame:
+def _fit_all_sizes(points: DataFrame, keys: list[str], large: DataFrame) -> DataFrame:
     """Fit the ``large`` models across the cluster, and the others in tasks."""
+    fits = _fit_in_tasks(points.join(broadcast_if_small(large.select(*keys)), keys, "anti"), keys)
+    waiting = large.toLocalIterator()
+    while turn := list(islice(waiting, MODELS_PER_TURN)):
+        fits = fits.unionByName(_fit_across_tasks(points, keys, turn))
+    return fits
+
+
+def _fit_across_tasks(points: DataFrame, keys: list[str], large: Sequence[Row]) -> DataFrame:
     spark = points.sparkSession
     schema = _fit_schema(points, keys)
     names = [tuple(model[key] for key in keys) for model in large]
@@ -106,7 +117,7 @@ def _fit_all_sizes(points: DataFrame, keys: list[str], large: Sequence[Row]) ->
             searches[number].update(np.array(sums, float))
 
     fits = [(*name, *(search.result or _NO_FIT)) for name, search in zip(names, searches, strict=True)]
-    return _fit_in_tasks(points.join(numbers, keys, "anti"), keys).unionByName(spark.createDataFrame(fits, schema))
+    return spark.createDataFrame(fits, schema)
 
 
 def _total_sums(points: DataFrame, coefficients: dict[int, np.ndarray]) -> list[Row]:

@@ -2,22 +2,29 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import math
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gradtrail.session import checkpoint
+from gradtrail.session import checkpoint, shuffle_partitions
 
 MAX_GROUP_ROWS_SETTING = "spark.gradtrail.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 100_000
 
-# A key that is not among the heaviest 10,000 holds less than a 10,000th of the rows.
-MAX_HOT_KEYS = 10_000
-
 # A group at the limit leaves this many rows in the sample, which measures its size to about 7%.
 SAMPLED_ROWS_AT_LIMIT = 200
 
-MAX_BROADCAST_BYTES = 4 * 2**20
+# What may be broadcast: rows that come from so many bytes of files, or else rows that were measured.
+MAX_BROADCAST_FILE_BYTES = 4 * 2**20
 MAX_BROADCAST_ROWS = 200_000
+MAX_BROADCAST_BYTES = 32 * 2**20
+
+# A join that gives no row more partners than this grows too little to need more than adaptive execution.
+MAX_UNTILED_PARTNERS = 32
+
+ROW_NO, TILE_ROW, TILE_COLUMN = "_row_no", "_tile_row", "_tile_column"
 
 
 def max_group_rows(spark: SparkSession) -> int:
@@ -25,42 +32,76 @@ def max_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
 
 
-def hot_keys(rows: DataFrame, key: str, *within: str) -> list:
-    """The non-null values of ``key`` that have an oversized (``key``, ``within``) group.
+def hot_keys(rows: DataFrame, key: str, *within: str) -> DataFrame | None:
+    """A table, ready to be joined, of the non-null values of ``key`` with an oversized (``key``, ``within``) group.
 
-    Sizes are estimated from a sample. They only choose the route that a key's rows take, never which
-    rows count. This runs a job, so ``rows`` should be cheap to read.
+    None if there is no such value. Sizes are estimated from a sample. They only choose the route that a
+    key's rows take, never which rows count. This runs a job, so ``rows`` should be cheap to read.
     """
     limit = max_group_rows(rows.sparkSession)
     fraction = min(1.0, SAMPLED_ROWS_AT_LIMIT / limit)
     sizes = rows.select(key, *within).sample(fraction, seed=0).dropna(subset=key).groupBy(key, *within).count()
-    heaviest = sizes.where(F.col("count") > limit * fraction).orderBy(F.desc("count")).limit(MAX_HOT_KEYS)
-    return sorted({row[key] for row in heaviest.collect()})
+    oversized = sizes.where(F.col("count") > limit * fraction)
+    return None if oversized.isEmpty() else _broadcast_if_measured_small(oversized.select(key).distinct())
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Prepare the narrow side of a join whose other side may have hot keys.
 
-    Rows that come from little data are marked for broadcast at once. Others are computed and counted. If
-    they are too many to broadcast, they are by then a plain table, which is what adaptive execution needs
-    in order to split the skewed partitions of a shuffle join.
+    Rows that come from little data are marked for broadcast at once. Others are computed and measured. If
+    they are too many or too wide to broadcast, they are by then a plain table, which is what adaptive
+    execution needs in order to split the skewed partitions of a shuffle join.
     """
-    if rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= MAX_BROADCAST_BYTES:
+    if rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= MAX_BROADCAST_FILE_BYTES:
         return F.broadcast(rows)
+    return _broadcast_if_measured_small(rows)
+
+
+def _broadcast_if_measured_small(rows: DataFrame) -> DataFrame:
     rows = checkpoint(rows)
-    return F.broadcast(rows) if rows.offset(MAX_BROADCAST_ROWS).isEmpty() else rows
+    width = 8 * len(rows.columns) + F.octet_length(F.struct("*").cast("string"))
+    count, size = rows.agg(F.count("*"), F.zeroifnull(F.sum(width))).first()
+    return F.broadcast(rows) if count <= MAX_BROADCAST_ROWS and size <= MAX_BROADCAST_BYTES else rows
 
 
-def left_join_skewed_right(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
-    """A left join whose *right* side may repeat a key very often.
+def join_in_tiles(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """An inner or left join on ``keys`` that both sides may repeat very often.
 
-    Adaptive execution can split the right side of an inner join only. A hot key always finds a
-    partner, so its rows can take an inner join.
+    Adaptive execution goes by the bytes that enter a join, and so misses a key whose few rows multiply. The
+    product of such a key is cut into square tiles, and the tiles are dealt out over the tasks. ``right`` is
+    counted first, so it should be the side that is cheaper to read.
     """
-    hot = hot_keys(right, key)
-    if not hot:
-        return left.join(right, key, "left")
-    left = checkpoint(left)
-    is_hot = F.coalesce(F.col(key).isin(hot), F.lit(False))
-    ordinary = left.where(~is_hot).join(right.where(~is_hot), key, "left")
-    return ordinary.unionByName(left.where(is_hot).join(right.where(is_hot), key))
+    keys, limit = list(keys), max_group_rows(left.sparkSession)
+
+    def sizes(side: DataFrame, name: str) -> DataFrame:
+        return side.dropna(subset=keys).groupBy(*keys).agg(F.count("*").alias(name))
+
+    if sizes(right, "width").where(F.col("width") > min(MAX_UNTILED_PARTNERS, math.isqrt(limit))).isEmpty():
+        return left.join(right, keys, how)
+
+    # Equal rows must be able to part, so tiles go by row numbers, which a checkpoint fixes.
+    left, right = (checkpoint(side.withColumn(ROW_NO, F.monotonically_increasing_id())) for side in (left, right))
+    products = sizes(left, "_height").join(sizes(right, "_width"), keys)
+    crowded = _broadcast_if_measured_small(products.where(F.col("_height") > limit / F.col("_width")))
+
+    def tiled(side: DataFrame, own_tile: str, own_size: str, other_tile: str, other_size: str) -> DataFrame:
+        def parts(size: str) -> Column:
+            return F.ceil(F.col(size) / math.isqrt(limit))
+
+        placed = side.join(crowded, keys).select(
+            *side.drop(ROW_NO).columns,
+            F.pmod(F.xxhash64(ROW_NO), parts(own_size)).alias(own_tile),
+            F.explode(F.sequence(F.lit(0), parts(other_size) - 1)).alias(other_tile),
+        )
+        return placed.repartition(shuffle_partitions(side.sparkSession), *keys, TILE_ROW, TILE_COLUMN)
+
+    def ordinary(side: DataFrame) -> DataFrame:
+        return side.drop(ROW_NO).join(crowded, keys, "anti")
+
+    joined = ordinary(left).join(ordinary(right), keys, how)
+    if crowded.isEmpty():
+        return joined
+    tiles = tiled(left, TILE_ROW, "_height", TILE_COLUMN, "_width").join(
+        tiled(right, TILE_COLUMN, "_width", TILE_ROW, "_height"), [*keys, TILE_ROW, TILE_COLUMN]
+    )
+    return joined.unionByName(tiles.drop(TILE_ROW, TILE_COLUMN))

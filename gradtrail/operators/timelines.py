@@ -7,9 +7,8 @@ from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
 
-from gradtrail.operators.skew import hot_keys
+from gradtrail.operators.skew import broadcast_if_small, hot_keys
 from gradtrail.operators.slices import Measure, nulls_last, scan_in_slices
 from gradtrail.session import checkpoint
 
@@ -28,16 +27,16 @@ class Timelines:
     keys: tuple[str, ...]
     ordinary: DataFrame
     oversized: DataFrame | None = None
-    hot_keys: Sequence = ()
+    hot_keys: DataFrame | None = None
 
     @classmethod
     def of(cls, rows: DataFrame, key: str, *within: str) -> Timelines:
         """Measure the groups of ``rows``, which should be cheap to read: a table or a checkpoint."""
         hot = hot_keys(rows, key, *within)
-        if not hot:
+        if hot is None:
             return cls((key, *within), rows)
-        is_hot = F.col(key).isin(hot)
-        return cls((key, *within), rows.where(F.col(key).isNull() | ~is_hot), rows.where(is_hot), hot)
+        ordinary, oversized = (rows.join(hot, key, how).select(*rows.columns) for how in ("anti", "semi"))
+        return cls((key, *within), ordinary, oversized, hot)
 
     @property
     def rows(self) -> DataFrame:
@@ -78,12 +77,12 @@ class Timelines:
     def look_up(self, table: DataFrame) -> Timelines:
         """Left join a table that has one row per value of the first key.
 
-        The oversized groups stay where they are: their rows of the table, one per hot key, are broadcast.
+        The oversized groups meet only their own rows of the table, which are as a rule few enough to broadcast.
         """
         key = self.keys[0]
         return self._apply(
             lambda rows: rows.join(table, key, "left"),
-            lambda rows: rows.join(F.broadcast(table.where(F.col(key).isin(self.hot_keys))), key, "left"),
+            lambda rows: rows.join(broadcast_if_small(table.join(self.hot_keys, key, "semi")), key, "left"),
         )
 
     def condense(self, aggregate: Step) -> Timelines:

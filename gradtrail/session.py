@@ -5,8 +5,9 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -30,8 +31,13 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Once a table is written, nothing reads the shuffle files behind it again, so their disk can be freed at once.
+RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 MAX_CONCURRENT_ACTIONS = 8
 
+Keep = Callable[[DataFrame], DataFrame]
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the settings the jobs are tuned for. The library also runs in any other session."""
@@ -39,6 +45,19 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def settings(spark: SparkSession, changed: Mapping[str, str]) -> Iterator[None]:
+    """Change settings of the session for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in changed}
+    for name, value in changed.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
@@ -72,6 +91,27 @@ def write_and_reread(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Keep]:
+    """Give a function like ``write_and_reread`` for large intermediate results, whose tables last as long as the block.
+
+    They go to a new folder inside the shared one, which is removed at the end. Checkpoint what must outlive it.
+    """
+    folder = scratch_folder(spark, "work")
+
+    def keep(rows: DataFrame) -> DataFrame:
+        path = f"{folder}/{uuid.uuid4().hex}"
+        with settings(spark, RELEASE_SHUFFLES):
+            rows.write.parquet(path, compression="zstd")
+        return spark.read.schema(rows.schema).parquet(path)
+
+    try:
+        yield keep
+    finally:
+        made = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+        made.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(made, True)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The partition count to ask for ahead of work that is far larger than the bytes being shuffled."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

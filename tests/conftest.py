@@ -3,10 +3,10 @@ from pathlib import Path
 
 import pytest
 
-from gradtrail.session import build_session
+from gradtrail.session import build_session, settings
 from gradtrail.sources.store import StoredTable
 from tests.awkward_tables import write_awkward_tables
-from tests.support import SMALL_TASKS, settings
+from tests.support import SMALL_TASKS
 
 
 @pytest.fixture(scope="session")

@@ -9,11 +9,12 @@ from gradtrail.operators.skew import MAX_GROUP_ROWS_SETTING
 from gradtrail.plans.crm.stored_copy import StoredContacts, StoredEnrollments
 from gradtrail.plans.importer.jobs import RegistryImport
 from gradtrail.plans.merge import assignment, jobs, matches
+from gradtrail.session import settings
 from gradtrail.session import checkpoint
 from gradtrail.sources.store import StoredTable
 from gradtrail.sources.tables import Tables
 from gradtrail.vocabulary import ATTENDING, GRADUATED, MATRICULATING, STARTED, TRANSFERRED, WITHDREW
-from tests.support import assert_same_rows, crm, settings, stated, values
+from tests.support import assert_same_rows, crm, stated, values
 
 START, END = date(2020, 9, 1), date(2021, 5, 1)
 SIDE = "contact_id string, account_id string, start_date date, end_date date, status string"

@@ -4,6 +4,8 @@ import random
 from collections import defaultdict
 from datetime import date, timedelta
 from itertools import pairwise
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,7 +14,8 @@ from gradtrail.operators import skew, slices
 from gradtrail.operators.components import component_roots
 from gradtrail.operators.intervals import merge_intervals
 from gradtrail.operators.timelines import Timelines
-from tests.support import assert_same_rows, settings, values
+from gradtrail.session import scratch_tables, settings
+from tests.support import assert_same_rows, values
 
 
 @pytest.fixture
@@ -79,15 +82,34 @@ def test_number_rows_counts_across_slices(skewed, small_tasks):
 
 def test_hot_keys_are_found_from_a_sample(spark):
     rows = spark.range(1_500_000).selectExpr("if(id % 3 = 0, -1, id DIV 50) AS key")
-    assert skew.hot_keys(rows, "key") == [-1]
+    assert values(skew.hot_keys(rows, "key"), "key") == [-1]
+    assert skew.hot_keys(rows.where("key >= 0"), "key") is None
 
 
-def test_left_join_with_a_hot_right_side_keeps_every_row(spark, skewed, small_tasks):
+def test_there_is_no_end_to_the_number_of_hot_keys(spark, small_tasks):
+    assert skew.hot_keys(spark.range(12_000 * 21).selectExpr("id DIV 21 AS key"), "key").count() == 12_000
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_join_in_tiles_gives_the_rows_of_a_plain_one(spark, skewed, small_tasks, how):
     left = spark.createDataFrame([("hot", 1), ("hot", 2), ("a", 3), ("alone", 4), (None, 5)], "key string, n int")
-    assert_same_rows(skew.left_join_skewed_right(left, skewed, "key"), left.join(skewed, "key", "left"))
+    assert_same_rows(skew.join_in_tiles(left, skewed, ["key"], how), left.join(skewed, "key", how))
+
+
+def test_a_few_wide_rows_are_not_broadcast(spark):
+    wide = spark.range(1_000_000).where("id < 40").selectExpr("repeat(string(id % 10), 1000000) AS text")
+    assert "broadcast" not in skew.broadcast_if_small(wide)._jdf.queryExecution().analyzed().toString()
+
+
+def test_scratch_tables_last_as_long_as_their_block(spark):
+    with scratch_tables(spark) as keep:
+        kept = keep(spark.range(3))
+        file = Path(urlparse(kept.inputFiles()[0]).path)
+        assert file.exists() and values(kept, "id") == [0, 1, 2]
+    assert not file.parents[1].exists() and file.parents[2].exists()
 
 
-def test_only_a_table_that_is_small_in_bytes_or_in_rows_is_broadcast(spark):
+def test_only_a_table_that_is_small_in_bytes_and_in_rows_is_broadcast(spark):
     many = spark.range(1_000_000)
     tables = (skew.broadcast_if_small(rows) for rows in (spark.range(10), many.where("id < 200000"), many))
     plans = [table._jdf.queryExecution().analyzed().toString() for table in tables]

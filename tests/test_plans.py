@@ -9,7 +9,7 @@ from gradtrail.plans.intake import queries as intake
 from gradtrail.plans.odds import queries as odds
 from gradtrail.plans.report import queries as report
 from gradtrail.plans.warehouse import queries as warehouse
-from tests.support import settings
+from gradtrail.session import settings
 
 
 def plan(rows) -> str:

@@ -5,7 +5,8 @@ from concurrent.futures import Future, ThreadPoolExecutor
 import pytest
 
 from gradtrail.catalog import named_queries, sql_files
-from tests.support import SMALL_TASKS, assert_same_rows, settings, stated
+from gradtrail.session import settings
+from tests.support import SMALL_TASKS, assert_same_rows, stated
 
 QUERIES = named_queries()
 STATED = [name for name in QUERIES if name in sql_files()]
