@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from datetime import UTC, datetime
+from importlib import resources
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def plain_sql(name: str) -> str:
+    """The DuckDB statement, over the same tables, of what the query of that name returns."""
+    return (resources.files(__package__) / "sql" / f"{name}.sql").read_text(encoding="utf-8")
+
+
 def is_held_out() -> Column:
     """Whether a document is in the third whose labels are kept back for measuring a classifier."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
@@ -100,7 +106,7 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
-    """How many words of each document repeat a benchmark item, which items those are, and the longest match."""
+    """How many words of each document repeat a benchmark item, and which items those are."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     return decontamination.find_contamination(docs, read_table(spark, folder, "benchmark")).select(
         "doc_id",
@@ -109,5 +115,4 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
         F.size("item_ids").cast("long").alias("n_items"),
         F.sha2(F.concat_ws(",", "item_ids"), 256).alias("items_sha256"),
         (F.size("hit_words") > 0).alias("contaminated"),
-        "longest_match",
     )
