@@ -109,7 +109,11 @@ def delivery(effective: str, *rows: Mapping) -> dict:
 
 def values(rows: DataFrame, *columns: str) -> list:
     """The sorted values of one column, or tuples of several."""
-    found = [row[0] if len(columns) == 1 else tuple(row) for row in rows.select(*columns).collect()]
+    return in_order(row[0] if len(columns) == 1 else tuple(row) for row in rows.select(*columns).collect())
+
+
+def in_order(found: Iterable) -> list:
+    """Values or tuples, sorted with nulls first."""
     return sorted(found, key=_sort_key)
 
 
