@@ -15,6 +15,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,10 +31,6 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 MAX_RANK_FILE_BYTES = 64 * 2**20
 TOKENS_PER_STEP = 256
 
-# A worker remembers the ids of so many common words.
-MAX_KNOWN_WORDS = 200_000
-_MAX_KNOWN_LENGTH = 32
-
 # The first bytes of all Unicode white space. A space before any other byte always starts a match.
 _MAY_START_SPACE = np.isin(np.arange(256), [*b" \t\n\v\f\r", 0xC2, 0xE1, 0xE2, 0xE3])
 
@@ -93,7 +90,6 @@ class Codec:
             raise ValueError("a byte-level vocabulary has a token for every byte")
         self._ranks = ranks
         self._split = regex.compile(SPLIT_PATTERN)
-        self._known_words: dict[str, bytes] = {}
 
     @cached_property
     def transducer(self) -> MergeTransducer:
@@ -112,27 +108,26 @@ class Codec:
         cuts, _ = distinct(np.concatenate([text_starts, spaces[~_MAY_START_SPACE[data[spaces + 1]]]]))
         words = pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
         words = words.dictionary_encode()
-
+        ids, lengths = self._encode_words(words.dictionary)
         numbers = words.indices.to_numpy()
-        is_common = (np.bincount(numbers) > 1).tolist()
-        known = self._known_words.get
-        encoded = [
-            known(word) or self._encode_word(word, remember)
-            for word, remember in zip(words.dictionary.to_numpy(False), is_common, strict=True)
-        ]
-        lengths = np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4
         sizes = lengths[numbers]
-        ids = np.frombuffer(b"".join(encoded), np.int32)[ranges(bounds_of(lengths)[numbers], sizes)]
-        return as_lists(ids, reduce_rows(np.add, sizes, np.diff(np.searchsorted(cuts, text_starts))))
-
-    def _encode_word(self, word: str, remember: bool) -> bytes:
-        ids = array("i")
-        for piece in map(str.encode, self._split.findall(word)):
-            # A match that is a token is that token, even if no merges lead to it.
-            ids.extend((self._ranks[piece],) if piece in self._ranks else self.transducer.encode(piece))
-        if remember and len(word) <= _MAX_KNOWN_LENGTH and len(self._known_words) < MAX_KNOWN_WORDS:
-            self._known_words[word] = ids.tobytes()
-        return ids.tobytes()
+        text_sizes = reduce_rows(np.add, sizes, np.diff(np.searchsorted(cuts, text_starts)))
+        return as_lists(ids[ranges(bounds_of(lengths)[numbers], sizes)], text_sizes)
+
+    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """All ids, and how many each word has."""
+        matches = pa.array(
+            map(self._split.findall, words.to_numpy(False)), pa.list_(pa.large_binary()), size=len(words)
+        )
+        pieces = matches.flatten()
+        sizes = pc.binary_length(pieces).to_numpy()
+        ids, counts = self.transducer.encode(np.frombuffer(pieces.buffers()[2], np.uint8)[: sizes.sum()], sizes)
+
+        # A match that is a token is that token, even if no merges lead to it.
+        whole = pc.index_in(pieces, self._tokens).fill_null(-1).to_numpy()
+        starts, is_token = bounds_of(counts)[:-1], whole >= 0
+        ids[starts[is_token]], counts[is_token] = whole[is_token], 1
+        return ids[ranges(starts, counts)], reduce_rows(np.add, counts, matches.value_lengths().to_numpy())
 
     def decode(self, ids: pa.Array) -> pa.Array:
         """Feed each row's tokens to a UTF-8 stream, a few at a time."""

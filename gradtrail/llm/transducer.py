@@ -12,17 +12,26 @@ whole machine would be huge, so a transition is built when it is first taken.
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Mapping
 from itertools import pairwise
 
-# A machine that outgrows this is discarded and built anew, which bounds its memory to about 100 MB.
-MAX_TRANSITIONS = 400_000
+import numpy as np
+
+from gradtrail.llm.arrays import bounds_of, mix, ranges, reduce_rows
+
+# A machine that has outgrown this is built anew for the next input, which keeps it at about 100 MB.
+MAX_TRANSITIONS = 500_000
+
+# Pieces advance side by side, one byte per step, while at least so many are left. The last go on one by one.
+MIN_SIDE_BY_SIDE = 64
 
 _START = 0
+_END_OF_PIECE = 256
+_SYMBOL_BITS = 9
+_SLOT_BITS = 21
 _NO_MERGE = float("inf")
 
-Ids = tuple[int, ...]
-
 
 class MergeTransducer:
     """``ranks`` maps each token, all 256 single bytes among them, to its id. A lower id merges earlier."""
@@ -34,32 +43,66 @@ class MergeTransducer:
         self._reset()
 
     def _reset(self) -> None:
-        # Per state: its pending bytes, the length of the last token of each of their prefixes, and its final output.
+        # Per state: its pending bytes, and the length of the last token of each of their prefixes.
+        self._states = {b"": _START}
         self._pending: list[bytes] = [b""]
         self._last_lengths: list[tuple[int, ...]] = [()]
-        self._final: list[Ids] = [()]
-        self._states = {b"": _START}
-        # A state's number is a multiple of 256, so that adding a byte to it names a transition.
-        self._transitions: dict[int, tuple[int, Ids]] = {}
+        # Per transition: its key of state and symbol, its target, and where its ids lie in ``_outputs``.
+        self._transitions: dict[int, int] = {}
+        self._keys, self._targets, self._output_bounds = array("q"), array("q"), array("q", [0])
+        self._outputs = array("i")
+        # The last transition seen at each hash of a key, so that most lookups need no Python.
+        self._recent = np.full(2**_SLOT_BITS, self._transition(_END_OF_PIECE), np.int32)
 
     @property
     def lookahead(self) -> int:
         """The most bytes that any state built so far holds back."""
         return max(map(len, self._pending))
 
-    def encode(self, data: bytes) -> Ids:
-        state, ids, transitions = _START, [], self._transitions
-        for byte in data:
-            try:
-                state, output = transitions[state + byte]
-            except KeyError:
-                state, output = self._build(state, byte)
-                transitions = self._transitions
-            ids += output
-        return (*ids, *self._final[state >> 8])
-
-    def _build(self, state: int, byte: int) -> tuple[int, Ids]:
-        data, lengths = self._pending[state >> 8] + bytes([byte]), self._last_lengths[state >> 8]
+    def encode(self, data: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Run over pieces of the given ``sizes`` that lie end to end in ``data``. Returns all ids, and their counts."""
+        if len(self._transitions) > self.max_transitions:
+            self._reset()
+        symbols, steps = np.insert(data.astype(np.int64), bounds_of(sizes)[1:], _END_OF_PIECE), sizes + 1
+        taken = np.empty(len(symbols), np.int32)
+        places, stops = bounds_of(steps)[:-1], bounds_of(steps)[1:]
+        states = np.full(len(sizes), _START)
+        while len(places) >= MIN_SIDE_BY_SIDE:
+            taken[places] = transitions = self._transitions_of(states << _SYMBOL_BITS | symbols[places])
+            goes_on = places + 1 < stops
+            states, places, stops = np.asarray(self._targets)[transitions[goes_on]], places[goes_on] + 1, stops[goes_on]
+        for state, start, stop in zip(states.tolist(), places.tolist(), stops.tolist(), strict=True):
+            for place, symbol in enumerate(symbols[start:stop].tolist(), start):
+                taken[place] = transition = self._transition(state << _SYMBOL_BITS | symbol)
+                state = self._targets[transition]
+
+        bounds = np.array(self._output_bounds)
+        counts = np.diff(bounds)[taken]
+        return np.asarray(self._outputs)[ranges(bounds[taken], counts)], reduce_rows(np.add, counts, steps)
+
+    def _transitions_of(self, keys: np.ndarray) -> np.ndarray:
+        slots = (mix(keys) >> 64 - _SLOT_BITS).astype(np.intp)
+        transitions = self._recent[slots]
+        missed = np.flatnonzero(np.asarray(self._keys)[transitions] != keys)
+        self._recent[slots[missed]] = transitions[missed] = list(map(self._transition, keys[missed].tolist()))
+        return transitions
+
+    def _transition(self, key: int) -> int:
+        if key not in self._transitions:
+            target, output = self._build(*divmod(key, 2**_SYMBOL_BITS))
+            self._transitions[key] = len(self._keys)
+            self._keys.append(key)
+            self._targets.append(target)
+            self._outputs.extend(output)
+            self._output_bounds.append(len(self._outputs))
+        return self._transitions[key]
+
+    def _build(self, state: int, symbol: int) -> tuple[int, list[int]]:
+        """The state after ``symbol``, and the tokens that all guesses then agree on."""
+        data, lengths = self._pending[state], self._last_lengths[state]
+        if symbol == _END_OF_PIECE:
+            return _START, self._ids(data, lengths, len(data))
+        data += bytes([symbol])
         lengths += (self._last_length(data, lengths),)
         # A guess is the start of a token that may still grow. Follow all guesses back to where they meet.
         guesses = {start for start in range(len(data) + 1) if data[start:] in self._extensible}
@@ -68,28 +111,20 @@ class MergeTransducer:
             guesses.add(latest - lengths[latest - 1])
         agreed = guesses.pop()
 
-        if is_full := len(self._transitions) >= self.max_transitions:
-            self._reset()
-        transition = self._state(data[agreed:], lengths[agreed:]), self._ids(data, lengths, agreed)
-        if not is_full:
-            self._transitions[state + byte] = transition
-        return transition
-
-    def _state(self, pending: bytes, lengths: tuple[int, ...]) -> int:
+        pending = data[agreed:]
         if pending not in self._states:
-            self._states[pending] = len(self._pending) << 8
+            self._states[pending] = len(self._pending)
             self._pending.append(pending)
-            self._last_lengths.append(lengths)
-            self._final.append(self._ids(pending, lengths, len(pending)))
-        return self._states[pending]
+            self._last_lengths.append(lengths[agreed:])
+        return self._states[pending], self._ids(data, lengths, agreed)
 
-    def _ids(self, data: bytes, lengths: tuple[int, ...], stop: int) -> Ids:
+    def _ids(self, data: bytes, lengths: tuple[int, ...], stop: int) -> list[int]:
         ids = []
         while stop:
             start = stop - lengths[stop - 1]
             ids.append(self.ranks[data[start:stop]])
             stop = start
-        return tuple(reversed(ids))
+        return ids[::-1]
 
     def _last_length(self, data: bytes, lengths: tuple[int, ...]) -> int:
         """The length of the one token that ends ``data`` and may follow the encoding of what precedes it."""

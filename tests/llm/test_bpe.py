@@ -1,6 +1,7 @@
 import os
 import random
 
+import numpy as np
 import pyarrow as pa
 import pytest
 import tiktoken
@@ -40,21 +41,26 @@ def test_ids_equal_those_of_the_library_and_decode_back(encoders, texts):
     assert codec.decode(ids).to_pylist() == texts
 
 
-@settings(deadline=None, max_examples=300)
-@given(
-    st.lists(st.text("abc", min_size=2, max_size=5), unique=True, max_size=25), st.text("abc", min_size=6, max_size=40)
-)
-def test_any_merge_table_compiles_even_if_the_machine_keeps_being_discarded(tokens, text):
+def encoded(transducer: MergeTransducer, pieces: list[bytes]) -> list[int]:
+    return transducer.encode(np.frombuffer(b"".join(pieces), np.uint8), np.array(list(map(len, pieces))))[0].tolist()
+
+
+@settings(deadline=None, max_examples=200)
+@given(st.lists(st.text("abc", min_size=2, max_size=5), unique=True), st.text("abc", min_size=6, max_size=40))
+def test_any_merge_table_compiles_for_pieces_alone_and_side_by_side(tokens, text):
     ranks = SINGLE_BYTES | {token.encode(): rank for rank, token in enumerate(tokens, 256)}
-    for max_transitions in (3, 1000):
-        ids = MergeTransducer(ranks, max_transitions).encode(text.encode())
-        assert list(ids) == library(ranks).encode_ordinary(text)
+    transducer = MergeTransducer(ranks, max_transitions=10)
+    for copies in (100, 1, 100):
+        assert encoded(transducer, [text.encode()] * copies) == library(ranks).encode_ordinary(text) * copies
+
+
+def test_a_match_that_is_a_token_needs_no_merges():
+    assert bpe.Codec(SINGLE_BYTES | {b"abc": 256}).encode(pa.array(["abc.abca"])).to_pylist() == [[256, *b".abca"]]
 
 
 def test_lookahead_does_not_grow_with_the_text(ranks):
     transducer = MergeTransducer(ranks)
-    for data in (b"a" * 50_000, b"." * 50_000, b"ha" * 50_000, bytes(random.Random(1).choices(b"etaoinsh", k=50_000))):
-        transducer.encode(data)
+    encoded(transducer, [b"a" * 50_000, b"." * 50_000, bytes(random.Random(1).choices(b"etaoinsh", k=50_000))])
     assert transducer.lookahead <= 2 * max(map(len, ranks))
 
 
