@@ -47,6 +47,7 @@ class Block(NamedTuple):
 class _Element(NamedTuple):
     tag: str = ""
     block_tag: str = ""
+    outer_tag: str = ""
     depth: int = 0
     path: tuple[str, ...] = ()
     is_seen: bool = True
@@ -108,6 +109,7 @@ class _BlockReader(HTMLParser):
             text, element = " ".join(words), self._open[-1]
             shape = (
                 f"in:{element.block_tag}",
+                f"in:{element.outer_tag}>{element.block_tag}",
                 f"words:{min(len(words).bit_length(), 7)}",
                 f"links:{min(-(-4 * self._link_chars // len(text)), 4)}",
                 f"up:{min(self._last_depth - self._least_depth, 4)}",
@@ -124,9 +126,9 @@ def _child(parent: _Element, tag: str, attributes: dict[str, str | None]) -> _El
         is_seen &= "hidden" not in attributes and not _HIDING_STYLE.search(attributes.get("style") or "")
         is_main = attributes.get(LABEL_ATTRIBUTE, "1" if is_main else "0") == "1"
     if tag in INLINE:
-        return _Element(tag, parent.block_tag, parent.depth, parent.path, is_seen, is_main)
+        return _Element(tag, parent.block_tag, parent.outer_tag, parent.depth, parent.path, is_seen, is_main)
     if attributes:
         named = " ".join(filter(None, map(attributes.get, ("id", "class", "role"))))
         names = (f".{name.lower()}" for name in _NAME.findall(named))
     path = tuple(dict.fromkeys((*parent.path, tag, *names)))[-MAX_PATH_TOKENS:]
-    return _Element(tag, tag, parent.depth + 1, path, is_seen, is_main)
+    return _Element(tag, tag, parent.block_tag, parent.depth + 1, path, is_seen, is_main)

@@ -108,6 +108,6 @@ def _sequences(pages: Sequence[Sequence[Block]]) -> tuple[tuple[SparseRows, Spar
     )
 
     words = Words.split(pa.array([block.text for block in blocks], pa.string()), ASCII_NON_ALPHANUMERIC, lower=True)
-    shares = np.repeat(np.maximum(words.sizes, 1).astype(np.float32) ** -0.75, words.sizes)
+    shares = np.repeat(2 / (words.sizes + 1).astype(np.float32), words.sizes)
     word_bags = SparseRows((words.hashes() % FEATURES).astype(np.uint16), shares, words.sizes)
     return (paths, word_bags), np.array(list(map(len, pages)), np.int64)

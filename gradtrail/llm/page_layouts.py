@@ -113,7 +113,7 @@ class _Layout:
             + self.some(0.06 * (tag == "p"), self.quoted_phrase)
             + self.some(clutter, self.advert, self.advert, self.related, self.share, self.form, self.notice)
             for _ in range(self.number(1, 24))
-        )
+        ) + self.some(0.25 * (tag == "p"), self.quoted_phrase)
 
     def quoted_phrase(self) -> str:
         """A paragraph is main text by where it stands, even if it sounds like boilerplate."""
