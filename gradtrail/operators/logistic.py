@@ -87,7 +87,7 @@ def _fit_in_tasks(points: DataFrame, keys: Sequence[str]) -> DataFrame:
         rows, positives = model["rows"].to_numpy(float), model["positives"].to_numpy(float)
         search = newton.NewtonSearch(np.abs(features).max(axis=0))
         while not search.done:
-            search.update(newton.likelihood_sums(features, rows, positives, search.coefficients))
+            search.update(newton.likelihood_sums(features, rows, positives, search))
         return pd.DataFrame([(*key, *(search.result or _NO_FIT))])
 
     return points.groupBy(*keys).applyInPandas(fit, _fit_schema(points, keys))
@@ -112,7 +112,7 @@ def _fit_across_tasks(points: DataFrame, keys: list[str], large: Sequence[Row])
     large_points = checkpoint(points.join(numbers, keys).drop(*keys))
 
     searches = [newton.NewtonSearch(np.array(model.magnitudes)) for model in large]
-    while active := {number: search.coefficients for number, search in enumerate(searches) if not search.done}:
+    while active := {number: search for number, search in enumerate(searches) if not search.done}:
         for number, sums in _total_sums(large_points, active):
             searches[number].update(np.array(sums, float))
 
@@ -120,18 +120,18 @@ def _fit_across_tasks(points: DataFrame, keys: list[str], large: Sequence[Row])
     return spark.createDataFrame(fits, schema)
 
 
-def _total_sums(points: DataFrame, coefficients: dict[int, np.ndarray]) -> list[Row]:
+def _total_sums(points: DataFrame, searches: dict[int, newton.NewtonSearch]) -> list[Row]:
     """Each listed model's likelihood sums over all its points: one short vector per model."""
 
     def partial_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for number, model in batch.groupby("model"):
                 rows, positives = model["rows"].to_numpy(float), model["positives"].to_numpy(float)
-                sums = newton.likelihood_sums(np.stack(model["point"]), rows, positives, coefficients[number])
+                sums = newton.likelihood_sums(np.stack(model["point"]), rows, positives, searches[number])
                 yield pd.DataFrame({"model": [number], "sums": [sums]})
 
-    size = len(next(iter(coefficients.values())))
-    totals = ", ".join(f"sum(sums[{position}])" for position in range(2 + size + size * size))
-    wanted = points.where(F.col("model").isin(list(coefficients)))
+    size = newton.sums_size(len(next(iter(searches.values())).coefficients))
+    totals = ", ".join(f"sum(sums[{position}])" for position in range(size))
+    wanted = points.where(F.col("model").isin(list(searches)))
     partials = wanted.mapInPandas(partial_sums, "model int, sums array<double>")
     return partials.groupBy("model").agg(F.expr(f"array({totals})")).collect()

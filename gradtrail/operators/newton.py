@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import numpy as np
 
-MAX_STEPS = 100
-
-# The search has converged once a step moves no row's log-odds by more than this. Where a line separates
-# the outcomes, every step moves some row's by at least 1, so convergence proves that a maximum exists.
+# The search is at rest once a step moves the log-odds of no row by more than this. Saturated rows do not count:
+# their probability of the wrong outcome is about to underflow, so they take no part in the step.
 TOLERANCE = 1e-5
+SATURATED_LOG_ODDS = 700
+
+# Where a line separates the outcomes, every step moves some row by at least 1. Below this, a step that no longer
+# lowers the loss is rounding noise.
+STRIDE = 0.5
 
 # A scaled Hessian with an eigenvalue below this is singular but for rounding.
 SINGULAR = 1e-13
@@ -16,64 +19,88 @@ SINGULAR = 1e-13
 # Log-odds closer to 0 than this are even odds but for rounding.
 EVEN_ODDS = 1e-9
 
+# A row takes up to 700 steps to saturate. A search that needs many times more has a fault, and says so.
+MAX_STEPS = 20_000
+
+_SCALARS = 4
+
 
-def likelihood_sums(features: np.ndarray, rows: np.ndarray, positives: np.ndarray, at: np.ndarray) -> np.ndarray:
-    """The loss, the rows classified rightly, the gradient and the Hessian at the coefficients ``at``, in one vector.
+def sums_size(coefficients: int) -> int:
+    return _SCALARS + 3 * coefficients + coefficients**2
 
-    The vectors of disjoint sets of points add up to that of their union.
+
+def likelihood_sums(features: np.ndarray, rows: np.ndarray, positives: np.ndarray, search: NewtonSearch) -> np.ndarray:
+    """What the ``search`` needs to know at its coefficients, in one vector. Those of disjoint sets of points add up.
+
+    It holds the loss, the rows classified rightly, the points that the last step moved at all and moved far, the
+    rows that lie on their own and on the other side of each axis, the gradient and the Hessian.
     """
     design = np.column_stack([np.ones(len(features)), features])
     negatives = rows - positives
     with np.errstate(all="ignore"):
-        log_odds = design @ at
+        log_odds, moves = design @ search.coefficients, design @ search.step
         loss_if_positive, loss_if_negative = np.logaddexp(0, -log_odds), np.logaddexp(0, log_odds)
         likely, unlikely = np.exp(-loss_if_positive), np.exp(-loss_if_negative)
         loss = positives @ loss_if_positive + negatives @ loss_if_negative
         right = np.where(log_odds > EVEN_ODDS, positives, negatives).sum()
+
+        side = np.sign(positives) - np.sign(negatives)
+        moves = np.abs(moves[np.minimum(side * log_odds, side * (log_odds - moves)) < SATURATED_LOG_ODDS])
+        above, below = design > 0, design < 0
+        sides = [positives @ above + negatives @ below, positives @ below + negatives @ above]
+
+        design = design / search.units * (side * log_odds < SATURATED_LOG_ODDS)[:, None]
         gradient = design.T @ (positives * unlikely - negatives * likely)
         hessian = design.T @ (design * (rows * likely * unlikely)[:, None])
-    return np.concatenate([[loss, right], gradient, hessian.ravel()])
+    scalars = [loss, right, (moves > TOLERANCE).sum(), (moves > STRIDE).sum()]
+    return np.concatenate([scalars, *sides, gradient, hessian.ravel()])
 
 
 class NewtonSearch:
-    """Newton's method with step halving. Feed ``update`` the sums at ``coefficients`` until it is ``done``.
+    """Newton's method with step halving. Feed ``update`` the ``likelihood_sums`` until it is ``done``.
 
-    ``result`` is then the coefficients (intercept first), the loss and the rows classified rightly, or
-    None if no single finite maximum exists. ``magnitudes`` holds each feature's greatest absolute value.
+    ``result`` is then the coefficients (intercept first), the loss and the rows classified rightly. It is None
+    only if a feature is infinite or one of three tests shows that no single finite maximum exists: an axis
+    separates the outcomes, the coefficients themselves do, or the rows that still matter at rest are collinear.
+    ``magnitudes`` holds each feature's greatest absolute value.
     """
 
     def __init__(self, magnitudes: np.ndarray):
-        self._magnitudes = np.concatenate([[1.0], magnitudes])
-        self.coefficients = self._step = np.zeros(len(self._magnitudes))
+        # In these units, neither the square of the greatest value overflows nor that of an ordinary one underflows.
+        self.units = np.sqrt(np.maximum(np.concatenate([[1.0], magnitudes]), 1))
+        self.coefficients = self.step = np.zeros(len(self.units))
         self._loss = np.inf
         self._steps = 0
-        self._converged = False
-        self.done = False
+        self._is_full_step = self._is_singular = False
+        self.done = not np.isfinite(self.units).all()
         self.result: tuple[list[float], float, float] | None = None
 
     def update(self, sums: np.ndarray) -> None:
         size = len(self.coefficients)
-        (loss, right), gradient, hessian = np.split(sums, [2, 2 + size])
+        (loss, right, moved, strode), sides, gradient, hessian = np.split(sums, _SCALARS + size * np.array([0, 2, 3]))
         self._steps += 1
-        if self._converged:
-            self.done, self.result = True, (self.coefficients.tolist(), float(loss), float(right))
-        elif self._steps > MAX_STEPS or not np.isfinite(sums).all() or loss < np.log(2):
+        if self._steps > MAX_STEPS:
+            raise ArithmeticError(f"a logistic fit did not converge; it was at {self.coefficients}")
+        if not sides.all() or loss < np.log(2):
             # A total loss below that of one coin toss puts every row on its own side of the line.
             self.done = True
-        elif loss > self._loss * (1 + 1e-10):
-            self._step = self._step / 2
-            self.coefficients = self.coefficients - self._step
-        elif (step := _solve(hessian.reshape(size, size), gradient)) is None:
+        elif self._is_full_step and (not moved or (not strode and loss >= self._loss)):
             self.done = True
+            self.result = None if self._is_singular else (self.coefficients.tolist(), float(loss), float(right))
+        elif not loss <= self._loss * (1 + 1e-10):
+            self.step, self._is_full_step = self.step / 2, False
+            self.coefficients = self.coefficients - self.step
         else:
-            self._loss, self._step, self.coefficients = loss, step, self.coefficients + step
-            self._converged = np.abs(step) @ self._magnitudes < TOLERANCE
+            step, self._is_singular = _solve(hessian.reshape(size, size), gradient)
+            self.step, self._is_full_step, self._loss = step / self.units, True, loss
+            self.coefficients = self.coefficients + self.step
 
 
-def _solve(hessian: np.ndarray, gradient: np.ndarray) -> np.ndarray | None:
-    """The Newton step, whatever the features' units; None if the rows that still matter are collinear."""
+def _solve(hessian: np.ndarray, gradient: np.ndarray) -> tuple[np.ndarray, bool]:
+    """The Newton step within the directions that the rows determine, and whether any direction is left over."""
     scale = np.sqrt(np.diag(hessian))
-    if not scale.all():
-        return None
-    scaled = hessian / np.outer(scale, scale)
-    return np.linalg.solve(scaled, gradient / scale) / scale if np.linalg.eigvalsh(scaled)[0] > SINGULAR else None
+    scale[scale == 0] = 1
+    eigenvalues, directions = np.linalg.eigh(hessian / scale / scale[:, None])
+    is_sound = eigenvalues > SINGULAR
+    along = (gradient / scale) @ directions[:, is_sound] / eigenvalues[is_sound]
+    return directions[:, is_sound] @ along / scale, not is_sound.all()

@@ -6,9 +6,11 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from gradtrail.operators import newton
 from gradtrail.operators.logistic import fit_logistic
 from gradtrail.plans.odds import queries
 from gradtrail.plans.outcomes.queries import persistence_risk_model
+from gradtrail.session import settings
 from tests.support import run_sql, stated
 
 
@@ -170,3 +172,47 @@ def test_large_models_are_fitted_across_tasks_and_hold_on_unseen_rows(spark, sma
     for name in ("large", "with an outlier"):
         assert_is_maximum(models[name], predicted(models[name], fits[name]))
     assert mean_loss(held_out, fits["large"]) < mean_loss(held_out, truth) + 0.005
+
+
+def ordinary_applications() -> np.ndarray:
+    dice = np.random.default_rng(1)
+    rows = np.column_stack([dice.uniform(2, 4, 400).round(1), dice.integers(15, 33, 400), np.zeros(400)])
+    rows[:, 2] = dice.random(400) < predicted(rows, [-10, 1.7, 0.2])
+    return rows
+
+
+def searched(rows: np.ndarray) -> list[float] | None:
+    search = newton.NewtonSearch(np.abs(rows[:, :2]).max(axis=0))
+    while not search.done:
+        search.update(newton.likelihood_sums(rows[:, :2], np.ones(len(rows)), rows[:, 2], search))
+    return search.result and search.result[0]
+
+
+@pytest.mark.parametrize("across_tasks", [False, True])
+def test_an_absurd_test_score_does_not_cost_the_fit(spark, request, across_tasks):
+    if across_tasks:
+        request.getfixturevalue("small_tasks")
+    rows = [("case", *row) for row in [*ordinary_applications().tolist(), (3.0, 9999999999999.0, 1.0)]]
+    applications = spark.createDataFrame(rows, "name string, gpa double, act double, y double")
+    with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        model = fit_logistic(applications, ["name"], ["gpa", "act"], "y").first()
+    assert model.coefficients == pytest.approx(best_fit(ordinary_applications()))
+
+
+@pytest.mark.parametrize("outlier", [(3, 1e6, 1), (3, 1e100, 1), (3, 1e300, 1), (1e13, 1e13, 1)])
+def test_a_row_far_on_its_own_side_changes_nothing(outlier):
+    rows = ordinary_applications()
+    assert searched(np.vstack([rows, outlier])) == pytest.approx(best_fit(rows))
+
+
+def test_a_row_far_on_the_wrong_side_flattens_its_feature():
+    assert searched(np.vstack([ordinary_applications(), (3, 1e13, 0)]))[2] == pytest.approx(0, abs=1e-10)
+
+
+def test_fits_are_null_exactly_where_a_line_separates_the_outcomes():
+    dice, outcomes = np.random.default_rng(2), set()
+    for _ in range(600):
+        rows = dice.integers(0, [4, 4, 2], (dice.integers(2, 10), 3)).astype(float)
+        outcomes.add(exists := has_finite_maximum(rows))
+        assert (searched(rows) is not None) == exists, rows
+    assert outcomes == {True, False}
