@@ -26,9 +26,12 @@ class Folder:
         """The sorted names of the entries that match a glob pattern; none if the folder does not exist."""
         return [entry.getPath().getName() for entry in self._files.globStatus(self._child(pattern))]
 
-    def last_name(self, pattern: str) -> str | None:
-        entries = self._files.globStatus(self._child(pattern))
-        return entries[-1].getPath().getName() if len(entries) else None
+    def uri(self) -> str:
+        return self._files.makeQualified(self._path).toString()
+
+    def size_of(self, name: str) -> int:
+        """The bytes of all files below an entry."""
+        return self._files.getContentSummary(self._child(name)).getLength()
 
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._child(name))

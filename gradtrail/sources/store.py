@@ -1,32 +1,37 @@
 """Output tables that are changed all at once or not at all.
 
 Spark's file writers can neither replace a table atomically nor update rows. Every write therefore goes
-to a new folder, ``commit_no=N``, and only counts once ``_commits/N.json`` lists it. A job that stops
+to a new folder, ``commit_no=N``, and only counts once the next file in ``_commits`` lists it. A job that stops
 half-way leaves the table as it was, and a reader that began earlier keeps its files, because nothing is
 ever removed. ``StoredTable.unused_folders`` tells a retention policy what it may remove.
 """
 
 from __future__ import annotations
 
+import bisect
 import itertools
 import json
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from gradtrail.operators.skew import broadcast_if_small
 from gradtrail.session import run_together
 from gradtrail.sources import csv_text
 from gradtrail.sources.folders import Folder
 
 COMMIT_NO = "commit_no"
 
-# Upserts pile up to this many folders before they are merged into one.
+# Writes pile up to this many folders before the newest are folded into one.
 MAX_UNMERGED_COMMITS = 16
 
+# An older folder is folded along only once the newer ones together have this share of its bytes.
+REWRITE_SHARE = 0.25
+
 Merge = Callable[[DataFrame], DataFrame]
 
 
@@ -93,9 +98,41 @@ class StoredTable:
             number, folder = self._write(rows, partition_by)
             self._commit(Commit(number, rows.schema.jsonValue(), [*self._folders(), folder], tag))
 
+    def compact(self, merge: Merge | None = None, partition_by: Sequence[str] = ()) -> None:
+        """If too many folders have piled up, fold the newest. A row is thus rewritten a logarithmic number of times."""
+        latest = self._required()
+        if len(latest.folders) <= MAX_UNMERGED_COMMITS:
+            return
+        sizes, first = [self._folder.size_of(folder) for folder in latest.folders], len(latest.folders) - 2
+        while first and sum(sizes[first:]) >= REWRITE_SHARE * sizes[first - 1]:
+            first -= 1
+        rows = self._load(replace(latest, folders=latest.folders[first:]))
+        folded = (merge(rows) if merge else rows).select(*rows.drop(COMMIT_NO).columns)
+        number, folder = self._write(folded, partition_by)
+        self._commit(replace(latest, number=number, folders=[*latest.folders[:first], folder]))
+
+    def create_view(self, name: str) -> None:
+        """Point a lasting view in the session's catalog at the rows that a Parquet table has now."""
+        parts = []
+        for folder in self._required().folders:
+            column, _, value = folder.partition("/")[2].partition("=")
+            partition = f", '{value}' AS {column}" if column else ""
+            parts.append(f"SELECT *{partition} FROM parquet.`{self._folder.uri()}/{folder}`")
+        no_rows = ", ".join(f"cast(NULL AS {kind}) AS {column}" for column, kind in self.read().dtypes)
+        self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {' UNION ALL '.join(parts) or f'SELECT {no_rows} LIMIT 0'}")
+
+    def _commit_count(self) -> int:
+        """Commit files are numbered without gaps, so they are counted by bisection instead of being listed."""
+
+        def is_missing(serial: int) -> bool:
+            return not self._folder.holds(_commit_file(serial))
+
+        bound = next(2**power for power in itertools.count() if is_missing(2**power))
+        return bisect.bisect_left(range(1, bound), True, lo=bound // 2, key=is_missing)
+
     def _latest(self) -> Commit | None:
-        name = self._folder.last_name("_commits/*.json")
-        return Commit(**json.loads(self._folder.read_text(f"_commits/{name}"))) if name else None
+        count = self._commit_count()
+        return Commit(**json.loads(self._folder.read_text(_commit_file(count)))) if count else None
 
     def _required(self) -> Commit:
         latest = self._latest()
@@ -121,7 +158,7 @@ class StoredTable:
         return number, folder
 
     def _commit(self, commit: Commit) -> None:
-        self._folder.create_text(f"_commits/{commit.number:010d}.json", json.dumps(asdict(commit)))
+        self._folder.create_text(_commit_file(self._commit_count() + 1), json.dumps(asdict(commit)))
 
     def _load(self, commit: Commit) -> DataFrame:
         """The rows of all folders, each with the number of the write that it came from."""
@@ -131,27 +168,44 @@ class StoredTable:
         return reader.load([f"{self.path}/{folder}" for folder in commit.folders]).select(*schema.names)
 
 
+def _commit_file(serial: int) -> str:
+    return f"_commits/{serial:010d}.json"
+
+
 class UpsertTable(StoredTable):
     """A table whose writes hold only the changes, so that an upsert costs what its rows cost.
 
-    ``merge`` folds the rows of several writes into the table's rows. It runs on reading, and for good
-    once enough writes have piled up. The rows of any one write must need no merging among themselves.
+    ``merge`` folds the rows of several writes into the table's rows. It runs on reading, and for good once enough
+    writes have piled up. The rows of any one write must need no merging among themselves. If rows with different
+    values of ``key`` never merge, then reading shuffles only the keys that changed after the oldest write.
     """
 
-    def __init__(self, spark: SparkSession, path: str, merge: Merge):
+    def __init__(self, spark: SparkSession, path: str, merge: Merge, key: Column | str | None = None):
         super().__init__(spark, path)
         self._merge = merge
+        self._key = key
 
     def read(self) -> DataFrame:
         latest = self._required()
         rows = self._load(latest)
-        merged = self._merge(rows) if len(latest.folders) > 1 else rows
-        return merged.select(*(name for name in rows.columns if name != COMMIT_NO))
+        columns = rows.drop(COMMIT_NO).columns
+        if len(latest.folders) == 1:
+            return rows.select(*columns)
+        base_size, *later_sizes = map(self._folder.size_of, latest.folders)
+        if self._key is None or sum(later_sizes) >= REWRITE_SHARE * base_size:
+            return self._merge(rows).select(*columns)
+
+        # In a struct, null is a key like any other.
+        key = F.struct(self._key).alias("_key")
+        base = self._load(replace(latest, folders=latest.folders[:1])).withColumn("_key", key)
+        changes = self._load(replace(latest, folders=latest.folders[1:]))
+        changed_keys = broadcast_if_small(changes.select(key).distinct())
+        touched, untouched = (base.join(changed_keys, "_key", how).drop("_key") for how in ("semi", "anti"))
+        return untouched.select(*columns).union(self._merge(touched.unionByName(changes)).select(*columns))
 
     def upsert(self, rows: DataFrame, tag: str | None = None) -> None:
         self.append(rows, tag)
-        if len(self._folders()) > MAX_UNMERGED_COMMITS:
-            self.replace(self.read(), tag=tag)
+        self.compact(self._merge)
 
 
 def newest_per_key(*keys: Column | str) -> Merge:

@@ -15,4 +15,4 @@ def currently_enrolled(contacts: DataFrame, accounts: DataFrame) -> LiveTable:
     def summarise(enrollments: DataFrame) -> DataFrame:
         return attendances(Crm(contacts, accounts, enrollments))
 
-    return LiveTable("currently_enrolled", summarise, combine_attendances)
+    return LiveTable("currently_enrolled", summarise, combine_attendances, "contact_id")

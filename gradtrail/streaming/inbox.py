@@ -26,7 +26,8 @@ class LiveInbox:
 
     Records are only ever appended. The log, which is written last, says which copy of each file counts,
     and the other two tables are read through it. So a file that is sent again replaces its earlier copy
-    at the cost of that file alone, and a batch is either seen whole or not at all.
+    at the cost of that file alone, and a batch is either seen whole or not at all. Superseded copies
+    are dropped when the folders that hold them are compacted.
     """
 
     def __init__(self, spark: SparkSession, output: str):
@@ -34,20 +35,20 @@ class LiveInbox:
         self._output = output
         self._records = StoredTable(spark, f"{output}/records")
         self._rejects = StoredTable(spark, f"{output}/quarantine")
-        self._log = UpsertTable(spark, f"{output}/load_log", _combine_log)
+        self._log = UpsertTable(spark, f"{output}/load_log", _combine_log, "folder")
 
     def log(self) -> DataFrame:
         """One row per file: how often it came, and what became of its last copy."""
         return self._log.read()
 
     def raw(self) -> DataFrame:
-        return self._of_last_copies(self._records)
+        return self._of_last_copies(self._records.read())
 
     def quarantine(self) -> DataFrame:
-        return self._of_last_copies(self._rejects)
+        return self._of_last_copies(self._rejects.read())
 
-    def _of_last_copies(self, table: StoredTable) -> DataFrame:
-        return table.read().join(self.log().select("file_id"), "file_id", "semi")
+    def _of_last_copies(self, rows: DataFrame) -> DataFrame:
+        return rows.join(self.log().select("file_id"), "file_id", "semi")
 
     def start(self, deliveries: DataFrame, every: str | None = None) -> StreamingQuery:
         return start_batches(deliveries, self._load, f"{self._output}/_progress/inbox", every)
@@ -72,3 +73,5 @@ class LiveInbox:
             F.expr("count_if(record_no > 0 AND problem IS NOT NULL) AS rejected"),
         )
         self._log.upsert(_combine_log(copies), tag)
+        self._records.compact(self._of_last_copies, ["snapshot_date"])
+        self._rejects.compact(self._of_last_copies)

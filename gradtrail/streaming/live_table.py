@@ -30,15 +30,17 @@ class LiveTable:
 
     ``summarise`` lays input rows out as summaries, without grouping them. It is part of the streaming plan,
     so its filters and its choice of columns reach the scan. ``combine`` folds summaries into one per key,
-    and has to give the same result however they are ordered or were folded before.
+    and has to give the same result however they are ordered or were folded before. It never combines
+    summaries that differ in the column ``key``.
     """
 
     name: str
     summarise: Callable[[DataFrame], DataFrame]
     combine: Callable[[DataFrame], DataFrame]
+    key: str
 
     def _stored(self, spark: SparkSession, output: str) -> UpsertTable:
-        return UpsertTable(spark, f"{output}/{self.name}", self.combine)
+        return UpsertTable(spark, f"{output}/{self.name}", self.combine, self.key)
 
     def start(self, stream: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
         def upsert(batch: DataFrame, tag: str) -> None:

@@ -63,7 +63,7 @@ def earned_degrees() -> LiveTable:
         greatest = (F.max(name).alias(name) for name in ("graduation_date", "major"))
         return degrees.groupBy(*DEGREE_KEY).agg(*greatest, *_all_sightings())
 
-    return LiveTable("degrees", summarise, combine)
+    return LiveTable("degrees", summarise, combine, "student_id")
 
 
 def term_history() -> LiveTable:
@@ -74,7 +74,7 @@ def term_history() -> LiveTable:
             *_newest("end_date", "enrollment_status"), *_all_sightings()
         )
 
-    return LiveTable("terms", _terms, combine)
+    return LiveTable("terms", _terms, combine, "student_id")
 
 
 def stays(gap_days: int = GAP_DAYS) -> LiveTable:
@@ -86,7 +86,7 @@ def stays(gap_days: int = GAP_DAYS) -> LiveTable:
     def combine(intervals: DataFrame) -> DataFrame:
         return merge_intervals(intervals, ["student_id", CODE], gap_days, {"last_seen": F.max, "reports": F.sum})
 
-    return LiveTable("stays", summarise, combine)
+    return LiveTable("stays", summarise, combine, "student_id")
 
 
 def student_standings(gap_days: int = GAP_DAYS) -> LiveTable:
@@ -118,7 +118,7 @@ def student_standings(gap_days: int = GAP_DAYS) -> LiveTable:
         latest = F.max(F.struct("as_of", "standing", "last_end", "current_rows"))
         return per_snapshot.groupBy("student_id").agg(latest.alias("latest")).select("student_id", "latest.*")
 
-    return LiveTable("students", summarise, combine)
+    return LiveTable("students", summarise, combine, "student_id")
 
 
 def unknown_colleges(college_list: DataFrame) -> LiveTable:
@@ -131,4 +131,4 @@ def unknown_colleges(college_list: DataFrame) -> LiveTable:
     def combine(codes: DataFrame) -> DataFrame:
         return codes.groupBy(CODE).agg(*_newest("college_name"), *_all_sightings())
 
-    return LiveTable("unknown_colleges", summarise, combine)
+    return LiveTable("unknown_colleges", summarise, combine, CODE)

@@ -78,3 +78,25 @@ def test_a_cluster_has_to_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         session.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_many_small_upserts_neither_rewrite_nor_shuffle_a_large_base(spark, tmp_path):
+    table = UpsertTable(spark, f"{tmp_path}/t", newest_per_key("key"), "key")
+    table.upsert(spark.range(100_000).selectExpr("nullif(id, 0) AS key", "xxhash64(id) AS value"))
+    base = table.current_folders()
+    for batch in range(40):
+        table.upsert(spark.range(batch, batch + 1, 1, 1).selectExpr("nullif(id % 30, 0) AS key", "id AS value"))
+    assert table.current_folders()[:1] == base and len(table.current_folders()) <= store.MAX_UNMERGED_COMMITS
+
+    rows = table.read()
+    assert "LeftAnti, BuildRight" in rows._jdf.queryExecution().executedPlan().toString()
+    assert rows.count() == 100_000
+    assert values(rows.where("key IS NULL OR key < 30"), "value") == list(range(10, 40))
+
+
+def test_a_view_shows_the_current_rows_only(spark, tmp_path):
+    table = StoredTable(spark, f"{tmp_path}/a table")
+    for rows, expected in [((), []), ([("a", 1), ("b", 2)], [("a", 1), ("b", 2)]), ([("b", 3)], [("a", 1), ("b", 3)])]:
+        table.replace_partitions(pairs(spark, *rows), "key")
+        table.create_view("current_pairs")
+        assert values(spark.table("current_pairs"), "key", "value") == expected
