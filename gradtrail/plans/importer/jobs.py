@@ -12,9 +12,9 @@ from gradtrail.operators.timelines import Timelines
 from gradtrail.plans.importer import lookups, sessions
 from gradtrail.plans.importer.records import enrollment_records
 from gradtrail.plans.intake import detail_files
-from gradtrail.session import checkpoint, run_together
+from gradtrail.session import run_together
 from gradtrail.sources.snapshots import one_snapshot
-from gradtrail.sources.store import publish, write_table
+from gradtrail.sources.store import write_table
 from gradtrail.sources.tables import Crm, Tables
 
 RESULT_FILE = "import.csv"
@@ -61,13 +61,15 @@ class RegistryImport:
         A ``strict`` run stops after the fix-up files if either has any line.
         """
         spark = self.snapshot.sparkSession
-        fix_ups = run_together(
-            spark, lambda: self.write_missing_colleges(output), lambda: self.write_missing_degrees(output)
-        )
-        if strict and not all(lines.isEmpty() for lines in fix_ups):
+        fix_ups = [lambda: self.write_missing_colleges(output), lambda: self.write_missing_degrees(output)]
+        if strict and not all(lines.isEmpty() for lines in run_together(spark, *fix_ups)):
             raise IncompleteLists(f"add the lines of missing_colleges.csv and missing_degrees.csv in {output} first")
-        files = {"quarantine.csv": sessions.unusable_rows(self.rows()), RESULT_FILE: self.records(crm)}
-        return publish(spark, output, files)[RESULT_FILE].read()
+        return run_together(
+            spark,
+            lambda: write_table(f"{output}/{RESULT_FILE}", self.records(crm)),
+            lambda: write_table(f"{output}/quarantine.csv", sessions.unusable_rows(self.rows())),
+            *(() if strict else fix_ups),
+        )[0]
 
 
 def import_detail_file(
@@ -81,9 +83,7 @@ def import_detail_file(
     strict: bool = False,
 ) -> DataFrame:
     """Import a detail file straight from its CSV, judging who still attends as of ``effective_date``."""
-    parsed = checkpoint(detail_files.read_detail_file(college_list.sparkSession, path, effective_date))
-    if parsed.where("header_ok").isEmpty():
-        raise ValueError(f"{path} does not have the header of a detail file")
+    parsed = detail_files.read_detail_file(college_list.sparkSession, path, effective_date)
     snapshot = detail_files.as_registry_detail(detail_files.accepted_records(parsed, "snapshot_date"))
     records = RegistryImport(snapshot, college_list, degree_list, gap_days).run(crm, output, strict)
     write_table(f"{output}/rejected_records.csv", detail_files.rejected_records(parsed))

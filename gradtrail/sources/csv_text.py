@@ -43,6 +43,11 @@ def first_record(text: Column | str) -> Column:
     return F.regexp_extract(text, _RECORD, 0)
 
 
+def ends_inside_quotes(line: Column) -> Column:
+    """Whether a line that starts a record leaves a quoted field open."""
+    return line.rlike(rf'\A(?:{_FIELD},)*+"{_QUOTED_TEXT}\z')
+
+
 def fields(record: Column) -> Column:
     """The untrimmed fields of one record. A backslash is an ordinary character."""
     with_quotes = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)

@@ -11,7 +11,9 @@ from pyspark.sql.types import StructType
 
 from gradtrail.functions.text import blanks_to_null
 from gradtrail.operators.slices import number_rows
+from gradtrail.session import checkpoint
 from gradtrail.sources import csv_text
+from gradtrail.sources.csv_records import read_records
 from gradtrail.sources.folders import Folder
 from gradtrail.sources.schemas import SCHEMAS
 
@@ -70,6 +72,9 @@ class Tables:
     def stream(self, name: str, max_bytes_per_batch: int = MAX_BYTES_PER_BATCH) -> DataFrame:
         """A Parquet table as a stream of the files that it has and gains."""
         path = self._path(name)
+        if path.endswith(".csv") or (name == "delivered_files" and not path.endswith(".parquet")):
+            # A stream reads each path once, so it would miss a file that is sent again under the same name.
+            raise ValueError(f"only Parquet tables can be followed, but {name} is at {path}; use a batch command")
         if Folder(self.spark, path).is_file():
             # The file source takes a plain path to be a folder, but a pattern may match a single file.
             path = f"{path[:-1]}[{path[-1]}]"
@@ -78,8 +83,18 @@ class Tables:
 
 
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """An export whose header names the columns of ``schema`` in order. Unreadable values become null."""
-    return spark.read.schema(schema).csv(path, header=True, multiLine=True, escape='"', enforceSchema=False)
+    """An export whose header names the columns of ``schema`` in order. Unreadable values become null.
+
+    Spark's reader takes each file in one task, so files larger than a split are cut into records first.
+    """
+    split_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    if spark.read.format("binaryFile").load(path).where(F.col("length") > split_bytes).isEmpty():
+        return spark.read.schema(schema).csv(path, header=True, multiLine=True, escape='"', enforceSchema=False)
+    records, names = checkpoint(read_records(spark, path)), StructType.fromDDL(schema).names
+    if not records.where("record_no = 0").where(csv_text.fields(F.lower("record")) != F.lit(names)).isEmpty():
+        raise ValueError(f"the header of {path} does not name the columns {', '.join(names)}")
+    row = F.from_csv("record", schema, {"escape": '"'})
+    return records.where("record_no > 0").select(F.inline(F.array(row)))
 
 
 def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:

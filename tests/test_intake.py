@@ -9,11 +9,13 @@ from datetime import date
 from pyspark.sql import functions as F
 
 from gradtrail.plans.intake import detail_files, jobs, queries
+from gradtrail.session import settings
 from gradtrail.sources import csv_text
+from gradtrail.sources.csv_records import read_records
 from gradtrail.sources.schemas import DETAIL_COLUMNS
 from gradtrail.sources.store import StoredTable
 from gradtrail.sources.tables import Tables
-from tests.support import delivery, stated, table, values, write_tables
+from tests.support import assert_same_rows, delivery, stated, table, values, write_tables
 
 
 def test_records_and_fields_are_split_as_the_csv_module_splits_them(spark):
@@ -126,3 +128,30 @@ def test_hand_kept_files_keep_their_line_order(spark, tmp_path):
     tables = Tables(spark, None, {"degree_list": f"{tmp_path}/degrees.csv", "odds_cases": f"{tmp_path}/cases.csv"})
     assert tables["degree_list"].collect() == [(2, "BA", None), (3, "B, A", "Bachelor's")]
     assert tables["odds_cases"].collect() == [(1, "all", []), (2, "open", ["selectivity", "Open"])]
+
+
+TINY_SPLITS = {"spark.sql.files.maxPartitionBytes": "1000", "spark.sql.files.openCostInBytes": "0"}
+
+
+def test_files_read_by_many_tasks_keep_their_records_and_numbers(spark, tmp_path):
+    dice = random.Random(17)
+    pieces = ["a", "é", " ", "\r", ",", ",", '"', '"', "\n", "\r\n"]
+    texts = {name: "".join(dice.choices(pieces, k=4000)) + 'a"a\n' for name in ("one.csv", "two.csv")}
+    for name, text in texts.items():
+        (tmp_path / name).write_bytes(text.encode("latin-1"))
+    whole = spark.createDataFrame(list(texts.items()), "file string, text string")
+    expected = whole.select("file", F.posexplode(csv_text.records("text")))
+    with settings(spark, TINY_SPLITS):
+        assert spark.read.text(str(tmp_path)).rdd.getNumPartitions() > 8
+        records = read_records(spark, str(tmp_path), csv_text.LATIN_1)
+    found = values(records, F.substring_index("file", "/", -1), "record_no", "record")
+    assert found == values(expected, *expected.columns)
+    assert sum("\n" in record for _, _, record in found) > 100
+
+
+def test_a_large_export_reads_as_a_small_one_does(spark, awkward_dir, tmp_path):
+    export = Tables(spark, awkward_dir)["crm_enrollments"].limit(60).coalesce(1)
+    export.write.csv(path := f"{tmp_path}/export.csv", header=True, escape='"')
+    expected = Tables(spark, None, {"crm_enrollments": path})["crm_enrollments"].toArrow()
+    with settings(spark, TINY_SPLITS):
+        assert_same_rows(Tables(spark, None, {"crm_enrollments": path})["crm_enrollments"], expected)

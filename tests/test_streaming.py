@@ -84,7 +84,8 @@ def test_a_batch_that_was_stored_but_not_acknowledged_counts_once(spark, tmp_pat
     assert values(live.catch_up(arrivals.stream, output), "reports") == [1]
 
 
-def test_the_inbox_ends_with_the_last_copy_of_every_file(spark, awkward_dir, tmp_path, stop_before_commit):
+def test_the_inbox_ends_with_the_last_copy_of_every_file(spark, awkward_dir, tmp_path, stop_before_commit, monkeypatch):
+    monkeypatch.setattr(store, "MAX_UNMERGED_COMMITS", 2)
     inbox, arrivals = LiveInbox(spark, f"{tmp_path}/out"), Arrivals(spark, tmp_path, "delivered_files")
     assert inbox.catch_up(arrivals.stream).collect() == []
     arrivals.add(*shuffled_pieces(awkward_dir, "delivered_files", 3))
@@ -96,3 +97,10 @@ def test_the_inbox_ends_with_the_last_copy_of_every_file(spark, awkward_dir, tmp
     assert_same_rows(inbox.catch_up(arrivals.stream), stated(awkward_dir, "stream_snapshot_ingest"))
     assert_same_rows(inbox.raw(), stated(awkward_dir, "snapshot_ingest"))
     assert_same_rows(inbox.quarantine(), stated(awkward_dir, "ingest_quarantine"))
+    for name in ("records", "quarantine", "load_log"):
+        assert len(store.StoredTable(spark, f"{tmp_path}/out/{name}").current_folders()) <= 2
+
+
+def test_an_inbox_folder_is_refused_as_a_stream(spark, tmp_path):
+    with pytest.raises(ValueError, match="only Parquet tables"):
+        Tables(spark, None, {"delivered_files": str(tmp_path)}).stream("delivered_files")
