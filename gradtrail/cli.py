@@ -36,10 +36,11 @@ def ingest(tables: Tables, output: str) -> None:
     stack_legacy_exports(tables["delivered_files"], output)
 
 
-def refresh(tables: Tables, output: str, with_history: bool, gap_days: int) -> None:
+def refresh(tables: Tables, output: str, with_history: bool, gap_days: int, database: str) -> None:
     """Load the delivered files into the warehouse, clean them, and republish the enrollment and degree tables."""
     history = tables["registry_detail"] if with_history else None
-    counts = Warehouse(tables.spark, output).refresh(tables["delivered_files"], tables.schools(), history, gap_days)
+    warehouse = Warehouse(tables.spark, output, database)
+    counts = warehouse.refresh(tables["delivered_files"], tables.schools(), history, gap_days)
     write_table(f"{output}/row_counts.csv", counts.sort("table_name", "as_of"))
 
 
@@ -89,7 +90,7 @@ def attach_status(tables: Tables, output: str, import_output: str) -> None:
 
 
 def upsert(tables: Tables, output: str, merge_output: str) -> None:
-    """Apply the newest merge to a stored copy of the CRM, which the first run makes from the export."""
+    """Apply the newest merge to a stored copy of the CRM, after taking in what is new in the export."""
     merge_jobs.apply_newest_files(merge_output, tables.crm(), output)
 
 
@@ -138,10 +139,11 @@ def follow(tables: Tables, output: str, every: str | None, gap_days: int) -> Non
         registry.unknown_colleges(tables["college_list"]),
     )
     enrolled = currently_enrolled(tables["crm_contacts"], tables["crm_accounts"])
+    deliveries, enrollments, detail = map(tables.stream, ("delivered_files", "crm_enrollments", "registry_detail"))
     running = [
-        LiveInbox(tables.spark, output).start(tables.stream("delivered_files"), every),
-        enrolled.start(tables.stream("crm_enrollments"), output, every),
-        *(table.start(tables.stream("registry_detail"), output, every) for table in over_detail),
+        LiveInbox(tables.spark, output).start(deliveries, every),
+        enrolled.start(enrollments, output, every),
+        *(table.start(detail, output, every) for table in over_detail),
     ]
     # Waiting on a query raises its error, so each gets a turn while the others are still running.
     while running := [stream for stream in running if not stream.awaitTermination(1)]:
@@ -186,6 +188,7 @@ def _options() -> dict[str, dict]:
         "effective_date": {**day, "required": True, "help": "the day that the file is as of"},
         "detail_file": {"required": True},
         "with_history": {"action": "store_true", "help": "also load registry_detail; needed once"},
+        "database": {"default": "default", "help": "where the catalog gets views of the published tables"},
         "rebuild": {"action": "store_true", "help": "build the table from all snapshots; needed once"},
         "newest_class": {"type": int, "required": True, "metavar": "YEAR"},
         "strict": {"action": "store_true", "help": "stop if the college list or the degree list is incomplete"},

@@ -29,9 +29,9 @@ DATE_FIELDS = ("start_date", "end_date", "verified_date")
 FIELDS = (*DATE_FIELDS, "status", "degree_type", "data_source", "degree_text", "major_text")
 
 
-def typed_enrollments(enrollments: DataFrame) -> DataFrame:
+def typed_enrollments(enrollments: DataFrame, *further_columns: str) -> DataFrame:
     """Enrollments with real dates and with blanks as nulls. An unreadable date becomes null; its row stays."""
-    rows = blanks_to_null(enrollments.select("enrollment_id", "contact_id", "account_id", *FIELDS))
+    rows = blanks_to_null(enrollments.select("enrollment_id", "contact_id", "account_id", *FIELDS, *further_columns))
     return rows.withColumns({name: typed_date(name) for name in DATE_FIELDS})
 
 

@@ -1,4 +1,8 @@
-"""A stored copy of the CRM's contacts and enrollments, to which the jobs apply their changes."""
+"""A stored copy of the CRM's contacts and enrollments, to which the jobs apply their changes.
+
+Opening a copy first takes in the export: rows that the copy lacks, and rows with a later ``last_modified``, which
+replace the stored ones. A change that still finds no row goes to a quarantine.
+"""
 
 from __future__ import annotations
 
@@ -6,45 +10,75 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradtrail.plans.crm.enrollments import FIELDS, typed_enrollments
+from gradtrail.session import checkpoint, run_together
 from gradtrail.sources.store import StoredTable, UpsertTable, newest_per_key
 from gradtrail.vocabulary import NO_ID
 
 ENROLLMENT_COLUMNS = ("enrollment_id", "session_id", "contact_id", "account_id", *FIELDS, "change_kind")
 
+_OWNERS = ["contact_id", "account_id"]
+_RETIRED = "retired"
+
+
+def _newer_rows(export: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """The exported rows that are later than their stored version, or that have none and so are ``is_new``."""
+    compared = export.join(stored.select(key, F.struct("last_modified").alias("stored")), key, "left")
+    newer = compared.where("stored IS NULL OR struct(last_modified) > stored")
+    return checkpoint(newer.select(*export.columns, F.isnull("stored").alias("is_new")))
+
 
 class StoredContacts:
-    """The table ``contacts`` below ``location``, which starts as ``export`` if it does not exist yet."""
+    """The table ``contacts`` below ``location``, brought up to date with ``export``."""
 
     def __init__(self, spark: SparkSession, location: str, export: DataFrame):
-        self._table = UpsertTable(spark, f"{location}/contacts", newest_per_key("contact_id"))
+        self._table = UpsertTable(spark, f"{location}/contacts", newest_per_key("contact_id"), "contact_id")
+        self.quarantine = StoredTable(spark, f"{location}/quarantined_contact_changes")
         if not self._table.exists():
             self._table.replace(export)
+        elif not (newer := _newer_rows(export, self.read(), "contact_id")).isEmpty():
+            self._table.upsert(newer.drop("is_new"))
 
     def read(self) -> DataFrame:
         return self._table.read()
 
     def update(self, changes: DataFrame) -> None:
-        """Set the columns of ``changes`` on the contacts that it names. Only those contacts are written."""
+        """Set the columns of ``changes`` on the contacts that it names. Only those contacts are written.
+
+        The ``quarantine`` then holds the changes for contacts that the copy lacks.
+        """
         contacts = self.read()
         other_columns = [name for name in contacts.columns if name not in changes.columns]
         changed = contacts.select("contact_id", *other_columns).join(changes, "contact_id")
-        self._table.upsert(changed.select(*contacts.columns))
+        run_together(
+            contacts.sparkSession,
+            lambda: self.quarantine.replace(changes.join(contacts, "contact_id", "anti")),
+            lambda: self._table.upsert(changed.select(*contacts.columns)),
+        )
 
 
 class StoredEnrollments:
-    """The table ``enrollments`` below ``location``, which starts as ``export`` if it does not exist yet."""
+    """The table ``enrollments`` below ``location``, brought up to date with ``export``.
+
+    Until the CRM gives an inserted row its id, the row is *pending*, and is known by its import and its session.
+    It is retired when an export brings a new row with its contact, account and start.
+    """
 
     def __init__(self, spark: SparkSession, location: str, export: DataFrame):
-        # Until the CRM gives an inserted row its id, the row is known by its import and its session.
-        pending = F.expr("if(enrollment_id IS NULL, struct(verified_date, session_id), NULL)")
-        self._table = UpsertTable(spark, f"{location}/enrollments", newest_per_key("enrollment_id", pending))
-        self.quarantine = StoredTable(spark, f"{location}/quarantined_inserts")
+        key = F.expr("struct(enrollment_id, if(enrollment_id IS NULL, struct(verified_date, session_id), NULL))")
+        self._table = UpsertTable(spark, f"{location}/enrollments", newest_per_key(key), key)
+        self.quarantine = StoredTable(spark, f"{location}/quarantined_changes")
+        unchanged = {"session_id": F.lit(None).cast("long"), "change_kind": F.lit("kept")}
+        rows = typed_enrollments(export, "last_modified").withColumns(unchanged)
+        rows = rows.select(*ENROLLMENT_COLUMNS, "last_modified")
         if not self._table.exists():
-            unchanged = {"session_id": F.lit(None).cast("long"), "change_kind": F.lit("kept")}
-            self._table.replace(typed_enrollments(export).withColumns(unchanged).select(*ENROLLMENT_COLUMNS))
+            self._table.replace(rows)
+        elif not (newer := _newer_rows(rows, self._table.read(), "enrollment_id")).isEmpty():
+            stay = F.struct(*_OWNERS, "start_date").alias("stay")
+            entered = self._pending().withColumn("stay", stay).join(newer.where("is_new").select(stay), "stay", "semi")
+            self._write(newer, entered.withColumn("change_kind", F.lit(_RETIRED)))
 
     def read(self) -> DataFrame:
-        return self._table.read()
+        return self._table.read().where(F.col("change_kind") != _RETIRED).select(*ENROLLMENT_COLUMNS)
 
     def is_at(self, tag: str) -> bool:
         return self._table.is_at(tag)
@@ -52,12 +86,32 @@ class StoredEnrollments:
     def apply(self, updates: DataFrame, inserts: DataFrame, tag: str | None = None) -> None:
         """Apply a merge's updates and inserts in one write. Doing so again changes nothing.
 
-        Inserts for a contact or an account that the CRM lacks go to the quarantine instead.
+        An insert takes the place of those that earlier imports left pending for its contact and account, and a
+        retired one does not come back. The ``quarantine`` then holds the inserts for a contact or an account that
+        the CRM lacks, and the updates for an enrollment that the copy lacks, each with its ``problem``.
         """
-        unlinked = (F.col("contact_id") == NO_ID) | (F.col("account_id") == NO_ID)
-        owners = self.read().select("enrollment_id", "contact_id", "account_id")
-        updated = updates.join(owners, "enrollment_id").withColumn("change_kind", F.lit("updated"))
-        inserted = inserts.where(~unlinked).withColumn("change_kind", F.lit("inserted"))
-        changes = updated.unionByName(inserted, allowMissingColumns=True).select(*ENROLLMENT_COLUMNS)
-        self.quarantine.replace(inserts.where(unlinked))
-        self._table.upsert(changes, tag)
+        stored, unlinked = self._table.read(), (F.col("contact_id") == NO_ID) | (F.col("account_id") == NO_ID)
+        owners = stored.select("enrollment_id", *_OWNERS, "last_modified")
+        lost = updates.join(owners, "enrollment_id", "anti").withColumn("problem", F.lit("unknown enrollment"))
+        refused = inserts.where(unlinked).withColumn("problem", F.lit("unknown contact or account"))
+        self.quarantine.replace(refused.unionByName(lost, allowMissingColumns=True))
+
+        origin = F.struct("verified_date", "session_id").alias("origin")
+        retired = stored.where(F.col("change_kind") == _RETIRED).select(origin)
+        inserts = inserts.where(~unlinked)
+        reported = inserts.groupBy(*_OWNERS).agg(F.min("verified_date").alias("reported"))
+        superseded = self._pending().join(reported, _OWNERS).where("verified_date < reported")
+        changes = {
+            "updated": updates.join(owners, "enrollment_id"),
+            "inserted": inserts.withColumn("origin", origin).join(retired, "origin", "anti"),
+            _RETIRED: superseded,
+        }
+        self._write(*(rows.withColumn("change_kind", F.lit(kind)) for kind, rows in changes.items()), tag=tag)
+
+    def _pending(self) -> DataFrame:
+        return self.read().where("enrollment_id IS NULL")
+
+    def _write(self, rows: DataFrame, *more: DataFrame, tag: str | None = None) -> None:
+        for others in more:
+            rows = rows.unionByName(others, allowMissingColumns=True)
+        self._table.upsert(rows.select(*ENROLLMENT_COLUMNS, "last_modified"), tag)

@@ -25,7 +25,7 @@ def _rolled_up(spark: SparkSession, data_dir: str) -> Timelines:
 
 
 def _new_warehouse(spark: SparkSession) -> Warehouse:
-    return Warehouse(spark, scratch_folder(spark, "warehouse"))
+    return Warehouse(spark, scratch_folder(spark, "warehouse"), database=None)
 
 
 def warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
