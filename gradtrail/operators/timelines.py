@@ -10,9 +10,10 @@ from pyspark.sql import Column, DataFrame, Window
 
 from gradtrail.operators.skew import broadcast_if_small, hot_keys
 from gradtrail.operators.slices import Measure, nulls_last, scan_in_slices
-from gradtrail.session import checkpoint
+from gradtrail.session import checkpoint, run_together
 
 Step = Callable[[DataFrame], DataFrame]
+FindKeys = Callable[[DataFrame], DataFrame | None]
 
 
 @dataclass(frozen=True)
@@ -30,9 +31,14 @@ class Timelines:
     hot_keys: DataFrame | None = None
 
     @classmethod
-    def of(cls, rows: DataFrame, key: str, *within: str) -> Timelines:
-        """Measure the groups of ``rows``, which should be cheap to read: a table or a checkpoint."""
-        hot = hot_keys(rows, key, *within)
+    def of(cls, rows: DataFrame, key: str, *within: str, apart: FindKeys = lambda rows: None) -> Timelines:
+        """Measure the groups of ``rows``, which should be cheap to read: a table or a checkpoint.
+
+        The keys that ``apart`` finds count as oversized, for the sake of a step that looks across their groups.
+        """
+        hot, more = run_together(rows.sparkSession, lambda: hot_keys(rows, key, *within), lambda: apart(rows))
+        if more is not None:
+            hot = broadcast_if_small(checkpoint((more if hot is None else more.union(hot)).distinct()))
         if hot is None:
             return cls((key, *within), rows)
         ordinary, oversized = (rows.join(hot, key, how).select(*rows.columns) for how in ("anti", "semi"))
@@ -42,13 +48,10 @@ class Timelines:
     def rows(self) -> DataFrame:
         return self.ordinary if self.oversized is None else self.ordinary.unionByName(self.oversized)
 
-    def transform(self, step: Step) -> Timelines:
-        """Apply a step that keeps the key columns and never looks from one group into another."""
-        return self._apply(step, step)
-
-    def _apply(self, to_ordinary: Step, to_oversized: Step) -> Timelines:
-        oversized = None if self.oversized is None else to_oversized(self.oversized)
-        return replace(self, ordinary=to_ordinary(self.ordinary), oversized=oversized)
+    def transform(self, step: Step, for_oversized: Step | None = None) -> Timelines:
+        """Apply a step that keeps the key columns and never looks from one ordinary group into another."""
+        oversized = None if self.oversized is None else (for_oversized or step)(self.oversized)
+        return replace(self, ordinary=step(self.ordinary), oversized=oversized)
 
     def with_columns(self, **columns: Column) -> Timelines:
         return self.transform(lambda rows: rows.withColumns(columns))
@@ -69,7 +72,7 @@ class Timelines:
         window = Window.partitionBy(*keys).orderBy(*nulls_last(order))
         stages = [measures, then] if then else [measures]
         windowed = [{name: m.over(m.value, window) for name, m in stage.items()} for stage in stages]
-        return self._apply(
+        return self.transform(
             lambda rows: reduce(DataFrame.withColumns, windowed, rows.repartition(*self.keys)),
             lambda rows: scan_in_slices(rows, keys, order, *stages),
         )
@@ -80,12 +83,7 @@ class Timelines:
         The oversized groups meet only their own rows of the table, which are as a rule few enough to broadcast.
         """
         key = self.keys[0]
-        return self._apply(
+        return self.transform(
             lambda rows: rows.join(table, key, "left"),
             lambda rows: rows.join(broadcast_if_small(table.join(self.hot_keys, key, "semi")), key, "left"),
         )
-
-    def condense(self, aggregate: Step) -> Timelines:
-        """Apply an aggregation to all rows together. Groups that were oversized are measured again."""
-        rows = aggregate(self.rows)
-        return Timelines(self.keys, rows) if self.oversized is None else Timelines.of(checkpoint(rows), *self.keys)

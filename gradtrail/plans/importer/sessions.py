@@ -100,12 +100,31 @@ def _roll_up(rows: DataFrame) -> DataFrame:
     )
 
 
+def _anchors(days: str, end: str) -> str:
+    """SQL for the anchors among sorted sessions: those that start after the previous anchor has ended."""
+    return f"""aggregate({days}, slice({days}, 1, 1), (anchors, day) ->
+                   if(day.start_date > element_at(anchors, -1).{end}, array_append(anchors, day), anchors))"""
+
+
 def _with_anchor_rows(sessions: DataFrame) -> DataFrame:
-    """Add, for each anchor, an extra row that sorts right after it and holds its ``anchor_end``.
+    """Add, without a shuffle, an extra row per anchor that sorts right after it and holds its ``anchor_end``."""
+    keys = ("student_id", "gap_days")
+    session = F.struct(*SESSION_ORDER, *sessions.drop(*keys, *SESSION_ORDER).columns)
+    students = sessions.groupBy(*keys).agg(F.sort_array(F.collect_list(session)).alias("own"))
+    students = students.withColumn(
+        "anchors", F.expr(_anchors("filter(own, s -> s.start_date <= s.end_date)", "end_date"))
+    )
+    rows = students.selectExpr(*keys, "size(own) AS sessions", "posexplode(concat(own, anchors)) AS (place, session)")
+    is_extra = F.col("place") >= F.col("sessions")
+    ends = {"anchor_end": F.when(is_extra, F.col("end_date")), "end_date": F.when(~is_extra, F.col("end_date"))}
+    return rows.select(*keys, "place", "sessions", "session.*").withColumns(ends).drop("place", "sessions")
+
+
+def _with_anchor_rows_by_day(sessions: DataFrame) -> DataFrame:
+    """The same for students with too many sessions to gather.
 
-    An anchor is a session that starts after the previous anchor has ended. Choosing them is sequential,
-    but only a day's first session that does not end before it starts can affect a later one. So the
-    sequence to walk has at most one entry per calendar day, however many sessions a student has.
+    Choosing anchors is sequential, but only a day's first session that does not end before it starts can affect
+    a later one. So the sequence to walk has at most one entry per calendar day.
     """
     sessions = checkpoint(sessions)
     first_of_day = (
@@ -114,9 +133,8 @@ def _with_anchor_rows(sessions: DataFrame) -> DataFrame:
         .agg(F.expr("min(struct(start_date, session_id, end_date AS anchor_end)) AS session"))
     )
     days = first_of_day.groupBy("student_id", "gap_days").agg(F.sort_array(F.collect_list("session")).alias("days"))
-    anchors = """aggregate(days, slice(days, 1, 1), (anchors, day) ->
-                     if(day.start_date > element_at(anchors, -1).anchor_end, array_append(anchors, day), anchors))"""
-    return sessions.unionByName(days.selectExpr("student_id", "gap_days", f"inline({anchors})"), True)
+    anchors = days.selectExpr("student_id", "gap_days", f"inline({_anchors('days', 'anchor_end')})")
+    return sessions.unionByName(anchors, allowMissingColumns=True)
 
 
 def decide_status(sessions: Timelines) -> Timelines:
@@ -125,7 +143,7 @@ def decide_status(sessions: Timelines) -> Timelines:
     Leaving counts as a transfer if a longer session went on, or if the next one began within the gap.
     """
     sessions = (
-        sessions.transform(_with_anchor_rows)
+        sessions.transform(_with_anchor_rows, _with_anchor_rows_by_day)
         .scan([*SESSION_ORDER, "end_date"], covered_until=max_before("anchor_end"))
         .transform(lambda rows: rows.where("anchor_end IS NULL").drop("anchor_end"))
         .scan(SESSION_ORDER, next_start=following("start_date"))

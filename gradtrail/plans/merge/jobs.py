@@ -39,14 +39,16 @@ def run_merge(imported: DataFrame, crm: Crm, output: str, run_date: date) -> Dat
     Writes four dated files to load into the CRM: enrollments to update and to insert, every review note,
     and the contacts to review. The folder ``debug`` explains how they came about.
     """
-    matched = checkpoint(matches.reconcile(checkpoint(imported), crm))
+    imported = checkpoint(imported)
+    matched = checkpoint(matches.reconcile(imported, crm))
+    unmatched = matched.where("crm IS NULL").select("session_id", "case_no")
     flags = checkpoint(notes.review_flags(matched, notes.any_note(run_date)))
     files = {
         **change_files(matched, run_date),
         dated_name("con_long", run_date): flags,
         dated_name(CONTACTS, run_date): notes.contacts_to_review(flags),
         MATCH_TABLE: matches.match_table(matched),
-        "debug/unmatched_import.csv": matches.match_table(matched.where("crm IS NULL")),
+        "debug/unmatched_import.csv": imported.join(unmatched, "session_id"),
         "debug/unmatched_crm.csv": matches.unmatched_enrollments(matched),
         "debug/case_counts.csv": matches.case_counts(matched).withColumn("description", cases.description()),
     }
@@ -74,7 +76,7 @@ def newest_change_files(spark: SparkSession, folder: str) -> dict[str, StoredTab
 
 
 def apply_newest_files(folder: str, export: Crm, location: str) -> None:
-    """Apply the newest merge in ``folder`` to the copy of the CRM at ``location``, which starts as ``export``."""
+    """Apply the newest merge in ``folder`` to the copy of the CRM at ``location``, after taking in ``export``."""
     spark = export.contacts.sparkSession
     newest = newest_change_files(spark, folder)
     StoredEnrollments(spark, location, export.enrollments).apply(newest[UPDATES].read(), newest[INSERTS].read())

@@ -25,7 +25,10 @@ def _matched(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def crm_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconcile imported enrollments with the CRM's, and write the update, insert, review and debug files."""
-    return jobs.run_merge(*_both_sides(spark, data_dir), scratch_folder(spark, "merge"), RUN_DATE)
+    tables = Tables(spark, data_dir)
+    crm = tables.crm()
+    imported = RegistryImport.of_newest_snapshot(tables).records(crm)
+    return jobs.run_merge(imported, crm, scratch_folder(spark, "merge"), RUN_DATE)
 
 
 def merge_scope(spark: SparkSession, data_dir: str) -> DataFrame:

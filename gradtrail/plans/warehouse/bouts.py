@@ -17,7 +17,7 @@ from gradtrail.functions.dates import compact_date
 from gradtrail.functions.text import blanks_to_null, recode
 from gradtrail.operators.intervals import merge_intervals
 from gradtrail.operators.slices import Measure, following, number_rows, previous, sum_before
-from gradtrail.operators.timelines import Timelines
+from gradtrail.operators.timelines import Step, Timelines
 from gradtrail.sources.snapshots import batch
 from gradtrail.vocabulary import GRADUATED, REGISTRY_SOURCE, WITHDREW
 
@@ -103,7 +103,17 @@ def dated_spells(detail: DataFrame) -> Timelines:
         "row_id", "batch", "snapshot_date", IDENTIFIER, *DESCRIPTIVE,
         "begin_date", "end_date", "graduated", "enrollment_status", "major",
     )
-    return Timelines.of(spells, IDENTIFIER, "batch")
+    return Timelines.of(spells, IDENTIFIER, "batch", apart=_entangled_students)
+
+
+def _entangled_students(spells: DataFrame) -> DataFrame | None:
+    """The students, if any, who may share a bout id with another, as its three parts have no separators."""
+    stem = F.expr(f"trim(TRAILING '0123456789' FROM {IDENTIFIER} || college_code_branch)")
+    stems = spells.select(stem.alias("stem"), IDENTIFIER)
+    # Hashes keep this a hash aggregate, where the least and greatest text would need a sort.
+    owners = stems.groupBy("stem").agg((F.min(F.xxhash64(IDENTIFIER)) < F.max(F.xxhash64(IDENTIFIER))).alias("shared"))
+    shared = owners.where("shared")
+    return None if shared.isEmpty() else stems.distinct().join(shared, "stem", "semi").select(IDENTIFIER)
 
 
 def with_breaks(spells: Timelines) -> Timelines:
@@ -140,9 +150,13 @@ def roll_up(islands: Timelines, **aggregates: Column) -> Timelines:
         **aggregates,
     }
     bout_id = F.concat(IDENTIFIER, "college_code_branch", F.col("island").cast("string")).alias("bout_id")
-    return islands.condense(
-        lambda rows: rows.groupBy(bout_id, "batch").agg(*(column.alias(name) for name, column in columns.items()))
-    )
+
+    def by(*keys: str) -> Step:
+        others = [column.alias(name) for name, column in columns.items() if name not in keys]
+        return lambda rows: rows.groupBy(bout_id, "batch", *keys).agg(*others)
+
+    # Ordinary students share no bout id, so they are rolled up where they are, without another shuffle.
+    return islands.transform(by(IDENTIFIER), by())
 
 
 def _is_child(bout: str, before: str) -> str:

@@ -28,13 +28,13 @@ def shuffle_keys(rows) -> list[str]:
 
 
 def test_the_import_reads_one_snapshot_and_shuffles_its_rows_once(spark, sample_dir):
-    sessions = importer.import_sessions(spark, sample_dir)
+    sessions = importer.import_status(spark, sample_dir)
     assert "EqualTo(snapshot_date," in plan(sessions)
     assert "requester_return_field" not in plan(sessions)
-    assert [key for key in shuffle_keys(sessions) if key != "opeid"] == ["student_id"]
+    assert [key for key in shuffle_keys(sessions) if key not in ("opeid", "degree_title")] == ["student_id"]
 
 
-@pytest.mark.parametrize("query", [warehouse.spell_islands, warehouse.degree_records])
+@pytest.mark.parametrize("query", [warehouse.spell_islands, warehouse.term_pieces, warehouse.degree_records])
 def test_one_scan_and_one_shuffle(spark, sample_dir, query):
     rows = query(spark, sample_dir)
     assert (plan(rows).count("FileScan"), len(shuffle_keys(rows))) == (1, 1)

@@ -5,6 +5,7 @@ from datetime import date, timedelta
 import pytest
 
 from gradtrail.plans.warehouse import bouts, crm_bouts, degrees, queries, terms
+from gradtrail.plans.warehouse.graduates import graduate_profiles
 from gradtrail.plans.warehouse.jobs import REFRESHED_TABLES, Warehouse
 from gradtrail.sources.tables import Tables
 from tests.support import SNAPSHOT, assert_same_rows, award, delivery, stated, table, term, values, write_tables
@@ -154,4 +155,35 @@ def test_merging_snapshots_one_by_one_equals_a_rebuild(spark, tmp_path):
     expected = stated(write_tables(tmp_path, registry_detail=rows), "term_enrollments")
     assert "Graduated" in expected["status"].to_pylist()
     for _ in range(2):
-        assert_same_rows(warehouse.merge_into_terms(snapshots[2]).drop("change_kind"), expected)
+        merged = warehouse.merge_into_terms(snapshots[2])
+        assert_same_rows(merged.drop("change_kind"), expected)
+        assert values(merged, "change_kind") == ["updated", "updated"]
+    another_student = detail(spark, term("20210830", "20211215", your_unique_identifier="S2_"))
+    assert values(warehouse.merge_into_terms(another_student), "student_id", "change_kind") == [
+        ("S1", "kept"),
+        ("S1", "kept"),
+        ("S2", "inserted"),
+    ]
+
+
+def test_students_whose_bout_ids_collide_share_a_bout(spark):
+    rows = detail(
+        spark,
+        term("20190901", "20191215", your_unique_identifier="S1", college_code_branch="23-00"),
+        term("20200901", "20201215", your_unique_identifier="S12", college_code_branch="3-00"),
+        term("20200901", "20201215", your_unique_identifier="S2", college_code_branch="3-00"),
+    )
+    rolled_up = bouts.roll_up(bouts.spell_islands(rows)).rows
+    assert values(rolled_up, "bout_id", "your_unique_identifier", "source_rows") == [
+        ("S123-000", "S12", 2),
+        ("S23-000", "S2", 1),
+    ]
+
+
+def test_the_profiles_of_one_much_repeated_student_are_spread_over_the_tasks(spark):
+    day = date(2019, 6, 10)
+    graduations = table(spark, "graduates", *[{"student_id": "S1", "graduation_date": day}] * 3000)
+    records = table(spark, "student_history", *[{"student_id": "S1", "school_date": day}] * 3000)
+    profiles = graduate_profiles(graduations, records)
+    per_task = values(profiles.selectExpr("spark_partition_id() AS task").groupBy("task").count(), "count")
+    assert sum(per_task) == 9_000_000 and max(per_task) < 9_000_000 / 4
