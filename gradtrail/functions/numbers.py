@@ -25,6 +25,11 @@ def percentage(text: Column | str) -> Column:
     return _number(text, f"({DIGITS})%?") / 100
 
 
+def percent_points(text: Column | str) -> Column:
+    """The same number undivided and as an exact decimal, for comparisons that rounding must not tip."""
+    return _number(text, f"({DIGITS})%?", "string").try_cast("decimal(36, 18)")
+
+
 def loose_integer(text: Column | str) -> Column:
     """Up to nine digits, perhaps signed and surrounded by spaces."""
     return _number(text, " *([+-]?[0-9]{1,9}) *", "int")

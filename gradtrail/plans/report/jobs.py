@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gradtrail.functions.check_dates import semesters_of_class
@@ -44,42 +44,58 @@ def write_student_sheets(
 ) -> DataFrame:
     """Write one wide sheet per class, with a block of columns for each of its semesters.
 
-    The sheets are cut from the table ``student_details``, which is split by class so that each reads only
-    its own rows. Returns all sheets as one, as wide as that of the oldest class.
+    The table ``student_details`` is sorted once, and the sheets are cut from that. Returns all
+    sheets as one, as wide as that of the oldest class.
     """
     students = details.student_details(standing, accounts).drop(*(() if verbose else details.VERBOSE_COLUMNS))
-    stored = write_table(f"{output}/student_details", students.hint("rebalance", "hs_class"), ["hs_class"])
-
-    semesters = _semesters_by_class(stored, run_date)
-    in_order = stored.sort(details.list_order())
+    stored = write_table(f"{output}/student_details", students)
+    in_order, semesters = run_together(
+        standing.sparkSession,
+        lambda: checkpoint(stored.sort("hs_class", *details.list_order())),
+        lambda: _semesters_by_class(stored, run_date),
+    )
     sheets = {
-        f"{hs_class}.csv": details.side_by_side(in_order.where(F.col("hs_class") == hs_class), count)
+        f"student_sheets/{hs_class}.csv": details.side_by_side(in_order.where(F.col("hs_class") == hs_class), count)
         for hs_class, count in semesters.items()
     }
-    publish(standing.sparkSession, f"{output}/student_sheets", sheets)
+    publish(standing.sparkSession, output, sheets)
     return details.side_by_side(stored, max(semesters.values(), default=0))
 
 
 def _write_cohort_sheets(standing: DataFrame, output: str, run_date: date, by_school: bool) -> Report:
     counts = checkpoint(cohorts.count_standings(standing))
-    by_semester = checkpoint(cohorts.overview(counts, by_school))
-    summary = cohorts.status_summary(counts, by_school)
+    report = Report(cohorts.overview(counts, by_school), cohorts.status_summary(counts, by_school))
+    several_schools, oldest_class = counts.selectExpr("min(high_school) < max(high_school)", "min(hs_class)").first()
+    by_school = by_school and bool(several_schools)
 
-    semesters = range(max(_semesters_by_class(by_semester, run_date).values(), default=0))
+    semesters = range(0 if oldest_class is None else semesters_of_class(oldest_class, run_date))
     columns = (f"get(shares, {number}) AS semester_{number + 1}" for number in semesters)
+    series = cohorts.overview_series(cohorts.overview(counts, by_school))
+    wide = series.selectExpr(*cohorts.GROUP, "measure", "students", *columns)
     in_order = ("hs_class", "is_total", "high_school")
-    wide = cohorts.overview_series(by_semester).selectExpr(*cohorts.GROUP, "measure", "students", *columns)
-    # The summaries are tiny but many, so it is the number of files that is worth spreading.
-    by_sheet = summary.withColumn("sheet", folder_name(details.sheet_label()))
-    by_sheet = by_sheet.repartition(shuffle_partitions(standing.sparkSession), "sheet")
+
+    def one_sheet(rows: DataFrame, *first: str) -> DataFrame:
+        return rows.repartition(1).sortWithinPartitions(*first, *in_order)
+
     sheets = {
-        "overview.csv": wide.where("measure = 'BA/AA'").sort(*in_order),
-        "overview_4yr.csv": wide.where("measure = 'BA'").sort(*in_order),
-        "graduation_summary.csv": cohorts.graduation_milestones(counts, by_school).sort("years_out", *in_order),
-        COHORT_SUMMARY: by_sheet.sortWithinPartitions("sheet", *in_order, "check_date"),
+        "overview.csv": one_sheet(wide.where("measure = 'BA/AA'")),
+        "overview_4yr.csv": one_sheet(wide.where("measure = 'BA'")),
+        "graduation_summary.csv": one_sheet(cohorts.graduation_milestones(counts, by_school), "years_out"),
+        COHORT_SUMMARY: _on_own_sheets(cohorts.status_summary(counts, by_school)),
     }
     publish(standing.sparkSession, output, sheets, {COHORT_SUMMARY: ["sheet"]})
-    return Report(by_semester, summary)
+    return report
+
+
+def _on_own_sheets(summary: DataFrame) -> DataFrame:
+    """Add one ``sheet`` per class and school. Of schools with the same short label, all but the first get a number."""
+    labelled = summary.withColumn("sheet", folder_name(details.sheet_label())).withColumn("label", F.lower("sheet"))
+    # The summaries are tiny but many, so it is the number of files that is worth spreading.
+    labelled = labelled.repartition(shuffle_partitions(summary.sparkSession), "label")
+    number = F.dense_rank().over(Window.partitionBy("label").orderBy(F.desc("is_total"), "high_school"))
+    # A label has no full stop, so a numbered sheet cannot take the name of another.
+    sheet = F.concat_ws(".", "sheet", F.nullif(number, F.lit(1)))
+    return labelled.withColumn("sheet", sheet).drop("label").sortWithinPartitions("sheet", "check_date")
 
 
 def write_report(
@@ -93,7 +109,8 @@ def write_report(
     """Write the overviews, the graduation summary, a summary per class and school, and the student sheets.
 
     ``schools`` limits the report to those high schools. In ``summary_mode``, and for a single school,
-    classes are not broken down by school. ``verbose`` adds persistence figures to the student sheets.
+    classes are not broken down by school. Nor are they on the sheets if the data has only one school.
+    ``verbose`` adds persistence figures to the student sheets.
     """
     if schools is not None:
         crm = alumni.of_schools(crm, schools)

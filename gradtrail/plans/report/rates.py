@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gradtrail.functions.numbers import percentage
+from gradtrail.functions.numbers import percent_points, percentage
 from gradtrail.functions.text import recode
 from gradtrail.operators.skew import broadcast_if_small
 from gradtrail.plans.report.standing import contact_checks
@@ -39,12 +39,14 @@ def college_rates(accounts: DataFrame) -> DataFrame:
     Half of the students who transfer out of a two-year college are taken to graduate elsewhere. Colleges
     publish no retention by group, so it is lowered by half the group's gap in graduation.
     """
+    gap, retention = percent_points("grad_pct") - percent_points("grad_aah_pct"), percent_points("retention_pct")
     groups = accounts.select(
         "account_id",
         F.col("account_name").alias("college_name"),
         F.expr("nullif(nces_id, '') AS nces_id"),
         recode("college_type", SIMPLE_TYPES, "Unknown").alias("simple_type"),
         *(percentage(name).alias(name) for name in PERCENTAGES),
+        ((gap > 0) & (gap < retention + retention)).alias("gap_fits"),
         F.expr("explode(array(false, true)) AS is_aah"),
     ).selectExpr(
         "*",
@@ -58,7 +60,7 @@ def college_rates(accounts: DataFrame) -> DataFrame:
                 WHEN simple_type = '2 yr' AND transferring <> 0 THEN coalesce(graduating, 0) + transferring / 2
                 ELSE graduating END AS grad_rate""",
         """CASE WHEN simple_type NOT IN ('2 yr', '4 yr') THEN 0
-                WHEN is_aah AND half_gap > 0 AND half_gap < retention_pct THEN retention_pct - half_gap
+                WHEN is_aah AND gap_fits AND half_gap IS NOT NULL THEN retention_pct - half_gap
                 ELSE retention_pct END AS retention_rate""",
     )
 

@@ -17,7 +17,7 @@ SELECT account_id, is_aah, simple_type,
        CASE WHEN simple_type = '2 yr' AND moved <> 0 THEN coalesce(base, 0) + moved / 2
             WHEN simple_type IN ('2 yr', '4 yr') THEN base ELSE 0 END AS grad_rate,
        CASE WHEN simple_type NOT IN ('2 yr', '4 yr') THEN 0
-            WHEN is_aah AND grad <> 0 AND grad_aah <> 0 AND retention <> 0 AND 0 < half AND half < retention
+            WHEN is_aah AND grad <> 0 AND grad_aah <> 0 AND retention <> 0 AND 0 < half AND round(retention - half, 12) > 0
                 THEN retention - half
             ELSE retention END AS retention_rate
 FROM chosen

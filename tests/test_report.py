@@ -100,3 +100,21 @@ def test_each_alumni_list_is_in_order_across_its_files(spark, awkward_dir, tmp_p
     assert all(found == list(range(1, len(found) + 1)) for found in positions)
     assert sum(map(len, positions)) == listed.count()
     assert max(len(list(piece.glob("part-*.csv"))) for piece in pieces) > 1
+
+
+def test_every_summary_sheet_holds_one_school(spark, tmp_path):
+    schools = ["Collegiate Academy East", "Collegiate Academy West", "All"]
+    contacts = [{"contact_id": f"C{n}", "high_school": school} for n, school in enumerate(schools)]
+    jobs.write_report(crm(spark, contacts), str(tmp_path), date(2019, 10, 15))
+    assert values(StoredTable(spark, f"{tmp_path}/cohort_summary.csv").read(), "sheet", "high_school", "is_total") == [
+        ("2019 All", "All", True),
+        ("2019 All.2", "All", False),
+        ("2019 Collegiate Academy", schools[0], False),
+        ("2019 Collegiate Academy.2", schools[1], False),
+    ]
+
+
+def test_the_sheets_of_a_network_of_one_school_have_no_breakdown(spark, tmp_path):
+    report = jobs.write_report(crm(spark), str(tmp_path), date(2019, 10, 15))
+    assert values(report.overview, "high_school") == ["Hill"]
+    assert values(StoredTable(spark, f"{tmp_path}/overview.csv").read(), "high_school") == ["All"]
