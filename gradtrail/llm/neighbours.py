@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from gradtrail.llm.arrays import runs
 from gradtrail.llm.multiprobe import HashTables
+from gradtrail.llm.sampling import lowest_draws
 from gradtrail.session import checkpoint
 
 NEIGHBOURS = 5
@@ -96,7 +97,7 @@ class _Search:
         return cls(vectors, queries, k, dimension, count, max(1, min(max_vectors, MAX_NUMBERS // dimension)))
 
     def tune(self, recall: float) -> HashTables:
-        drawn = self.vectors.orderBy(F.xxhash64("vec_id")).limit(self.capacity)
+        drawn = lowest_draws(self.vectors, F.xxhash64("vec_id"), self.capacity)
         sample = _Vectors.of(drawn.toArrow(), self.dimension)
         everyone = np.arange(len(sample.ids))
         pairs = [

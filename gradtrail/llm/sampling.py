@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gradtrail.session import checkpoint
@@ -12,6 +12,16 @@ from gradtrail.session import checkpoint
 MAX_SAMPLE_BYTES = 32 * 2**20
 
 
+def lowest_draws(rows: DataFrame, draw: Column, max_rows: int) -> DataFrame:
+    """Up to ``max_rows`` rows with the lowest values of the 64-bit hash ``draw``, in that order.
+
+    Rows that stand no chance are filtered out first. Otherwise every task would send its own best to one task.
+    """
+    share = (2 * max_rows + 100) / max(rows.count(), 1)
+    hopeful = rows.where(draw < int((share - 0.5) * 2**64)) if share < 1 else rows
+    return hopeful.orderBy(draw).limit(max_rows)
+
+
 def labelled_texts(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
     """The ``text`` and ``label`` of up to ``max_rows`` of the ``labels`` (``doc_id``, ``label``), chosen by a hash.
 
@@ -19,7 +29,7 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFra
     several labels for one id, the greatest counts.
     """
     known = labels.select("doc_id", "label").dropna().groupBy("doc_id").agg(F.max("label").alias("label"))
-    chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
+    chosen = checkpoint(lowest_draws(known, F.xxhash64("doc_id"), max_rows))
     return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "label")
 
 
@@ -29,7 +39,7 @@ def bounded_sample(rows: DataFrame, text: str, max_rows: int, max_bytes: int = M
     Texts are taken whole. Rows without one, or with one that alone would fill a quarter of the sample, are passed over.
     """
     size, draw = F.octet_length(text), F.xxhash64(*rows.columns)
-    drawn = checkpoint(rows.where(size <= max_bytes // 4).orderBy(draw).limit(max_rows))
+    drawn = checkpoint(lowest_draws(rows, draw, max_rows).where(size <= max_bytes // 4))
     sizes = drawn.select(draw.alias("draw"), size.alias("size")).toArrow()
     fitting = sizes["draw"].to_numpy()[np.cumsum(sizes["size"].to_numpy(), dtype=np.int64) <= max_bytes]
     sample = drawn.where(draw <= int(fitting[-1]) if len(fitting) else F.lit(False)).toArrow()
