@@ -29,10 +29,10 @@ from gradtrail.llm.words import ASCII_NON_ALPHANUMERIC, Words
 FEATURES = 2**16
 PATH_VECTOR, WORD_VECTOR, UNITS = 24, 8, 24
 
-MAX_TRAINING_PAGES = 3_000
+MAX_TRAINING_PAGES = 3_600
 PROSE_SAMPLE_PAGES = 300
 PAGES_PER_BATCH = 24
-EPOCHS = 3
+TRAINING_STEPS = 450
 LEARNING_RATE = 0.03
 
 # Each block takes a kilobyte in the network, and may come from a few bytes of markup.
@@ -56,15 +56,15 @@ class BlockLabeller:
         return cls.of_pages(composed_pages(paragraphs, max_pages))
 
     @classmethod
-    def of_pages(cls, labelled_html: Sequence[str], epochs: int = EPOCHS) -> BlockLabeller:
+    def of_pages(cls, labelled_html: Sequence[str], steps: int = TRAINING_STEPS) -> BlockLabeller:
         # Pages of like length share a batch, since a batch takes as many steps as its longest page has blocks.
         pages, batches = sorted(filter(None, map(leaf_blocks, labelled_html)), key=len), []
         for start in range(0, len(pages), PAGES_PER_BATCH):
             own = pages[start : start + PAGES_PER_BATCH]
             batches.append((*_sequences(own), np.array([block.is_main for block in chain(*own)], np.float32)))
         dice, network = np.random.default_rng(0), BiLstm([(FEATURES, PATH_VECTOR), (FEATURES, WORD_VECTOR)], UNITS)
-        schedule = [batches[number] for _ in range(epochs) for number in dice.permutation(len(batches))]
-        network.train(schedule, np.linspace(LEARNING_RATE, 0, len(schedule), endpoint=False))
+        schedule = (batches[number] for _ in range(steps) for number in dice.permutation(len(batches)))
+        network.train(schedule, np.linspace(LEARNING_RATE, 0, steps, endpoint=False))
         return cls(network)
 
     def main_texts(self, html: Sequence[str]) -> list[str]:

@@ -75,9 +75,11 @@ class _Layout:
 
     def __init__(self, dice: random.Random, words: Sequence[str]):
         self.dice, self.words = dice, words
-        self.semantic_share, self.named_share = dice.choice(
-            [(1, 0), (0.9, 0.3), (0.7, 0.8), (0, 1), (0.1, 0.8), (0, 0)]
-        )
+        styles = [(1, 0), (0.9, 0.3), (0.7, 0.8), (0, 1), (0.1, 0.8), (0, 0), (0, 0)]
+        self.semantic_share, self.named_share = dice.choice(styles)
+        self.stock_share = dice.choice([0, 0.5, 0.9])
+        # Once a titled article has a container, lying outside it is enough to mark a part as boilerplate.
+        self.is_outside = False
 
     def page(self) -> str:
         if self.chance(0.06):
@@ -90,7 +92,8 @@ class _Layout:
         columns = [middle, self.some(0.45, self.sidebar), self.some(0.3, self.advert)]
         self.dice.shuffle(columns)
         if not self.semantic_share and self.chance(0.25):
-            columns = ["<table><tr>", *(f"<td>{column}</td>" for column in columns), "</tr></table>"]
+            rows = [self.prose(1, 8) * self.chance(0.6)], columns, [self.some(0.6, self.footer)]
+            columns = ["<table>", *(f"<tr>{''.join(map(self.cell, row))}</tr>" for row in rows), "</table>"]
         middle = self.part("page", "".join(columns)) if self.chance(0.3) else "".join(columns)
         top = self.some(0.2, self.notice) + self.some(0.6, self.header, self.menu)
         top += self.some(0.2, self.advert, self.notice)
@@ -102,8 +105,12 @@ class _Layout:
         title = f"<h{level}>{self.prose(1, 16)}</h{level}>" * self.chance(0.88)
         title = self.part("title", title) if self.chance(0.15) else title
         sections = [self.part("body", self.body()) for _ in range(self.dice.choice([0, 0, 0, 1, 1, 3]))]
-        inner = title + ("".join(sections) or self.body()) + self.some(0.1, self.share, self.related, self.comments)
-        return self.bare(inner) if self.chance(0.08) else self.part("article", inner, label=1)
+        trailers = self.dice.sample([self.share, self.related, self.comments, self.sidebar, self.advert], 5)
+        inner = title + ("".join(sections) or self.body()) + self.some(self.dice.choice([0, 0.05, 0.4]), *trailers)
+        if self.chance(0.08):
+            return self.bare(inner)
+        self.is_outside = "<h" in title or inner.count("<p>") > 3
+        return self.part("article", inner, label=1)
 
     def body(self) -> str:
         tag, variety = self.dice.choice(["p"] * 7 + ["div"]), self.dice.choice([0, 0.15, 0.4])
@@ -161,7 +168,7 @@ class _Layout:
         return self.remark("advert", 25)
 
     def share(self) -> str:
-        return self.part("share", self.links(2, "share"), 0) if self.chance(0.6) else self.remark("share", 8)
+        return self.part("share", self.links(2, "share"), 0) if self.chance(0.4) else self.remark("share", 25)
 
     def related(self) -> str:
         return self.part("related", self.heading("related") * self.chance(0.7) + self.links(12), 0)
@@ -183,36 +190,37 @@ class _Layout:
         return self.part("form", self.heading("form") + form, 0) if self.chance(0.4) else form
 
     def comments(self) -> str:
-        signed, headed, listed = self.chance(0.6), self.chance(0.6), self.chance(0.25)
+        signed, headed, listed, is_stock = map(self.chance, (0.6, 0.6, 0.25, self.stock_share))
         signatures = ["<div>{} {}</div>", "<p><a>{}</a> {}</p>", "<h4>{} {}</h4>", "<b>{}</b> {}"]
         signature = self.dice.choice(signatures) * signed
         text = self.dice.choice(["<p>{}</p>", "<p>{}</p>", "<div>{}</div>", " {}"])
         entries = [
-            self.part(
-                "comment", signature.format(self.prose(1, 2), self.phrase("comment")) + text.format(self.prose(3, 70))
-            )
+            signature.format(self.prose(1, 2), self.phrase("comment") * is_stock) + text.format(self.prose(3, 70))
             for _ in range(self.number(1, 8))
         ]
+        if self.chance(0.75):
+            entries = [self.part("comment", entry) for entry in entries]
         inner = f"<ol><li>{'<li>'.join(entries)}</ol>" if listed else "".join(entries)
-        return self.part("comments", self.heading("comments") * headed + inner, 0, is_evident=signed or headed)
+        return self.part("comments", self.heading("comments") * headed + inner, 0, is_evident=signed and is_stock)
 
     def footer(self) -> str:
-        if self.chance(0.6):
+        if self.chance(0.5):
             return self.remark("footer", 25)
-        return self.part("footer", self.links(3, "footer") + f"<p>{self.phrase('footer')} {self.prose(1, 30)}</p>", 0)
+        line = self.dice.choice(["<p>{} {}</p>", "{} {}"]).format(self.phrase("footer"), self.prose(1, 30))
+        return self.part("footer", self.links(3, "footer") * self.chance(0.5) + line, 0)
 
     def remark(self, kind: str, longest: int) -> str:
         """One block of boilerplate, which a stock phrase gives away or else its container."""
-        is_stock = self.chance(0.5 if self.named_share or self.semantic_share else 0.95)
+        is_stock = self.chance(self.stock_share)
         text = f"{self.phrase(kind)} {self.prose(1, 10) * self.chance(0.6)}" if is_stock else self.prose(1, longest)
-        return self.part(kind, self.dice.choice(["{}", "{}", "<p>{}</p>", "<a>{}</a>"]).format(text), 0, is_stock)
+        return self.part(kind, self.dice.choice(["{}", "<p>{}</p>"] * 2 + ["<a>{}</a>"]).format(text), 0, is_stock)
 
     def part(self, kind: str, inner: str, label: int | None = None, is_evident: bool = True) -> str:
         """Wrap ``inner``. Unless its content ``is_evident``, the tag or the name has to tell what it is."""
         semantic_tag, names = PARTS[kind]
         semantic_share = self.semantic_share * (0.3 if kind in ("advert", "notice", "comment") else 1)
         tag = semantic_tag if self.chance(semantic_share) else "div"
-        if self.chance(self.named_share) or not (is_evident or tag in ("aside", "dialog", "footer")):
+        if self.chance(self.named_share) or not (is_evident or self.is_outside or tag in ("aside", "dialog", "footer")):
             name = self.dice.choice(names.split()) + f"-{self.dice.choice(QUALIFIERS)}" * self.chance(0.2)
         else:
             name = ""
@@ -221,21 +229,27 @@ class _Layout:
         mark = "" if label is None else f' {LABEL_ATTRIBUTE}="{label}"'
         return f'<{tag} class="{name}"{mark}>{inner}</{tag}>'
 
+    def cell(self, inner: str) -> str:
+        """A table cell around ``inner``, or in place of its only container."""
+        if inner.startswith("<div") and inner.endswith("</div>") and inner.count("<div") == 1:
+            return f"<td{inner.removeprefix('<div').removesuffix('</div>')}</td>"
+        return f"<td>{inner}</td>"
+
     def bare(self, inner: str) -> str:
         """Main text without a container of its own."""
         return f'<hr><span {LABEL_ATTRIBUTE}="1">{inner}<hr></span>'
 
     def links(self, longest: int, kind: str | None = None) -> str:
-        outer, inner = self.dice.choice(
-            [("<ul>{}</ul>", "<li><a>{}</a></li>")] * 3 + [("{}", "<a>{}</a> | "), ("{}", "<p><a>{}</a></p>")]
-        )
-        is_stock = kind and self.chance(0.5)
+        listed = [("<ul>{}</ul>", "<li><a>{}</a></li>")] * 4
+        loose = [("{}", "<a>{}</a> | "), ("{}", "<a>{}</a><br>"), ("{}", "<p><a>{}</a></p>")]
+        outer, inner = self.dice.choice(listed + loose)
+        is_stock = kind and self.chance(self.stock_share)
         texts = (self.phrase(kind) if is_stock else self.prose(1, longest) for _ in range(self.number(2, 8)))
         return outer.format("".join(map(inner.format, texts)))
 
     def heading(self, kind: str) -> str:
         level = self.dice.choice("234")
-        text = self.prose(1, 4) if kind == "related" and self.chance(0.4) else self.phrase(kind)
+        text = self.phrase(kind) if self.chance(self.stock_share) else self.prose(1, 4)
         return f"<h{level}>{text}</h{level}>"
 
     def linked_prose(self, longest: int) -> str:
