@@ -77,7 +77,7 @@ def test_persistence_after_merge(spark, sample_dir):
 
 def test_the_update_resumes_after_a_finished_stage(spark, awkward_dir, tmp_path, stop_before_commit, monkeypatch):
     tables = Tables(spark, awkward_dir)
-    stop_before_commit("quarantined_inserts")
+    stop_before_commit("quarantined_changes")
     with pytest.raises(InterruptedError):
         jobs.update_crm(tables, str(tmp_path), RUN_DATE)
 
