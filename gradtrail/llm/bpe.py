@@ -7,7 +7,6 @@ it has built from task to task.
 from __future__ import annotations
 
 import base64
-from array import array
 from collections.abc import Iterable, Iterator, Mapping
 from functools import cached_property
 from itertools import pairwise

@@ -33,7 +33,7 @@ MAX_TRAINING_PAGES = 3_600
 PROSE_SAMPLE_PAGES = 300
 PAGES_PER_BATCH = 24
 TRAINING_STEPS = 450
-LEARNING_RATE = 0.03
+LEARNING_RATE = 0.02
 
 # Each block takes a kilobyte in the network, and may come from a few bytes of markup.
 _SHARD_BYTES = 2**19
