@@ -11,6 +11,7 @@ shingles become *tokens*: 63-bit numbers that hold the frequency above a 52-bit
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import count
 
@@ -34,9 +35,15 @@ HASH_BITS = 64 - SHARD_ROW_BITS
 BITMAP_LONGS = 4
 SUFFIX_FILTER_DEPTH = 2
 
-# With no more rivals than this per posting, listing all remaining pairs costs less than another round of leaders.
+# A token's rivals are the components that index it. With no more than this many per posting, listing all remaining
+# pairs costs less than another attempt with leaders.
 FEW_RIVALS = 8
 
+# One task tests so many pairs in about a second. A token with more is joined in tiles.
+MAX_UNTILED_PAIRS = 10_000_000
+
+EDGES_PER_TASK = 1_000_000
+
 _PROFILE = "doc_id long, text_hash long, size long, tokens array<long>, bitmap array<long>, commonness double"
 
 
@@ -57,22 +64,19 @@ def near_duplicate_components(docs: DataFrame, words: int = SHINGLE_WORDS, perce
     """
     with scratch_tables(docs.sparkSession) as keep:
         join = _PrefixJoin.of(docs, words, percent, keep)
-        roots, tried, postings, rivals_before = join.copies(), None, join.postings(), float("inf")
+        roots, tried, postings, work_before = join.copies(), [], join.postings(), float("inf")
         for attempt in count():
-            postings = keep(_contested(postings, attempt))
-            rivals, total = postings.agg(F.sum("rivals"), F.count("*")).first()
-            if not total:
-                break
-            is_last = attempt > 0 and (rivals <= FEW_RIVALS * total or rivals > rivals_before / 2)
-            pairs = join.all_candidates(postings) if is_last else join.leader_candidates(postings)
-            verified = keep(join.verify(pairs if tried is None else pairs.join(tried, ["low", "high"], "anti")))
-            tried = verified if tried is None else tried.union(verified)
-            roots = roots.union(verified.where("is_link").select("high", "low"))
-            if is_last:
+            tried.append(keep(join.verify(join.leader_candidates(postings, attempt, keep), tried)))
+            roots = _roots(roots, tried[-1], keep)
+            postings = join.postings(roots, keep)
+            total, work, most_work = _remaining_work(postings)
+            if work <= FEW_RIVALS * total or work > work_before / 2:
                 break
-            roots, rivals_before = component_roots(roots), rivals
-            postings = _with_components(postings.drop("component", "rivals", "leader"), roots)
-        labelled = _with_components(join.profiles.select("doc_id", "size"), component_roots(roots))
+            work_before = work
+        if work:
+            candidates = join.all_candidates(postings, in_tiles=most_work > MAX_UNTILED_PAIRS)
+            roots = _roots(roots, keep(join.verify(candidates, tried)), keep)
+        labelled = _with_components(join.profiles.select("doc_id", "size"), roots)
         return checkpoint(labelled.toDF("doc_id", "n_shingles", "component_id"))
 
 
@@ -82,7 +86,7 @@ def drop_near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent: i
     Documents without words or without ``doc_id`` stay. Of rows with the same ``doc_id`` and ``text``, one stays.
     """
     components = near_duplicate_components(docs, words, percent)
-    # Copies are removed before the join, so that a row repeated a million times reaches it once.
+    # Removing repeated rows shuffles the texts, so it is skipped where no id repeats.
     if not components.groupBy("doc_id").count().where("count > 1").isEmpty():
         docs = docs.dropDuplicates(["doc_id", "text"])
     later = components.where("doc_id <> component_id")
@@ -100,9 +104,9 @@ def similar_pairs(
     """
     with scratch_tables(docs.sparkSession) as keep:
         join = _PrefixJoin.of(docs, words, percent, keep)
-        pairs = join.verify(join.all_candidates(keep(_contested(join.postings(), 0))))
-        members = join.copies().toDF("doc_id", "representative")
-        return checkpoint(pairs.where("is_link").drop("is_link")), checkpoint(members)
+        links = join.verify(join.all_candidates(join.postings(), in_tiles=True)).where("is_link")
+        pairs = links.selectExpr("least(doc_id, other_id) AS low", "greatest(doc_id, other_id) AS high", "jaccard")
+        return checkpoint(pairs), checkpoint(join.copies().toDF("doc_id", "representative"))
 
 
 @dataclass(frozen=True)
@@ -124,9 +128,8 @@ class _PrefixJoin:
             own = F.when(F.size("tokens") < F.col("size"), F.concat_ws(":", "doc_id", "text_hash"))
             digest = F.unhex(F.md5(F.concat_ws(":", F.col("tokens").cast("string"), own)))
             profiles = keep(profiles.withColumn("digest", F.when(F.size("tokens") > 0, digest)))
-        candidates = profiles.dropna(subset="digest")
-        least = candidates.groupBy("digest").agg(F.min("doc_id").alias("doc_id"))
-        sets = candidates.join(least, ["digest", "doc_id"], "semi").dropDuplicates(["digest", "doc_id"])
+        least = F.min_by(F.struct("doc_id", "size", "tokens", "bitmap", "commonness"), "doc_id").alias("least")
+        sets = profiles.dropna(subset="digest").groupBy("digest").agg(least).select("digest", "least.*")
         return cls(profiles, keep(sets), percent)
 
     def copies(self) -> DataFrame:
@@ -135,44 +138,57 @@ class _PrefixJoin:
         edges = members.join(self.sets.select("digest", F.col("doc_id").alias("root")), "digest")
         return edges.where("node <> root").select("node", "root")
 
-    def postings(self) -> DataFrame:
+    def postings(self, roots: DataFrame | None = None, keep: Keep | None = None) -> DataFrame:
         """A row per prefix token. ``rest`` counts the tokens from it on, which bounds an overlap that begins there.
 
-        The shorter prefix that ``is_indexed`` is enough for the smaller document of a pair.
+        The shorter prefix that ``is_indexed`` is enough for the smaller document of a pair. Without ``roots``, every
+        document is a ``component`` of its own.
         """
-        size, percent = F.col("size"), self.percent
-        prefix = F.slice("tokens", 1, (F.size("tokens") - F.ceil(size * percent / 100) + 1).cast("int"))
-        rows = self.sets.select("doc_id", "size", "commonness", F.size("tokens").alias("shared"), F.posexplode(prefix))
-        rest = (F.col("shared") - F.col("pos")).cast("long")
-        return rows.select(
-            "doc_id", "size", "commonness", F.col("col").alias("token"), rest.alias("rest"),
-            self._is_enough(rest, size, size).alias("is_indexed"), F.col("doc_id").alias("component"),
+        size, shared = F.col("size"), F.size("tokens").cast("long")
+        prefix = F.slice("tokens", 1, (shared - F.ceil(size * self.percent / 100) + 1).cast("int"))
+        sets = self.sets.select(
+            "doc_id", "size", "bitmap", "commonness", shared.alias("shared"), prefix.alias("prefix")
         )
+        sets = sets.withColumn("component", F.col("doc_id")) if roots is None else keep(_with_components(sets, roots))
+        rest = F.col("shared") - F.col("place")
+        rows = sets.select("*", F.posexplode("prefix").alias("place", "token"))
+        return rows.withColumns({"rest": rest, "is_indexed": self._is_enough(rest, size, size)}).drop("prefix")
 
-    def leader_candidates(self, postings: DataFrame) -> DataFrame:
-        """One pair per document: with the foremost of its tokens' leaders that it could link with."""
-        leader, size = F.col("leader"), F.col("size")
-        positional_filter = self._is_enough(F.least("rest", leader.rest), size, leader["size"])
-        possible = postings.where((F.col("component") != leader.component) & positional_filter)
-        return _distinct_pairs(possible.groupBy("doc_id").agg(F.max("leader").doc_id.alias("other_id")))
+    def leader_candidates(self, postings: DataFrame, attempt: int, keep: Keep) -> DataFrame:
+        """One pair per document: with the foremost of its tokens' leaders that it could link with.
 
-    def all_candidates(self, postings: DataFrame) -> DataFrame:
+        At first, a token's leader is the document with the most common shingles, which the others are the likeliest
+        to be copies of. In later attempts it is drawn by lot.
+        """
+        priority = F.xxhash64("doc_id", F.lit(attempt)) if attempt else F.col("commonness")
+        contender = F.struct(priority.alias("priority"), "doc_id", "size", "rest", "component")
+        leaders = postings.groupBy("token").agg(
+            F.max(F.when(F.col("is_indexed"), contender)).alias("leader"),
+            F.expr("min(component) < max(component) AS is_contested"),
+        )
+        leader = F.col("leader")
+        positional_filter = self._is_enough(F.least("rest", leader.rest), F.col("size"), leader["size"])
+        possible = postings.join(keep(leaders.where("is_contested")), "token").where(
+            (F.col("component") != leader.component) & (contender < leader) & positional_filter
+        )
+        return possible.groupBy("doc_id").agg(F.max("leader").doc_id.alias("other_id"))
+
+    def all_candidates(self, postings: DataFrame, in_tiles: bool) -> DataFrame:
         """All pairs from different components that share a prefix token and pass the filters.
 
         A posting first meets one summary per component, so that it never meets the members of its own, nor
         those of a component that it is too unlike as a whole.
         """
-        postings = postings.drop("leader").join(self.sets.select("doc_id", "size", "bitmap"), ["doc_id", "size"])
+        join = join_in_tiles if in_tiles else DataFrame.join
         indexed = postings.where("is_indexed").selectExpr(
             "token", "component AS other_component", "doc_id AS other_id", "size AS other_size", "rest AS other_rest",
             "bitmap AS other_bitmap",
         )
-        postings, indexed = checkpoint(postings), checkpoint(indexed)
         summaries = indexed.groupBy("token", "other_component").agg(
             F.min("other_size").alias("least_size"), F.max("other_rest").alias("most_rest")
         )
         size, other_size = F.col("size"), F.col("other_size")
-        approaches = join_in_tiles(postings, summaries, ["token"]).where(
+        approaches = join(postings, summaries, ["token"]).where(
             (F.col("component") != F.col("other_component"))
             & (F.col("least_size") <= size)
             & self._is_enough(F.least("rest", "most_rest"), size, F.col("least_size"))
@@ -184,48 +200,67 @@ class _PrefixJoin:
         bits = sum(F.expr(f"bit_count(bitmap[{long}] ^ other_bitmap[{long}])") for long in range(BITMAP_LONGS))
         unshared = bits + F.expr(f"bitmap[{BITMAP_LONGS}] + other_bitmap[{BITMAP_LONGS}]")
         bitmap_filter = self._is_enough((size + other_size - unshared) / 2, size, other_size)
-        meetings = join_in_tiles(approaches, indexed, ["token", "other_component"])
-        return _distinct_pairs(meetings.where(in_order & length_filter & positional_filter & bitmap_filter))
+        meetings = join(approaches, indexed, ["token", "other_component"])
+        passed = meetings.where(in_order & length_filter & positional_filter & bitmap_filter)
+        return passed.select("doc_id", "other_id").distinct()
 
-    def verify(self, pairs: DataFrame) -> DataFrame:
-        """Add ``is_link``, and the ``jaccard`` of the pairs that pass the suffix filter."""
+    def verify(self, pairs: DataFrame, tried: Sequence[DataFrame] = ()) -> DataFrame:
+        """The pairs not yet ``tried``, with ``is_link``, and with their ``jaccard`` if they pass the suffix filter."""
         percent = self.percent
 
-        def overlaps(lows: pa.Array, highs: pa.Array, sizes: pa.Array) -> pa.Array:
+        def overlaps(firsts: pa.Array, seconds: pa.Array, sizes: pa.Array) -> pa.Array:
             needed = (-(-percent * sizes.to_numpy() // (100 + percent))).tolist()
-            tokens = ((row.values.to_numpy() for row in side) for side in (lows, highs))
+            tokens = ((row.values.to_numpy() for row in side) for side in (firsts, seconds))
             return pa.array(map(_overlap, *tokens, needed), pa.int64())
 
-        for side in ("low", "high"):
-            pairs = pairs.join(
-                self.sets.select("doc_id", "size", "tokens").toDF(side, f"{side}_size", f"{side}_tokens"), side
-            )
-        low_size, high_size, overlap = F.col("low_size"), F.col("high_size"), F.col("overlap")
-        measured = pairs.withColumn(
-            "overlap", F.arrow_udf(overlaps, "long")("low_tokens", "high_tokens", low_size + high_size)
-        )
-        return measured.select(
-            "low", "high", (overlap / (low_size + high_size - overlap)).alias("jaccard"),
-            self._is_enough(F.zeroifnull(overlap), low_size, high_size).alias("is_link"),
+        for earlier in tried:
+            either_way = earlier.selectExpr("stack(2, doc_id, other_id, other_id, doc_id) AS (doc_id, other_id)")
+            pairs = pairs.join(either_way, ["doc_id", "other_id"], "anti")
+        sets = self.sets.select("doc_id", "size", "tokens")
+        pairs = pairs.join(sets, "doc_id").join(sets.toDF("other_id", "other_size", "other_tokens"), "other_id")
+        size, other_size, overlap = F.col("size"), F.col("other_size"), F.col("overlap")
+        measure = F.arrow_udf(overlaps, "long")
+        return pairs.withColumn("overlap", measure("tokens", "other_tokens", size + other_size)).select(
+            "doc_id",
+            "other_id",
+            (overlap / (size + other_size - overlap)).alias("jaccard"),
+            self._is_enough(F.zeroifnull(overlap), size, other_size).alias("is_link"),
         )
 
     def _is_enough(self, overlap: Column, size: Column, other_size: Column) -> Column:
         return (100 + self.percent) * overlap >= self.percent * (size + other_size)
 
 
-def _contested(postings: DataFrame, attempt: int) -> DataFrame:
-    """The postings of the tokens that more than one component has, with the token's ``leader`` and ``rivals``.
-
-    The rivals are the components that index the token. The first leader is the document with the most common
-    shingles, which the others are the likeliest to be copies of. Later ones are drawn by lot.
-    """
-    priority = F.xxhash64("doc_id", F.lit(attempt)) if attempt else F.col("commonness")
-    contender = F.when(F.col("is_indexed"), F.struct(priority.alias("priority"), "doc_id", "size", "rest", "component"))
-    parties = postings.groupBy("token", "component").agg(F.max(contender).alias("leader"))
+def _remaining_work(postings: DataFrame) -> tuple[int, int, int]:
+    """For the tokens of several components: their postings, and these times the rivals, in all and at most."""
+    parties = postings.groupBy("token", "component").agg(F.expr("count(*) AS n"), F.expr("any(is_indexed) AS is_rival"))
     tokens = parties.groupBy("token").agg(
-        F.count("*").alias("parties"), F.count("leader").alias("rivals"), F.max("leader").alias("leader")
+        F.expr("sum(n) AS n"), F.expr("count_if(is_rival) AS rivals"), F.count("*").alias("parties")
     )
-    return postings.join(checkpoint(tokens.where("parties > 1 AND rivals > 0").drop("parties")), "token")
+    figures = tokens.where("parties > 1").selectExpr("sum(n)", "sum(n * rivals)", "max(n * rivals)").first()
+    return tuple(figure or 0 for figure in figures)
+
+
+def _roots(earlier: DataFrame, verified: DataFrame, keep: Keep) -> DataFrame:
+    """The least id that each document is connected with, by ``earlier`` edges and the ``verified`` links.
+
+    Every task first reduces a bounded share of the edges to stars, which leaves little or nothing to do across tasks.
+    """
+
+    def stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        edges = np.hstack([np.empty((2, 0), np.int64), *(np.array(batch.columns) for batch in batches)])
+        ids, ends = np.unique(edges, return_inverse=True)
+        roots = np.arange(len(ids))
+        while (roots[ends[0]] != roots[ends[1]]).any():
+            np.minimum.at(roots, roots[ends].max(axis=0), roots[ends].min(axis=0))
+            while (roots != roots[roots]).any():
+                roots = roots[roots]
+        yield pa.record_batch({"node": ids, "root": ids[roots]}).filter(ids != ids[roots])
+
+    edges = earlier.union(verified.where("is_link").select("doc_id", "other_id"))
+    shares = edges.count() // EDGES_PER_TASK + 1
+    contracted = keep(edges.repartition(shares).mapInArrow(stars, "node long, root long"))
+    return contracted if shares == 1 else component_roots(contracted)
 
 
 def _with_components(rows: DataFrame, roots: DataFrame) -> DataFrame:
@@ -233,10 +268,6 @@ def _with_components(rows: DataFrame, roots: DataFrame) -> DataFrame:
     return joined.select(*rows.columns, F.coalesce("root", "doc_id").alias("component"))
 
 
-def _distinct_pairs(rows: DataFrame) -> DataFrame:
-    return rows.selectExpr("least(doc_id, other_id) AS low", "greatest(doc_id, other_id) AS high").distinct()
-
-
 def _shingle_sets(texts: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The size of each text's set, and the places and hashes of the sets' shingles, set after set."""
     words = Words.split(texts, lower=True)

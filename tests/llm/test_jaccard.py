@@ -26,6 +26,7 @@ def families(seed: int) -> list[tuple[int, str]]:
 def test_components_equal_brute_force_over_many_blocks(spark, monkeypatch):
     monkeypatch.setattr(tally, "BLOCK_BYTES", 20_000)
     monkeypatch.setattr(jaccard, "FEW_RIVALS", 0)
+    monkeypatch.setattr(jaccard, "EDGES_PER_TASK", 50)
     # The first two share exactly 4 of 5 shingles, and the last two only 3 of 4.
     boundary = enumerate(["a b c d e f g h", "A\tb c d e f g h i", "j k l m n o p", "j k l m n o p q", "Ä", "ä"], 2000)
     docs = [*families(1), *boundary, *odd_docs()]
