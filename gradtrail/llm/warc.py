@@ -1,8 +1,9 @@
 """WARC records (ISO 28500), and a content-addressed archive for them.
 
 A record is held as two columns. ``head`` has its exact bytes up to the payload: the WARC header and, for HTTP
-records, the HTTP header. ``payload`` has the rest of its block. The archive keeps all heads in one table and
-each distinct payload once in another, under its SHA-256, and a join puts the original records together again.
+records, the HTTP header. ``payload`` has the rest of its block, and comes with its SHA-256 as ``digest``. The archive
+keeps all heads in one table and each distinct payload once in another, and a join on the digest puts the original
+records together again.
 """
 
 from __future__ import annotations
@@ -38,7 +39,7 @@ def header_field(head: Column | str, name: str) -> Column:
 
 
 def records_of_pages(pages: DataFrame, captured_at: datetime, min_revisit_bytes: int = MIN_REVISIT_BYTES) -> DataFrame:
-    """One record per row of ``page_id``, ``url`` and ``html``: its ``position``, ``head`` and ``payload``.
+    """A record per row of ``page_id``, ``url`` and ``html``: ``position``, ``head``, ``payload`` and ``digest``.
 
     Of pages with equal payloads of at least ``min_revisit_bytes``, the one with the least id is a response and
     the others revisit it. The ``payload`` of a revisit is the one that it stands for, which its record leaves out.
@@ -81,7 +82,7 @@ def records_of_pages(pages: DataFrame, captured_at: datetime, min_revisit_bytes:
     })
     head = F.concat(warc, http).cast("binary")
     return rows.join(originals, "digest", "left").select(
-        F.col("page_id").alias("position"), head.alias("head"), "payload"
+        F.col("page_id").alias("position"), head.alias("head"), "payload", "digest"
     )
 
 
@@ -98,15 +99,15 @@ class ContentArchive:
         self.heads, self.payloads = (StoredTable(spark, f"{folder}/{name}") for name in ("heads", "payloads"))
 
     def add(self, records: DataFrame, tag: str | None = None) -> None:
-        """Store ``position``, ``head``, ``payload`` and any ``file``. Repeating the last ``tag`` adds nothing.
+        """Store what ``records_of_pages`` or ``read_warc_files`` gives. Repeating the last ``tag`` adds nothing.
 
-        Digests are computed here, never taken on trust, and a record whose header states another SHA-256 fails
-        the job. Only a revisit that comes without its payload is filed under the digest that it states. Payloads
+        A payload is filed under the SHA-256 of the very bytes that are stored, and a record whose header states
+        another fails the job. A revisit that comes without its payload goes by the digest that it states. Payloads
         are committed first, so a job that stops half-way leaves no head without its payload.
         """
         labelled = F.lower(header_field("head", "WARC-Payload-Digest"))
         stated = F.nullif(F.regexp_extract(labelled, "^sha256:([0-9a-f]{64})$", 1), F.lit(""))
-        computed = F.sha2("payload", 256)
+        computed = F.col("digest")
         digest = F.when(stated != computed, _failure("a record's payload does not have its stated digest ", stated))
         file = F.col("file") if "file" in records.columns else F.lit(None).cast("string")
         heads = records.select(
@@ -114,7 +115,7 @@ class ContentArchive:
         )
 
         # Payloads are merged by their bytes, and each task does so first, so a common one is shuffled once per task.
-        payloads = records.select("payload").dropna().distinct().select(computed.alias("digest"), "payload")
+        payloads = records.select("payload").dropna().distinct().withColumn("digest", F.sha2("payload", 256))
         if self.payloads.exists():
             payloads = payloads.join(self.payloads.read(), "digest", "anti")
         with settings(self.spark, {**RELEASE_SHUFFLES, "spark.sql.parquet.compression.codec": "zstd"}):
@@ -150,7 +151,7 @@ def write_warc_files(records: DataFrame, folder: str, compression: str = "gzip")
 
 
 def read_warc_files(spark: SparkSession, path: str) -> DataFrame:
-    """The records of plain or gzipped WARC files below 2 GB each: ``file``, ``position``, ``head`` and ``payload``.
+    """The records of plain or gzipped WARC files below 2 GB each, by ``file`` and ``position``.
 
     The payload of a revisit is null. A file that is malformed or cut short fails the job.
     """
@@ -166,7 +167,8 @@ def read_warc_files(spark: SparkSession, path: str) -> DataFrame:
                     yield pa.RecordBatch.from_struct_array(pa.array(some, layout))
 
     files = spark.read.format("binaryFile").load(path).select("path", "content")
-    return files.mapInArrow(parse, "file string, position long, head binary, payload binary")
+    records = files.mapInArrow(parse, "file string, position long, head binary, payload binary")
+    return records.withColumn("digest", F.sha2("payload", 256))
 
 
 def _split_records(name: str, content: pa.Buffer) -> Iterator[tuple[bytes, bytes | None]]:
