@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import ctypes
 import pickle
+import sys
 from collections.abc import Callable, Iterator
 from typing import Any
 
@@ -33,10 +35,18 @@ def by_shard(function: Callable[..., pa.Array], returns: str, shard_bytes: int =
             columns = batch if isinstance(batch, tuple) else (batch,)
             for shard in shard_slices(columns[0], shard_bytes):
                 yield function(*(column[shard] for column in columns))
+        release_memory()
 
     return F.arrow_udf(over_batches, returns)
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. A worker outlives its task, and would otherwise idle at its peak size."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(c_library := ctypes.CDLL(None), "malloc_trim"):
+        c_library.malloc_trim(0)
+
+
 def python_strings(texts: pa.Array) -> list[str]:
     """The texts as Python strings. Null is empty, and bytes that are not UTF-8 become U+FFFD."""
     return [text.decode(errors="replace") if text else "" for text in texts.cast(pa.large_binary()).to_pylist()]

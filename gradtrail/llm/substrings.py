@@ -44,8 +44,9 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, first_length: int = FI
     """
     spans = repeated_spans(docs, window, first_length)
     joined = docs.join(spans, (docs.doc_id == spans.doc_id) & (F.xxhash64(docs.text) == spans.text_hash), "left")
-    cut = by_shard(_cut, "text string, n_words long, n_removed long")(docs.text, spans.starts, spans.stops)
-    rows = joined.select(F.struct(docs["*"]).alias("row"), cut.alias("cut"))
+    # Marked so that a later filter on the counts is not pushed below the function, which would then run twice.
+    cut = by_shard(_cut, "text string, n_words long, n_removed long").asNondeterministic()
+    rows = joined.select(F.struct(docs["*"]).alias("row"), cut(docs.text, spans.starts, spans.stops).alias("cut"))
     changed = reduce(lambda row, name: row.withField(name, rows.cut[name]), ("text", "n_words", "n_removed"), rows.row)
     return rows.select(changed.alias("row")).select("row.*")
 

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradtrail.llm.arrays import as_lists, as_structs, bounds_of, runs
-from gradtrail.llm.shards import shard_slices
+from gradtrail.llm.shards import release_memory, shard_slices
 
 BLOCK_BYTES = 4 * 2**20
 BUCKET_ENTRIES = 1_000_000
@@ -67,6 +67,7 @@ def post_texts(
                 roster = as_structs(doc_id=rows["doc_id"], text_hash=rows["text_hash"], size=sizes)
                 block = rows["part"][0].as_py() << 32 | next(numbers)
                 yield from post(block, roster, places, keys, buckets).to_batches()
+        release_memory()
 
     rows = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_hash"))
     rows = rows.sortWithinPartitions("doc_id", "text_hash").withColumn("part", F.spark_partition_id())
