@@ -64,14 +64,18 @@ def write_student_sheets(
 
 def _write_cohort_sheets(standing: DataFrame, output: str, run_date: date, by_school: bool) -> Report:
     counts = checkpoint(cohorts.count_standings(standing))
-    report = Report(cohorts.overview(counts, by_school), cohorts.status_summary(counts, by_school))
-    several_schools, oldest_class = counts.selectExpr("min(high_school) < max(high_school)", "min(hs_class)").first()
-    by_school = by_school and bool(several_schools)
+    by_semester, (several_schools, oldest_class) = run_together(
+        standing.sparkSession,
+        lambda: checkpoint(cohorts.overview(counts, by_school)),
+        lambda: counts.selectExpr("min(high_school) < max(high_school)", "min(hs_class)").first(),
+    )
+    report = Report(by_semester, cohorts.status_summary(counts, by_school))
+    if by_school and not several_schools:
+        by_school, by_semester = False, cohorts.overview(counts, by_school=False)
 
     semesters = range(0 if oldest_class is None else semesters_of_class(oldest_class, run_date))
     columns = (f"get(shares, {number}) AS semester_{number + 1}" for number in semesters)
-    series = cohorts.overview_series(cohorts.overview(counts, by_school))
-    wide = series.selectExpr(*cohorts.GROUP, "measure", "students", *columns)
+    wide = cohorts.overview_series(by_semester).selectExpr(*cohorts.GROUP, "measure", "students", *columns)
     in_order = ("hs_class", "is_total", "high_school")
 
     def one_sheet(rows: DataFrame, *first: str) -> DataFrame:
