@@ -7,19 +7,20 @@ it has built from task to task.
 from __future__ import annotations
 
 import base64
+import re
+import sys
 from collections.abc import Iterable, Iterator, Mapping
-from functools import cached_property
+from functools import cache, cached_property
 from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gradtrail.llm.arrays import as_lists, as_structs, bounds_of, distinct, ranges, reduce_rows
+from gradtrail.llm.arrays import as_lists, as_structs, bounds_of, distinct, ranges, reduce_rows, runs
 from gradtrail.llm.shards import by_shard, python_strings, share
 from gradtrail.llm.transducer import MergeTransducer
 from gradtrail.llm.utf8 import Utf8Stream
@@ -27,6 +28,9 @@ from gradtrail.llm.utf8 import Utf8Stream
 # Contractions, and runs of letters, digits, other signs or white space. Merges never cross from one match to the next.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The characters with Unicode's White_Space property. Python's own class also has four control characters.
+_WHITE_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+
 MAX_RANK_FILE_BYTES = 64 * 2**20
 TOKENS_PER_STEP = 256
 
@@ -42,6 +46,31 @@ def read_ranks(path: str) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in lines}
 
 
+@cache
+def _splitter() -> re.Pattern:
+    """``SPLIT_PATTERN`` with its classes spelled out, so that every worker splits alike whatever it has installed.
+
+    Which characters are letters or digits depends on the version of Unicode. They are taken from Arrow's tables.
+    """
+    codes = np.r_[1:0xD800, 0xE000 : sys.maxunicode + 1].astype(np.uint32)
+    characters = pa.array(codes.view("U1"))
+
+    def spelled_out(is_member: pa.Array) -> str:
+        members = codes[is_member.to_numpy(False)]
+        firsts, sizes = runs(members - np.arange(len(members)))
+        return "".join(map("{:c}-{:c}".format, members[firsts].tolist(), members[firsts + sizes - 1].tolist()))
+
+    letters, digits = spelled_out(pc.utf8_is_alpha(characters)), spelled_out(pc.utf8_is_numeric(characters))
+    classes = {
+        r"[^\s\p{L}\p{N}]": f"^{_WHITE_SPACE}{letters}{digits}",
+        r"\p{L}": letters,
+        r"\p{N}": digits,
+        r"\s": _WHITE_SPACE,
+        r"\S": f"^{_WHITE_SPACE}",
+    }
+    return re.compile(re.sub("|".join(map(re.escape, classes)), lambda name: f"[{classes[name[0]]}]", SPLIT_PATTERN))
+
+
 class Tokenizer:
     """Column functions for one vocabulary. There are no special tokens: their names are ordinary text.
 
@@ -88,7 +117,7 @@ class Codec:
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("a byte-level vocabulary has a token for every byte")
         self._ranks = ranks
-        self._split = regex.compile(SPLIT_PATTERN)
+        self._split = _splitter()
 
     @cached_property
     def transducer(self) -> MergeTransducer:

@@ -41,6 +41,16 @@ def test_ids_equal_those_of_the_library_and_decode_back(encoders, texts):
     assert codec.decode(ids).to_pylist() == texts
 
 
+def test_every_character_falls_into_the_same_class_as_in_the_library():
+    # With these ranks, a character's first byte merges with a letter, digit or sign before it only within one match.
+    pairs = (before + byte for before in (b"a", b"0", b".") for byte in SINGLE_BYTES)
+    ranks = SINGLE_BYTES | {pair: rank for rank, pair in enumerate(pairs, 256)}
+    characters = [chr(code) for code in (*range(0xD800), *range(0xE000, 0x40000))]
+    texts = [before + before.join(characters) for before in "a0."]
+    found = bpe.Codec(ranks).encode(pa.array(texts))
+    assert found.equals(pa.array(map(library(ranks).encode_ordinary, texts), found.type))
+
+
 def encoded(transducer: MergeTransducer, pieces: list[bytes]) -> list[int]:
     return transducer.encode(np.frombuffer(b"".join(pieces), np.uint8), np.array(list(map(len, pieces))))[0].tolist()
 
