@@ -52,9 +52,9 @@ DISGUISES = 500
 DISGUISE_COST = 0.1
 
 # A score weighs so many words, since a word that is only sometimes an insult is one when others come with it.
-# All words beyond the machine's clean margin are equally harmless.
+# Beyond the machine's margins, words are equally harmless or equally bad: its loss does not tell them apart.
 WORST_WORDS = 3
-CLEAN_MARGIN = -1.0
+MARGINS = (-1.0, 1.0)
 
 # A longer run of letters is read in windows of this length that overlap by half.
 MAX_SPAN_LETTERS = 20
@@ -124,7 +124,7 @@ class ToxicityModel:
         if self.machine is None:
             return np.zeros(len(texts))
         margins = self._worst_margins(texts)
-        return sigmoid(np.maximum(margins, CLEAN_MARGIN) @ self.slopes + self.offset) * np.isfinite(margins[:, 0])
+        return sigmoid(np.clip(margins, *MARGINS) @ self.slopes + self.offset) * np.isfinite(margins[:, 0])
 
     def _worst_margins(self, texts: pa.Array) -> np.ndarray:
         """Per text, the margins of its worst words in falling order, filled up with minus infinity."""
@@ -279,7 +279,7 @@ def _lopsidedness(toxic: np.ndarray, clean: np.ndarray, share: float) -> np.ndar
 def _calibration(margins: np.ndarray, is_toxic: np.ndarray) -> tuple[np.ndarray, float]:
     """Platt's sigmoid with positive slopes. Softened targets keep it finite where the margins separate the labels."""
     targets = np.where(is_toxic, (is_toxic.sum() + 1) / (is_toxic.sum() + 2), 1 / ((~is_toxic).sum() + 2))
-    margins = np.maximum(margins, CLEAN_MARGIN)
+    margins = np.clip(margins, *MARGINS)
 
     def objective(parameters: np.ndarray) -> tuple[float, np.ndarray]:
         slopes = np.exp(parameters[:-1])
