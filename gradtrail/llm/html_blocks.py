@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from dataclasses import dataclass
 from html.parser import HTMLParser
+from operator import attrgetter
 from typing import NamedTuple
 
 # In a labelled page, this attribute is "1" on main text and "0" on the rest. The innermost one counts.
@@ -32,12 +34,18 @@ _ENDS = {
 # A path is described by its innermost so many tags and names, which keeps deeply nested pages linear.
 MAX_PATH_TOKENS = 48
 
+# The headings that may be the title of an article.
+TITLES = ("h1", "h2")
+
 _NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
 class Block(NamedTuple):
-    """``tokens`` describe the tag path, the step from the block before, and the amount of text and links."""
+    """``tokens`` describe the tag path, the step from the block before, and the amount of text and links.
+
+    They also place the block in the sections of the last titles, and in the *lead*: the section with the most prose.
+    """
 
     text: str
     tokens: tuple[str, ...]
@@ -54,21 +62,54 @@ class _Element(NamedTuple):
     is_main: bool = False
 
 
+@dataclass
+class _Section:
+    """What a title heads: the blocks from ``start`` to ``stop``, in the innermost element around it and the next one.
+
+    That element lies at ``depth``. ``prose`` counts the section's characters outside links.
+    """
+
+    start: int
+    stop: int
+    depth: int | None = None
+    prose: int = 0
+
+    def offer(self, number: int, least_depth: int, depth: int, prose: int) -> str:
+        """Take in the next block if it belongs here, and say where it is. The way to it goes up to ``least_depth``."""
+        self.depth = least_depth if self.depth is None else self.depth
+        if number > self.stop or least_depth < self.depth:
+            return "after"
+        self.stop, self.prose = number + 1, self.prose + prose
+        return f"within:{min(depth - self.depth, 4)}"
+
+    def side_of(self, number: int) -> str:
+        return "before" if number < self.start else "within" if number < self.stop else "after"
+
+
 def leaf_blocks(html: str) -> list[Block]:
     """The blocks in page order, with character references decoded and white space reduced to single spaces."""
     reader = _BlockReader()
     reader.feed(html.removeprefix("\N{BYTE ORDER MARK}"))
     reader.close()
     reader.end_block()
-    return reader.blocks
+    # A title whose section is the whole page, such as the name of the site, sets nothing apart.
+    lead = max((section for section in reader.sections if section.depth), key=attrgetter("prose"), default=None)
+    if lead is None:
+        return reader.blocks
+    return [
+        Block(text, (*tokens, f"lead:{lead.side_of(number)}"), is_main)
+        for number, (text, tokens, is_main) in enumerate(reader.blocks)
+    ]
 
 
 class _BlockReader(HTMLParser):
     def __init__(self):
         super().__init__()
         self.blocks: list[Block] = []
+        self.sections: list[_Section] = []
         self._open, self._open_tags = [_Element()], Counter()
         self._pieces: list[str] = []
+        self._last_sections: dict[str, _Section] = {}
         self._link_chars = self._last_depth = self._least_depth = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -106,7 +147,8 @@ class _BlockReader(HTMLParser):
 
     def end_block(self) -> None:
         if words := "".join(self._pieces).split():
-            text, element = " ".join(words), self._open[-1]
+            text, element, number = " ".join(words), self._open[-1], len(self.blocks)
+            place = number, self._least_depth, element.depth, len(text) - min(self._link_chars, len(text))
             shape = (
                 f"in:{element.block_tag}",
                 f"in:{element.outer_tag}>{element.block_tag}",
@@ -114,8 +156,12 @@ class _BlockReader(HTMLParser):
                 f"links:{min(-(-4 * self._link_chars // len(text)), 4)}",
                 f"up:{min(self._last_depth - self._least_depth, 4)}",
                 f"down:{min(element.depth - self._least_depth, 4)}",
+                *(f"{title}:{section.offer(*place)}" for title, section in self._last_sections.items()),
             )
             self.blocks.append(Block(text, element.path + shape, element.is_main))
+            if element.block_tag in TITLES:
+                self.sections.append(_Section(number, number + 1))
+                self._last_sections[element.block_tag] = self.sections[-1]
             self._last_depth = self._least_depth = element.depth
         self._pieces, self._link_chars = [], 0
 

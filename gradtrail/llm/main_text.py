@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from gradtrail.llm.arrays import as_structs
+from gradtrail.llm.arrays import as_structs, distinct, owners_of
 from gradtrail.llm.html_blocks import Block, leaf_blocks
 from gradtrail.llm.linear import SparseRows
 from gradtrail.llm.lstm import BiLstm
@@ -32,7 +32,7 @@ PATH_VECTOR, WORD_VECTOR, UNITS = 24, 8, 24
 MAX_TRAINING_PAGES = 3_600
 PROSE_SAMPLE_PAGES = 300
 PAGES_PER_BATCH = 24
-TRAINING_STEPS = 450
+TRAINING_STEPS = 750
 LEARNING_RATE = 0.02
 
 # Each block takes a kilobyte in the network, and may come from a few bytes of markup.
@@ -108,6 +108,9 @@ def _sequences(pages: Sequence[Sequence[Block]]) -> tuple[tuple[SparseRows, Spar
     )
 
     words = Words.split(pa.array([block.text for block in blocks], pa.string()), ASCII_NON_ALPHANUMERIC, lower=True)
-    shares = np.repeat(2 / (words.sizes + 1).astype(np.float32), words.sizes)
-    word_bags = SparseRows((words.hashes() % FEATURES).astype(np.uint16), shares, words.sizes)
+    # A word counts once per block, or else one that is repeated over and over would outweigh the tag path.
+    cells, _ = distinct(owners_of(words.sizes) * FEATURES + (words.hashes() % FEATURES).astype(np.int64))
+    owners, columns = np.divmod(cells, FEATURES)
+    shares = 2 / (words.sizes + 2).astype(np.float32)
+    word_bags = SparseRows(columns.astype(np.uint16), shares[owners], np.bincount(owners, minlength=len(blocks)))
     return (paths, word_bags), np.array(list(map(len, pages)), np.int64)

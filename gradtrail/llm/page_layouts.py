@@ -75,7 +75,7 @@ class _Layout:
 
     def __init__(self, dice: random.Random, words: Sequence[str]):
         self.dice, self.words = dice, words
-        styles = [(1, 0), (0.9, 0.3), (0.7, 0.8), (0, 1), (0.1, 0.8), (0, 0), (0, 0)]
+        styles = [(1, 0), (0.9, 0.3), (0.7, 0.8), (0, 1), (0.1, 0.8), (0, 0), (0, 0), (0, 0)]
         self.semantic_share, self.named_share = dice.choice(styles)
         self.stock_share = dice.choice([0, 0.5, 0.9])
         # Once a titled article has a container, lying outside it is enough to mark a part as boilerplate.
@@ -85,10 +85,11 @@ class _Layout:
         if self.chance(0.06):
             return f'<div {LABEL_ATTRIBUTE}="1">{self.body()}</div>' if self.chance(0.3) else self.bare(self.body())
         article = self.article() if self.chance(0.96) else ""
-        middle = self.some(0.1, self.menu) + article + self.some(
-            0.25, self.related, self.comments, self.comments, self.form
-        )
+        below = [self.some(0.25, self.related), article and self.some(0.6, self.comments), self.some(0.2, self.form)]
+        middle = self.some(0.1, self.menu) + article + "".join(self.dice.sample(below, 3))
         middle = self.part("main", middle) if self.chance(0.4) else middle
+        if self.chance(0.25):
+            return self.some(0.4, self.menu) + middle + self.some(0.5, self.footer)
         columns = [middle, self.some(0.45, self.sidebar), self.some(0.3, self.advert)]
         self.dice.shuffle(columns)
         if not self.semantic_share and self.chance(0.25):
@@ -101,7 +102,7 @@ class _Layout:
         return self.part("page", page) if self.chance(0.3) else f"<form>{page}</form>" if self.chance(0.03) else page
 
     def article(self) -> str:
-        level = self.dice.choice("1112")
+        level = self.dice.choice("112")
         title = f"<h{level}>{self.prose(1, 16)}</h{level}>" * self.chance(0.88)
         title = self.part("title", title) if self.chance(0.15) else title
         sections = [self.part("body", self.body()) for _ in range(self.dice.choice([0, 0, 0, 1, 1, 3]))]
@@ -190,15 +191,15 @@ class _Layout:
         return self.part("form", self.heading("form") + form, 0) if self.chance(0.4) else form
 
     def comments(self) -> str:
-        signed, headed, listed, is_stock = map(self.chance, (0.6, 0.6, 0.25, self.stock_share))
+        signed, headed, listed, is_stock = map(self.chance, (0.5, 0.5, 0.2, self.stock_share))
         signatures = ["<div>{} {}</div>", "<p><a>{}</a> {}</p>", "<h4>{} {}</h4>", "<b>{}</b> {}"]
         signature = self.dice.choice(signatures) * signed
-        text = self.dice.choice(["<p>{}</p>", "<p>{}</p>", "<div>{}</div>", " {}"])
+        text = self.dice.choice(["<p>{}</p>"] * 3 + ["<div>{}</div>", "<div><p>{0}</p><p>{0}</p></div>", " {}"])
         entries = [
             signature.format(self.prose(1, 2), self.phrase("comment") * is_stock) + text.format(self.prose(3, 70))
-            for _ in range(self.number(1, 8))
+            for _ in range(self.number(1, 14))
         ]
-        if self.chance(0.75):
+        if self.chance(0.65):
             entries = [self.part("comment", entry) for entry in entries]
         inner = f"<ol><li>{'<li>'.join(entries)}</ol>" if listed else "".join(entries)
         return self.part("comments", self.heading("comments") * headed + inner, 0, is_evident=signed and is_stock)

@@ -1,5 +1,8 @@
 """Hand-written pages, made up for the tests, in layouts that the labeller is not trained on."""
 
+from collections.abc import Iterator
+from itertools import product
+
 TITLE = "River otters return to the valley"
 FIRST = "After forty years of absence, otters have been seen again along the upper river, wardens reported on Monday."
 SECOND = "Cleaner water and a ban on trapping are thought to explain the recovery, though the numbers remain small."
@@ -57,3 +60,24 @@ PAGES = {
     ),
     "no article": (f"<nav>{MENU}</nav><footer>{BLURB}</footer>", ""),
 }
+
+
+def nameless_discussions() -> Iterator[tuple[str, str]]:
+    """Articles with reader comments that no tag, class name or stock phrase gives away, each with its main text."""
+    articles = [
+        (f"<div>{ARTICLE}</div>", TEXT),
+        (f"<article>{ARTICLE}</article>", TEXT),
+        (f"<div><h1>{TITLE}</h1><div><p>{FIRST}</p><p>{SECOND}</p><p>{THIRD}</p></div></div>", TEXT),
+        (f"<div><h2>{TITLE}</h2><p>{FIRST}</p><p>{SECOND}</p></div>", f"{TITLE} {FIRST} {SECOND}"),
+        (f"<div><h1>{TITLE}</h1><p>{THIRD}</p></div>", f"{TITLE} {THIRD}"),
+    ]
+    comments = [
+        f"<p>{OPINION}</p>",
+        f"<div>{OPINION}</div>",
+        f"<div><p>{OPINION}</p></div>",
+        f"<div><b>Robin</b><p>{OPINION}</p></div>",
+        f"<div><div>Robin</div><div><p>{OPINION}</p><p>{OPINION}</p></div></div>",
+    ]
+    frames = ["{}", f"<div>{MENU}</div>{{}}<div>{BLURB}</div>", f"<div><div>{MENU}</div><div>{{}}</div></div>"]
+    for (article, text), comment, count, frame in product(articles, comments, (1, 3, 12), frames):
+        yield frame.format(f"{article}<div>{comment * count}</div>"), text

@@ -11,7 +11,7 @@ from gradtrail.llm.lstm import BiLstm
 from gradtrail.llm.main_text import BlockLabeller, extract_main_text
 from gradtrail.llm.page_layouts import composed_pages
 from tests.llm.corpora import frame, prose
-from tests.llm.sample_pages import FIRST, MENU, PAGES
+from tests.llm.sample_pages import FIRST, MENU, PAGES, nameless_discussions
 
 LAYOUT = "page_id long, html string"
 
@@ -31,6 +31,14 @@ def test_an_unclosed_paragraph_is_not_on_the_path_of_what_follows():
     assert last.tokens[:4] == ("div", ".post", ".body", "h2")
 
 
+def test_blocks_are_placed_around_the_titled_section_with_the_most_prose():
+    site, teaser = "<h1>Site</h1>", "<div><h2>More</h2><a>a link that is longer than the story</a></div>"
+    blocks = leaf_blocks(f"{site}{teaser}<div><h2>Title</h2><div><p>the story</div></div><div><p>a reader</div>")
+    assert [block.tokens[-1] for block in blocks] == ["lead:before"] * 3 + ["lead:within"] * 2 + ["lead:after"]
+    assert {"h1:within:3", "h2:within:2"} <= set(blocks[4].tokens)
+    assert "h2:after" in blocks[5].tokens
+
+
 @settings(deadline=None)
 @given(st.lists(st.sampled_from([*"<>&/\"'= x", "<p>", "</p>", "<li", "<![", "<!--", "<svg/>", "</td>", "&#", "9999"])))
 def test_any_markup_can_be_read(pieces):
@@ -74,6 +82,17 @@ def test_hand_written_layouts(labeller, layout):
     assert labeller.main_texts([html]) == [expected]
 
 
+def test_most_comments_without_names_are_told_by_their_place(labeller):
+    pages, expected = zip(*nameless_discussions(), strict=True)
+    assert np.mean(np.array(labeller.main_texts(pages)) == expected) > 0.8
+
+
+def test_a_repeated_word_does_not_outweigh_the_layout(labeller):
+    texts = [" ".join([word] * 12) for word in ("cookies", "Advertisement", "comments", "Copyright")]
+    pages = [f"<nav>{MENU}</nav><article><h1>{text}</h1><p>{FIRST}</p></article>" for text in texts]
+    assert labeller.main_texts(pages) == [f"{text} {FIRST}" for text in texts]
+
+
 def test_most_held_out_pages_are_extracted_exactly(labeller):
     pages = composed_pages([prose(random.Random(1), 5000)], 300, seed=1)
     expected = [" ".join(block.text for block in leaf_blocks(page) if block.is_main) for page in pages]
