@@ -132,7 +132,12 @@ def _from_other_slices(sliced: DataFrame, keys: Sequence[str], measures: Mapping
 
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:
     """Number each group's rows from 1, as a bigint. ``order`` must leave no ties within a group."""
-    sliced = _cut_into_slices(rows.withColumn(GROUP, F.struct(*keys)), [*keys, *order])
+    # Range partitioning reads its input twice, first for a sample, and these rows may be costly to make.
+    grouped = rows.withColumn(GROUP, F.struct(*keys)).persist()
+    try:
+        sliced = _cut_into_slices(grouped, [*keys, *order])
+    finally:
+        grouped.unpersist()
     sizes = sliced.groupBy(GROUP, SLICE).agg(F.min(POSITION).alias("first"), F.count("*").alias("size"))
     earlier_rows = _sum_before("size", Window.partitionBy(GROUP).orderBy(SLICE))
     offsets = sizes.select(GROUP, SLICE, (earlier_rows - F.col("first") + 1).alias("_offset"))

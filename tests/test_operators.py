@@ -75,6 +75,18 @@ def test_look_up_reaches_ordinary_and_oversized_groups(spark, skewed, small_task
     assert_same_rows(Timelines.of(skewed, "key").look_up(names).rows, skewed.join(names, "key", "left"))
 
 
+def test_number_rows_computes_its_input_once(spark):
+    calls = spark.sparkContext.accumulator(0)
+
+    def counted(value: int) -> int:
+        calls.add(1)
+        return -value
+
+    rows = spark.range(100, numPartitions=2).withColumn("key", F.udf(counted, "long", useArrow=False)("id"))
+    assert values(slices.number_rows(rows, [], ["key"], "n"), "id", "n") == [(n, 100 - n) for n in range(100)]
+    assert calls.value == 100
+
+
 def test_number_rows_counts_across_slices(skewed, small_tasks):
     expected = [(row.id, n) for group in in_groups(skewed) for n, row in enumerate(group, 1)]
     assert values(slices.number_rows(skewed, ["key"], ["day", "id"], "n"), "id", "n") == sorted(expected)

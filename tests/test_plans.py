@@ -8,6 +8,7 @@ from gradtrail.plans.importer import queries as importer
 from gradtrail.plans.intake import queries as intake
 from gradtrail.plans.odds import queries as odds
 from gradtrail.plans.report import queries as report
+from gradtrail.plans.warehouse import graduates
 from gradtrail.plans.warehouse import queries as warehouse
 from gradtrail.session import settings
 
@@ -40,6 +41,13 @@ def test_one_scan_and_one_shuffle(spark, sample_dir, query):
     assert (plan(rows).count("FileScan"), len(shuffle_keys(rows))) == (1, 1)
 
 
+def test_terms_meet_their_profiles_without_another_shuffle(spark, sample_dir):
+    terms, profiles = warehouse.term_enrollments(spark, sample_dir), warehouse.graduate_profiles(spark, sample_dir)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        joined = graduates.college_enrollments(terms, profiles)
+        assert len(shuffle_keys(joined)) == len(shuffle_keys(terms)) + len(shuffle_keys(profiles)) + 1
+
+
 @pytest.mark.parametrize("query", [report.student_term_rates, report.cohort_student_detail])
 def test_rows_per_check_date_are_never_shuffled(spark, sample_dir, query):
     above_the_explode = plan(query(spark, sample_dir)).split("Generate posexplode")[0]
