@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import defaultdict
 from dataclasses import dataclass
-from html.parser import HTMLParser
+from html import unescape
 from operator import attrgetter
 from typing import NamedTuple
 
@@ -37,6 +37,19 @@ MAX_PATH_TOKENS = 48
 # The headings that may be the title of an article.
 TITLES = ("h1", "h2")
 
+# A match is a comment, an element of raw text, a tag or a declaration. Any of them may run to the end of the page.
+_ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
+_MARKUP = re.compile(
+    rf"""<(?: !--(?:-?>|.*?(?:--!?>|\Z))
+            | (script|style|title|textarea|iframe|noembed|noframes)(?=[\s/>]){_ATTRIBUTES}(?<!/)>
+              (?:[^<]++|<(?!/\1[\s/>]))*+
+            | (/?)([a-z][^\s/>]*+)({_ATTRIBUTES})>?
+            | [!?/][^>]*+>? )""",
+    re.VERBOSE | re.IGNORECASE | re.DOTALL | re.ASCII,
+)
+_ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
+_TELLING = re.compile(f"id|class|role|style|{LABEL_ATTRIBUTE}|hidden")
+_SELF_CLOSING = frozenset(["/", " /", '"/', "'/", "\n/", "\t/"])
 _NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -89,9 +102,7 @@ class _Section:
 def leaf_blocks(html: str) -> list[Block]:
     """The blocks in page order, with character references decoded and white space reduced to single spaces."""
     reader = _BlockReader()
-    reader.feed(html.removeprefix("\N{BYTE ORDER MARK}"))
-    reader.close()
-    reader.end_block()
+    reader.read(html.removeprefix("\N{BYTE ORDER MARK}"))
     # A title whose section is the whole page, such as the name of the site, sets nothing apart.
     lead = max((section for section in reader.sections if section.depth), key=attrgetter("prose"), default=None)
     if lead is None:
@@ -102,32 +113,43 @@ def leaf_blocks(html: str) -> list[Block]:
     ]
 
 
-class _BlockReader(HTMLParser):
+class _BlockReader:
     def __init__(self):
-        super().__init__()
         self.blocks: list[Block] = []
         self.sections: list[_Section] = []
-        self._open, self._open_tags = [_Element()], Counter()
+        self._open, self._open_tags = [_Element()], defaultdict(int)
         self._pieces: list[str] = []
         self._last_sections: dict[str, _Section] = {}
         self._link_chars = self._last_depth = self._least_depth = 0
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def read(self, html: str) -> None:
+        parts = _MARKUP.split(html)
+        self._add_text(unescape(parts[0]))
+        for is_end, tag, attributes, text in zip(*(parts[place::5] for place in (2, 3, 4, 5)), strict=True):
+            if tag and not is_end:
+                self._start(tag.lower(), attributes)
+            if tag and (is_end or attributes[-2:] in _SELF_CLOSING):
+                self._end(tag.lower())
+            if text:
+                self._add_text(unescape(text))
+        self._end_block()
+
+    def _start(self, tag: str, attributes: str) -> None:
         if tag == "br":
-            self.handle_data(" ")
+            self._add_text(" ")
         elif tag not in INLINE and tag not in UNSEEN:
             while self._open[-1].block_tag in _ENDS.get(tag, ("p",)):
-                self.handle_endtag(self._open[-1].block_tag)
+                self._end(self._open[-1].block_tag)
             if self._open[-1].is_seen:
-                self.end_block()
+                self._end_block()
         # Names on the body speak of the whole page, not of any part of it.
         if tag not in VOID and tag not in ("html", "head", "body"):
-            self._open.append(_child(self._open[-1], tag, dict(attrs)))
+            self._open.append(_child(self._open[-1], tag, _parsed(attributes) if attributes else {}))
             self._open_tags[tag] += 1
 
-    def handle_endtag(self, tag: str) -> None:
+    def _end(self, tag: str) -> None:
         if tag not in INLINE and tag not in UNSEEN and tag not in VOID and self._open[-1].is_seen:
-            self.end_block()
+            self._end_block()
         while self._open_tags[tag]:
             closed = self._open.pop().tag
             self._open_tags[closed] -= 1
@@ -135,18 +157,14 @@ class _BlockReader(HTMLParser):
                 self._least_depth = min(self._least_depth, self._open[-1].depth)
                 break
 
-    def handle_data(self, data: str) -> None:
+    def _add_text(self, data: str) -> None:
         if self._open[-1].is_seen:
             self._pieces.append(data)
             if self._open_tags["a"]:
                 self._link_chars += len(data.strip())
 
-    def parse_marked_section(self, start: int, report: int = 1) -> int:
-        """Browsers read these as comments, whereas the base class gives up on unknown ones."""
-        return self.parse_bogus_comment(start, report)
-
-    def end_block(self) -> None:
-        if words := "".join(self._pieces).split():
+    def _end_block(self) -> None:
+        if self._pieces and (words := "".join(self._pieces).split()):
             text, element, number = " ".join(words), self._open[-1], len(self.blocks)
             place = number, self._least_depth, element.depth, len(text) - min(self._link_chars, len(text))
             shape = (
@@ -166,7 +184,13 @@ class _BlockReader(HTMLParser):
         self._pieces, self._link_chars = [], 0
 
 
-def _child(parent: _Element, tag: str, attributes: dict[str, str | None]) -> _Element:
+def _parsed(attributes: str) -> dict[str, str]:
+    """The attributes of a tag by name, unless none of them can matter."""
+    found = _ATTRIBUTE.findall(attributes) if _TELLING.search(attributes.lower()) else ()
+    return {name.lower(): unescape("".join(value)) for name, *value in found}
+
+
+def _child(parent: _Element, tag: str, attributes: dict[str, str]) -> _Element:
     is_seen, is_main, names = parent.is_seen and tag not in UNSEEN, parent.is_main, ()
     if attributes:
         is_seen &= "hidden" not in attributes and not _HIDING_STYLE.search(attributes.get("style") or "")

@@ -26,6 +26,15 @@ def test_blocks_end_at_block_tags_only():
     assert [block.text for block in leaf_blocks(html)] == ["ab c d", "e <f>h", "i", "k < l"]
 
 
+@pytest.mark.parametrize(
+    "markup",
+    ['<b title="x > y">', "<!-- <p> -->", "<!-->", "<?php x ?>", "<![if x]>", "<svg/>", "<SCRIPT>'</p><!--'</Script >",
+     "<i HIDDEN>x</i>", "<i style=display:none>x</i>", "<textarea><p></textarea>"],
+)
+def test_markup_without_visible_text_leaves_a_block_whole(markup):
+    assert [block.text for block in leaf_blocks(f"<p>a{markup}b<i class='cut short")] == ["ab"]
+
+
 def test_an_unclosed_paragraph_is_not_on_the_path_of_what_follows():
     last = leaf_blocks('<div class="postBody"><p><b>one<p>two<h2>three')[-1]
     assert last.tokens[:4] == ("div", ".post", ".body", "h2")
