@@ -87,8 +87,9 @@ def drop_near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent: i
     """
     components = near_duplicate_components(docs, words, percent)
     # Removing repeated rows shuffles the texts, so it is skipped where no id repeats.
-    if not components.groupBy("doc_id").count().where("count > 1").isEmpty():
-        docs = docs.dropDuplicates(["doc_id", "text"])
+    if not components.dropna(subset="doc_id").groupBy("doc_id").count().where("count > 1").isEmpty():
+        has_id = F.col("doc_id").isNotNull()
+        docs = docs.where(has_id).dropDuplicates(["doc_id", "text"]).union(docs.where(~has_id))
     later = components.where("doc_id <> component_id")
     return docs.join(later, docs.doc_id == later.doc_id, "anti")
 

@@ -18,7 +18,7 @@ def corpus(spark, tmp_path_factory):
     clean = [(n, prose(dice, 80)) for n in range(150)]
     toxic = [(n, f"{prose(dice, 20)} dimwit {prose(dice, 20)}") for n in range(150, 210)]
     question, own = prose(dice, 15), prose(dice, 50)
-    odd = [(300, None), (301, ""), (None, clean[0][1]), (302, prose(dice, 20_000))]
+    odd = [(300, None), (301, ""), *[(None, clean[0][1])] * 2, (302, prose(dice, 20_000))]
     planted = [
         clean[0],
         (400, clean[1][1].upper().replace("Ä", "ä")),
