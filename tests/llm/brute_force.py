@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections.abc import Sequence
 from itertools import combinations
@@ -79,3 +80,66 @@ def contamination(docs: Docs, items: Docs, window: int = 10) -> list[tuple[int |
                     ids |= items_of[own]
         rows.append((doc_id, len(words), sorted(hit), sorted(map(str, ids - {None}))))
     return rows
+
+
+def spelling_variants(counts: dict[str, int], dominance: int = 5) -> list[tuple]:
+    """Spell out every edit of every word, and look each up."""
+    letters = set("".join(counts))
+
+    def near(word: str) -> set[str]:
+        cuts = [(word[:place], word[place:]) for place in range(len(word) + 1)]
+        edits = {head + letter + rest for head, tail in cuts for letter in {"", *letters} for rest in (tail, tail[1:])}
+        return (edits & counts.keys()) - {word}
+
+    neighbours = {word: sorted(near(word), key=lambda other: (-counts[other], other)) for word in counts}
+    forms = {word: own[0] for word, own in neighbours.items() if own and counts[own[0]] >= dominance * counts[word]}
+
+    def root(word: str) -> str:
+        return root(forms[word]) if word in forms else word
+
+    return [
+        (word, forms.get(word), root(word), n, len(neighbours[word]), counts.get(forms.get(word)))
+        for word, n in sorted(counts.items())
+    ]
+
+
+def identifier_spans(text: str) -> list[tuple[str, int, int]]:
+    """The identifiers by their plain, backtracking patterns."""
+
+    def digits(match: str) -> list[int]:
+        return [int(digit) for digit in re.findall("[0-9]", match)]
+
+    def luhn_sum(match: str) -> int:
+        return sum(sum(divmod(digit * (1 + place % 2), 10)) for place, digit in enumerate(reversed(digits(match))))
+
+    kinds = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
+        "ip": (r"[0-9]+(\.[0-9]+){3}", lambda match: max(map(int, match.split("."))) <= 255),
+        "card": (r"[0-9]([ -]?[0-9])+", lambda match: 14 <= len(digits(match)) <= 19 and luhn_sum(match) % 10 == 0),
+        "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda match: 10 <= len(digits(match)) <= 15),
+    }
+    found = [(kind, *m.span()) for kind, (form, test) in kinds.items() for m in re.finditer(form, text) if test(m[0])]
+    return sorted(found, key=lambda span: span[1])
+
+
+def trie_nodes(conversations: dict[int, list[tuple[str, str]]]) -> list[tuple]:
+    """Insert the conversations into a trie of dictionaries, and sum it up from the deepest nodes."""
+    nodes = {}
+    for conv_id, turns in sorted(conversations.items()):
+        node = None
+        for depth, turn in enumerate([("", ""), *turns]):
+            new = {"parent": node, "depth": depth, "text": turn[1], "members": [], "ends": [], "children": []}
+            node = nodes.setdefault((id(node), turn), new)
+            node["members"].append(conv_id)
+        node["ends"].append(str(conv_id))
+    rows = []
+    for node in reversed(nodes.values()):
+        parent, members, children = node["parent"], node["members"], node["children"]
+        leaves = sum(child[0] for child in children) or 1
+        saved = sum(child[1] for child in children) + (len(members) - 1) * len(node["text"])
+        if parent:
+            parent["children"].append((leaves, saved))
+        ends = hashlib.sha256(",".join(node["ends"]).encode()).hexdigest()
+        place = members[0], node["depth"], parent and parent["members"][0]
+        rows.append((*place, len(members), len(children), leaves, saved, ends))
+    return sorted(rows)
