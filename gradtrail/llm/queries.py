@@ -9,7 +9,8 @@ from importlib import resources
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gradtrail.llm import bpe, decontamination, jaccard, main_text, neighbours, substrings, toxicity, warc
+from gradtrail.llm import bpe, decontamination, jaccard, main_text, neighbours, pii, substrings, toxicity, warc
+from gradtrail.llm.identifiers import KINDS as IDENTIFIER_KINDS
 from gradtrail.llm.sampling import labelled_texts
 from gradtrail.session import scratch_folder
 
@@ -116,3 +117,20 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.concat_ws(",", "item_ids"), 256).alias("items_sha256"),
         (F.size("hit_words") > 0).alias("contaminated"),
     )
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's identifiers by kind, a digest of their spans, and all its spans with the revealing terms."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span.kind.isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    return pii.find_personal_data(read_table(spark, folder, "documents")).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in IDENTIFIER_KINDS),
+        F.sha2(listed(of_kinds(*IDENTIFIER_KINDS)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
