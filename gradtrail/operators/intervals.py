@@ -1,4 +1,4 @@
-"""Merging date intervals."""
+"""Merging date intervals, and adding up what they carry."""
 
 from __future__ import annotations
 
@@ -27,3 +27,18 @@ def merge_intervals(
         "chain", F.count_if("opens").over(in_order.rowsBetween(Window.unboundedPreceding, 0))
     )
     return numbered.groupBy(*keys, "chain").agg(F.min("start_date").alias("start_date"), *combined).drop("chain")
+
+
+def sum_over_time(rows: DataFrame, keys: Sequence[str], amounts: Mapping[str, Column]) -> DataFrame:
+    """Cut each key's time into stretches wherever an interval starts or ends, and sum the ``amounts`` that cover each.
+
+    Intervals and stretches both run from ``start_date`` to ``end_date`` inclusive, and a gap is a stretch with sums of
+    0. Changes are first added up by day, so a key's window holds at most one row per calendar day.
+    """
+    edges = F.expr("stack(2, start_date, 1, end_date + 1, -1) AS (_day, _sign)")
+    by_day = rows.select("*", edges).groupBy(*keys, "_day")
+    changes = by_day.agg(*(F.sum(amount * F.col("_sign")).alias(name) for name, amount in amounts.items()))
+    in_order = Window.partitionBy(*keys).orderBy("_day")
+    sums = (F.sum(name).over(in_order.rowsBetween(Window.unboundedPreceding, 0)).alias(name) for name in amounts)
+    end_date = (F.lead("_day").over(in_order) - 1).alias("end_date")
+    return changes.select(*keys, F.col("_day").alias("start_date"), end_date, *sums).dropna(subset="end_date")

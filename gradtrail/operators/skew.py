@@ -16,8 +16,9 @@ DEFAULT_MAX_GROUP_ROWS = 100_000
 # A group at the limit leaves this many rows in the sample, which measures its size to about 7%.
 SAMPLED_ROWS_AT_LIMIT = 200
 
-# What may be broadcast: rows that come from so many bytes of files, or else rows that were measured.
-MAX_BROADCAST_FILE_BYTES = 4 * 2**20
+# Rows that come from no more bytes of files than this are cheaper to compute twice than to store.
+FEW_FILE_BYTES = 4 * 2**20
+
 MAX_BROADCAST_ROWS = 200_000
 MAX_BROADCAST_BYTES = 32 * 2**20
 
@@ -48,28 +49,35 @@ def hot_keys(rows: DataFrame, key: str, *within: str) -> DataFrame | None:
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Prepare the narrow side of a join whose other side may have hot keys.
 
-    Rows that come from little data are marked for broadcast at once. Others are computed and measured. If
-    they are too many or too wide to broadcast, they are by then a plain table, which is what adaptive
-    execution needs in order to split the skewed partitions of a shuffle join.
+    The rows are measured, since a small file may unpack to any size. If they are too many or too wide to
+    broadcast, they become a plain table, which is what adaptive execution needs in order to split the skewed
+    partitions of a shuffle join.
     """
-    if rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= MAX_BROADCAST_FILE_BYTES:
-        return F.broadcast(rows)
-    return _broadcast_if_measured_small(rows)
+    is_cheap = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= FEW_FILE_BYTES
+    return F.broadcast(rows) if is_cheap and _is_small(rows.coalesce(1)) else _broadcast_if_measured_small(rows)
 
 
 def _broadcast_if_measured_small(rows: DataFrame) -> DataFrame:
     rows = checkpoint(rows)
-    width = 8 * len(rows.columns) + F.octet_length(F.struct("*").cast("string"))
-    count, size = rows.agg(F.count("*"), F.zeroifnull(F.sum(width))).first()
-    return F.broadcast(rows) if count <= MAX_BROADCAST_ROWS and size <= MAX_BROADCAST_BYTES else rows
+    # Without a hint, the planner would still go by the size of the files.
+    return F.broadcast(rows) if _is_small(rows) else rows.hint("merge")
+
 
+def _is_small(rows: DataFrame) -> bool:
+    width = f"{8 * len(rows.columns)} + octet_length(string(struct(*)))"
+    count, size = rows.selectExpr("count(*)", f"coalesce(sum({width}), 0)").first()
+    return count <= MAX_BROADCAST_ROWS and size <= MAX_BROADCAST_BYTES
 
-def join_in_tiles(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+
+def join_in_tiles(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", are_tables: bool = False
+) -> DataFrame:
     """An inner or left join on ``keys`` that both sides may repeat very often.
 
     Adaptive execution goes by the bytes that enter a join, and so misses a key whose few rows multiply. The
     product of such a key is cut into square tiles, and the tiles are dealt out over the tasks. ``right`` is
-    counted first, so it should be the side that is cheaper to read.
+    counted first, so it should be the side that is cheaper to read. Sides that ``are_tables`` are read again
+    instead of being checkpointed, so all ordinary keys keep the benefit of their buckets.
     """
     keys, limit = list(keys), max_group_rows(left.sparkSession)
 
@@ -79,28 +87,26 @@ def join_in_tiles(left: DataFrame, right: DataFrame, keys: Sequence[str], how: s
     if sizes(right, "width").where(F.col("width") > min(MAX_UNTILED_PARTNERS, math.isqrt(limit))).isEmpty():
         return left.join(right, keys, how)
 
-    # Equal rows must be able to part, so tiles go by row numbers, which a checkpoint fixes.
-    left, right = (checkpoint(side.withColumn(ROW_NO, F.monotonically_increasing_id())) for side in (left, right))
+    if not are_tables:
+        left, right = checkpoint(left), checkpoint(right)
     products = sizes(left, "_height").join(sizes(right, "_width"), keys)
     crowded = _broadcast_if_measured_small(products.where(F.col("_height") > limit / F.col("_width")))
+    if crowded.isEmpty():
+        return left.join(right, keys, how)
 
     def tiled(side: DataFrame, own_tile: str, own_size: str, other_tile: str, other_size: str) -> DataFrame:
         def parts(size: str) -> Column:
             return F.ceil(F.col(size) / math.isqrt(limit))
 
-        placed = side.join(crowded, keys).select(
-            *side.drop(ROW_NO).columns,
+        # Equal rows must be able to part, so tiles go by row numbers, which a checkpoint fixes.
+        placed = checkpoint(side.join(crowded, keys).withColumn(ROW_NO, F.monotonically_increasing_id())).select(
+            *side.columns,
             F.pmod(F.xxhash64(ROW_NO), parts(own_size)).alias(own_tile),
             F.explode(F.sequence(F.lit(0), parts(other_size) - 1)).alias(other_tile),
         )
         return placed.repartition(shuffle_partitions(side.sparkSession), *keys, TILE_ROW, TILE_COLUMN)
 
-    def ordinary(side: DataFrame) -> DataFrame:
-        return side.drop(ROW_NO).join(crowded, keys, "anti")
-
-    joined = ordinary(left).join(ordinary(right), keys, how)
-    if crowded.isEmpty():
-        return joined
+    joined = left.join(crowded, keys, "anti").join(right.join(crowded, keys, "anti"), keys, how)
     tiles = tiled(left, TILE_ROW, "_height", TILE_COLUMN, "_width").join(
         tiled(right, TILE_COLUMN, "_width", TILE_ROW, "_height"), [*keys, TILE_ROW, TILE_COLUMN]
     )

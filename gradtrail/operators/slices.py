@@ -13,7 +13,6 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from gradtrail.operators.skew import broadcast_if_small
 from gradtrail.session import checkpoint, shuffle_partitions
 
 GROUP, SLICE, POSITION = "_group", "_slice", "_position"
@@ -83,13 +82,13 @@ def nulls_last(order: Sequence[Column | str]) -> list[Column]:
     return [F.asc_nulls_last(key) if isinstance(key, str) else key for key in order]
 
 
-def _cut_into_slices(rows: DataFrame, ordering: Sequence[Column | str], slices: int | None = None) -> DataFrame:
-    """Add each row's slice and a position that rises with ``ordering``. Without ``slices``, size decides their number.
+def _cut_into_slices(rows: DataFrame, ordering: Sequence[Column | str], slices: int) -> DataFrame:
+    """Add each row's slice and a position that rises with ``ordering``.
 
     Slice bounds come from a sample, so they are fixed by a checkpoint before anything relies on them.
     """
     ordering = nulls_last(ordering)
-    ranges = rows.repartitionByRange(slices, *ordering) if slices else rows.repartitionByRange(*ordering)
+    ranges = rows.repartitionByRange(slices, *ordering)
     places = {SLICE: F.spark_partition_id(), POSITION: F.monotonically_increasing_id()}
     return checkpoint(ranges.sortWithinPartitions(*ordering).withColumns(places))
 
@@ -128,18 +127,3 @@ def _from_other_slices(sliced: DataFrame, keys: Sequence[str], measures: Mapping
     others = F.struct(*(m.over(name, group.orderBy(SLICE)).alias(name) for name, m in measures.items()))
     carried = summaries.select(GROUP, SLICE, others.alias("_others"), F.count("*").over(group).alias("_slices"))
     return F.broadcast(checkpoint(carried.where("_slices > 1").drop("_slices")))
-
-
-def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:
-    """Number each group's rows from 1, as a bigint. ``order`` must leave no ties within a group."""
-    # Range partitioning reads its input twice, first for a sample, and these rows may be costly to make.
-    grouped = rows.withColumn(GROUP, F.struct(*keys)).persist()
-    try:
-        sliced = _cut_into_slices(grouped, [*keys, *order])
-    finally:
-        grouped.unpersist()
-    sizes = sliced.groupBy(GROUP, SLICE).agg(F.min(POSITION).alias("first"), F.count("*").alias("size"))
-    earlier_rows = _sum_before("size", Window.partitionBy(GROUP).orderBy(SLICE))
-    offsets = sizes.select(GROUP, SLICE, (earlier_rows - F.col("first") + 1).alias("_offset"))
-    numbered = sliced.join(broadcast_if_small(offsets), [GROUP, SLICE])
-    return numbered.select(*rows.columns, (F.col(POSITION) + F.col("_offset")).alias(name))

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gradtrail.functions.text import folder_name, safe_label
+from gradtrail.operators.numbering import number_rows
 from gradtrail.operators.skew import broadcast_if_small
-from gradtrail.operators.slices import number_rows
 from gradtrail.plans.crm.derived_fields import CHANGE, currently_enrolled
 from gradtrail.plans.crm.stored_copy import StoredContacts
 from gradtrail.sources.store import publish

@@ -13,8 +13,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gradtrail.operators.numbering import descending, number_rows
 from gradtrail.operators.skew import max_group_rows
-from gradtrail.operators.slices import number_rows
 from gradtrail.plans.merge import seating
 from gradtrail.plans.merge.cases import GROUP, RULES, Rule
 from gradtrail.session import checkpoint, write_and_reread
@@ -82,7 +82,7 @@ def _seat_in_blocks(seats: DataFrame, queue: DataFrame, rule: Rule) -> DataFrame
     least one more block and one more day final, and a queue of one block needs a single pass.
     """
     seats = number_rows(seats, _POOL, ["import_start", "session_id"], "seat")
-    queue = number_rows(queue, _POOL, [F.desc("enrollment_id")], "place")
+    queue = number_rows(queue, _POOL, [descending("enrollment_id")], "place")
     block = F.floor((F.col("place") - 1) / max_group_rows(seats.sparkSession)).alias("block")
     in_order = F.expr("sort_array(collect_list(struct(place, day, enrollment_id)))")
     blocks = checkpoint(queue.groupBy(*_POOL, block).agg(in_order.alias("stays")))

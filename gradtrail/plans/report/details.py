@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gradtrail.functions.text import recode, safe_label
-from gradtrail.operators.slices import number_rows
+from gradtrail.operators.numbering import number_rows
 from gradtrail.plans.report.rates import COLLEGE_COLUMNS, TERM_COLUMNS, with_rate_change
 from gradtrail.plans.report.standing import FOUR_YEAR_DEGREE, GRAD_DEGREE, TRADE_DEGREE, TWO_YEAR_DEGREE, journeys
 from gradtrail.vocabulary import ASSOCIATES, BACHELORS, MASTERS, TRADE

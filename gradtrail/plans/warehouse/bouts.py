@@ -16,7 +16,8 @@ from gradtrail.defaults import GAP_DAYS
 from gradtrail.functions.dates import compact_date
 from gradtrail.functions.text import blanks_to_null, recode
 from gradtrail.operators.intervals import merge_intervals
-from gradtrail.operators.slices import Measure, following, number_rows, previous, sum_before
+from gradtrail.operators.numbering import number_rows
+from gradtrail.operators.slices import Measure, following, previous, sum_before
 from gradtrail.operators.timelines import Step, Timelines
 from gradtrail.sources.snapshots import batch
 from gradtrail.vocabulary import GRADUATED, REGISTRY_SOURCE, WITHDREW

@@ -8,6 +8,10 @@ which are carried from slice to slice.
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterable
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +19,17 @@ from gradtrail.operators.slices import max_before, scan_in_slices, sum_before
 from gradtrail.sources import csv_text
 
 
-def read_records(spark: SparkSession, path: str, encoding: str | None = None) -> DataFrame:
+def split_bytes(spark: SparkSession) -> int:
+    """The size of the largest file that Spark's readers leave to one task."""
+    return spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+
+
+def exact_paths(files: Iterable[str]) -> list[str]:
+    """What to give a reader for exactly these values of ``_metadata.file_path``. It takes paths as patterns."""
+    return [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(file)) for file in files]
+
+
+def read_records(spark: SparkSession, path: str | list[str], encoding: str | None = None) -> DataFrame:
     """Each ``record`` by ``file`` and ``record_no``, from 0, split as ``csv_text.records`` would split the whole file.
 
     Without ``encoding``, the files are UTF-8.

@@ -27,6 +27,9 @@ DETAIL_COLUMNS = (
     "program_code",
 )
 
+# An inbox folder has this further column. It holds the path of a file that is too large for ``file_bytes``.
+LARGE_FILE = "large_file"
+
 SCHEMAS = {
     "registry_detail": "row_id bigint, feed string, snapshot_date date, "
     + ", ".join(f"{name} string" for name in DETAIL_COLUMNS),

@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gradtrail.functions.text import blanks_to_null
-from gradtrail.operators.slices import number_rows
-from gradtrail.session import checkpoint
+from gradtrail.operators.numbering import number_rows
 from gradtrail.sources import csv_text
-from gradtrail.sources.csv_records import read_records
+from gradtrail.sources.csv_exports import read_csv
+from gradtrail.sources.csv_records import split_bytes
 from gradtrail.sources.folders import Folder
-from gradtrail.sources.schemas import SCHEMAS
+from gradtrail.sources.schemas import LARGE_FILE, SCHEMAS
 
 MAX_BYTES_PER_BATCH = 256 * 2**30
 
@@ -39,8 +39,8 @@ class SchoolRecords(NamedTuple):
 class Tables:
     """The input tables, each at ``folder/NAME.parquet`` unless ``paths`` puts it elsewhere.
 
-    A path that ends in ``.csv`` is read as a UTF-8 CSV file. ``delivered_files`` may also be given as
-    the inbox folder itself.
+    A path that ends in ``.csv`` is read as UTF-8 CSV, an export by the names in its header. ``delivered_files``
+    may also be given as the inbox folder itself.
     """
 
     def __init__(self, spark: SparkSession, folder: str | None, paths: Mapping[str, str] | None = None):
@@ -82,21 +82,6 @@ class Tables:
         return reader.parquet(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """An export whose header names the columns of ``schema`` in order. Unreadable values become null.
-
-    Spark's reader takes each file in one task, so files larger than a split are cut into records first.
-    """
-    split_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
-    if spark.read.format("binaryFile").load(path).where(F.col("length") > split_bytes).isEmpty():
-        return spark.read.schema(schema).csv(path, header=True, multiLine=True, escape='"', enforceSchema=False)
-    records, names = checkpoint(read_records(spark, path)), StructType.fromDDL(schema).names
-    if not records.where("record_no = 0").where(csv_text.fields(F.lower("record")) != F.lit(names)).isEmpty():
-        raise ValueError(f"the header of {path} does not name the columns {', '.join(names)}")
-    row = F.from_csv("record", schema, {"escape": '"'})
-    return records.where("record_no > 0").select(F.inline(F.array(row)))
-
-
 def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """The ``cells`` of one hand-kept file by ``line_no``, dropping any bytes that are not valid UTF-8."""
     text = csv_text.reread_as_utf8(F.decode("content", csv_text.LATIN_1))
@@ -121,13 +106,20 @@ def read_case_file(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_inbox(spark: SparkSession, path: str) -> DataFrame:
-    """The files below ``path`` in the layout of ``delivered_files``, numbered in order of arrival."""
+    """The files below ``path`` in the layout of ``delivered_files``, numbered in order of arrival.
+
+    A file that is larger than a split is not read here. Its row has its path in ``large_file`` instead.
+    """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
     listing = number_rows(files.select("path", "modificationTime"), [], ["modificationTime", "path"], "file_id")
-    return files.join(listing.select("path", "file_id"), "path").select(
+    is_large = F.col("length") > split_bytes(spark)
+    large = files.where(is_large).select("path", F.col("_metadata.file_path").alias(LARGE_FILE))
+    contents = files.where(~is_large).select("path", "content").unionByName(large, allowMissingColumns=True)
+    return contents.join(listing, "path").select(
         "file_id",
         F.regexp_replace("path", r"/[^/]*\z", "").alias("folder"),
         F.substring_index("path", "/", -1).alias("file_name"),
         F.col("modificationTime").alias("received_at"),
         F.col("content").alias("file_bytes"),
+        LARGE_FILE,
     )

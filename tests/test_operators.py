@@ -1,18 +1,21 @@
 """The general operators against brute-force versions."""
 
 import random
-from collections import defaultdict
+import re
+from collections import Counter, defaultdict
 from datetime import date, timedelta
 from itertools import pairwise
 from pathlib import Path
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from gradtrail.operators import skew, slices
 from gradtrail.operators.components import component_roots
-from gradtrail.operators.intervals import merge_intervals
+from gradtrail.operators.intervals import merge_intervals, sum_over_time
+from gradtrail.operators.numbering import descending, number_rows
 from gradtrail.operators.timelines import Timelines
 from gradtrail.session import scratch_tables, settings
 from tests.support import assert_same_rows, values
@@ -83,13 +86,27 @@ def test_number_rows_computes_its_input_once(spark):
         return -value
 
     rows = spark.range(100, numPartitions=2).withColumn("key", F.udf(counted, "long", useArrow=False)("id"))
-    assert values(slices.number_rows(rows, [], ["key"], "n"), "id", "n") == [(n, 100 - n) for n in range(100)]
+    assert values(number_rows(rows, [], ["key"], "n"), "id", "n") == [(n, 100 - n) for n in range(100)]
     assert calls.value == 100
 
 
 def test_number_rows_counts_across_slices(skewed, small_tasks):
     expected = [(row.id, n) for group in in_groups(skewed) for n, row in enumerate(group, 1)]
-    assert values(slices.number_rows(skewed, ["key"], ["day", "id"], "n"), "id", "n") == sorted(expected)
+    assert values(number_rows(skewed, ["key"], ["day", "id"], "n"), "id", "n") == sorted(expected)
+
+
+def test_number_rows_in_mixed_order_spreads_one_group_and_caches_nothing(spark, small_tasks):
+    rows = spark.range(3000).selectExpr(
+        "id",
+        "array(NULL, 0.5, -1, double('nan'))[id % 4] AS score",
+        "array('é', NULL, 'z\"', '')[id DIV 7 % 4] AS name",
+    )
+    numbered = number_rows(rows, [], [descending("score"), "name", descending("id")], "n")
+    in_order = Window.orderBy(F.desc_nulls_last("score"), F.asc_nulls_last("name"), F.desc("id"))
+    assert values(numbered, "id", "n") == values(rows, "id", F.row_number().over(in_order))
+    assert max(Counter(task for task, _ in values(numbered, F.spark_partition_id(), "n")).values()) < 3000 / 4
+    plan = numbered._jdf.queryExecution().executedPlan().toString()
+    assert not re.search("InMemoryRelation|ExistingRDD|rangepartitioning", plan)
 
 
 def test_hot_keys_are_found_from_a_sample(spark):
@@ -113,6 +130,12 @@ def test_a_few_wide_rows_are_not_broadcast(spark):
     assert "broadcast" not in skew.broadcast_if_small(wide)._jdf.queryExecution().analyzed().toString()
 
 
+def test_a_small_file_of_many_wide_rows_is_not_broadcast(spark, tmp_path):
+    spark.range(100_000).selectExpr("id % 10 AS id", "repeat('x', 500) AS text").write.parquet(f"{tmp_path}/wide")
+    joined = spark.range(10**9).join(skew.broadcast_if_small(spark.read.parquet(f"{tmp_path}/wide")), "id", "left")
+    assert "Broadcast" not in joined._jdf.queryExecution().executedPlan().toString()
+
+
 def test_scratch_tables_last_as_long_as_their_block(spark):
     with scratch_tables(spark) as keep:
         kept = keep(spark.range(3))
@@ -142,6 +165,17 @@ def test_a_hot_key_is_split_when_the_lookup_is_too_large_to_broadcast(spark):
         assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
 
 
+def test_sums_over_time_equal_a_sum_for_every_day(spark):
+    dice, origin, expected = random.Random(4), date(2020, 1, 1), Counter()
+    spans = [(start, start + dice.choice([0, 1, 9]), dice.randint(1, 5)) for start in dice.choices(range(200), k=60)]
+    for start, end, amount in spans:
+        expected.update({origin + timedelta(day): amount for day in range(start, end + 1)})
+    dated = [(0, origin + timedelta(start), origin + timedelta(end), amount) for start, end, amount in spans]
+    rows = spark.createDataFrame(dated, "key int, start_date date, end_date date, amount int")
+    stretches = sum_over_time(rows, ["key"], {"total": F.col("amount")}).where("total > 0")
+    assert values(stretches, F.explode(F.sequence("start_date", "end_date")), "total") == sorted(expected.items())
+
+
 def test_merged_intervals_are_the_runs_of_covered_days(spark):
     dice, origin, gap = random.Random(5), date(2020, 1, 1), 3
     spans = [(start, start + dice.choice([0, 1, 2, 15])) for start in dice.choices(range(400), k=80)]
