@@ -58,6 +58,11 @@ def sql_text(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def sql_name(name: str) -> str:
+    """``name`` as a quoted identifier."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def recode(expression: str, labels: Mapping[str, str], default: str | None = None) -> Column:
     """Replace each listed value of a column or SQL ``expression`` by its label, and anything else by ``default``."""
     branches = " ".join(f"WHEN {sql_text(value)} THEN {sql_text(label)}" for value, label in labels.items())

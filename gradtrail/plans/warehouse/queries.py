@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gradtrail.defaults import RUN_DATE
 from gradtrail.operators.timelines import Timelines
-from gradtrail.plans.warehouse import bouts, degrees, graduates, terms
+from gradtrail.plans.warehouse import audits, bouts, degrees, graduates, terms
 from gradtrail.plans.warehouse import crm_bouts as crm_flavour
-from gradtrail.plans.warehouse.jobs import Warehouse
+from gradtrail.plans.warehouse.jobs import LEGACY_VIEW, Warehouse
 from gradtrail.session import run_together, scratch_folder
 from gradtrail.sources import snapshots
 from gradtrail.sources.tables import Tables
@@ -20,6 +23,10 @@ def _detail(spark: SparkSession, data_dir: str) -> DataFrame:
     return Tables(spark, data_dir)["registry_detail"]
 
 
+def _is_newest(detail: DataFrame) -> Column:
+    return ~snapshots.is_legacy() & F.col("snapshot_date").isin(snapshots.direct_snapshots(detail)[-1:])
+
+
 def _rolled_up(spark: SparkSession, data_dir: str) -> Timelines:
     return bouts.roll_up(bouts.spell_islands(_detail(spark, data_dir)))
 
@@ -100,7 +107,7 @@ def term_enrollments(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_term_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the term table as it was before the newest snapshot, then merge only that snapshot in."""
     detail = _detail(spark, data_dir)
-    is_newest = ~snapshots.is_legacy() & F.col("snapshot_date").isin(snapshots.direct_snapshots(detail)[-1:])
+    is_newest = _is_newest(detail)
     warehouse = _new_warehouse(spark)
     warehouse.rebuild_terms(detail.where(~is_newest))
     return warehouse.merge_into_terms(detail.where(is_newest))
@@ -115,8 +122,13 @@ def graduate_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def college_enrollments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the term-level enrollment table over both feeds, with each graduate's profile."""
     warehouse, detail = _new_warehouse(spark), _detail(spark, data_dir)
-    run_together(spark, lambda: warehouse.clean_snapshots(detail), lambda: warehouse.clean_legacy_feed(detail))
-    return warehouse.publish_enrollments(graduate_profiles(spark, data_dir))
+    profiles, *_ = run_together(
+        spark,
+        lambda: warehouse.store_profiles(Tables(spark, data_dir).schools()),
+        lambda: warehouse.clean_snapshots(detail),
+        lambda: warehouse.clean_legacy_feed(detail),
+    )
+    return warehouse.publish_enrollments(profiles)
 
 
 def degree_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,3 +155,26 @@ def earned_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
 def submission_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the file of recent graduates that is sent to the registry for matching."""
     return _new_warehouse(spark).write_submission_file(Tables(spark, data_dir).schools(), NEWEST_SUBMITTED_CLASS)
+
+
+def warehouse_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the warehouse by name before and after the newest snapshot, and describe what SQL users then see."""
+    detail, schools = _detail(spark, data_dir), Tables(spark, data_dir).schools()
+    warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"), f"warehouse_{uuid.uuid4().hex}")
+    warehouse.publish(detail.where(~_is_newest(detail)), schools)
+    warehouse.publish(detail, schools)
+    tables = "clean_bouts", "clean_bouts_legacy", "college_enrollments", "college_degrees"
+    return warehouse.schema.describe([*tables, LEGACY_VIEW])
+
+
+def submission_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check the registry's newest answer against the submitted file: who was found, lost, never found or left out."""
+    submitted = graduates.submission_rows(*Tables(spark, data_dir).schools(), NEWEST_SUBMITTED_CLASS)
+    return audits.reconcile_submission(submitted, _detail(spark, data_dir))
+
+
+def warehouse_crm_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show for every graduate and semester whether the warehouse and the CRM agree on being in college, and where."""
+    tables, all_terms = Tables(spark, data_dir), term_enrollments(spark, data_dir)
+    reported_until = tables["registry_detail"].agg(F.max("snapshot_date")).first()[0]
+    return audits.audit_against_crm(all_terms, tables["college_list"], tables.crm(), reported_until, RUN_DATE)

@@ -15,7 +15,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -65,6 +65,9 @@ class StoredTable:
     def read(self) -> DataFrame:
         return self._load(self._required()).drop(COMMIT_NO)
 
+    def columns(self) -> StructType:
+        return StructType.fromJson(self._required().schema)
+
     def current_folders(self) -> list[str]:
         """The folders whose files make up the table now, for readers outside this library."""
         return [f"{self.path}/{folder}" for folder in self._required().folders]
@@ -111,16 +114,6 @@ class StoredTable:
         number, folder = self._write(folded, partition_by)
         self._commit(replace(latest, number=number, folders=[*latest.folders[:first], folder]))
 
-    def create_view(self, name: str) -> None:
-        """Point a lasting view in the session's catalog at the rows that a Parquet table has now."""
-        parts = []
-        for folder in self._required().folders:
-            column, _, value = folder.partition("/")[2].partition("=")
-            partition = f", '{value}' AS {column}" if column else ""
-            parts.append(f"SELECT *{partition} FROM parquet.`{self._folder.uri()}/{folder}`")
-        no_rows = ", ".join(f"cast(NULL AS {kind}) AS {column}" for column, kind in self.read().dtypes)
-        self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {' UNION ALL '.join(parts) or f'SELECT {no_rows} LIMIT 0'}")
-
     def _commit_count(self) -> int:
         """Commit files are numbered without gaps, so they are counted by bisection instead of being listed."""
 
@@ -149,13 +142,15 @@ class StoredTable:
         numbers = itertools.count(latest.number + 1 if latest else 1)
         number = next(n for n in numbers if not self._folder.holds(f"{COMMIT_NO}={n}"))
         folder = f"{COMMIT_NO}={number}"
-        writer = rows.write.partitionBy(*partition_by)
+        self._save(rows.write.partitionBy(*partition_by), f"{self.path}/{folder}")
+        return number, folder
+
+    def _save(self, writer: DataFrameWriter, path: str) -> None:
         if self._is_csv:
             compression = "gzip" if self.path.endswith(".gz") else "none"
-            writer.options(**csv_text.WRITE_OPTIONS).csv(f"{self.path}/{folder}", compression=compression)
+            writer.options(**csv_text.WRITE_OPTIONS).csv(path, compression=compression)
         else:
-            writer.parquet(f"{self.path}/{folder}")
-        return number, folder
+            writer.parquet(path)
 
     def _commit(self, commit: Commit) -> None:
         self._folder.create_text(_commit_file(self._commit_count() + 1), json.dumps(asdict(commit)))

@@ -92,11 +92,3 @@ def test_many_small_upserts_neither_rewrite_nor_shuffle_a_large_base(spark, tmp_
     assert "LeftAnti, BuildRight" in rows._jdf.queryExecution().executedPlan().toString()
     assert rows.count() == 100_000
     assert values(rows.where("key IS NULL OR key < 30"), "value") == list(range(10, 40))
-
-
-def test_a_view_shows_the_current_rows_only(spark, tmp_path):
-    table = StoredTable(spark, f"{tmp_path}/a table")
-    for rows, expected in [((), []), ([("a", 1), ("b", 2)], [("a", 1), ("b", 2)]), ([("b", 3)], [("a", 1), ("b", 3)])]:
-        table.replace_partitions(pairs(spark, *rows), "key")
-        table.create_view("current_pairs")
-        assert values(spark.table("current_pairs"), "key", "value") == expected
