@@ -26,7 +26,10 @@ class IncompleteLists(Exception):
 
 @dataclass(frozen=True)
 class RegistryImport:
-    """One snapshot of the registry, the two lists to read it with, and the stages of importing it."""
+    """One snapshot of the registry, the two lists to read it with, and the stages of importing it.
+
+    ``snapshot`` may also hold several. Each is then imported by itself, and ``verified_date`` tells them apart.
+    """
 
     snapshot: DataFrame
     college_list: DataFrame

@@ -16,6 +16,8 @@ from gradtrail.plans.importer import lookups
 from gradtrail.session import checkpoint
 from gradtrail.vocabulary import ASSOCIATES_OR_CERTIFICATE, ATTENDING, BACHELORS, GRADUATED, TRANSFERRED, WITHDREW
 
+# Sessions are formed for each student, allowed gap and snapshot by itself, so one pass may serve several of each.
+TIMELINE = ("student_id", "gap_days", "verified_date")
 SESSION_ORDER = ("start_date", "session_id")
 
 FROM_FIRST_ROW = ("hs_class", "college_name", "two_year_4_year", "last_name", "first_name")
@@ -54,6 +56,11 @@ def _with_problems(rows: DataFrame) -> DataFrame:
     return dated.withColumn("problem", F.expr(problem))
 
 
+def usable_rows(rows: DataFrame) -> DataFrame:
+    """The import rows that become part of a session, provided that the registry confirms their student."""
+    return _with_problems(rows).where("problem IS NULL").drop("problem")
+
+
 def unusable_rows(rows: DataFrame) -> DataFrame:
     """The import rows that cannot be part of a session, each with its ``problem``."""
     return _with_problems(rows).dropna(subset="problem")
@@ -71,7 +78,7 @@ def combine_sessions(rows: DataFrame, gaps: Sequence[int] = (GAP_DAYS,)) -> Time
     A session ends before a row that starts more than the gap after the row before it ended, or that
     follows an award without being one. Students whom the registry never confirmed are left out.
     """
-    students = Timelines.of(rows.withColumn("gap_days", F.explode(F.lit(list(gaps)))), "student_id", "gap_days")
+    students = Timelines.of(rows.withColumn("gap_days", F.explode(F.lit(list(gaps)))), *TIMELINE)
     opens = F.expr("""if(datediff(start_date, previous_end) > gap_days
                          OR (previous_award IS NOT NULL AND grad_date IS NULL), 1, 0)""")
     students = students.transform(_relevant_rows).scan(
@@ -87,12 +94,12 @@ def combine_sessions(rows: DataFrame, gaps: Sequence[int] = (GAP_DAYS,)) -> Time
 def _roll_up(rows: DataFrame) -> DataFrame:
     return (
         rows.where("confirmed AND nces_id IS NOT NULL")
-        .groupBy("student_id", "gap_days", "nces_id", "session_no")
+        .groupBy(*TIMELINE, "nces_id", "session_no")
         .agg(
             F.min_by("row_id", "position").alias("session_id"),
             *(F.min_by(name, "position").alias(name) for name in FROM_FIRST_ROW),
             F.min("start_date").alias("start_date"),
-            *(F.max(name).alias(name) for name in (*GREATEST_OF_ROWS, "verified_date")),
+            *(F.max(name).alias(name) for name in GREATEST_OF_ROWS),
             F.max_by("enrollment_status", "position").alias("last_status"),
             F.count("*").alias("source_rows"),
         )
@@ -108,16 +115,17 @@ def _anchors(days: str, end: str) -> str:
 
 def _with_anchor_rows(sessions: DataFrame) -> DataFrame:
     """Add, without a shuffle, an extra row per anchor that sorts right after it and holds its ``anchor_end``."""
-    keys = ("student_id", "gap_days")
-    session = F.struct(*SESSION_ORDER, *sessions.drop(*keys, *SESSION_ORDER).columns)
-    students = sessions.groupBy(*keys).agg(F.sort_array(F.collect_list(session)).alias("own"))
+    session = F.struct(*SESSION_ORDER, *sessions.drop(*TIMELINE, *SESSION_ORDER).columns)
+    students = sessions.groupBy(*TIMELINE).agg(F.sort_array(F.collect_list(session)).alias("own"))
     students = students.withColumn(
         "anchors", F.expr(_anchors("filter(own, s -> s.start_date <= s.end_date)", "end_date"))
     )
-    rows = students.selectExpr(*keys, "size(own) AS sessions", "posexplode(concat(own, anchors)) AS (place, session)")
+    rows = students.selectExpr(
+        *TIMELINE, "size(own) AS sessions", "posexplode(concat(own, anchors)) AS (place, session)"
+    )
     is_extra = F.col("place") >= F.col("sessions")
     ends = {"anchor_end": F.when(is_extra, F.col("end_date")), "end_date": F.when(~is_extra, F.col("end_date"))}
-    return rows.select(*keys, "place", "sessions", "session.*").withColumns(ends).drop("place", "sessions")
+    return rows.select(*TIMELINE, "place", "sessions", "session.*").withColumns(ends).drop("place", "sessions")
 
 
 def _with_anchor_rows_by_day(sessions: DataFrame) -> DataFrame:
@@ -129,10 +137,10 @@ def _with_anchor_rows_by_day(sessions: DataFrame) -> DataFrame:
     sessions = checkpoint(sessions)
     first_of_day = (
         sessions.where("start_date <= end_date")
-        .groupBy("student_id", "gap_days", "start_date")
+        .groupBy(*TIMELINE, "start_date")
         .agg(F.expr("min(struct(start_date, session_id, end_date AS anchor_end)) AS session"))
     )
-    days = first_of_day.groupBy("student_id", "gap_days").agg(F.sort_array(F.collect_list("session")).alias("days"))
+    days = first_of_day.groupBy(*TIMELINE).agg(F.sort_array(F.collect_list("session")).alias("days"))
     anchors = days.selectExpr("student_id", "gap_days", f"inline({_anchors('days', 'anchor_end')})")
     return sessions.unionByName(anchors, allowMissingColumns=True)
 

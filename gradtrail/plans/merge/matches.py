@@ -22,20 +22,28 @@ EARLIER_START_DAYS = 180
 
 def enrollments_in_scope(imported: DataFrame, crm: Crm) -> DataFrame:
     """The typed enrollments of the contacts in the classes that the import covers."""
+    return of_covered_classes(typed_enrollments(crm.enrollments), imported, crm.contacts)
+
+
+def of_covered_classes(typed: DataFrame, imported: DataFrame, contacts: DataFrame) -> DataFrame:
     classes = broadcast_if_small(imported.select("hs_class").distinct())
-    contacts = crm.contacts.join(classes, "hs_class", "semi")
-    in_scope = typed_enrollments(crm.enrollments).join(contacts.select("contact_id", "hs_class"), "contact_id")
-    return in_scope.select("enrollment_id", *GROUP, "hs_class", *FIELDS)
+    covered = contacts.join(classes, "hs_class", "semi").select("contact_id", "hs_class")
+    return typed.join(covered, "contact_id").select("enrollment_id", *GROUP, "hs_class", *FIELDS)
 
 
 def reconcile(imported: DataFrame, crm: Crm) -> DataFrame:
+    """``match_sides`` for an import and the enrollments of an export that are in its scope."""
+    return match_sides(imported, enrollments_in_scope(imported, crm), crm.accounts)
+
+
+def match_sides(imported: DataFrame, in_scope: DataFrame, accounts: DataFrame) -> DataFrame:
     """One row per matched pair and per row of either side without a partner.
 
     The structs ``imported`` and ``crm`` hold each side's fields and are null for a missing side. The row
     also has its ``case_no`` and its account, so every output of the merge is a projection of this table.
     ``imported`` is read more than once, so it should be a table or a checkpoint.
     """
-    in_scope = checkpoint(enrollments_in_scope(imported, crm))
+    in_scope = checkpoint(in_scope)
     pairs = assign(imported, in_scope).select("session_id", "enrollment_id", "match_rank")
     sessions = imported.select("session_id", *GROUP, F.struct(*FIELDS).alias("imported"))
     stays = in_scope.select("enrollment_id", *GROUP, F.struct(*FIELDS).alias("crm"))
@@ -51,7 +59,7 @@ def reconcile(imported: DataFrame, crm: Crm) -> DataFrame:
         .otherwise(F.col("match_rank"))
     )
     matches = both.select("session_id", "enrollment_id", case_no.alias("case_no"), *GROUP, "imported", "crm")
-    return with_account(matches, crm.accounts)
+    return with_account(matches, accounts)
 
 
 def match_table(matches: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from gradtrail.defaults import RUN_DATE
 from gradtrail.plans.crm.stored_copy import StoredContacts, StoredEnrollments
 from gradtrail.plans.importer.jobs import RESULT_FILE, RegistryImport
 from gradtrail.plans.merge import assignment, jobs, matches, notes
+from gradtrail.plans.merge.catch_up import CatchUp
 from gradtrail.session import checkpoint, scratch_folder
 from gradtrail.sources.store import publish
 from gradtrail.sources.tables import Crm, Tables
@@ -116,3 +117,9 @@ def crm_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = StoredEnrollments(spark, scratch_folder(spark, "crm"), Tables(spark, data_dir)["crm_enrollments"])
     stored.apply(matches.enrollment_updates(matched), matches.new_enrollments(matched))
     return stored.read()
+
+
+def crm_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Import, merge and apply every direct snapshot in turn, each cycle building on the one before."""
+    tables, copy = Tables(spark, data_dir), CatchUp(spark, scratch_folder(spark, "catch-up"))
+    return copy.run(tables["registry_detail"], tables["college_list"], tables["degree_list"], tables.crm())
