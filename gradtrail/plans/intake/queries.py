@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gradtrail.plans.intake import audits, jobs, manifest
 from gradtrail.plans.intake import detail_files as files
+from gradtrail.plans.intake.recovery import Recovery
 from gradtrail.session import scratch_folder
 from gradtrail.sources.tables import Tables
 
@@ -58,3 +59,9 @@ def detail_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which terms the registry added, withdrew or corrected from one snapshot to the next."""
     return audits.term_changes(Tables(spark, data_dir)["registry_detail"])
+
+
+def identifier_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Link the rows without a known identifier back to a graduate, by name, high school and graduation day."""
+    tables = Tables(spark, data_dir)
+    return Recovery(tables["registry_detail"], tables.schools()).outcomes()
