@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gradtrail.defaults import RUN_DATE
 from gradtrail.plans.crm import backup, derived_fields, enrollments, jobs
+from gradtrail.plans.crm.duplicates import CleanCrm
 from gradtrail.session import scratch_folder
 from gradtrail.sources.tables import Tables
 
@@ -43,3 +44,9 @@ def crm_backup(spark: SparkSession, data_dir: str) -> DataFrame:
 def school_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut the three objects down to each high school's share of them."""
     return jobs.extract_schools(Tables(spark, data_dir).crm(), scratch_folder(spark, "extracts"))
+
+
+def crm_deduplication(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge each student's duplicate contacts, remove the stays that were entered twice, and write the clean tables."""
+    crm = Tables(spark, data_dir).crm()
+    return CleanCrm(spark, scratch_folder(spark, "crm")).deduplicate(crm.contacts, crm.enrollments)
