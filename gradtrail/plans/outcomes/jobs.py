@@ -1,4 +1,4 @@
-"""The whole CRM update in one go: import, merge, upsert, and a report of what it changed."""
+"""The whole CRM update in one go with a report of what it changed, and the report on subgroups."""
 
 from __future__ import annotations
 
@@ -12,9 +12,11 @@ from gradtrail.defaults import GAP_DAYS
 from gradtrail.plans.crm.stored_copy import StoredEnrollments
 from gradtrail.plans.importer.jobs import RegistryImport
 from gradtrail.plans.merge import matches
+from gradtrail.plans.outcomes.subgroups import subgroup_outcomes
 from gradtrail.plans.report.alumni import on_check_dates
 from gradtrail.plans.report.jobs import contact_histories
 from gradtrail.plans.report.standing import with_history, with_standing
+from gradtrail.plans.warehouse.jobs import Warehouse
 from gradtrail.sources.snapshots import direct_rows, direct_snapshots
 from gradtrail.sources.store import StoredTable
 from gradtrail.sources.tables import Crm, Tables
@@ -60,3 +62,11 @@ def update_crm(tables: Tables, output: str, run_date: date, gap_days: int = GAP_
     if not stored.is_at("merged"):
         stored.apply(matches.enrollment_updates(matched), matches.new_enrollments(matched), tag="merged")
     return stage("persistence_shift", lambda: persistence_shift(crm, stored.read(), run_date))
+
+
+def report_subgroups(warehouse: Warehouse) -> DataFrame:
+    """The ``subgroup_outcomes`` of a published warehouse, which gets a table of earned degrees if it has none."""
+    profiles, earned = warehouse.table("graduate_profiles").read(), warehouse.table("earned_degrees")
+    if not earned.exists():
+        warehouse.publish_degrees(warehouse.table("raw").read(), profiles, awards_only=True)
+    return subgroup_outcomes(profiles, warehouse.table("college_enrollments").read(), earned.read())

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gradtrail.defaults import RUN_DATE
 from gradtrail.plans.importer.jobs import RegistryImport
-from gradtrail.plans.outcomes import colleges, forecasts, routes
-from gradtrail.plans.outcomes.jobs import update_crm
+from gradtrail.plans.outcomes import colleges, forecasts, offers, routes, stopouts
+from gradtrail.plans.outcomes.jobs import report_subgroups, update_crm
 from gradtrail.plans.report.jobs import contact_histories
 from gradtrail.plans.report.standing import standings
+from gradtrail.plans.warehouse.jobs import Warehouse
 from gradtrail.plans.warehouse.queries import term_pieces
 from gradtrail.session import scratch_folder
 from gradtrail.sources.tables import Tables
@@ -69,3 +70,20 @@ def persistence_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def persistence_after_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run import, merge, upsert and report in one go, and show how the snapshot moves each class's persistence."""
     return update_crm(Tables(spark, data_dir), scratch_folder(spark, "crm-update"), RUN_DATE)
+
+
+def subgroup_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the warehouse, and report from it the gaps in college entry and completion between groups of students."""
+    tables, warehouse = Tables(spark, data_dir), Warehouse(spark, scratch_folder(spark, "warehouse"), database=None)
+    warehouse.publish(tables["registry_detail"], tables.schools())
+    return report_subgroups(warehouse)
+
+
+def admission_follow_through(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow admitted applicants into their first autumn, and compare the college they chose with their best offer."""
+    return offers.follow_through(*_standing_and_accounts(spark, data_dir), Tables(spark, data_dir)["admission_results"])
+
+
+def stopout_outreach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the students who left without a degree, those with the most full-time days of study first in each class."""
+    return stopouts.outreach_list(RegistryImport.of_newest_snapshot(Tables(spark, data_dir)))

@@ -260,6 +260,7 @@ def _admissions(dice: _Dice) -> dict[str, list[dict]]:
         }
         for _ in range(600)
     ]
+    results = [row | {"student_id": dice.skewed(STUDENTS)} for row in results]
     cases = {f"college {number}": ["nces_id", f"N{number}"] for number in range(25)} | {
         "all": [],
         "null cells": None,

@@ -23,6 +23,7 @@ WITH_OVERSIZED_GROUPS = [
     "transfer_flows",
     "college_pathways",
     "school_split_export",
+    "stopout_outreach",
 ]
 
 
