@@ -85,7 +85,7 @@ class WordIndex:
         self._tree = KdTree.build(words.vectors())
 
     def near(self, queries: Anagrams) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The numbers of the queries and words that are one edit apart. Queries are as long as the words, or one longer.
+        """The numbers of the queries and words that are one edit apart. Queries are equally long, or one longer.
 
         Two words of equal length are paired only with the one whose sorted letters come first as the query. That
         gives each pair once, and never compares the anagrams of one group with each other.

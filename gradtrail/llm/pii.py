@@ -90,9 +90,8 @@ def _findings(shard: pa.Array, reader: Reader, sieve: Sieve) -> pa.StructArray:
     owners = terms.texts_of(numbers)
     starts, ends = (edges[numbers] - terms.offsets[owners] for edges in (terms.starts, terms.stops))
     suspects = as_structs(start=starts, end=ends, ladder=ladders.take(places))
-    return as_structs(
-        mentions=pa.array(masked, pa.list_(span)), suspects=as_lists(suspects, np.bincount(owners, minlength=len(texts)))
-    )
+    per_text = np.bincount(owners, minlength=len(texts))
+    return as_structs(mentions=pa.array(masked, pa.list_(span)), suspects=as_lists(suspects, per_text))
 
 
 def _rewrite(shard: pa.Array, spans: pa.Array) -> pa.Array:

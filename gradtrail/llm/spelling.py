@@ -50,8 +50,8 @@ def word_occurrences(docs: DataFrame, min_length: int = MIN_LENGTH, letters: str
     Texts of any length are read whole, and a null or empty one has no words. Other columns are ignored.
     """
     runs = F.regexp_extract_all("text", F.lit(f"[{letters}]{{{max(min_length, 1)},}}+"), 0)
-    is_ascii = F.octet_length("run") == F.length("run")
-    word = F.when(is_ascii, F.lower("run")).otherwise(F.translate("run", string.ascii_uppercase, string.ascii_lowercase))
+    translated = F.translate("run", string.ascii_uppercase, string.ascii_lowercase)
+    word = F.when(F.octet_length("run") == F.length("run"), F.lower("run")).otherwise(translated)
     return docs.select("doc_id", F.explode(runs).alias("run")).select("doc_id", word.alias("word"))
 
 

@@ -1,5 +1,6 @@
 """The corpus queries on the sample tables: against their SQL, or against labels that training did not see."""
 
+import hashlib
 import html
 import re
 from pathlib import Path
@@ -9,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from gradtrail.llm import queries
+from tests.llm import brute_force
 from tests.support import assert_same_rows, run_sql
 
 
@@ -51,3 +53,15 @@ def test_recall_of_the_nearest_embeddings(spark, sample_dir):
     }
     found = {(row.query_id, row.vec_id) for row in queries.nearest_embeddings(spark, sample_dir).collect()}
     assert len(found) == len(exact) and len(found & exact) >= 0.9 * len(exact)
+
+
+def test_personal_data_holds_the_identifiers_and_adds_revealing_terms(spark, sample_dir):
+    texts = {row["doc_id"]: row["text"] for row in rows_of(sample_dir, "documents")}
+    found = queries.personal_data(spark, sample_dir).collect()
+    for row in found:
+        spans = [":".join(map(str, span)) for span in brute_force.identifier_spans(texts[row.doc_id])]
+        listed = ",".join(spans)
+        assert row[1:5] == tuple(map(listed.count, ("email", "ip", "card", "phone")))
+        assert row.base_sha256 == hashlib.sha256(listed.encode()).hexdigest()
+        assert re.findall("(?:email|ip|card|phone)[0-9:]+", row.spans) == spans and bool(row.spans) == bool(spans)
+    assert len(found) == len(texts) and any("term:" in row.spans for row in found)
