@@ -9,20 +9,29 @@ from datetime import date
 
 from gradtrail.catalog import named_queries
 from gradtrail.defaults import GAP_DAYS
+from gradtrail.functions.text import sql_name
 from gradtrail.plans.crm import jobs as crm_jobs
 from gradtrail.plans.crm.backup import back_up
+from gradtrail.plans.crm.duplicates import SAME_STAY_DAYS, CleanCrm
+from gradtrail.plans.crm.exports import Export, load_exports
 from gradtrail.plans.importer.jobs import RESULT_FILE, RegistryImport, import_detail_file
 from gradtrail.plans.intake.jobs import ingest_snapshots, stack_legacy_exports
+from gradtrail.plans.intake.recovery import Recovery
 from gradtrail.plans.merge import jobs as merge_jobs
+from gradtrail.plans.merge.catch_up import CatchUp
 from gradtrail.plans.odds.applications import ABSOLUTE, RELATIVE
 from gradtrail.plans.odds.jobs import write_models
 from gradtrail.plans.odds.models import score_applications
 from gradtrail.plans.outcomes import jobs as outcome_jobs
-from gradtrail.plans.report.jobs import write_alumni_lists, write_report
+from gradtrail.plans.outcomes.offers import follow_through
+from gradtrail.plans.outcomes.stopouts import outreach_list
+from gradtrail.plans.report.jobs import contact_histories, write_alumni_lists, write_report
+from gradtrail.plans.report.standing import standings
+from gradtrail.plans.warehouse import audits
 from gradtrail.plans.warehouse import crm_bouts as crm_flavour
 from gradtrail.plans.warehouse.jobs import Warehouse
 from gradtrail.session import build_session
-from gradtrail.sources.snapshots import one_snapshot
+from gradtrail.sources.snapshots import one_snapshot, snapshot_dates
 from gradtrail.sources.store import StoredTable, write_table
 from gradtrail.sources.tables import Tables
 from gradtrail.streaming import registry
@@ -36,6 +45,24 @@ def ingest(tables: Tables, output: str) -> None:
     stack_legacy_exports(tables["delivered_files"], output)
 
 
+def recover_identifiers(tables: Tables, output: str) -> None:
+    """Find the graduates behind registry rows without a known identifier, and write the detail with their ids."""
+    Recovery(tables["registry_detail"], tables.schools()).write(output)
+
+
+def publish(tables: Tables, output: str, gap_days: int, database: str) -> None:
+    """Create or replace the whole warehouse from the loaded snapshots, under names that SQL users can query."""
+    Warehouse(tables.spark, output, database).publish(tables["registry_detail"], tables.schools(), gap_days)
+
+
+def sql(tables: Tables, output: str, warehouse: str, database: str, statement: str, parameter: Sequence[str]) -> None:
+    """Run a query with :name parameters over the tables of a published warehouse, and store its result."""
+    Warehouse(tables.spark, warehouse, database).attach()
+    session = tables.spark.newSession()
+    session.sql("USE IDENTIFIER(:name)", {"name": sql_name(database)})
+    write_table(output, session.sql(statement, dict(entry.split("=", 1) for entry in parameter)))
+
+
 def refresh(tables: Tables, output: str, with_history: bool, gap_days: int, database: str) -> None:
     """Load the delivered files into the warehouse, clean them, and republish the enrollment and degree tables."""
     history = tables["registry_detail"] if with_history else None
@@ -64,6 +91,26 @@ def submission(tables: Tables, output: str, newest_class: int) -> None:
     Warehouse(tables.spark, output).write_submission_file(tables.schools(), newest_class)
 
 
+def check_answer(tables: Tables, output: str, submitted: str, snapshot: date | None) -> None:
+    """Check a snapshot against the submitted file: who was found, lost, never found or left out."""
+    sent = StoredTable(tables.spark, submitted).read()
+    write_table(f"{output}/answer.csv", audits.reconcile_submission(sent, tables["registry_detail"], snapshot))
+
+
+def audit(tables: Tables, output: str, warehouse: str, run_date: date) -> None:
+    """Compare a published warehouse with the CRM, for every graduate and semester."""
+    raw, terms = (Warehouse(tables.spark, warehouse).table(name).read() for name in ("raw", "student_terms"))
+    reported_until = max(snapshot_dates(raw), default=None)
+    verdicts = audits.audit_against_crm(terms, tables["college_list"], tables.crm(), reported_until, run_date)
+    write_table(f"{output}/warehouse_crm_audit", verdicts)
+
+
+def subgroups(tables: Tables, output: str, warehouse: str, database: str) -> None:
+    """Report from a published warehouse the gaps in college entry and completion between groups of students."""
+    outcomes = outcome_jobs.report_subgroups(Warehouse(tables.spark, warehouse, database))
+    write_table(f"{output}/subgroup_outcomes.csv", outcomes)
+
+
 def import_snapshot(tables: Tables, output: str, snapshot: date | None, gap_days: int, strict: bool) -> None:
     """Turn a loaded snapshot into enrollment records for the CRM."""
     rows = one_snapshot(tables["registry_detail"], snapshot)
@@ -99,6 +146,29 @@ def update_crm(tables: Tables, output: str, run_date: date, gap_days: int) -> No
     outcome_jobs.update_crm(tables, output, run_date, gap_days)
 
 
+def catch_up(tables: Tables, output: str, gap_days: int) -> None:
+    """Apply every snapshot that a stored copy of the CRM has not seen, oldest first."""
+    lists = tables["college_list"], tables["degree_list"]
+    CatchUp(tables.spark, output).run(tables["registry_detail"], *lists, tables.crm(), gap_days)
+
+
+def load_crm(
+    tables: Tables, output: str, contacts: list[str], accounts: list[str], enrollments: list[str], fields: list[str]
+) -> None:
+    """Load CSV exports of the three CRM objects into typed tables, going by each file's header."""
+    files = {"contacts": contacts, "accounts": accounts, "enrollments": enrollments}
+    exports = {name: Export(paths) for name, paths in files.items()}
+    for name, wanted in (entry.split("=", 1) for entry in fields):
+        exports[name] = Export(files[name], wanted.split(","))
+    load_exports(tables.spark, output=output, **exports)
+
+
+def deduplicate(tables: Tables, output: str, same_stay_days: int) -> None:
+    """Write the CRM's contacts and enrollments without duplicates, and the rows that were removed."""
+    crm = tables["crm_contacts"], tables["crm_enrollments"]
+    write_table(f"{output}/decisions.csv", CleanCrm(tables.spark, output).deduplicate(*crm, same_stay_days))
+
+
 def fix_enrolled_at(tables: Tables, output: str) -> None:
     """Recompute the contacts' "currently enrolled at" texts."""
     crm_jobs.fix_currently_enrolled(tables.crm(), output)
@@ -122,6 +192,15 @@ def report(
     write_report(tables.crm(), output, run_date, schools, summary_mode, verbose)
 
 
+def advise(tables: Tables, output: str, run_date: date, gap_days: int) -> None:
+    """Write the advisers' lists: whom to call back to college, and what admitted applicants did with their offers."""
+    calls = outreach_list(RegistryImport.of_newest_snapshot(tables, gap_days))
+    write_table(f"{output}/stopout_outreach.csv", calls.sort("hs_class", "call_order"))
+    standing = standings(contact_histories(tables.crm(), run_date), run_date)
+    choices = follow_through(standing, tables["crm_accounts"], tables["admission_results"])
+    write_table(f"{output}/admission_follow_through.csv", choices)
+
+
 def odds(tables: Tables, output: str, variants: Sequence[str]) -> None:
     """Fit an admission model for every case in the case file, and score all applications with them."""
     results, cases = tables["admission_results"], tables["odds_cases"]
@@ -157,20 +236,30 @@ def query(tables: Tables, output: str, name: str) -> None:
 
 COMMANDS: tuple[Callable[..., None], ...] = (
     ingest,
+    recover_identifiers,
+    publish,
+    sql,
     refresh,
     update_terms,
     crm_bouts,
     submission,
+    check_answer,
+    audit,
+    subgroups,
     import_snapshot,
     import_file,
     merge,
     attach_status,
     upsert,
     update_crm,
+    catch_up,
+    load_crm,
+    deduplicate,
     fix_enrolled_at,
     backup,
     extracts,
     report,
+    advise,
     odds,
     follow,
     query,
@@ -188,7 +277,14 @@ def _options() -> dict[str, dict]:
         "effective_date": {**day, "required": True, "help": "the day that the file is as of"},
         "detail_file": {"required": True},
         "with_history": {"action": "store_true", "help": "also load registry_detail; needed once"},
-        "database": {"default": "default", "help": "where the catalog gets views of the published tables"},
+        "database": {"default": "default", "help": "the schema in which the published tables get their names"},
+        "warehouse": {"required": True, "help": "output folder of publish or refresh"},
+        "statement": {"required": True, "metavar": "SQL"},
+        "parameter": {"action": "append", "default": [], "metavar": "NAME=VALUE"},
+        "submitted": {"required": True, "help": "the submission file, as the submission command wrote it"},
+        **dict.fromkeys(("contacts", "accounts", "enrollments"), {"required": True, "nargs": "+", "metavar": "PATH"}),
+        "fields": {"action": "append", "default": [], "metavar": "OBJECT=FIELD,...", "help": "default: all"},
+        "same_stay_days": {"type": int, "default": SAME_STAY_DAYS, "help": "starts closer than this are one stay"},
         "rebuild": {"action": "store_true", "help": "build the table from all snapshots; needed once"},
         "newest_class": {"type": int, "required": True, "metavar": "YEAR"},
         "strict": {"action": "store_true", "help": "stop if the college list or the degree list is incomplete"},

@@ -34,6 +34,14 @@ def test_the_report_reads_csv_exports(spark, awkward_dir, tmp_path):
     assert_same_rows(summary, stated(awkward_dir, "graduation_milestones"))
 
 
+def test_an_answer_is_checked_against_the_file_as_it_was_written(spark, awkward_dir, tmp_path):
+    places = ["--data", awkward_dir, "--output", str(tmp_path)]
+    cli.main(["submission", *places, "--newest-class", "2022"])
+    cli.main(["check-answer", *places, "--submitted", f"{tmp_path}/submission_2022.csv"])
+    answer = StoredTable(spark, f"{tmp_path}/answer.csv").read()
+    assert_same_rows(answer, stated(awkward_dir, "submission_reconciliation"))
+
+
 def test_follow_catches_up_and_returns(spark, awkward_dir, tmp_path):
     cli.main(["follow", "--data", awkward_dir, "--output", str(tmp_path)])
     assert_same_rows(registry.stays().read(spark, str(tmp_path)), stated(awkward_dir, "stream_enrollment_sessions"))
@@ -48,15 +56,20 @@ def test_a_named_query_is_stored(spark, awkward_dir, tmp_path):
     "command",
     [
         "ingest",
+        "recover-identifiers",
+        "publish",
         "refresh --with-history",
         "update-terms --rebuild",
         "crm-bouts",
         "submission --newest-class 2024",
         "update-crm",
+        "catch-up",
+        "deduplicate",
         "fix-enrolled-at",
         "backup",
         "extracts",
         "report",
+        "advise",
         "odds --variants school act25",
     ],
 )
