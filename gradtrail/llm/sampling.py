@@ -13,13 +13,14 @@ MAX_SAMPLE_BYTES = 32 * 2**20
 
 
 def lowest_draws(rows: DataFrame, draw: Column, max_rows: int) -> DataFrame:
-    """Up to ``max_rows`` rows with the lowest values of the 64-bit hash ``draw``, in that order.
+    """Up to ``max_rows`` distinct rows with the lowest values of the 64-bit hash ``draw``, in that order.
 
-    Rows that stand no chance are filtered out first. Otherwise every task would send its own best to one task.
+    Rows that stand no chance are filtered out first. Otherwise every task would send its own best to one task. Their
+    chance goes by the number of distinct draws, so repeats take no room in the sample.
     """
-    share = (2 * max_rows + 100) / max(rows.count(), 1)
+    share = (2 * max_rows + 100) / max(rows.agg(F.approx_count_distinct(draw)).first()[0], 1)
     hopeful = rows.where(draw < int((share - 0.5) * 2**64)) if share < 1 else rows
-    return hopeful.orderBy(draw).limit(max_rows)
+    return hopeful.distinct().orderBy(draw).limit(max_rows)
 
 
 def labelled_texts(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
