@@ -7,7 +7,9 @@ crowded bucket is thus spread over all shards and needs no cap. Only the best fe
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from itertools import repeat
 
 import numpy as np
@@ -42,24 +44,20 @@ def nearest_neighbours(
     never finds its own id, and ties go to the smaller id. A query for which probing finds fewer than ``k`` is
     compared with all vectors, so it gets fewer only if there are no more.
 
-    Rows take no part if the id is null, or the vector is null, zero, holds a null or non-finite number, or differs
-    from the commonest length. Of rows that share an id, the least vector stands for all. Empty tables give no rows.
+    Rows take no part if the id is null, or the vector is null, zero, or holds a null or non-finite number. A cosine
+    needs equal lengths, so each length is searched by itself. Of rows that share an id and a length, the least vector
+    stands for all. Empty tables give no rows.
     """
-    search = _Search.of(vectors, queries, k, max_vectors)
-    found = checkpoint(search.best(search.queries, search.tune(recall)))
-    satisfied = found.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"))
-    wanting = checkpoint(search.queries.join(satisfied, "vec_id", "anti"))
-    if wanting.isEmpty():
-        return found
-    return found.join(satisfied.toDF("query_id"), "query_id", "semi").union(search.best(wanting, None))
+    searches = _Search.by_length(vectors, queries, k, max_vectors)
+    return reduce(DataFrame.union, (search.probe(recall) for search in searches))
 
 
 def exact_neighbours(
     vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOURS, max_vectors: int = MAX_VECTORS
 ) -> DataFrame:
     """What ``nearest_neighbours`` would return if it missed nothing, to measure its recall with."""
-    search = _Search.of(vectors, queries, k, max_vectors)
-    return search.best(search.queries, None)
+    searches = _Search.by_length(vectors, queries, k, max_vectors)
+    return reduce(DataFrame.union, (search.best(search.queries, None) for search in searches))
 
 
 def measure_recall(found: DataFrame, exact: DataFrame) -> float:
@@ -78,7 +76,8 @@ class _Search:
     capacity: int
 
     @classmethod
-    def of(cls, vectors: DataFrame, queries: DataFrame, k: int, max_vectors: int) -> _Search:
+    def by_length(cls, vectors: DataFrame, queries: DataFrame, k: int, max_vectors: int) -> Iterator[_Search]:
+        """One search for each length that a query has, and at least one."""
         # Not-a-number is greater than infinity.
         is_usable = (
             (F.array_max("embedding") < float("inf"))
@@ -91,10 +90,20 @@ class _Search:
             rows.select(F.col("vec_id").cast("long"), "embedding").dropna().where(is_usable)
             for rows in (vectors, queries)
         )
-        lengths = vectors.groupBy(F.size("embedding").alias("length")).count()
-        dimension, count = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
-        vectors, queries = (rows.where(F.size("embedding") == dimension) for rows in (vectors, queries))
-        return cls(vectors, queries, k, dimension, count, max(1, min(max_vectors, MAX_NUMBERS // dimension)))
+        length = F.size("embedding").alias("length")
+        sides = vectors.select(length, F.lit(1).alias("is_vector")).union(queries.select(length, F.lit(0)))
+        counts = sides.groupBy("length").agg(F.sum("is_vector"), F.min("is_vector").alias("least")).where("least = 0")
+        for dimension, count in sorted(counts.drop("least").collect()) or [(1, 0)]:
+            own = (rows.where(F.size("embedding") == dimension) for rows in (vectors, queries))
+            yield cls(*own, k, dimension, count, max(1, min(max_vectors, MAX_NUMBERS // dimension)))
+
+    def probe(self, recall: float) -> DataFrame:
+        found = checkpoint(self.best(self.queries, self.tune(recall)))
+        satisfied = found.where(F.col("rank") == self.k).select(F.col("query_id").alias("vec_id"))
+        wanting = checkpoint(self.queries.join(satisfied, "vec_id", "anti"))
+        if wanting.isEmpty():
+            return found
+        return found.join(satisfied.toDF("query_id"), "query_id", "semi").union(self.best(wanting, None))
 
     def tune(self, recall: float) -> HashTables:
         drawn = lowest_draws(self.vectors, F.xxhash64("vec_id"), self.capacity)

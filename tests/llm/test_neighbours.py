@@ -42,7 +42,7 @@ def test_probing_visits_few_vectors_where_neighbours_are_near():
 
 
 def test_odd_vectors_take_no_part_and_a_small_table_gives_all_the_others(spark):
-    unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0], [1.0, 1.0, 1.0]]
+    unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0]]
     usable = [
         (1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [0.0, 1e300]), (3, [0.0, -1e-300]), (4, [-2.0, 0.0]), (4, [5.0, 0.0])
     ]
@@ -51,6 +51,13 @@ def test_odd_vectors_take_no_part_and_a_small_table_gives_all_the_others(spark):
     assert values(found, "query_id", "rank", "vec_id", "score") == [(1, 1, 2, 0), (1, 2, 3, 0), (1, 3, 4, -1)]
 
 
+def test_vectors_of_every_length_are_searched(spark):
+    common = [(vec_id, [1.0, float(vec_id)]) for vec_id in range(10)]
+    vectors = frame(spark, [*common, (50, [1.0, 2.0, 3.0]), (51, [1.0, 2.0, 3.1]), (100, [1.0] * 4)], VECTORS)
+    found = nearest_neighbours(vectors, vectors.where("vec_id % 50 = 0"), k=1)
+    assert values(found, "query_id", "vec_id") == [(0, 1), (50, 51)]
+
+
 @pytest.mark.parametrize("rows", [[], [(1, [1.0])]])
 def test_without_candidates_there_are_no_rows(spark, rows):
     vectors = frame(spark, rows, VECTORS)
