@@ -38,10 +38,12 @@ MAX_PATH_TOKENS = 48
 TITLES = ("h1", "h2")
 
 # A match is a comment, an element of raw text, a tag or a declaration. Any of them may run to the end of the page.
+# A slash does not close an element of raw text that goes on to an end tag of its own.
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
 _MARKUP = re.compile(
     rf"""<(?: !--(?:-?>|.*?(?:--!?>|\Z))
-            | (script|style|title|textarea|iframe|noembed|noframes)(?=[\s/>]){_ATTRIBUTES}(?<!/)>
+            | (script|style|title|textarea|iframe|noembed|noframes)(?=[\s/>]){_ATTRIBUTES}
+              (?: (?<!/)> | >(?=(?:[^<]++|<(?!/?\1[\s/>]))*+</) )
               (?:[^<]++|<(?!/\1[\s/>]))*+
             | (/?)([a-z][^\s/>]*+)({_ATTRIBUTES})>?
             | [!?/][^>]*+>? )""",

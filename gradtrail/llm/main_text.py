@@ -49,9 +49,11 @@ class BlockLabeller:
         return cls.of_pages(_sample(labelled, max_pages))
 
     @classmethod
-    def bootstrap(cls, pages: DataFrame, max_pages: int = MAX_TRAINING_PAGES) -> BlockLabeller:
-        """Fit without hand labels, on so many composed layouts filled with prose from a sample of ``pages``."""
-        sampled = map(leaf_blocks, _sample(pages, PROSE_SAMPLE_PAGES))
+    def bootstrap(
+        cls, pages: DataFrame, max_pages: int = MAX_TRAINING_PAGES, prose_pages: int = PROSE_SAMPLE_PAGES
+    ) -> BlockLabeller:
+        """Fit without hand labels, on so many composed layouts filled with prose from so many of the ``pages``."""
+        sampled = map(leaf_blocks, _sample(pages, prose_pages))
         paragraphs = [max((block.text for block in blocks), key=len) for blocks in sampled if blocks]
         return cls.of_pages(composed_pages(paragraphs, max_pages))
 

@@ -53,6 +53,9 @@ PHRASES = {
     "footer": "© 2024|©|Copyright|All rights reserved.|Privacy policy|Terms of use|Powered by|Contact us|Impressum",
 }
 
+# Some frameworks wrap the whole page in one form, with an id like these.
+PAGE_FORM_IDS = ("", "form1", "aspnetForm", "mainForm", "page-form")
+
 # Common English words, so that those in the stock phrases do not mark a block as boilerplate by themselves.
 COMMON_WORDS = (
     "the of and to a in is that it for on was with as by at this from or an be are we you your our us they he she not "
@@ -99,7 +102,8 @@ class _Layout:
         top = self.some(0.2, self.notice) + self.some(0.6, self.header, self.menu)
         top += self.some(0.2, self.advert, self.notice)
         page = top + middle + self.some(0.85, self.footer) + self.some(0.15, self.notice)
-        return self.part("page", page) if self.chance(0.3) else f"<form>{page}</form>" if self.chance(0.03) else page
+        page = self.part("page", page) if self.chance(0.3) else page
+        return f'<form id="{self.dice.choice(PAGE_FORM_IDS)}">{page}</form>' if self.chance(0.15) else page
 
     def article(self) -> str:
         level = self.dice.choice("112")

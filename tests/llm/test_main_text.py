@@ -29,7 +29,8 @@ def test_blocks_end_at_block_tags_only():
 @pytest.mark.parametrize(
     "markup",
     ['<b title="x > y">', "<!-- <p> -->", "<!-->", "<?php x ?>", "<![if x]>", "<svg/>", "<SCRIPT>'</p><!--'</Script >",
-     "<i HIDDEN>x</i>", "<i style=display:none>x</i>", "<textarea><p></textarea>"],
+     "<i HIDDEN>x</i>", "<i style=display:none>x</i>", "<textarea><p></textarea>",
+     '<script src="a.js"/>var x=1;</script>', "<script/><script>x</script>", "<svg><title/></svg>"],
 )
 def test_markup_without_visible_text_leaves_a_block_whole(markup):
     assert [block.text for block in leaf_blocks(f"<p>a{markup}b<i class='cut short")] == ["ab"]
@@ -91,6 +92,12 @@ def test_hand_written_layouts(labeller, layout):
     assert labeller.main_texts([html]) == [expected]
 
 
+@pytest.mark.parametrize("form", ["<form>", '<form id="aspnetForm">', '<form class="site-form" method="post">'])
+def test_a_form_around_the_whole_page_hides_nothing(labeller, form):
+    pages = [f"{form}{menu}<article><p>{FIRST}</p></article></form>" for menu in ("", f"<nav>{MENU}</nav>")]
+    assert labeller.main_texts(pages) == [FIRST] * 2
+
+
 def test_most_comments_without_names_are_told_by_their_place(labeller):
     pages, expected = zip(*nameless_discussions(), strict=True)
     assert np.mean(np.array(labeller.main_texts(pages)) == expected) > 0.8
