@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gradtrail.operators.skew import broadcast_if_small
 from gradtrail.session import RELEASE_SHUFFLES, settings
 from gradtrail.sources.store import StoredTable
 
@@ -54,7 +55,9 @@ def records_of_pages(pages: DataFrame, captured_at: datetime, min_revisit_bytes:
         F.col("page_id").cast("long"), "url", payload.alias("payload"),
         F.length(payload).alias("size"), F.sha2(payload, 256).alias("digest"),
     )
-    originals = rows.where(F.col("size") >= min_revisit_bytes).groupBy("digest").agg(F.min("page_id").alias("first_id"))
+    by_payload = rows.where(F.col("size") >= min_revisit_bytes).groupBy("digest")
+    repeated = by_payload.agg(F.min("page_id").alias("first_id"), F.count("*").alias("copies")).where("copies > 1")
+    originals = broadcast_if_small(repeated.drop("copies"))
     is_revisit = F.coalesce(F.col("first_id") < F.col("page_id"), F.lit(False))
 
     def record_id(page_id: str) -> Column:
