@@ -2,7 +2,8 @@
 
 Every shard of the corpus gets a suffix array over its words, and every suffix of every benchmark item is looked
 up in it by binary search. That gives the longest verbatim match of each, and all places where it is long enough
-to count. The corpus is read once and never shuffled.
+to count. Where only hits are wanted, a suffix is spared the search in a shard that provably lacks its first window.
+The corpus is read once per block of the benchmark.
 
 Words are runs of anything but ASCII punctuation, controls and spaces, with A to Z in lower case.
 """
@@ -19,10 +20,11 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gradtrail.llm.arrays import as_lists, as_structs, distinct, owners_of, portions, ranges
+from gradtrail.llm.arrays import as_lists, as_structs, distinct, owners_of, portions, ranges, window_hashes
 from gradtrail.llm.shards import by_shard, shard_slices, share
 from gradtrail.llm.suffix_array import SuffixArray, symbols_of
 from gradtrail.llm.words import ASCII_NON_ALPHANUMERIC, Words
+from gradtrail.operators.skew import broadcast_if_small
 from gradtrail.session import checkpoint
 
 WINDOW = 10
@@ -112,13 +114,20 @@ def _with_findings(docs: DataFrame, benchmark: DataFrame, window: int, block_byt
     def findings(items: Broadcast) -> Column:
         return by_shard(lambda texts: items.value.findings(texts, window), _FINDINGS)("row.text")
 
-    blocks = _blocks(benchmark, block_bytes)
-    rows = docs.select(F.struct("*").alias("row")).withColumn("found", findings(next(blocks)))
-    for items in blocks:
-        lists = (F.array_union(f"found.{name}", f"more.{name}").alias(name) for name in ("hit_words", "item_ids"))
-        both = F.struct("found.n_words", *lists, F.greatest("found.longest", "more.longest").alias("longest"))
-        rows = checkpoint(rows).withColumn("more", findings(items)).select("row", both.alias("found"))
-    return rows
+    blocks, rows = _blocks(benchmark, block_bytes), docs.select(F.struct("*").alias("row"))
+    searched, digest = rows.withColumn("found", findings(next(blocks))), F.sha2("row.text", 256).alias("digest")
+    # A further block leaves nothing behind but its hits, once for each distinct text.
+    passes = (rows.select(digest, F.inline(F.array(findings(items)))).where("longest.length > 0") for items in blocks)
+    if not (hits := [checkpoint(found.distinct()) for found in passes]):
+        return searched
+    lists = ("hit_words", "item_ids")
+    more = reduce(DataFrame.union, hits).groupBy("digest").agg(
+        *(F.flatten(F.collect_list(name)).alias(name) for name in lists), F.max("longest").alias("longest")
+    )
+    united = (F.coalesce(F.array_union(f"found.{name}", name), f"found.{name}").alias(name) for name in lists)
+    both = F.struct("found.n_words", *united, F.greatest("found.longest", "longest").alias("longest"))
+    joined = searched.select("*", digest).join(broadcast_if_small(more), "digest", "left")
+    return joined.select("row", both.alias("found"))
 
 
 def _split(texts: pa.Array) -> Words:
@@ -134,6 +143,7 @@ class _Items:
         self.sizes = words.sizes
         self.symbols, self.item_starts = symbols_of(words, 0)
         self.suffixes, self.suffix_items = ranges(self.item_starts[:-1], words.sizes), owners_of(words.sizes)
+        self._openings: dict[int, _Openings] = {}
 
     def longest_matches(self, doc_ids: pa.Array, texts: pa.Array) -> pa.RecordBatch:
         index = SuffixArray(_split(texts))
@@ -177,13 +187,34 @@ class _Items:
 
     def _maximal_matches(self, index: SuffixArray, window: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """The item, shard position and length of all matches that are hits and extend neither left nor right."""
-        needed = np.minimum(self.sizes, window)[self.suffix_items]
-        hits = np.flatnonzero(index.longest_matches(self.symbols, self.suffixes)[0] >= needed)
-        firsts, stops = index.occurrences(self.symbols, self.suffixes[hits], needed[hits])
-        counts = stops - firsts
+        if window not in self._openings:
+            self._openings[window] = _Openings(self, window)
+        hopeful = self._openings[window].hopeful_in(index.symbols)
+        starts, items = self.suffixes[hopeful], self.suffix_items[hopeful]
+        needed = np.minimum(self.sizes[items], window)
+        firsts, stops = index.occurrences(self.symbols, starts, needed)
+        counts, numbers = stops - firsts, np.arange(len(starts))
         for part in portions(counts, _OCCURRENCES_PER_STEP):
-            positions, own = index.order[ranges(firsts[part], counts[part])], np.repeat(hits[part], counts[part])
-            begins = self.symbols[self.suffixes[own] - 1] != index.symbols[positions - 1]
+            positions, own = index.order[ranges(firsts[part], counts[part])], np.repeat(numbers[part], counts[part])
+            begins = self.symbols[starts[own] - 1] != index.symbols[positions - 1]
             positions, own = positions[begins], own[begins]
-            lengths = index.common_lengths(self.symbols, self.suffixes[own], positions, needed[own], len(self.symbols))
-            yield self.suffix_items[own], positions, lengths
+            lengths = index.common_lengths(self.symbols, starts[own], positions, needed[own], len(self.symbols))
+            yield items[own], positions, lengths
+
+
+class _Openings:
+    """The suffixes that are long enough to be hit, by their first window, so a shard's cost follows the shard."""
+
+    def __init__(self, items: _Items, window: int):
+        words_left = items.item_starts[items.suffix_items + 1] - 1 - items.suffixes
+        self._short_items = np.flatnonzero((words_left < window) & (words_left == items.sizes[items.suffix_items]))
+        long = np.flatnonzero(words_left >= window)
+        hashes = window_hashes(items.symbols, window)[items.suffixes[long]]
+        order = np.argsort(hashes)
+        self._window, self._suffixes, self._hashes = window, long[order], hashes[order]
+
+    def hopeful_in(self, symbols: np.ndarray) -> np.ndarray:
+        """The numbers of the suffixes that may be hit in a shard with these symbols."""
+        present, _ = distinct(window_hashes(symbols, self._window))
+        firsts, stops = (np.searchsorted(self._hashes, present, side) for side in ("left", "right"))
+        return np.concatenate([self._short_items, self._suffixes[ranges(firsts, stops - firsts)]])
