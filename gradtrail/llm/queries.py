@@ -9,9 +9,22 @@ from importlib import resources
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gradtrail.llm import bpe, decontamination, jaccard, main_text, neighbours, pii, substrings, toxicity, warc
+from gradtrail.llm import (
+    bpe,
+    decontamination,
+    jaccard,
+    main_text,
+    neighbours,
+    pii,
+    quality,
+    substrings,
+    toxicity,
+    urls,
+    warc,
+)
 from gradtrail.llm.identifiers import KINDS as IDENTIFIER_KINDS
 from gradtrail.llm.sampling import labelled_texts
+from gradtrail.llm.urls import ALLOW, BLOCK, Rule
 from gradtrail.session import scratch_folder
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -19,6 +32,15 @@ RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 # The vectors whose id is a multiple of this are searched for.
 QUERY_STRIDE = 50
 
+URL_RULES = (
+    Rule(ALLOW, "com"),
+    Rule(BLOCK, "example.com", "/en/"),
+    Rule(ALLOW, "www.example.com", "/en/"),
+    Rule(BLOCK, "net", "/es/"),
+    Rule(BLOCK, "net", "/fr/"),
+)
+LABELLED_URLS = 2_000
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -106,6 +128,22 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     return neighbours.nearest_neighbours(vectors, vectors.where(F.col("vec_id") % QUERY_STRIDE == 0))
 
 
+def quality_grades(docs: DataFrame, ratings: DataFrame, min_grade: int) -> DataFrame:
+    """Each document's expected grade, its probability of reaching ``min_grade``, and whether that keeps it.
+
+    ``ratings`` has a ``doc_id`` and its grade as ``label``. Those that are held out are not learnt from.
+    """
+    model = quality.QualityModel.fit(labelled_texts(docs, ratings.where(~is_held_out()), quality.MAX_TRAINING_ROWS))
+    graded = quality.grade_documents(docs, model, min_grade=min_grade)
+    return graded.select("doc_id", "keep", "expected_grade", "tail_probability")
+
+
+def url_verdicts(pages: DataFrame, labelled_urls: DataFrame) -> DataFrame:
+    """Each page's verdict: that of the longest rule that fits, or else that of a model of ``url`` and ``blocked``."""
+    model = urls.UrlModel.fit(labelled_urls, LABELLED_URLS)
+    return urls.judge_urls(pages, model, URL_RULES).select("page_id", "host", "path", "rule", "verdict", "score")
+
+
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document repeat a benchmark item, and which items those are."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")

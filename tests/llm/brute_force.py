@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import combinations
 
+import numpy as np
+
 Docs = Sequence[tuple[int | None, str | None]]
 
 
@@ -143,3 +145,23 @@ def trie_nodes(conversations: dict[int, list[tuple[str, str]]]) -> list[tuple]:
         place = members[0], node["depth"], parent and parent["members"][0]
         rows.append((*place, len(members), len(children), leaves, saved, ends))
     return sorted(rows)
+
+
+def dense(features) -> np.ndarray:
+    """The columns in use of a sparse matrix."""
+    _, columns = np.unique(features.columns, return_inverse=True)
+    matrix = np.zeros((len(features.sizes), columns.max() + 1))
+    matrix[np.repeat(np.arange(len(matrix)), features.sizes), columns] = features.values
+    return matrix
+
+
+def newton_minimum(loss: Callable[[np.ndarray], float], start: np.ndarray) -> np.ndarray:
+    """Newton's method with all derivatives taken by finite differences."""
+    point, steps = start, 1e-4 * np.eye(len(start))
+
+    def slopes(function: Callable, at: np.ndarray) -> np.ndarray:
+        return np.array([function(at + step) - function(at - step) for step in steps]) / 2e-4
+
+    for _ in range(10):
+        point = point - np.linalg.solve(slopes(lambda at: slopes(loss, at), point), slopes(loss, point))
+    return point

@@ -1,11 +1,14 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from gradtrail.llm import quality
 from gradtrail.llm.linear import SparseRows
 from gradtrail.llm.quality import QualityModel, grade_documents, ordinal_loss
 from gradtrail.llm.sampling import bounded_sample, labelled_texts
+from tests.llm.brute_force import dense, newton_minimum
 from tests.llm.corpora import frame, odd_docs, prose
 from tests.support import values
 
@@ -66,3 +69,21 @@ def test_a_training_sample_keeps_both_its_bounds_and_ignores_partitioning(spark)
     for max_rows, max_bytes, size in [(300, 10**6, 200), (50, 10**6, 50), (50, 2050, 20)]:
         assert len(bounded_sample(rows, "text", max_rows, max_bytes)) == size
     assert bounded_sample(rows, "text", 50) == bounded_sample(rows.repartition(3), "text", 50)
+
+
+def test_the_fit_equals_a_dense_one_and_a_tie_is_kept(spark):
+    rows = [("a a", 0), ("a b", 0), ("a b", 1), ("b b", 1), ("b c", 2), ("c c", 2), ("c a", 1), ("b b", 2)]
+    design, grades = dense(quality._features(pa.array([text for text, _ in rows]))), [grade for _, grade in rows]
+
+    def probabilities(point: np.ndarray) -> np.ndarray:
+        at_most = 1 / (1 + np.exp((design @ point[2:])[:, None] - point[:2]))
+        return np.diff(at_most, prepend=0, append=1)
+
+    def loss(point: np.ndarray) -> float:
+        return -np.log(probabilities(point)[np.arange(len(rows)), grades]).sum() + 0.1 / 2 * point[2:] @ point[2:]
+
+    best = newton_minimum(loss, np.concatenate([[-1, 1], np.zeros(design.shape[1])]))
+    docs, fitted = rated(spark, rows), QualityModel.fit(rated(spark, rows), penalty=0.1)
+    graded = grade_documents(docs, fitted, min_grade=2).collect()
+    assert [row.expected_grade for row in graded] == pytest.approx(probabilities(best) @ [0, 1, 2], abs=5e-3)
+    assert grade_documents(docs, fitted, 2, min_probability=graded[0].tail_probability).first().keep

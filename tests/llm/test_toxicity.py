@@ -62,6 +62,11 @@ def test_odd_rows_and_an_insult_at_the_end_of_a_long_text(spark, model):
     assert score_toxicity(frame(spark, []), model).collect() == []
 
 
+def test_a_score_at_the_threshold_is_toxic(spark, model):
+    docs, (score,) = frame(spark, [(1, "ba dimwit")]), model.scores(pa.array(["ba dimwit"])).tolist()
+    assert values(score_toxicity(docs, model, score), "predicted") == [1] and drop_toxic(docs, model, score).isEmpty()
+
+
 @pytest.mark.parametrize("rows", [[], [("ba ke", 0)], [("dimwit", 1)], [("ba", 0), ("ba", 1)]])
 def test_without_a_contrast_nothing_is_toxic(spark, rows):
     untrained = ToxicityModel.fit(labelled(spark, rows))

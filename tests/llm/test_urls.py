@@ -2,9 +2,14 @@
 
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
+from gradtrail.llm import urls
+from gradtrail.llm.queries import url_verdicts
 from gradtrail.llm.urls import ALLOW, BLOCK, Rule, UrlModel, judge_urls
+from tests.llm.brute_force import dense, newton_minimum
 from tests.llm.corpora import frame, prose
 from tests.support import values
 
@@ -31,6 +36,24 @@ def test_held_out_urls_are_classified(spark, model):
     assert sum(row.blocked == (row.verdict == BLOCK) for row in judged.collect()) >= 294
 
 
+def test_repeated_labels_carry_over_to_hosts_that_training_never_saw(spark):
+    unseen = [(url.replace(".example", f"{n}.invalid"), bad) for n, (url, bad) in enumerate(labelled_urls(4, 300))]
+    labels = frame(spark, labelled_urls(3, 200) * 100, "url string, blocked boolean")
+    verdicts = url_verdicts(frame(spark, [(n, url) for n, (url, _) in enumerate(unseen)], PAGES), labels)
+    assert np.mean([unseen[row.page_id][1] == (row.verdict == BLOCK) for row in verdicts.collect()]) > 0.9
+
+
+def test_the_fit_equals_a_dense_one(spark):
+    addresses, blocked = ["ad.x/", "ad.y/a", "ok.x/ad", "ok.y/", "ok.x/", "ad.x/a"], np.array([1, 1, 1, 0, 0, 0])
+    design = np.column_stack([dense(urls._features(pa.array(addresses))), np.ones(len(addresses))])
+    best = newton_minimum(
+        lambda w: np.log1p(np.exp((1 - 2 * blocked) * (design @ w))).sum() + 0.1 / 2 * w @ w, np.zeros(design.shape[1])
+    )
+    rows = [(f"http://{address}", bool(label)) for address, label in zip(addresses, blocked, strict=True)]
+    fitted = UrlModel.fit(frame(spark, rows, "url string, blocked boolean"), penalty=0.1)
+    assert fitted.scores(pa.array(addresses)).to_numpy() == pytest.approx(1 / (1 + np.exp(-design @ best)), abs=2e-3)
+
+
 def test_hosts_paths_and_the_longest_rule(spark, model):
     rules = [Rule(ALLOW, "test"), Rule(BLOCK, "news.test", "/en/"), Rule(ALLOW, "www.news.test", "/en/")]
     rules += [Rule(ALLOW, "tie.example"), Rule(BLOCK, "tie.example")]
