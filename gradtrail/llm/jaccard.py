@@ -123,8 +123,8 @@ class _PrefixJoin:
         if words < 1 or not 0 < percent <= 100:
             raise ValueError("shingles need at least one word, and the similarity lies above 0 and up to 100 percent")
         with scratch_tables(docs.sparkSession) as keep_briefly:
-            frequencies = keep_briefly(post_texts(docs, lambda texts: _shingle_sets(texts, words)))
-            profiles = frequencies.groupBy("block").applyInArrow(lambda parcels: _profiles(parcels, percent), _PROFILE)
+            frequencies = post_texts(docs, lambda texts: _shingle_sets(texts, words)).kept(keep_briefly)
+            profiles = frequencies.by_block(lambda parcels: _profiles(parcels, percent), _PROFILE)
             # A document with a shingle of its own equals no other, whatever tokens it has.
             own = F.when(F.size("tokens") < F.col("size"), F.concat_ws(":", "doc_id", "text_hash"))
             digest = F.unhex(F.md5(F.concat_ws(":", F.col("tokens").cast("string"), own)))

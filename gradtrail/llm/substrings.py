@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from gradtrail.llm import tally
 from gradtrail.llm.arrays import as_lists, as_structs, bounds_of, pair_hashes, runs
 from gradtrail.llm.shards import by_shard
-from gradtrail.llm.tally import post, receive
+from gradtrail.llm.tally import Tallied, post, receive
 from gradtrail.llm.words import Words
 from gradtrail.session import Keep, checkpoint, scratch_tables
 
@@ -74,7 +74,7 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW, first_length: int = FI
     with scratch_tables(docs.sparkSession) as keep:
         *_, (_, last_level) = _levels(docs, keep, min(first_length, window), window)
         layout = "doc_id long, text_hash long, starts array<long>, stops array<long>"
-        return checkpoint(last_level.groupBy("block").applyInArrow(spans_of_block, layout).distinct())
+        return checkpoint(last_level.by_block(spans_of_block, layout).distinct())
 
 
 def longest_repeats(docs: DataFrame, first_length: int = FIRST_LENGTH) -> DataFrame:
@@ -92,9 +92,7 @@ def longest_repeats(docs: DataFrame, first_length: int = FIRST_LENGTH) -> DataFr
 
     with scratch_tables(docs.sparkSession) as keep:
         reached = [
-            level.groupBy("block")
-            .applyInArrow(first_windows, "doc_id long, text_hash long, start long")
-            .withColumn("length", F.lit(length))
+            level.by_block(first_windows, "doc_id long, text_hash long, start long").withColumn("length", F.lit(length))
             for length, level in _levels(docs, keep, first_length)
         ]
         furthest = F.min_by("start", F.struct(-F.col("length"), "start")).alias("start")
@@ -105,26 +103,26 @@ def longest_repeats(docs: DataFrame, first_length: int = FIRST_LENGTH) -> DataFr
 
 def _levels(
     docs: DataFrame, keep: Keep, length: int, last_length: int | None = None
-) -> Iterator[tuple[int, DataFrame]]:
+) -> Iterator[tuple[int, Tallied]]:
     """Each level's length and tallied windows, until none survives. Those of ``last_length`` know their least id."""
 
     def shortest_windows(texts: pa.Array, length: int = length) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         words = Words.split(texts)
         return words.sizes, *words.windows(length)
 
-    level, is_last = keep(tally.post_texts(docs, shortest_windows)), False
+    level, is_last = tally.post_texts(docs, shortest_windows).kept(keep), False
     yield length, level
-    while not is_last and (survivors := level.agg(F.sum("entries")).first()[0]):
+    while not is_last and (survivors := level.rows.agg(F.sum("entries")).first()[0]):
         is_last = last_length is not None and 2 * length >= last_length
         # The halves overlap if less than twice the length is wanted.
         shift = last_length - length if is_last else length
-        level, length = keep(_extend(level, shift, survivors, is_last)), length + shift
+        level, length = _extend(level, shift, survivors, is_last).kept(keep), length + shift
         yield length, level
 
 
-def _extend(level: DataFrame, shift: int, survivors: int, with_owners: bool) -> DataFrame:
+def _extend(level: Tallied, shift: int, survivors: int, with_owners: bool) -> Tallied:
     """Pair each repeated window with the one ``shift`` words on, if that is repeated too, and tally the pairs."""
-    buckets = tally.bucket_count(level.sparkSession, survivors)
+    way = tally.way_to_buckets(level.rows.sparkSession, survivors)
 
     def extend_block(parcels: pa.Table) -> pa.Table:
         roster, places, entries = receive(parcels)
@@ -134,9 +132,9 @@ def _extend(level: DataFrame, shift: int, survivors: int, with_owners: bool) ->
         first, second = entries["key"][left], entries["key"][right[left]]
         owners = _owners(roster)[doc[left]] if with_owners else None
         keys, routes = pair_hashes(first, second), pair_hashes(second, first)
-        return post(parcels["block"][0].as_py(), roster, places[left], keys, buckets, owners, routes)
+        return way.send(post(parcels["block"][0].as_py(), roster, places[left], keys, way.stations, owners, routes))
 
-    return tally.tally(level.groupBy("block").applyInArrow(extend_block, tally.PARCEL), buckets)
+    return tally.tally(level.by_block(extend_block, way.layout), way)
 
 
 def _locate(roster: pa.StructArray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

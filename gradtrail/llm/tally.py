@@ -2,7 +2,8 @@
 
 There is one entry per word of the corpus, so a Spark row for each would shuffle ten times the input. Entries
 travel in parcels instead: one row, with a packed array per field, for all that one *block* of documents
-sends to one *bucket* of hashes. That takes about ten bytes an entry.
+sends to one *bucket* of hashes. That takes about ten bytes an entry. From some 50 GB of text on, a block has
+few entries for each bucket, and ``relay`` bundles the parcels, which takes one more shuffle each way.
 
 1. ``post`` counts within a block, and sends one entry per distinct key to that key's bucket. However common a
    key is, its bucket thus gets one entry per block. The other occurrences stay in the block's *home* parcel,
@@ -17,6 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from itertools import count
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +26,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradtrail.llm.arrays import as_lists, as_structs, bounds_of, runs
+from gradtrail.llm.relay import Handler, Relay
 from gradtrail.llm.shards import release_memory, shard_slices
+from gradtrail.session import Keep
 
 BLOCK_BYTES = 4 * 2**20
 BUCKET_ENTRIES = 1_000_000
@@ -43,13 +47,28 @@ _MAX_COUNT = np.iinfo(np.uint32).max
 Entries = dict[str, np.ndarray]
 
 
-def bucket_count(spark: SparkSession, entries: int) -> int:
-    return max(spark.sparkContext.defaultParallelism, -(-entries // BUCKET_ENTRIES))
+class Tallied(NamedTuple):
+    """The home parcels and the replies, on their way back to their blocks. The ``rows`` count their ``entries``."""
+
+    rows: DataFrame
+    way_back: Relay
+
+    def kept(self, keep: Keep) -> Tallied:
+        return self._replace(rows=keep(self.rows))
+
+    def by_block(self, handle: Handler, layout: str) -> DataFrame:
+        return self.way_back.deliver(self.rows, handle, layout)
+
+
+def way_to_buckets(spark: SparkSession, entries: int) -> Relay:
+    """The relay to as many buckets, its ``stations``, as so many entries need."""
+    buckets = max(spark.sparkContext.defaultParallelism, -(-entries // BUCKET_ENTRIES))
+    return Relay("block", "bucket", buckets, PARCEL, numbered=True)
 
 
 def post_texts(
     docs: DataFrame, entries_of: Callable[[pa.Array], tuple[np.ndarray, np.ndarray, np.ndarray]]
-) -> DataFrame:
+) -> Tallied:
     """Tally the keys of all ``docs``.
 
     ``entries_of`` takes a block's texts. It returns a size for each, which goes into the roster, and then the
@@ -57,7 +76,7 @@ def post_texts(
     """
     text_bytes = docs.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()[0]
     # Prose has about one word in six bytes.
-    buckets = bucket_count(docs.sparkSession, text_bytes // 6)
+    way = way_to_buckets(docs.sparkSession, text_bytes // 6)
 
     def post_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         numbers = count()
@@ -66,12 +85,12 @@ def post_texts(
                 sizes, places, keys = entries_of(rows["text"])
                 roster = as_structs(doc_id=rows["doc_id"], text_hash=rows["text_hash"], size=sizes)
                 block = rows["part"][0].as_py() << 32 | next(numbers)
-                yield from post(block, roster, places, keys, buckets).to_batches()
+                yield from way.send(post(block, roster, places, keys, way.stations)).to_batches()
         release_memory()
 
     rows = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_hash"))
     rows = rows.sortWithinPartitions("doc_id", "text_hash").withColumn("part", F.spark_partition_id())
-    return tally(rows.mapInArrow(post_partition, PARCEL), buckets)
+    return tally(rows.mapInArrow(post_partition, way.layout), way)
 
 
 def post(
@@ -115,9 +134,10 @@ def post(
     ])
 
 
-def tally(parcels: DataFrame, buckets: int) -> DataFrame:
+def tally(sent: DataFrame, way: Relay) -> Tallied:
     """The home parcels as they are, and the replies about the keys that occur more than once."""
-    return parcels.repartitionById(buckets, "bucket").groupBy("bucket").applyInArrow(_tally_bucket, PARCEL)
+    way_back = Relay("bucket", "block", way.stations, PARCEL, numbered=False)
+    return Tallied(way.deliver(sent, lambda parcels: way_back.send(_tally_bucket(parcels)), way_back.layout), way_back)
 
 
 def _tally_bucket(parcels: pa.Table) -> pa.Table:
