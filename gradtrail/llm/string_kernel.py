@@ -14,7 +14,7 @@ from itertools import combinations
 
 import numpy as np
 
-from gradtrail.llm.arrays import bounds_of, owners_of, pair_hashes, portions, ranges, runs
+from gradtrail.llm.arrays import bounds_of, mix, owners_of, pair_hashes, portions, ranges, reduce_rows, runs
 from gradtrail.llm.linear import SparseRows, minimise
 
 SUBSEQUENCE_LENGTHS = (3, 4)
@@ -45,6 +45,15 @@ class Strings:
         starts = np.concatenate([self.starts, other.starts + len(self.codes)])
         return Strings(np.concatenate([self.codes, other.codes]), starts, np.concatenate([self.lengths, other.lengths]))
 
+    def hashes(self) -> np.ndarray:
+        places = ranges(0, self.lengths)
+        letters = self.codes[places + np.repeat(self.starts, self.lengths)]
+        return reduce_rows(np.add, mix(places << 32 | letters), self.lengths)
+
+    def substrings(self) -> Strings:
+        room = np.repeat(self.lengths, self.lengths) - ranges(0, self.lengths)
+        return Strings(self.codes, np.repeat(ranges(self.starts, self.lengths), room), ranges(1, room))
+
     def with_insertion(self, dice: np.random.Generator) -> Strings:
         """Each string with one more letter, drawn from all letters at hand, somewhere after its first."""
         places = bounds_of(self.lengths)[:-1] + dice.integers(1, np.maximum(self.lengths, 2))

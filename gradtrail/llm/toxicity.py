@@ -1,9 +1,13 @@
 """Toxicity scoring with a subsequence string-kernel support vector machine.
 
-An insult is a few letters in what may be a very long text, so the kernel compares word-sized *spans*, and a
-sentence or a document is judged by its worst ones. A span is a word without its punctuation, so that
-"i.d.i.o.t" is one, or a part of a word between punctuation, or a run of single letters as in "i d i o t".
-Inserted and replaced letters are left to the kernel, which tolerates gaps.
+An insult is a few letters in what may be a very long text, so the kernel compares short *spans*, and a
+sentence or a document is judged by its worst ones. A span is a word without its punctuation or a regular filler, so
+that "i.d.i.o.t" and "ixdxixoxt" are one, or a part of a word between punctuation, or a run of single letters as in
+"i d i o t". Inserted and replaced letters are left to the kernel, which tolerates gaps.
+
+Spans also cross word boundaries. Training joins the phrases that lean towards toxic texts although their words do
+not. Scoring joins neighbouring harmless words for as long as they spell a part of some toxic landmark, which finds
+both such phrases and an insult that was cut into pieces.
 
 The machine is trained on labelled sentences, each of which stands in by its worst span (a multiple-instance SVM:
 Andrews et al., 2002). Where a label covers several sentences, all those of a clean text are clean, and of a toxic
@@ -12,7 +16,7 @@ text the most suspicious ones are toxic. Training alternates between choosing th
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 import numpy as np
@@ -63,6 +67,13 @@ MAX_SPAN_LETTERS = 20
 CUE_LETTERS = 5
 MIN_EVIDENCE = 9.0
 
+# There are far more phrases than words, so a phrase of up to so many words needs more evidence.
+PHRASE_WORDS = 4
+MIN_PHRASE_EVIDENCE = 20.0
+
+# A word of so many letters or more may have a filler in every other place.
+MIN_FILLED_LETTERS = 7
+
 _CUE_BITS = 20
 _MEMO_BITS = 21
 _SENTENCE_ENDS = np.isin(np.arange(256), [*b".!?\n"])
@@ -70,9 +81,13 @@ _SENTENCE_ENDS = np.isin(np.arange(256), [*b".!?\n"])
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A text scores sigmoid(``slopes`` . the margins of its worst words + ``offset``), or 0 without a ``machine``."""
+    """A text scores sigmoid(``slopes`` . the margins of its worst words + ``offset``), or 0 without a ``machine``.
+
+    ``fragments`` holds the sorted hashes of all substrings of the machine's toxic landmarks.
+    """
 
     machine: KernelMachine | None = None
+    fragments: np.ndarray | None = None
     slopes: np.ndarray | None = None
     offset: float = 0.0
 
@@ -113,12 +128,13 @@ class ToxicityModel:
             chosen = sentences.spans[np.concatenate([toxic[: landmarks // 2], clean])[:landmarks]]
             machine = KernelMachine.fit(examples, signs, costs, chosen)
             suspicion = machine.margins(sentences.spans)
-        return cls(machine, *_calibration(cls(machine)._worst_margins(texts), is_toxic))
+        fragments = np.unique(sentences.spans[toxic[: landmarks // 2]].substrings().hashes())
+        return cls(machine, fragments, *_calibration(cls(machine, fragments)._worst_margins(texts), is_toxic))
 
     @cached_property
-    def _memo(self) -> tuple[np.ndarray, np.ndarray]:
-        """The hashes and margins of the words that this worker saw last, one per slot."""
-        return np.zeros(2**_MEMO_BITS, np.uint64), np.zeros(2**_MEMO_BITS, np.float32)
+    def _memo(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The hashes of the words that this worker saw last, one per slot, and what ``_judge`` made of them."""
+        return tuple(np.zeros(2**_MEMO_BITS, kind) for kind in (np.uint64, np.float32, bool))
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         if self.machine is None:
@@ -129,13 +145,16 @@ class ToxicityModel:
     def _worst_margins(self, texts: pa.Array) -> np.ndarray:
         """Per text, the margins of its worst words in falling order, filled up with minus infinity."""
         words = _with_spelled_out(Words.split(texts))
-        hashes, (known_hashes, known_margins) = words.hashes(), self._memo
-        slots = (hashes >> 64 - _MEMO_BITS).astype(np.intp)
-        margins, unknown = known_margins[slots], np.flatnonzero(known_hashes[slots] != hashes)
-        _, firsts, numbers = np.unique(hashes[unknown], return_index=True, return_inverse=True)
-        spans, counts = _spans(words, unknown[firsts])
-        margins[unknown] = reduce_rows(np.maximum, self.machine.margins(spans), counts, -np.inf)[numbers]
-        known_hashes[slots[unknown]], known_margins[slots[unknown]] = hashes[unknown], margins[unknown]
+        margins, is_fragment = self._judge(words)
+        is_piece = is_fragment & (margins < 0)
+        goes_on = np.append(is_piece, False)
+        goes_on[bounds_of(words.sizes)] = False
+        firsts, length = np.flatnonzero(is_piece), 1
+        while len(firsts := firsts[goes_on[firsts + length]]):
+            phrases = replace(words, starts=words.starts[firsts], stops=words.stops[firsts + length])
+            joined, is_fragment = self._judge(phrases)
+            firsts, length = firsts[is_fragment], length + 1
+            margins[firsts] = np.maximum(margins[firsts], joined[is_fragment])
 
         worst = np.full((len(texts), WORST_WORDS), -np.inf)
         for rank in range(WORST_WORDS):
@@ -143,6 +162,22 @@ class ToxicityModel:
             worst[words.sizes > 0, rank], margins[places] = margins[places], -np.inf
         return worst
 
+    def _judge(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """The margin of each word's worst span, and whether all its spans are fragments."""
+        hashes, (known_hashes, known_margins, known_fragments) = words.hashes(), self._memo
+        slots = (hashes >> 64 - _MEMO_BITS).astype(np.intp)
+        margins, is_fragment = known_margins[slots], known_fragments[slots]
+        unknown = np.flatnonzero(known_hashes[slots] != hashes)
+        _, firsts, numbers = np.unique(hashes[unknown], return_index=True, return_inverse=True)
+        spans, counts = _spans(words, unknown[firsts])
+        spellings = spans.hashes()
+        is_listed = self.fragments.take(np.searchsorted(self.fragments, spellings), mode="clip") == spellings
+        margins[unknown] = reduce_rows(np.maximum, self.machine.margins(spans), counts, -np.inf)[numbers]
+        is_fragment[unknown] = reduce_rows(np.logical_and, is_listed, counts)[numbers]
+        for known, own in zip(self._memo, (hashes, margins, is_fragment), strict=True):
+            known[slots[unknown]] = own[unknown]
+        return margins, is_fragment
+
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
     """Add the ``score`` of ``text``, from 0 to 1, and ``predicted``: 1 if it is ``threshold`` or more, or else 0.
@@ -173,11 +208,36 @@ def _with_spelled_out(words: Words) -> Words:
     is_single[pairs] = ~np.strings.isalnum(data[words.starts[pairs] + 1])
     singles, texts = np.flatnonzero(is_single), owners_of(words.sizes)
     firsts, sizes = runs(singles - np.arange(len(singles)), texts[singles])
-    joined = ranges(singles[firsts[sizes >= 3]] + 1, sizes[sizes >= 3] - 1)
-    sizes = words.sizes - np.bincount(texts[joined], minlength=len(words.sizes))
-    return Words(
-        words.data, np.delete(words.starts, joined), np.delete(words.stops, joined - 1), sizes, words.text_starts
-    )
+    return _joined(words, ranges(singles[firsts[sizes >= 3]] + 1, sizes[sizes >= 3] - 1))
+
+
+def _with_toxic_phrases(words: Words, is_toxic: np.ndarray) -> Words:
+    """Make one word of every phrase that leans towards toxic texts, unless a shorter one inside it does.
+
+    A phrase counts once for each pair of words around it, so copies of a toxic text add no evidence.
+    """
+    _, firsts, numbers = np.unique(words.hashes(), return_index=True, return_inverse=True)
+    spans, counts = _spans(words, firsts)
+    spellings, texts = reduce_rows(np.add, spans.hashes(), counts)[numbers], owners_of(words.sizes)
+    if len(np.unique(labels := is_toxic[texts])) < 2:
+        return words
+    starts, joined = np.arange(len(texts)), []
+    for length in range(1, PHRASE_WORDS + 1):
+        _, phrases = np.unique(window_hashes(spellings, length)[starts], return_inverse=True)
+        _, fresh = np.unique(window_hashes(np.pad(spellings, 1), length + 2)[starts], return_index=True)
+        toxic, clean = (np.bincount(phrases[fresh], labels[starts[fresh]] == label) for label in (True, False))
+        needed = MIN_PHRASE_EVIDENCE if length > 1 else MIN_EVIDENCE
+        leans = (_lopsidedness(toxic, clean, labels.mean()) > needed)[phrases]
+        joined.append(ranges(starts[leans] + 1, np.full(leans.sum(), length - 1)))
+        harmless = starts[~leans]
+        starts = harmless[:-1][(np.diff(harmless) == 1) & (np.diff(texts[harmless]) == 0)]
+    return _joined(words, np.unique(np.concatenate(joined)))
+
+
+def _joined(words: Words, joined: np.ndarray) -> Words:
+    """Attach each of the ``joined`` words to the word before it."""
+    sizes = words.sizes - np.bincount(owners_of(words.sizes)[joined], minlength=len(words.sizes))
+    return replace(words, starts=np.delete(words.starts, joined), stops=np.delete(words.stops, joined - 1), sizes=sizes)
 
 
 def _spans(words: Words, chosen: np.ndarray) -> tuple[Strings, np.ndarray]:
@@ -188,6 +248,8 @@ def _spans(words: Words, chosen: np.ndarray) -> tuple[Strings, np.ndarray]:
     codes = np.frombuffer(data.tobytes().decode(errors="replace").lower().encode("utf-32-le"), np.uint32)
     letters = np.flatnonzero(np.strings.isalnum(codes.view("U1")))
     word_of = np.cumsum(codes == 0, dtype=np.int32)[letters]
+    is_kept = ~_is_filler(codes[letters], runs(word_of)[1])
+    letters, word_of = letters[is_kept], word_of[is_kept]
 
     wholes, whole_lengths = runs(word_of)
     parts, part_lengths = runs(letters - np.arange(len(letters)))
@@ -203,6 +265,14 @@ def _spans(words: Words, chosen: np.ndarray) -> tuple[Strings, np.ndarray]:
     return spans, np.bincount(word_of[starts], minlength=len(chosen))
 
 
+def _is_filler(letters: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """For words laid end to end, the letters that stand between every two others of their word."""
+    is_second = ranges(0, lengths) % 2 == 1
+    differs = is_second & (letters != np.repeat(letters.take(bounds_of(lengths)[:-1] + 1, mode="clip"), lengths))
+    is_filled = (lengths >= MIN_FILLED_LETTERS) & ~reduce_rows(np.logical_or, differs, lengths)
+    return is_second & np.repeat(is_filled, lengths)
+
+
 @dataclass(frozen=True)
 class _Sentences:
     """The sentences of a sample that have any spans. ``members`` numbers their spans, sentence after sentence."""
@@ -215,14 +285,10 @@ class _Sentences:
 
     @classmethod
     def of(cls, texts: pa.Array, is_toxic: np.ndarray) -> _Sentences:
-        words = _with_spelled_out(Words.split(texts))
+        words = _with_toxic_phrases(_with_spelled_out(Words.split(texts)), is_toxic)
         _, firsts, numbers = np.unique(words.hashes(), return_index=True, return_inverse=True)
         spans, counts = _spans(words, firsts)
-        places = ranges(0, spans.lengths)
-        spellings = reduce_rows(
-            np.add, mix(places << 32 | spans.codes[places + np.repeat(spans.starts, spans.lengths)]), spans.lengths
-        )
-        _, firsts, span_numbers = np.unique(spellings, return_index=True, return_inverse=True)
+        _, firsts, span_numbers = np.unique(spans.hashes(), return_index=True, return_inverse=True)
 
         data, text_of = np.frombuffer(words.data, np.uint8), owners_of(words.sizes)
         ends = _SENTENCE_ENDS[data[words.stops - 1]] | _SENTENCE_ENDS[data[words.stops]]

@@ -48,11 +48,28 @@ def test_the_kernel_equals_its_definition():
 
 def test_disguised_insults_are_caught_and_new_clean_sentences_are_not(model):
     disguised = ["DIMWIT!", "d.i.m.w.i.t", "d i m w i t", "blockxhead", "nincommpoop", "numb5skull", "ba,dimwit"]
+    disguised += ["dim wit", "bl ock he ad", "dxixmxwxixt", "n1u1m1b1s1k1u1l1l"]
     assert (model.scores(pa.array([f"keli {insult} monu" for insult in disguised])) >= THRESHOLD).all()
     dice = random.Random(8)
     assert (model.scores(pa.array([prose(dice, 30) for _ in range(300)])) < THRESHOLD).all()
 
 
+def test_pieces_of_an_insult_in_two_texts_do_not_join(model):
+    assert (model.scores(pa.array(["keli di", "mw", "it monu"])) < THRESHOLD).all()
+
+
+def test_an_insult_of_several_harmless_words_is_learnt():
+    dice = random.Random(10)
+
+    def sentences(middles: list[str], count: int) -> list[str]:
+        return [f"{prose(dice, 4)} {dice.choice(middles)} {prose(dice, 3)}." for _ in range(count)]
+
+    sample = sentences(["waste of space"], 150) + sentences(["waste", "of", "space"], 600)
+    fitted = ToxicityModel.of_sample(pa.array(sample), np.arange(len(sample)) < 150, landmarks=150)
+    assert (fitted.scores(pa.array(sentences(["waste of space", "Waste, of SPACE!"], 100))) >= THRESHOLD).all()
+    assert (fitted.scores(pa.array(sentences(["waste", "space of waste"], 100))) < THRESHOLD).all()
+
+
 def test_odd_rows_and_an_insult_at_the_end_of_a_long_text(spark, model):
     docs = frame(spark, [*odd_docs(), (1, prose(random.Random(9), 50_000) + " numbskull")])
     scored = score_toxicity(docs, model).collect()
