@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from gradtrail.functions.text import blanks_to_null
 from gradtrail.operators.numbering import number_rows
+from gradtrail.operators.skew import broadcast_if_small
 from gradtrail.sources import csv_text
 from gradtrail.sources.csv_exports import read_csv
 from gradtrail.sources.csv_records import split_bytes
@@ -115,7 +116,7 @@ def read_inbox(spark: SparkSession, path: str) -> DataFrame:
     is_large = F.col("length") > split_bytes(spark)
     large = files.where(is_large).select("path", F.col("_metadata.file_path").alias(LARGE_FILE))
     contents = files.where(~is_large).select("path", "content").unionByName(large, allowMissingColumns=True)
-    return contents.join(listing, "path").select(
+    return contents.join(broadcast_if_small(listing), "path").select(
         "file_id",
         F.regexp_replace("path", r"/[^/]*\z", "").alias("folder"),
         F.substring_index("path", "/", -1).alias("file_name"),
