@@ -6,8 +6,8 @@ that "i.d.i.o.t" and "ixdxixoxt" are one, or a part of a word between punctuatio
 "i d i o t". Inserted and replaced letters are left to the kernel, which tolerates gaps.
 
 Spans also cross word boundaries. Training joins the phrases that lean towards toxic texts although their words do
-not. Scoring joins neighbouring harmless words for as long as they spell a part of some toxic landmark, which finds
-both such phrases and an insult that was cut into pieces.
+not. Scoring joins neighbouring harmless words for as long as they spell a part of some common toxic span, and
+judges those that spell all of it. That finds both such phrases and an insult that was cut into pieces.
 
 The machine is trained on labelled sentences, each of which stands in by its worst span (a multiple-instance SVM:
 Andrews et al., 2002). Where a label covers several sentences, all those of a clean text are clean, and of a toxic
@@ -71,6 +71,9 @@ MIN_EVIDENCE = 9.0
 PHRASE_WORDS = 4
 MIN_PHRASE_EVIDENCE = 20.0
 
+# Only a span that stands for so many toxic sentences is looked for across word boundaries.
+MIN_INSULT_SENTENCES = 5
+
 # A word of so many letters or more may have a filler in every other place.
 MIN_FILLED_LETTERS = 7
 
@@ -83,10 +86,11 @@ _SENTENCE_ENDS = np.isin(np.arange(256), [*b".!?\n"])
 class ToxicityModel:
     """A text scores sigmoid(``slopes`` . the margins of its worst words + ``offset``), or 0 without a ``machine``.
 
-    ``fragments`` holds the sorted hashes of all substrings of the machine's toxic landmarks.
+    ``insults`` holds the hashes of the common toxic landmarks, and ``fragments`` those of their substrings, sorted.
     """
 
     machine: KernelMachine | None = None
+    insults: np.ndarray | None = None
     fragments: np.ndarray | None = None
     slopes: np.ndarray | None = None
     offset: float = 0.0
@@ -128,13 +132,14 @@ class ToxicityModel:
             chosen = sentences.spans[np.concatenate([toxic[: landmarks // 2], clean])[:landmarks]]
             machine = KernelMachine.fit(examples, signs, costs, chosen)
             suspicion = machine.margins(sentences.spans)
-        fragments = np.unique(sentences.spans[toxic[: landmarks // 2]].substrings().hashes())
-        return cls(machine, fragments, *_calibration(cls(machine, fragments)._worst_margins(texts), is_toxic))
+        common = sentences.spans[toxic[counts >= min(MIN_INSULT_SENTENCES, counts[0])][: landmarks // 2]]
+        parts = machine, common.hashes(), np.unique(common.substrings().hashes())
+        return cls(*parts, *_calibration(cls(*parts)._worst_margins(texts), is_toxic))
 
     @cached_property
-    def _memo(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def _memo(self) -> tuple[np.ndarray, ...]:
         """The hashes of the words that this worker saw last, one per slot, and what ``_judge`` made of them."""
-        return tuple(np.zeros(2**_MEMO_BITS, kind) for kind in (np.uint64, np.float32, bool))
+        return tuple(np.zeros(2**_MEMO_BITS, kind) for kind in (np.uint64, np.float32, bool, bool))
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         if self.machine is None:
@@ -145,16 +150,16 @@ class ToxicityModel:
     def _worst_margins(self, texts: pa.Array) -> np.ndarray:
         """Per text, the margins of its worst words in falling order, filled up with minus infinity."""
         words = _with_spelled_out(Words.split(texts))
-        margins, is_fragment = self._judge(words)
+        margins, is_fragment, _ = self._judge(words)
         is_piece = is_fragment & (margins < 0)
         goes_on = np.append(is_piece, False)
         goes_on[bounds_of(words.sizes)] = False
         firsts, length = np.flatnonzero(is_piece), 1
         while len(firsts := firsts[goes_on[firsts + length]]):
             phrases = replace(words, starts=words.starts[firsts], stops=words.stops[firsts + length])
-            joined, is_fragment = self._judge(phrases)
+            joined, is_fragment, is_insult = self._judge(phrases)
+            margins[firsts] = np.maximum(margins[firsts], np.where(is_insult, joined, -np.inf))
             firsts, length = firsts[is_fragment], length + 1
-            margins[firsts] = np.maximum(margins[firsts], joined[is_fragment])
 
         worst = np.full((len(texts), WORST_WORDS), -np.inf)
         for rank in range(WORST_WORDS):
@@ -162,21 +167,24 @@ class ToxicityModel:
             worst[words.sizes > 0, rank], margins[places] = margins[places], -np.inf
         return worst
 
-    def _judge(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """The margin of each word's worst span, and whether all its spans are fragments."""
-        hashes, (known_hashes, known_margins, known_fragments) = words.hashes(), self._memo
+    def _judge(self, words: Words) -> list[np.ndarray]:
+        """The margin of each word's worst span, whether all its spans are fragments, and whether any is an insult."""
+        hashes, (known_hashes, *known) = words.hashes(), self._memo
         slots = (hashes >> 64 - _MEMO_BITS).astype(np.intp)
-        margins, is_fragment = known_margins[slots], known_fragments[slots]
-        unknown = np.flatnonzero(known_hashes[slots] != hashes)
+        verdicts, unknown = [table[slots] for table in known], np.flatnonzero(known_hashes[slots] != hashes)
         _, firsts, numbers = np.unique(hashes[unknown], return_index=True, return_inverse=True)
         spans, counts = _spans(words, unknown[firsts])
         spellings = spans.hashes()
         is_listed = self.fragments.take(np.searchsorted(self.fragments, spellings), mode="clip") == spellings
-        margins[unknown] = reduce_rows(np.maximum, self.machine.margins(spans), counts, -np.inf)[numbers]
-        is_fragment[unknown] = reduce_rows(np.logical_and, is_listed, counts)[numbers]
-        for known, own in zip(self._memo, (hashes, margins, is_fragment), strict=True):
-            known[slots[unknown]] = own[unknown]
-        return margins, is_fragment
+        fresh = (
+            reduce_rows(np.maximum, self.machine.margins(spans), counts, -np.inf),
+            reduce_rows(np.logical_and, is_listed, counts),
+            reduce_rows(np.logical_or, np.isin(spellings, self.insults), counts),
+        )
+        for table, verdict, found in zip(known, verdicts, fresh, strict=True):
+            table[slots[unknown]] = verdict[unknown] = found[numbers]
+        known_hashes[slots[unknown]] = hashes[unknown]
+        return verdicts
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
