@@ -141,7 +141,7 @@ def _with_anchor_rows_by_day(sessions: DataFrame) -> DataFrame:
         .agg(F.expr("min(struct(start_date, session_id, end_date AS anchor_end)) AS session"))
     )
     days = first_of_day.groupBy(*TIMELINE).agg(F.sort_array(F.collect_list("session")).alias("days"))
-    anchors = days.selectExpr("student_id", "gap_days", f"inline({_anchors('days', 'anchor_end')})")
+    anchors = days.selectExpr(*TIMELINE, f"inline({_anchors('days', 'anchor_end')})")
     return sessions.unionByName(anchors, allowMissingColumns=True)
 
 
