@@ -8,14 +8,14 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from itertools import groupby
-from operator import itemgetter
 from typing import NamedTuple
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gradtrail.llm.arrays import as_lists, runs
 from gradtrail.llm.centroids import subtree_sums
 from gradtrail.operators.slices import group_max, sum_before
 from gradtrail.operators.timelines import Timelines
@@ -107,23 +107,33 @@ def _steps(turns: DataFrame, conversations: DataFrame | None, keep: Keep) -> Dat
 def describe_nodes(trie: PrefixTrie) -> DataFrame:
     """The ``NODE_COLUMNS``, and ``ends_sha256``: a digest of the ascending, comma-joined ids that end at the node.
 
-    The ids stream through the digest in sorted batches, so even a node at which most conversations end is never held.
+    A third of all conversations may end at one node. Many tasks sort and spell out their ids, in pieces. Only the
+    hashing, which SHA-256 allows in no other order, is left to one task, through which the finished pieces stream.
     """
+    endings = trie.members.where("ends").select("node", "conv_id")
+    in_order = endings.repartitionByRange("node", "conv_id").sortWithinPartitions("node", "conv_id")
+    pieces = in_order.mapInArrow(_spell_out, "node binary, first_id long, ids string").repartition("node")
+    digests = pieces.sortWithinPartitions("node", "first_id").mapInArrow(_digest, "node binary, ends_sha256 string")
+    ends = F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256")
+    return trie.nodes.join(digests, "node", "left").select(*NODE_COLUMNS, ends)
 
-    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        layout, states = pa.schema({"node": pa.binary(), "ends_sha256": pa.string()}), {}
 
-        def close(nodes: list[bytes]) -> pa.RecordBatch:
-            return pa.record_batch([nodes, [states.pop(node).hexdigest() for node in nodes]], layout)
+def _spell_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        firsts, sizes = runs(batch["node"].dictionary_encode().indices.to_numpy())
+        ids = pc.binary_join(as_lists(batch["conv_id"].cast(pa.string()), sizes), ",")
+        yield pa.record_batch([*batch.take(firsts).columns, ids], ["node", "first_id", "ids"])
 
-        for batch in batches:
-            for node, rows in groupby(zip(*batch.to_pydict().values(), strict=True), itemgetter(0)):
-                ids = ("," if node in states else "") + ",".join(str(conv_id) for _, conv_id in rows)
-                states.setdefault(node, hashlib.sha256()).update(ids.encode())
-            yield close(list(states)[:-1])
-        yield close(list(states))
 
-    endings = trie.members.where("ends").select("node", "conv_id").repartition("node")
-    digests = endings.sortWithinPartitions("node", "conv_id").mapInArrow(digest, "node binary, ends_sha256 string")
-    ends = F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256")
-    return trie.nodes.join(digests, "node", "left").select(*NODE_COLUMNS, ends)
+def _digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    layout, states = pa.schema({"node": pa.binary(), "ends_sha256": pa.string()}), {}
+
+    def close(nodes: list[bytes]) -> pa.RecordBatch:
+        return pa.record_batch([nodes, [states.pop(node).hexdigest() for node in nodes]], layout)
+
+    for batch in batches:
+        for node, ids in zip(batch["node"].to_pylist(), batch["ids"].to_pylist(), strict=True):
+            piece = f",{ids}" if node in states else ids
+            states.setdefault(node, hashlib.sha256()).update(piece.encode())
+        yield close(list(states)[:-1])
+    yield close(list(states))
