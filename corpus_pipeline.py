@@ -1,8 +1,9 @@
 """From documents to token ids: drop toxic texts and near copies, cut repeated passages, drop benchmark leaks, encode.
 
 Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the tables ``documents``, ``labels`` and
-``benchmark``. All but the last return the columns that they were given, further ones included. In every stage, a
-null or empty text passes through, long texts are handled whole, and an empty table gives an empty table.
+``benchmark``. All but the last return the columns that they were given, further ones included and whatever
+their names. In every stage, a null or empty text passes through, long texts are handled whole, and an empty table
+gives an empty table.
 """
 
 from __future__ import annotations
@@ -16,12 +17,18 @@ from gradtrail.session import scratch_tables, write_and_reread
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that score 0.7 or more for toxicity. Repeated rows share their fate."""
+    """Drop the documents that score 0.7 or more for toxicity. Repeated rows share their fate.
+
+    No column is added, so one named ``score`` stays as it is.
+    """
     return toxicity.drop_toxic(docs, fit_toxicity(spark, sf_dir))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the least id of each group of near copies, and one of each set of repeated rows. Rows without id stay."""
+    """Keep the least id of each group of near copies, and one of each set of repeated rows. Rows without id stay.
+
+    A similarity of exactly 0.8 links. No column is added, so one named ``component_id`` stays as it is.
+    """
     return jaccard.drop_near_duplicates(docs)
 
 
@@ -29,6 +36,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """Cut the passages that a document with a smaller id has too, and recount ``n_chars`` where any were cut.
 
     A document that loses all its words goes. Rows without id, and rows that share one, take nothing from each other.
+    No column is added, so those named ``n_words`` or ``n_removed`` stay as they are.
     """
     rows = substrings.remove_repeats(docs.select("doc_id", "text", F.struct("*").alias("row")))
     shortened = rows.row.withField("text", rows.text)
@@ -39,7 +47,10 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold ten consecutive words of a benchmark item, or all of a shorter one."""
+    """Drop the documents that hold ten consecutive words of a benchmark item, or all of a shorter one.
+
+    Repeated rows share their fate. No column is added, so one named ``item_ids`` stays as it is.
+    """
     return decontamination.decontaminate(docs, read_table(spark, sf_dir, "benchmark"))
 
 

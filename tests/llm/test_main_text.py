@@ -55,6 +55,27 @@ def test_any_markup_can_be_read(pieces):
     assert all(block.text == " ".join(block.text.split()) != "" for block in leaf_blocks("".join(pieces)))
 
 
+def test_sequences_side_by_side_equal_a_plain_pass_over_each():
+    dice, network, lengths = np.random.default_rng(0), BiLstm([(7, 3)], units=2), np.array([2, 0, 4, 1])
+    network.embeddings, weights = [dice.normal(size=(7, 3))], network.weights
+
+    def states(inputs: np.ndarray, side: int):
+        state = cell = np.zeros(2)
+        for vector in inputs:
+            sums = vector @ weights["input"][side] + state @ weights["recurrent"][side] + weights["bias"][side, 0]
+            entering, forgetting, leaving = (1 / (1 + np.exp(-sums[:6]))).reshape(3, 2)
+            cell = entering * np.tanh(sums[6:]) + forgetting * cell
+            yield (state := leaving * np.tanh(cell))
+
+    expected = [
+        np.concatenate(parts) @ weights["output"][:, 0]
+        for own in np.split(np.tanh(network.embeddings[0]), np.cumsum(lengths))
+        for parts in zip(states(own, 0), list(states(own[::-1], 1))[::-1], own, strict=True)
+    ]
+    bag = SparseRows(np.arange(7), np.ones(7), np.ones(7, int))
+    assert network.log_odds([bag], lengths) == pytest.approx(expected, abs=1e-6)
+
+
 def test_gradients_equal_finite_differences():
     dice, network, lengths = np.random.default_rng(0), BiLstm([(4, 2), (3, 1)], units=2), np.array([2, 0, 4, 1])
     network.embeddings = [dice.normal(size=table.shape) for table in network.embeddings]
