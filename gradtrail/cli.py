@@ -10,6 +10,7 @@ from datetime import date
 from gradtrail.catalog import named_queries
 from gradtrail.defaults import GAP_DAYS
 from gradtrail.functions.text import sql_name
+from gradtrail.operators.slices import nulls_last
 from gradtrail.plans.crm import jobs as crm_jobs
 from gradtrail.plans.crm.backup import back_up
 from gradtrail.plans.crm.duplicates import SAME_STAY_DAYS, CleanCrm
@@ -68,7 +69,7 @@ def refresh(tables: Tables, output: str, with_history: bool, gap_days: int, data
     history = tables["registry_detail"] if with_history else None
     warehouse = Warehouse(tables.spark, output, database)
     counts = warehouse.refresh(tables["delivered_files"], tables.schools(), history, gap_days)
-    write_table(f"{output}/row_counts.csv", counts.sort("table_name", "as_of"))
+    write_table(f"{output}/row_counts.csv", counts.sort(*nulls_last(["table_name", "as_of"])))
 
 
 def update_terms(tables: Tables, output: str, snapshot: date | None, rebuild: bool, gap_days: int) -> None:
@@ -195,7 +196,7 @@ def report(
 def advise(tables: Tables, output: str, run_date: date, gap_days: int) -> None:
     """Write the advisers' lists: whom to call back to college, and what admitted applicants did with their offers."""
     calls = outreach_list(RegistryImport.of_newest_snapshot(tables, gap_days))
-    write_table(f"{output}/stopout_outreach.csv", calls.sort("hs_class", "call_order"))
+    write_table(f"{output}/stopout_outreach.csv", calls.sort(*nulls_last(["hs_class", "call_order"])))
     standing = standings(contact_histories(tables.crm(), run_date), run_date)
     choices = follow_through(standing, tables["crm_accounts"], tables["admission_results"])
     write_table(f"{output}/admission_follow_through.csv", choices)

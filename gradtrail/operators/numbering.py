@@ -53,7 +53,9 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[SortKey |
     sizes = placed.groupBy(GROUP, SLICE).count()
     # Only a slice's first group can have begun before it, so at most one row per slice is broadcast.
     offsets = sizes.select(GROUP, SLICE, F.sum("count").over(earlier_slices).alias("_offset")).where("_offset > 0")
-    shifted = numbered.join(F.broadcast(offsets), [GROUP, SLICE], "left")
+    # From a plain equality, Spark would infer a filter with the slice's formula for a side that lacks its columns.
+    same_slice = F.expr(f"{GROUP} <=> _of_group AND {SLICE} <=> _of_slice")
+    shifted = numbered.join(F.broadcast(offsets.toDF("_of_group", "_of_slice", "_offset")), same_slice, "left")
     return shifted.select(*rows.columns, (F.col(name) + F.zeroifnull("_offset")).alias(name))
 
 

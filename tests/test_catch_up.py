@@ -2,13 +2,17 @@
 
 from datetime import date
 
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
 from gradtrail import cli
 from gradtrail.plans.crm.enrollments import DATE_FIELDS, FIELDS
+from gradtrail.plans.importer.jobs import RegistryImport
 from gradtrail.plans.merge.catch_up import COLUMNS, JOURNALS, CatchUp
-from tests.support import arrow_table, award, crm, in_order, stated, table, term, values
+from gradtrail.sources.snapshots import direct_rows, direct_snapshots
+from gradtrail.sources.tables import Tables
+from tests.support import arrow_table, assert_same_rows, award, crm, in_order, stated, table, term, values
 
 FIRST, SECOND, THIRD = date(2020, 1, 15), date(2021, 1, 15), date(2023, 8, 1)
 SOUTH = {"college_code_branch": "000200-00"}
@@ -94,6 +98,15 @@ def test_without_snapshots_the_copy_is_the_export(spark, tmp_path):
     assert values(run(CatchUp(spark, str(tmp_path))), "enrollment_id", "updates") == [("E0001", 0), ("E0002", 0)]
 
 
+def test_importing_all_snapshots_at_once_equals_importing_each_even_in_slices(spark, awkward_dir, small_tasks):
+    tables = Tables(spark, awkward_dir)
+    detail = direct_rows(tables["registry_detail"])
+    together = RegistryImport(detail, tables["college_list"], tables["degree_list"]).records(tables.crm()).toArrow()
+    for day in direct_snapshots(detail):
+        alone = stated(awkward_dir, "registry_import", registry_detail=direct_rows(detail, [day]).toArrow())
+        assert_same_rows(together.filter(pc.field("verified_date") == day), alone)
+
+
 def upserted_one_by_one(folder: str) -> list[tuple]:
     """Run the SQL of a single upsert for each snapshot, on an export of what the one before left."""
     detail = pq.read_table(f"{folder}/registry_detail.parquet").to_pylist()

@@ -109,6 +109,11 @@ def test_number_rows_in_mixed_order_spreads_one_group_and_caches_nothing(spark,
     assert not re.search("InMemoryRelation|ExistingRDD|rangepartitioning", plan)
 
 
+def test_the_numbers_of_a_thousand_slices_can_be_filtered_on(spark, small_tasks):
+    rows = spark.range(20_000).selectExpr("id", "lpad(string(id), 9, '0') AS name")
+    assert number_rows(rows, [], [descending("name")], "n").where("n = 20000 - id").count() == 20_000
+
+
 def test_hot_keys_are_found_from_a_sample(spark):
     rows = spark.range(1_500_000).selectExpr("if(id % 3 = 0, -1, id DIV 50) AS key")
     assert values(skew.hot_keys(rows, "key"), "key") == [-1]
