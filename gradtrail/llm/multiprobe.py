@@ -8,20 +8,24 @@ over all tables at once. On vectors of length 1, the nearest by distance are the
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import cached_property
+from itertools import product
 
 import numpy as np
 
-from gradtrail.llm.arrays import mix, ranges, runs
+from gradtrail.llm.arrays import mix
 
-TABLES = 32
-PROBES_PER_TABLE = 96
+# Every table is a copy of the vectors, so there are few of them and probes make up for it.
+TABLES = 4
+PROBES_PER_TABLE = 256
 
 # Tuning tries these numbers of projections per table, with slots so many times as wide as a neighbour is far.
-PROJECTION_COUNTS = (16, 12, 10, 8, 6, 4, 2, 1)
-WIDTH_PER_DISTANCE = 2.5
+PROJECTION_COUNTS = (20, 16, 12, 10, 8, 6, 4, 2, 1)
+WIDTHS_PER_DISTANCE = (1.5, 2.5, 4.0)
+
+# Sending a query to a bucket takes about as long as scoring so many of the vectors there.
+PROBE_COST = 300
 
 _VECTORS_PER_STEP = 128
 _LEAST_DISTANCE = 0.01
@@ -41,47 +45,48 @@ class HashTables:
         return cls(dice.standard_normal((dimension, TABLES * count)) / width, dice.random((TABLES, count)))
 
     @classmethod
-    def tuned(cls, queries: np.ndarray, neighbours: np.ndarray, recall: float) -> HashTables:
-        """The most selective tables and fewest probes with which that share of ``queries`` finds its neighbour."""
+    def tuned(
+        cls, queries: np.ndarray, neighbours: np.ndarray, recall: float, sample: np.ndarray, population: int
+    ) -> HashTables:
+        """The cheapest tables and number of probes with which that share of ``queries`` finds its neighbour.
+
+        The cost is that of the probes and of the vectors that they meet, of which ``sample`` stands for a whole
+        ``population``. So the more vectors there are, the finer the buckets get.
+        """
         distances = np.append(np.linalg.norm(queries - neighbours, axis=1), _LEAST_DISTANCE)
-        width = WIDTH_PER_DISTANCE * max(np.quantile(distances, recall), _LEAST_DISTANCE)
-        for count in PROJECTION_COUNTS:
-            tables = cls.draw(queries.shape[1], count, width)
-            visits = zip(tables.probe_sequences(queries), tables.keys(neighbours), strict=True)
-            needed = [np.append(np.flatnonzero(np.isin(sequence, keys)) + 1, np.inf)[0] for sequence, keys in visits]
-            if (probes := np.quantile([*needed, 1], recall, method="higher")) < np.inf:
-                return replace(tables, probes=max(int(probes), TABLES))
-        return tables
+        reach = max(np.quantile(distances, recall), _LEAST_DISTANCE)
+        askers, asker_of_pair = np.unique(queries, axis=0, return_inverse=True)
+        best, least_cost = cls.draw(queries.shape[1], 1, max(WIDTHS_PER_DISTANCE) * reach), np.inf
+        for count, width in product(PROJECTION_COUNTS, WIDTHS_PER_DISTANCE) if len(queries) else ():
+            tables = cls.draw(queries.shape[1], count, width * reach)
+            visits = tables.probe_sequences(askers)
+            is_hit = (visits[asker_of_pair] == tables.keys(neighbours).T[:, :, None]).any(axis=0)
+            needed = np.where(is_hit.any(axis=1), is_hit.argmax(axis=1) + 1, np.inf)
+            if (probes := max(np.quantile(needed, recall, method="higher"), TABLES)) == np.inf:
+                continue
+            held, visited = np.sort(tables.keys(sample), axis=None), visits[:, : int(probes)]
+            met = (np.searchsorted(held, visited, "right") - np.searchsorted(held, visited)).sum(axis=1).mean()
+            if (cost := PROBE_COST * probes + met * population / len(sample)) < least_cost:
+                best, least_cost = replace(tables, probes=int(probes)), cost
+        return best
 
     def keys(self, vectors: np.ndarray) -> np.ndarray:
         """Each vector's bucket in each table."""
-        parts = np.array_split(vectors, len(vectors) // _VECTORS_PER_STEP + 1)
-        return np.concatenate([self._place(part)[0] for part in parts])
+        return np.concatenate([self._place(part)[0] for part in _in_steps(vectors)])
 
-    def probe_sequences(self, queries: np.ndarray) -> Iterator[np.ndarray]:
+    def probe_sequences(self, queries: np.ndarray) -> np.ndarray:
         """For each query, the buckets to visit, likeliest first."""
-        moves = np.concatenate([-self._strides, self._strides])
-        for part in np.array_split(queries, len(queries) // _VECTORS_PER_STEP + 1):
-            homes, fractions = self._place(part)
-            gaps = np.concatenate([fractions, 1 - fractions], axis=2)
-            by_gap = np.argsort(gaps, axis=2, kind="stable")
-            costs = np.take_along_axis(gaps, by_gap, axis=2) ** 2 @ self._perturbations.T.astype(float)
-            keys = homes[:, :, None] + moves[by_gap] @ self._perturbations.T
-            for own_costs, own_keys in zip(costs, keys, strict=True):
-                yield own_keys.ravel()[np.argsort(own_costs, axis=None, kind="stable")[: self.probes]]
-
-    def candidates(self, vectors: np.ndarray, queries: np.ndarray) -> Iterator[np.ndarray]:
-        """Index ``vectors``, and give for each query the numbers of those in any bucket that it visits, each once."""
-        keys = self.keys(vectors).ravel()
-        order = np.argsort(keys)
-        starts, sizes = runs(keys[order])
-        buckets, members = keys[order[starts]], order // TABLES
-        for visited in map(np.sort, self.probe_sequences(queries)):
-            found = np.minimum(np.searchsorted(buckets, visited), len(buckets) - 1)
-            found = found[buckets[found] == visited]
-            is_candidate = np.zeros(len(vectors), bool)
-            is_candidate[members[ranges(starts[found], sizes[found])]] = True
-            yield np.flatnonzero(is_candidate)
+        return np.concatenate([self._probe(part) for part in _in_steps(queries)])
+
+    def _probe(self, queries: np.ndarray) -> np.ndarray:
+        homes, fractions = self._place(queries)
+        gaps = np.concatenate([fractions, 1 - fractions], axis=2)
+        by_gap = np.argsort(gaps, axis=2, kind="stable")
+        costs = np.take_along_axis(gaps, by_gap, axis=2) ** 2 @ self._perturbations.T.astype(float)
+        keys = homes[:, :, None] + np.concatenate([-self._strides, self._strides])[by_gap] @ self._perturbations.T
+        flat = len(queries), TABLES * len(self._perturbations)
+        likeliest = np.argsort(costs.reshape(flat), axis=1, kind="stable")[:, : self.probes]
+        return np.take_along_axis(keys.reshape(flat), likeliest, axis=1)
 
     def _place(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The buckets, and how far into each slot the vectors lie. Keys are linear in the slots, so moves add up."""
@@ -105,3 +110,7 @@ class HashTables:
             sets = np.concatenate([sets, sets + single[near], sets + single[-1 - near]])
             sets = sets[np.argsort(sets @ expected_costs, kind="stable")[:PROBES_PER_TABLE]]
         return sets
+
+
+def _in_steps(vectors: np.ndarray) -> list[np.ndarray]:
+    return np.array_split(vectors, len(vectors) // _VECTORS_PER_STEP + 1)

@@ -1,34 +1,39 @@
 """Approximate nearest neighbours by cosine: multiprobe hashing finds candidates, and exact scores rank them.
 
-The vectors are dealt into shards by a hash of their ids, and the queries into blocks. One task takes one shard
-and one block: it builds the shard's hash tables, probes them, merges each query's candidates and scores them. A
-crowded bucket is thus spread over all shards and needs no cap. Only the best few per query and shard leave a task.
+Each vector is hashed once and goes to its bucket in each of a few tables. Each query goes to the buckets of its
+probe sequence and to no others. Buckets are measured, and a crowded one is cut into tiles that different tasks take,
+so none is capped. Only the best few per query and tile leave a task, and those of all tables are merged by score.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import reduce
-from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gradtrail.llm.arrays import runs
+from gradtrail.llm.arrays import as_lists
+from gradtrail.llm.cosines import Vectors, best_in_tiles
 from gradtrail.llm.multiprobe import HashTables
 from gradtrail.llm.sampling import lowest_draws
-from gradtrail.session import checkpoint
+from gradtrail.llm.shards import share
+from gradtrail.operators.skew import broadcast_if_small
+from gradtrail.session import checkpoint, scratch_tables
 
 NEIGHBOURS = 5
 
-# The hash tables are tuned to this recall on a sample, where neighbours are farther apart than in the whole table.
+# The hash tables are tuned to this recall, on the true neighbours of up to so many queries.
 RECALL = 0.97
 TUNING_QUERIES = 200
 
-# A shard, a block or the tuning sample has about so many vectors, or fewer if they would exceed so many numbers.
+# So many vectors show the tuning how full the buckets would be.
+TUNING_SAMPLE = 4_096
+
+# A task, and each side of a tile, has about so many vectors, or fewer if they would exceed so many numbers.
 MAX_VECTORS = 16_384
 MAX_NUMBERS = 2**22
 
@@ -57,7 +62,7 @@ def exact_neighbours(
 ) -> DataFrame:
     """What ``nearest_neighbours`` would return if it missed nothing, to measure its recall with."""
     searches = _Search.by_length(vectors, queries, k, max_vectors)
-    return reduce(DataFrame.union, (search.best(search.queries, None) for search in searches))
+    return reduce(DataFrame.union, (search.compare_with_all(search.queries) for search in searches))
 
 
 def measure_recall(found: DataFrame, exact: DataFrame) -> float:
@@ -90,88 +95,126 @@ class _Search:
             rows.select(F.col("vec_id").cast("long"), "embedding").dropna().where(is_usable)
             for rows in (vectors, queries)
         )
-        length = F.size("embedding").alias("length")
-        sides = vectors.select(length, F.lit(1).alias("is_vector")).union(queries.select(length, F.lit(0)))
-        counts = sides.groupBy("length").agg(F.sum("is_vector"), F.min("is_vector").alias("least")).where("least = 0")
-        for dimension, count in sorted(counts.drop("least").collect()) or [(1, 0)]:
+        lengths = (
+            _both_sides(vectors, queries)
+            .groupBy(F.size("embedding").alias("length"), "vec_id")
+            .agg(F.count_if(~F.col("is_query")).alias("vectors"), F.count_if("is_query").alias("queries"))
+            .groupBy("length")
+            .agg(F.count_if(F.col("vectors") > 0), F.max("vectors"), F.max("queries").alias("queries"))
+            .where("queries > 0")
+        )
+        for dimension, count, *rows_per_id in sorted(lengths.collect()) or [(1, 0, 0, 0)]:
             own = (rows.where(F.size("embedding") == dimension) for rows in (vectors, queries))
+            own = (_one_per_id(rows) if most > 1 else rows for rows, most in zip(own, rows_per_id, strict=True))
             yield cls(*own, k, dimension, count, max(1, min(max_vectors, MAX_NUMBERS // dimension)))
 
     def probe(self, recall: float) -> DataFrame:
-        found = checkpoint(self.best(self.queries, self.tune(recall)))
+        tables = self.tune(recall)
+        with scratch_tables(self.vectors.sparkSession) as keep:
+            index = keep(self._with_buckets(self.vectors, tables.keys))
+            probes = keep(self._with_buckets(self.queries, tables.probe_sequences))
+            found = checkpoint(self._meet_in_buckets(index, probes))
         satisfied = found.where(F.col("rank") == self.k).select(F.col("query_id").alias("vec_id"))
         wanting = checkpoint(self.queries.join(satisfied, "vec_id", "anti"))
         if wanting.isEmpty():
             return found
-        return found.join(satisfied.toDF("query_id"), "query_id", "semi").union(self.best(wanting, None))
+        return found.join(satisfied.toDF("query_id"), "query_id", "semi").union(self.compare_with_all(wanting))
 
     def tune(self, recall: float) -> HashTables:
-        drawn = lowest_draws(self.vectors, F.xxhash64("vec_id"), self.capacity)
-        sample = _Vectors.of(drawn.toArrow(), self.dimension)
-        everyone = np.arange(len(sample.ids))
-        pairs = [
-            (query, neighbour)
-            for query in everyone[:: len(everyone) // TUNING_QUERIES + 1]
-            for neighbour in sample.nearest(everyone, sample, query, self.k)[0]
-        ]
-        return HashTables.tuned(*sample.units[np.array(pairs, np.intp).reshape(-1, 2).T], recall)
-
-    def best(self, queries: DataFrame, tables: HashTables | None) -> DataFrame:
-        """Search by probing the ``tables``, or without any by comparing with every vector."""
-        k, dimension = self.k, self.dimension
+        """Tune on neighbours from the whole table. Those within a sample would be much farther apart."""
+        draw, limit = F.xxhash64("vec_id"), max(1, min(TUNING_QUERIES, self.capacity // self.k))
+        askers = self._fetch(lowest_draws(self.queries, draw, limit))
+        pairs = self._scan(askers).toArrow()
+        query_ids, vec_ids = (pairs[name].to_numpy() for name in ("query_id", "vec_id"))
+        neighbours = self._fetch(self.vectors.where(f"vec_id IN ({','.join(map(str, vec_ids)) or 'NULL'})"))
+        sample = self._fetch(lowest_draws(self.vectors, draw, min(TUNING_SAMPLE, self.capacity)))
+        return HashTables.tuned(
+            askers.units[np.searchsorted(askers.ids, query_ids)],
+            neighbours.units[np.searchsorted(neighbours.ids, vec_ids)],
+            recall,
+            sample.units,
+            self.count,
+        )
 
-        def search_cell(shard: pa.Table, block: pa.Table) -> pa.Table:
-            shard, block, found = _Vectors.of(shard, dimension), _Vectors.of(block, dimension), []
-            if len(shard.ids):
-                everyone = repeat(np.arange(len(shard.ids)))
-                candidates = tables.candidates(shard.units, block.units) if tables else everyone
-                for query, numbers in zip(range(len(block.ids)), candidates, strict=False):
-                    nearest, scores = shard.nearest(numbers, block, query, k)
-                    found += zip(repeat(block.ids[query]), shard.ids[nearest], scores)
-            layout = pa.struct({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
-            return pa.Table.from_struct_array(pa.array(found, layout))
+    def compare_with_all(self, queries: DataFrame) -> DataFrame:
+        """The exact neighbours. Queries that fit one task are broadcast, and more of them meet the vectors in tiles."""
+        if queries.count() <= self.capacity:
+            return self._scan(self._fetch(queries))
+        one_bucket = F.array(F.lit(0).cast("long"))
+        return self._meet_in_buckets(*(rows.withColumn("buckets", one_bucket) for rows in (self.vectors, queries)))
 
-        shards, blocks = self.count // self.capacity + 1, queries.count() // self.capacity + 1
+    def _fetch(self, few: DataFrame) -> Vectors:
+        return Vectors.of(few.toArrow().sort_by("vec_id"), self.dimension)
 
-        def dealt(rows: DataFrame, parts: int, stride: int, copies: int, copy_stride: int) -> DataFrame:
-            own = (F.pmod(F.xxhash64("vec_id"), F.lit(parts)) * stride).cast("int")
-            cells = F.explode(F.sequence(own, own + (copies - 1) * copy_stride, F.lit(copy_stride)))
-            return rows.withColumn("cell", cells).repartitionById(shards * blocks, "cell").groupBy("cell")
+    def _with_buckets(self, rows: DataFrame, buckets_of: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+        dimension = self.dimension
 
-        cells = dealt(self.vectors, shards, blocks, blocks, 1).cogroup(dealt(queries, blocks, 1, shards, blocks))
-        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-        ranked = cells.applyInArrow(search_cell, _FOUND).select("query_id", rank.alias("rank"), "vec_id", "score")
-        return ranked.where(F.col("rank") <= k)
+        @F.arrow_udf("array<long>")
+        def buckets(ids: pa.Array, embeddings: pa.Array) -> pa.Array:
+            keys = buckets_of(Vectors.of(pa.table({"vec_id": ids, "embedding": embeddings}), dimension).units)
+            return as_lists(keys.ravel(), np.full(len(keys), keys.shape[1]))
 
+        return rows.withColumn("buckets", buckets("vec_id", "embedding"))
 
-@dataclass(frozen=True)
-class _Vectors:
-    """Vectors in double precision, in the order of their distinct ids."""
+    def _scan(self, queries: Vectors) -> DataFrame:
+        k, dimension, shared = self.k, self.dimension, share(self.vectors.sparkSession, queries)
 
-    ids: np.ndarray
-    values: np.ndarray
-    norms: np.ndarray
+        def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield from best_in_tiles(shared.value, Vectors.of(pa.table(batch), dimension), k).to_batches()
 
-    @classmethod
-    def of(cls, rows: pa.Table, dimension: int) -> _Vectors:
-        ids = rows["vec_id"].to_numpy()
-        values = rows["embedding"].combine_chunks().flatten().to_numpy().astype(float).reshape(len(ids), dimension)
-        order = np.argsort(ids) if len(np.unique(ids)) == len(ids) else np.lexsort((*values.T[::-1], ids))
-        order = order[runs(ids[order])[0]]
-        # Scaling by a power of two changes no cosine in any bit, and keeps the squares from overflowing.
-        values = np.ldexp(values, -np.frexp(np.abs(values).max(axis=1, keepdims=True))[1])[order]
-        return cls(ids[order], values, np.linalg.norm(values, axis=1))
-
-    @property
-    def units(self) -> np.ndarray:
-        return self.values / self.norms[:, None]
-
-    def nearest(self, candidates: np.ndarray, queries: _Vectors, query: int, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The best ``k`` of the ascending ``candidates`` for one of the ``queries``, and their cosines."""
-        candidates = candidates[self.ids[candidates] != queries.ids[query]]
-        # Unlike a matrix product, this rounds alike for equal rows wherever they stand, so that they tie.
-        products = np.einsum("ij,j->i", self.values.take(candidates, axis=0), queries.values[query])
-        scores = products / (self.norms[candidates] * queries.norms[query])
-        leading = np.flatnonzero(scores >= (np.partition(scores, -k)[-k] if len(scores) > k else -np.inf))
-        best = leading[np.argsort(-scores[leading], kind="stable")[:k]]
-        return candidates[best], scores[best]
+        return self._merged(self.vectors.mapInArrow(search, _FOUND))
+
+    def _meet_in_buckets(self, index: DataFrame, probes: DataFrame) -> DataFrame:
+        k, dimension = self.k, self.dimension
+
+        def search(cell: pa.Table) -> pa.Table:
+            rows, is_query = Vectors.of(cell, dimension), cell["is_query"].to_numpy()
+            return best_in_tiles(rows.take(is_query), rows.take(~is_query), k)
+
+        return self._merged(deal_into_cells(index, probes, self.capacity).groupBy("cell").applyInArrow(search, _FOUND))
+
+    def _merged(self, found: DataFrame) -> DataFrame:
+        """The best per query. A vector that several tables gave takes one rank."""
+        rank = F.dense_rank().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+        ranked = found.select("query_id", rank.alias("rank"), "vec_id", "score")
+        return ranked.where(F.col("rank") <= self.k).distinct()
+
+
+def deal_into_cells(index: DataFrame, probes: DataFrame, capacity: int) -> DataFrame:
+    """Copy the rows of both sides to their ``buckets``, and partition them into cells of about ``capacity`` rows.
+
+    A vector and a query meet in one ``tile`` for each bucket that they share. A bucket is a single tile unless one of
+    its sides exceeds ``capacity``. That side is then cut into parts by id, and each pair of parts is a tile.
+    """
+    entries = _both_sides(index, probes).select("vec_id", "embedding", "is_query", F.explode("buckets").alias("bucket"))
+    sizes = entries.groupBy("bucket").agg(
+        F.count_if(~F.col("is_query")).alias("vectors"), F.count_if("is_query").alias("queries")
+    )
+    cuts = {f"{side}_cut": F.greatest(F.ceil(F.col(side) / capacity), F.lit(1)) for side in ("vectors", "queries")}
+    sizes = checkpoint(sizes.withColumns(cuts))
+    cells = (sizes.selectExpr("sum(vectors * queries_cut + queries * vectors_cut)").first()[0] or 0) // capacity + 1
+    crowded = broadcast_if_small(sizes.where("vectors_cut * queries_cut > 1").select("bucket", *cuts))
+
+    def parts(is_own_side: Column, cut: str) -> Column:
+        count = F.coalesce(cut, F.lit(1))
+        own = F.array(F.pmod(F.xxhash64("vec_id"), count))
+        return F.explode(F.when(is_own_side, own).otherwise(F.sequence(F.lit(0), count - 1)))
+
+    tile = F.xxhash64("bucket", "vector_part", "query_part")
+    return (
+        entries.join(crowded, "bucket", "left")
+        .withColumn("vector_part", parts(~F.col("is_query"), "vectors_cut"))
+        .withColumn("query_part", parts(F.col("is_query"), "queries_cut"))
+        .select("vec_id", "embedding", "is_query", tile.alias("tile"))
+        .withColumn("cell", F.pmod("tile", F.lit(cells)).cast("int"))
+        .repartitionById(cells, "cell")
+    )
+
+
+def _both_sides(vectors: DataFrame, queries: DataFrame) -> DataFrame:
+    return vectors.withColumn("is_query", F.lit(False)).union(queries.withColumn("is_query", F.lit(True)))
+
+
+def _one_per_id(rows: DataFrame) -> DataFrame:
+    return checkpoint(rows.groupBy("vec_id").agg(F.min("embedding").alias("embedding")))

@@ -1,8 +1,11 @@
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from gradtrail.llm.multiprobe import TABLES, HashTables
-from gradtrail.llm.neighbours import exact_neighbours, measure_recall, nearest_neighbours
+from gradtrail.llm.cosines import Vectors, best_in_tiles
+from gradtrail.llm.multiprobe import PROBE_COST, TABLES, HashTables
+from gradtrail.llm.neighbours import deal_into_cells, exact_neighbours, measure_recall, nearest_neighbours
 from tests.llm.corpora import frame
 from tests.support import values
 
@@ -13,7 +16,17 @@ def on_the_sphere(points: np.ndarray) -> np.ndarray:
     return points / np.linalg.norm(points, axis=1, keepdims=True)
 
 
-def test_recall_and_exact_scores_over_several_shards_and_blocks(spark):
+def candidates_of(tables: HashTables, points: np.ndarray, queries: np.ndarray) -> list[np.ndarray]:
+    keys = tables.keys(points)
+    return [np.flatnonzero(np.isin(keys, visited).any(axis=1)) for visited in tables.probe_sequences(queries)]
+
+
+def in_clusters_of_ten(count: int) -> np.ndarray:
+    dice = np.random.default_rng(2)
+    return on_the_sphere(np.repeat(dice.normal(size=(count // 10, 32)), 10, axis=0) + dice.normal(0, 0.2, (count, 32)))
+
+
+def test_recall_and_exact_scores_over_several_tiles(spark):
     points = np.random.default_rng(0).normal(size=(1200, 32))
     points[800:] = points[0]
     vectors = frame(spark, enumerate(points.tolist()), VECTORS)
@@ -33,12 +46,57 @@ def test_probing_visits_few_vectors_where_neighbours_are_near():
     dice = np.random.default_rng(1)
     points = on_the_sphere(dice.normal(size=(5000, 32)))
     queries = on_the_sphere(points[:400] + dice.normal(0, 0.08, (400, 32)))
-    tables = HashTables.tuned(queries[:200], points[:200], 0.97)
-    candidates = list(tables.candidates(points, queries))
+    tables = HashTables.tuned(queries[:200], points[:200], 0.97, sample=points, population=10**9)
+    candidates = candidates_of(tables, points, queries)
     assert tables.probes > TABLES
     assert np.mean([number in candidates[number] for number in range(200, 400)]) >= 0.9
     assert np.mean(list(map(len, candidates))) < len(points) / 50
-    assert set(next(tables.probe_sequences(queries))[:TABLES]) == set(tables.keys(queries)[0])
+    assert set(tables.probe_sequences(queries)[0, :TABLES]) == set(tables.keys(queries)[0])
+
+
+def test_the_work_per_query_grows_much_slower_than_the_table():
+    def work(count: int) -> float:
+        points = in_clusters_of_ten(count)
+        tables = HashTables.tuned(points[:5000:10], points[1:5000:10], 0.97, points[:: count // 2000], count)
+        return PROBE_COST * tables.probes + np.mean(list(map(len, candidates_of(tables, points, points[-300::10]))))
+
+    assert work(80_000) < 2.5 * work(20_000)
+
+
+def test_clusters_that_a_sample_would_tear_apart_are_found(spark):
+    vectors = frame(spark, enumerate(in_clusters_of_ten(6000).tolist()), VECTORS)
+    queries = vectors.where("vec_id % 20 = 0")
+    found = nearest_neighbours(vectors, queries, max_vectors=1000)
+    assert measure_recall(found, exact_neighbours(vectors, queries)) >= 0.9
+    assert values(found, "query_id", "rank") == [(query, rank) for query in range(0, 6000, 20) for rank in range(1, 6)]
+
+
+def test_a_crowded_bucket_is_spread_over_cells_and_loses_no_pair(spark):
+    index = spark.range(900).selectExpr("id AS vec_id", "array(1d) AS embedding", "array(if(id < 600, 0, id)) buckets")
+    dealt = deal_into_cells(index, index.where("vec_id % 3 = 0"), capacity=100)
+    pairs = dealt.where("is_query").select("tile", F.col("vec_id").alias("query_id")).join(
+        dealt.where("NOT is_query"), "tile"
+    )
+    crowded = [(query, vector) for query in range(0, 600, 3) for vector in range(600)]
+    assert values(pairs, "query_id", "vec_id") == crowded + [(query, query) for query in range(600, 900, 3)]
+    assert dealt.groupBy("tile", "is_query").count().agg(F.max("count")).first()[0] < 150
+    assert dealt.where("vec_id < 600").select("cell").distinct().count() > 6
+
+
+def test_reranking_equals_a_plain_search_of_each_tile():
+    dice = np.random.default_rng(3)
+    # Few different vectors make many ties, and the tiles range from crowded to nearly empty.
+    points, tiles = dice.choice([-1.0, 1.0], (400, 4)), dice.geometric(0.3, 400)
+    vectors = Vectors.of(pa.table({"vec_id": range(400), "embedding": points.tolist(), "tile": tiles}), 4)
+    expected = [
+        (query, other, points[query] @ points[other] / 4)
+        for query in range(400)
+        for other in sorted(
+            (other for other in np.flatnonzero(tiles == tiles[query]) if other != query),
+            key=lambda other: -points[query] @ points[other],
+        )[:3]
+    ]
+    assert sorted(zip(*best_in_tiles(vectors, vectors, 3).to_pydict().values(), strict=True)) == sorted(expected)
 
 
 def test_odd_vectors_take_no_part_and_a_small_table_gives_all_the_others(spark):
