@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
+from collections.abc import Iterable
 from dataclasses import dataclass
 from html import unescape
+from itertools import islice
 from operator import attrgetter
 from typing import NamedTuple
 
@@ -31,9 +33,6 @@ _ENDS = {
     "tr": {"p", "td", "th", "tr"},
 }
 
-# A path is described by its innermost so many tags and names, which keeps deeply nested pages linear.
-MAX_PATH_TOKENS = 48
-
 # The headings that may be the title of an article.
 TITLES = ("h1", "h2")
 
@@ -57,12 +56,16 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 
 
 class Block(NamedTuple):
-    """``tokens`` describe the tag path, the step from the block before, and the amount of text and links.
+    """A path is the distinct tags and names around a block: the last block's, less ``left`` plus ``entered``.
 
-    They also place the block in the sections of the last titles, and in the *lead*: the section with the most prose.
+    So the paths of a page take room in proportion to its size, however deep it is. ``tokens`` describe the innermost
+    tags, the step from the block before, and the amount of text and links. They also place the block in the sections
+    of the last titles, and in the *lead*: the section with the most prose.
     """
 
     text: str
+    left: tuple[str, ...]
+    entered: tuple[str, ...]
     tokens: tuple[str, ...]
     is_main: bool
 
@@ -72,7 +75,7 @@ class _Element(NamedTuple):
     block_tag: str = ""
     outer_tag: str = ""
     depth: int = 0
-    path: tuple[str, ...] = ()
+    path_size: int = 0
     is_seen: bool = True
     is_main: bool = False
 
@@ -110,16 +113,42 @@ def leaf_blocks(html: str) -> list[Block]:
     if lead is None:
         return reader.blocks
     return [
-        Block(text, (*tokens, f"lead:{lead.side_of(number)}"), is_main)
-        for number, (text, tokens, is_main) in enumerate(reader.blocks)
+        Block(text, left, entered, (*tokens, f"lead:{lead.side_of(number)}"), is_main)
+        for number, (text, left, entered, tokens, is_main) in enumerate(reader.blocks)
     ]
 
 
+class _Path:
+    """The distinct tags and names of the open elements, outermost first."""
+
+    def __init__(self):
+        self._tokens: dict[str, None] = {}
+        self._reported = 0
+        self._left: list[str] = []
+
+    def extend(self, tokens: Iterable[str]) -> int:
+        self._tokens.update(dict.fromkeys(tokens))
+        return len(self._tokens)
+
+    def shorten(self, size: int) -> None:
+        while len(self._tokens) > size:
+            token, _ = self._tokens.popitem()
+            if len(self._tokens) < self._reported:
+                self._reported -= 1
+                self._left.append(token)
+
+    def changes(self) -> tuple[tuple[str, ...], tuple[str, ...]]:
+        """What was left and what was entered since the last call."""
+        entered = tuple(islice(reversed(self._tokens), len(self._tokens) - self._reported))[::-1]
+        left, self._left, self._reported = tuple(self._left), [], len(self._tokens)
+        return left, entered
+
+
 class _BlockReader:
     def __init__(self):
         self.blocks: list[Block] = []
         self.sections: list[_Section] = []
-        self._open, self._open_tags = [_Element()], defaultdict(int)
+        self._open, self._open_tags, self._path = [_Element()], defaultdict(int), _Path()
         self._pieces: list[str] = []
         self._last_sections: dict[str, _Section] = {}
         self._link_chars = self._last_depth = self._least_depth = 0
@@ -146,7 +175,7 @@ class _BlockReader:
                 self._end_block()
         # Names on the body speak of the whole page, not of any part of it.
         if tag not in VOID and tag not in ("html", "head", "body"):
-            self._open.append(_child(self._open[-1], tag, _parsed(attributes) if attributes else {}))
+            self._open.append(_child(self._open[-1], tag, _parsed(attributes) if attributes else {}, self._path))
             self._open_tags[tag] += 1
 
     def _end(self, tag: str) -> None:
@@ -157,6 +186,7 @@ class _BlockReader:
             self._open_tags[closed] -= 1
             if closed == tag:
                 self._least_depth = min(self._least_depth, self._open[-1].depth)
+                self._path.shorten(self._open[-1].path_size)
                 break
 
     def _add_text(self, data: str) -> None:
@@ -178,7 +208,7 @@ class _BlockReader:
                 f"down:{min(element.depth - self._least_depth, 4)}",
                 *(f"{title}:{section.offer(*place)}" for title, section in self._last_sections.items()),
             )
-            self.blocks.append(Block(text, element.path + shape, element.is_main))
+            self.blocks.append(Block(text, *self._path.changes(), shape, element.is_main))
             if element.block_tag in TITLES:
                 self.sections.append(_Section(number, number + 1))
                 self._last_sections[element.block_tag] = self.sections[-1]
@@ -192,15 +222,15 @@ def _parsed(attributes: str) -> dict[str, str]:
     return {name.lower(): unescape("".join(value)) for name, *value in found}
 
 
-def _child(parent: _Element, tag: str, attributes: dict[str, str]) -> _Element:
+def _child(parent: _Element, tag: str, attributes: dict[str, str], path: _Path) -> _Element:
+    """The element that a start tag opens. Unless it is inline, its tag and names are added to ``path``."""
     is_seen, is_main, names = parent.is_seen and tag not in UNSEEN, parent.is_main, ()
     if attributes:
         is_seen &= "hidden" not in attributes and not _HIDING_STYLE.search(attributes.get("style") or "")
         is_main = attributes.get(LABEL_ATTRIBUTE, "1" if is_main else "0") == "1"
     if tag in INLINE:
-        return _Element(tag, parent.block_tag, parent.outer_tag, parent.depth, parent.path, is_seen, is_main)
+        return _Element(tag, parent.block_tag, parent.outer_tag, parent.depth, parent.path_size, is_seen, is_main)
     if attributes:
         named = " ".join(filter(None, map(attributes.get, ("id", "class", "role"))))
         names = (f".{name.lower()}" for name in _NAME.findall(named))
-    path = tuple(dict.fromkeys((*parent.path, tag, *names)))[-MAX_PATH_TOKENS:]
-    return _Element(tag, tag, parent.block_tag, parent.depth + 1, path, is_seen, is_main)
+    return _Element(tag, tag, parent.block_tag, parent.depth + 1, path.extend((tag, *names)), is_seen, is_main)

@@ -18,6 +18,16 @@ from gradtrail.llm.linear import SparseRows, sigmoid
 _CELLS_PER_STEP = 2**17
 
 
+class RunningBags(NamedTuple):
+    """Bags that each hold their ``own`` features, and the sum of the ``changes`` so far in their sequence."""
+
+    own: SparseRows
+    changes: SparseRows
+
+
+Bags = Sequence[SparseRows | RunningBags]
+
+
 class _Trace(NamedTuple):
     """What a forward pass leaves for the backward pass. The first axis of the last five is the direction."""
 
@@ -46,12 +56,12 @@ class BiLstm:
         self.weights["bias"] = np.tile(np.repeat(np.float32([0, 1, 0, 0]), units), (2, 1, 1))
         self.units = units
 
-    def log_odds(self, bags: Sequence[SparseRows], lengths: np.ndarray) -> np.ndarray:
+    def log_odds(self, bags: Bags, lengths: np.ndarray) -> np.ndarray:
         """``bags`` have one row per element, sequence after sequence, and ``lengths`` counts the elements of each."""
         return (self._forward(bags, lengths).read_out @ self.weights["output"])[:, 0]
 
     def gradients(
-        self, bags: Sequence[SparseRows], lengths: np.ndarray, labels: np.ndarray
+        self, bags: Bags, lengths: np.ndarray, labels: np.ndarray
     ) -> tuple[dict[str, np.ndarray], list[tuple[np.ndarray, np.ndarray]]]:
         """The gradient of the summed cross-entropy: by weight, and per embedding table its touched rows with theirs."""
         trace, units, weights = self._forward(bags, lengths), self.units, self.weights
@@ -86,11 +96,9 @@ class BiLstm:
             "output": trace.read_out.T @ errors,
             "bias": by_gates.sum(axis=1, keepdims=True),
         }
-        return by_weights, [_sum_by_feature(bag, own) for bag, own in zip(bags, by_sums, strict=True)]
+        return by_weights, [_sum_by_feature(bag, own, lengths) for bag, own in zip(bags, by_sums, strict=True)]
 
-    def train(
-        self, batches: Iterable[tuple[Sequence[SparseRows], np.ndarray, np.ndarray]], rates: Iterable[float]
-    ) -> None:
+    def train(self, batches: Iterable[tuple[Bags, np.ndarray, np.ndarray]], rates: Iterable[float]) -> None:
         """Take one Adam step per batch of bags, lengths and labels. Only the embeddings that a batch uses move."""
         parameters = [*self.weights.values(), *self.embeddings]
         moments = [np.zeros((2, *parameter.shape), np.float32) for parameter in parameters]
@@ -103,9 +111,10 @@ class BiLstm:
                 square[rows] = own_square = 0.99 * square[rows] + 0.01 * gradient**2
                 parameter[rows] -= size * own_mean / (np.sqrt(own_square) + 1e-3)
 
-    def _forward(self, bags: Sequence[SparseRows], lengths: np.ndarray) -> _Trace:
+    def _forward(self, bags: Bags, lengths: np.ndarray) -> _Trace:
         units, weights = self.units, self.weights
-        inputs = np.tanh(np.hstack([_sum_by_row(bag, table) for bag, table in zip(bags, self.embeddings, strict=True)]))
+        sums = [_sum_by_row(bag, table, lengths) for bag, table in zip(bags, self.embeddings, strict=True)]
+        inputs = np.tanh(np.hstack(sums))
         running = np.cumsum(np.bincount(lengths)[::-1])[::-1][1:]
         step, sequence = owners_of(running), np.argsort(-lengths, kind="stable")[ranges(0, running)]
         bounds = bounds_of(lengths)
@@ -130,7 +139,17 @@ class BiLstm:
         )
 
 
-def _sum_by_row(bag: SparseRows, table: np.ndarray) -> np.ndarray:
+def _running_sums(rows: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Sums along each sequence. They are taken in double precision, so that what was taken out leaves no trace."""
+    sums = np.empty_like(rows)
+    for start, stop in pairwise(bounds_of(lengths).tolist()):
+        sums[start:stop] = rows[start:stop].cumsum(axis=0, dtype=float)
+    return sums
+
+
+def _sum_by_row(bag: SparseRows | RunningBags, table: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    if isinstance(bag, RunningBags):
+        return _sum_by_row(bag.own, table, lengths) + _running_sums(_sum_by_row(bag.changes, table, lengths), lengths)
     sums, bounds = np.empty((len(bag.sizes), table.shape[1]), table.dtype), bounds_of(bag.sizes)
     for rows in portions(bag.sizes, _CELLS_PER_STEP):
         cells = slice(bounds[rows.start], bounds[rows.stop])
@@ -140,7 +159,13 @@ def _sum_by_row(bag: SparseRows, table: np.ndarray) -> np.ndarray:
     return sums
 
 
-def _sum_by_feature(bag: SparseRows, by_rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _sum_by_feature(
+    bag: SparseRows | RunningBags, by_rows: np.ndarray, lengths: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    if isinstance(bag, RunningBags):
+        # A change counts for its own element and for all later ones of the sequence.
+        by_changes = _running_sums(by_rows[::-1], lengths[::-1])[::-1]
+        bag, by_rows = SparseRows.stack(list(bag)), np.concatenate([by_rows, by_changes])
     order = np.argsort(bag.columns, kind="stable")
     starts, sizes = runs(bag.columns[order])
     return bag.columns[order[starts]], reduce_rows(

@@ -15,16 +15,17 @@ from itertools import chain, compress
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from gradtrail.llm.arrays import as_structs, distinct, owners_of
+from gradtrail.llm.arrays import as_structs, bounds_of, distinct, owners_of, ranges
 from gradtrail.llm.html_blocks import Block, leaf_blocks
 from gradtrail.llm.linear import SparseRows
-from gradtrail.llm.lstm import BiLstm
+from gradtrail.llm.lstm import Bags, BiLstm, RunningBags
 from gradtrail.llm.page_layouts import composed_pages
 from gradtrail.llm.sampling import bounded_sample
 from gradtrail.llm.shards import by_shard, python_strings, share
 from gradtrail.llm.words import ASCII_NON_ALPHANUMERIC, Words
+from gradtrail.sources.store import StoredTable
 
 FEATURES = 2**16
 PATH_VECTOR, WORD_VECTOR, UNITS = 24, 8, 24
@@ -64,11 +65,24 @@ class BlockLabeller:
         for start in range(0, len(pages), PAGES_PER_BATCH):
             own = pages[start : start + PAGES_PER_BATCH]
             batches.append((*_sequences(own), np.array([block.is_main for block in chain(*own)], np.float32)))
-        dice, network = np.random.default_rng(0), BiLstm([(FEATURES, PATH_VECTOR), (FEATURES, WORD_VECTOR)], UNITS)
+        dice, network = np.random.default_rng(0), _untrained_network()
         schedule = (batches[number] for _ in range(steps) for number in dice.permutation(len(batches)))
         network.train(schedule, np.linspace(LEARNING_RATE, 0, steps, endpoint=False))
         return cls(network)
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> BlockLabeller:
+        """The labeller that was last saved at ``path``."""
+        stored, network = StoredTable(spark, path).read().toArrow(), _untrained_network()
+        for name, parameter in _parameters(network).items():
+            parameter[:] = stored[name][0].values.to_numpy().reshape(parameter.shape)
+        return cls(network)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the weights as a table of one row, so that later runs give a page the same text in any company."""
+        row = {name: pa.array([parameter.ravel()]) for name, parameter in _parameters(self.network).items()}
+        StoredTable(spark, path).replace(spark.createDataFrame(pa.table(row)))
+
     def main_texts(self, html: Sequence[str]) -> list[str]:
         pages = [leaf_blocks(page) for page in html]
         is_main = iter((self.network.log_odds(*_sequences(pages)) > 0).tolist())
@@ -95,20 +109,35 @@ def extract_main_text(pages: DataFrame, labeller: BlockLabeller) -> DataFrame:
     return pages.withColumns({"text": extracted["text"], "n_chars": extracted["n_chars"]})
 
 
+def _untrained_network() -> BiLstm:
+    return BiLstm([(FEATURES, PATH_VECTOR), (FEATURES, WORD_VECTOR)], UNITS)
+
+
+def _parameters(network: BiLstm) -> dict[str, np.ndarray]:
+    return network.weights | dict(zip(("path_vectors", "word_vectors"), network.embeddings, strict=True))
+
+
 def _sample(pages: DataFrame, max_pages: int) -> list[str]:
     return python_strings(bounded_sample(pages.select("html"), "html", max_pages)["html"])
 
 
-def _sequences(pages: Sequence[Sequence[Block]]) -> tuple[tuple[SparseRows, SparseRows], np.ndarray]:
-    """The path bags and the word bags of all blocks, and the number of blocks of each page."""
-    blocks = list(chain(*pages))
-    tokens = pa.array([block.tokens for block in blocks], pa.list_(pa.binary()))
+def _hashed(rows: Sequence[tuple[str, ...]]) -> SparseRows:
+    tokens = pa.array(rows, pa.list_(pa.binary()))
     numbered = tokens.flatten().dictionary_encode()
     hashed = np.array([zlib.crc32(token) % FEATURES for token in numbered.dictionary.to_pylist()], np.uint16)
-    paths = SparseRows(
+    return SparseRows(
         hashed[numbered.indices.to_numpy()], np.ones(len(numbered), np.float32), tokens.value_lengths().to_numpy()
     )
 
+
+def _sequences(pages: Sequence[Sequence[Block]]) -> tuple[Bags, np.ndarray]:
+    """The path bags and the word bags of all blocks, and the number of blocks of each page."""
+    blocks = list(chain(*pages))
+    changes = _hashed([block.left + block.entered for block in blocks])
+    left = np.array([len(block.left) for block in blocks], np.int64)
+    changes.values[ranges(bounds_of(changes.sizes)[:-1], left)] = -1
+    paths = RunningBags(_hashed([block.tokens for block in blocks]), changes)
+
     words = Words.split(pa.array([block.text for block in blocks], pa.string()), ASCII_NON_ALPHANUMERIC, lower=True)
     # A word counts once per block, or else one that is repeated over and over would outweigh the tag path.
     cells, _ = distinct(owners_of(words.sizes) * FEATURES + (words.hashes() % FEATURES).astype(np.int64))

@@ -69,11 +69,14 @@ def load_tokenizer(spark: SparkSession, tokenizer_dir: str | None = None) -> bpe
     return bpe.Tokenizer(spark, bpe.read_ranks(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANK_FILE)))
 
 
-def page_main_texts(spark: SparkSession, folder: str) -> DataFrame:
-    """Each page's article, without menus, adverts, comments and other boilerplate."""
+def page_main_texts(spark: SparkSession, folder: str, model: str | None = None) -> DataFrame:
+    """Each page's article, without menus, adverts, comments and other boilerplate.
+
+    ``model`` is where a labeller was saved. Without it, one is fitted on these pages first.
+    """
     pages = read_table(spark, folder, "pages")
-    extracted = main_text.extract_main_text(pages, main_text.BlockLabeller.bootstrap(pages))
-    return extracted.select("page_id", "url", "text", "n_chars")
+    labeller = main_text.BlockLabeller.load(spark, model) if model else main_text.BlockLabeller.bootstrap(pages)
+    return main_text.extract_main_text(pages, labeller).select("page_id", "url", "text", "n_chars")
 
 
 def token_round_trips(spark: SparkSession, folder: str) -> DataFrame:

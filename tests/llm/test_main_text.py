@@ -7,9 +7,10 @@ from hypothesis import strategies as st
 
 from gradtrail.llm.html_blocks import LABEL_ATTRIBUTE, leaf_blocks
 from gradtrail.llm.linear import SparseRows
-from gradtrail.llm.lstm import BiLstm
+from gradtrail.llm.lstm import BiLstm, RunningBags
 from gradtrail.llm.main_text import BlockLabeller, extract_main_text
 from gradtrail.llm.page_layouts import composed_pages
+from gradtrail.llm.queries import page_main_texts
 from tests.llm.corpora import frame, prose
 from tests.llm.sample_pages import FIRST, MENU, PAGES, nameless_discussions
 
@@ -21,6 +22,13 @@ def labeller(spark):
     return BlockLabeller.bootstrap(frame(spark, [], LAYOUT))
 
 
+def paths_of(html: str) -> list[tuple[str, ...]]:
+    paths = [()]
+    for block in leaf_blocks(html):
+        paths.append((*(token for token in paths[-1] if token not in block.left), *block.entered))
+    return paths[1:]
+
+
 def test_blocks_end_at_block_tags_only():
     html = "a<b>b</b> c<br>d<p>e &lt;f&gt;<script>g</script>h<li>i<span style='display: none'>j</span></li> k < l"
     assert [block.text for block in leaf_blocks(html)] == ["ab c d", "e <f>h", "i", "k < l"]
@@ -37,8 +45,19 @@ def test_markup_without_visible_text_leaves_a_block_whole(markup):
 
 
 def test_an_unclosed_paragraph_is_not_on_the_path_of_what_follows():
-    last = leaf_blocks('<div class="postBody"><p><b>one<p>two<h2>three')[-1]
-    assert last.tokens[:4] == ("div", ".post", ".body", "h2")
+    assert paths_of('<div class="postBody"><p><b>one<p>two<h2>three')[-1] == ("div", ".post", ".body", "h2")
+
+
+def test_a_name_stays_on_the_path_until_its_outermost_element_ends():
+    html = '<div class="a"><div class="a b">one</div><nav></nav><p>two</div>three'
+    assert paths_of(html) == [("div", ".a", ".b"), ("div", ".a", "p"), ()]
+
+
+def test_a_deep_path_is_whole_and_takes_linear_room():
+    tags = ["aside", *(f"x-{depth}" for depth in range(1000))]
+    html = "".join(f"<{tag}>text" for tag in tags)
+    assert paths_of(html)[-1] == tuple(tags)
+    assert sum(len(block.left + block.entered) for block in leaf_blocks(html)) == len(tags)
 
 
 def test_blocks_are_placed_around_the_titled_section_with_the_most_prose():
@@ -76,12 +95,23 @@ def test_sequences_side_by_side_equal_a_plain_pass_over_each():
     assert network.log_odds([bag], lengths) == pytest.approx(expected, abs=1e-6)
 
 
+def test_running_bags_equal_bags_that_are_written_out():
+    def rows(counts: np.ndarray) -> SparseRows:
+        return SparseRows(np.tile(np.arange(5), 7), counts.ravel().astype(float), np.full(7, 5))
+
+    dice, network, lengths = np.random.default_rng(0), BiLstm([(5, 3)], units=2), np.array([2, 0, 4, 1])
+    network.embeddings, (own, changes) = [dice.normal(size=(5, 3))], dice.integers(-1, 2, (2, 7, 5))
+    whole = own + np.concatenate([part.cumsum(axis=0) for part in np.split(changes, np.cumsum(lengths))])
+    running = network.log_odds([RunningBags(rows(own), rows(changes))], lengths)
+    assert running == pytest.approx(network.log_odds([rows(whole)], lengths))
+
+
 def test_gradients_equal_finite_differences():
     dice, network, lengths = np.random.default_rng(0), BiLstm([(4, 2), (3, 1)], units=2), np.array([2, 0, 4, 1])
     network.embeddings = [dice.normal(size=table.shape) for table in network.embeddings]
     network.weights = {name: weight.astype(float) for name, weight in network.weights.items()}
-    bags = [SparseRows(np.arange(14) % size, dice.random(14), np.full(7, 2)) for size in (4, 3)]
-    labels = dice.integers(0, 2, 7)
+    own, changes, plain = (SparseRows(np.arange(14) % size, dice.random(14), np.full(7, 2)) for size in (4, 4, 3))
+    bags, labels = [RunningBags(own, changes), plain], dice.integers(0, 2, 7)
 
     def loss_after(parameter: np.ndarray, place: tuple, change: float) -> float:
         parameter[place] += change
@@ -136,6 +166,15 @@ def test_most_held_out_pages_are_extracted_exactly(labeller):
     assert np.mean([found == wanted for found, wanted in zip(labeller.main_texts(pages), expected, strict=True)]) > 0.8
 
 
+def test_a_saved_labeller_comes_back_unchanged_and_serves_the_query(spark, labeller, tmp_path):
+    labeller.save(spark, f"{tmp_path}/model")
+    np.testing.assert_equal(vars(BlockLabeller.load(spark, f"{tmp_path}/model").network), vars(labeller.network))
+    pages = [(0, layout, html) for layout, (html, _) in PAGES.items()]
+    spark.createDataFrame(pages, "page_id long, url string, html string").write.parquet(f"{tmp_path}/pages.parquet")
+    found = page_main_texts(spark, str(tmp_path), model=f"{tmp_path}/model")
+    assert {row.url: row.text for row in found.collect()} == {layout: text for layout, (_, text) in PAGES.items()}
+
+
 def test_odd_pages(spark, labeller):
     long = f"<nav>{MENU}</nav><article>{f'<p>{FIRST}' * 5000}</article>"
     deep = "<div>" * 20_000 + f"<article><p>{FIRST}"
