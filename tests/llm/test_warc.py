@@ -2,11 +2,13 @@
 
 import gzip
 import hashlib
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from gradtrail.llm import warc
+from gradtrail.session import settings
 from tests.llm.corpora import frame
 from tests.support import MOMENT, values
 
@@ -42,6 +44,25 @@ def test_pages_become_responses_and_revisits_and_come_back_whole(spark, tmp_path
     assert values(copy.records(), "record", "payload") == values(archive.records(), "record", "payload")
 
 
+def test_a_payload_that_half_of_all_pages_have_is_spread_over_tasks(spark, tmp_path):
+    html = "repeat(md5(string(id * (id % 2))), 4) AS html"
+    pages = spark.range(4000, numPartitions=8).selectExpr("id AS page_id", "'http://a.test/' AS url", html)
+    as_if_large = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    }
+    with settings(spark, as_if_large):
+        archive, written = warc.ContentArchive(spark, f"{tmp_path}/archive"), warc.records_of_pages(pages, MOMENT)
+        archive.add(written)
+        for records in (written, archive.records()):
+            by_task = Counter(row.task for row in records.withColumn("task", F.spark_partition_id()).collect())
+            assert by_task.total() == 4000
+            assert max(by_task.values()) <= 1000
+
+
 def test_foreign_files_are_reconstructed_byte_for_byte_and_share_their_payloads(spark, tmp_path):
     image, http = bytes(range(256)), "Content-Type: application/http;msgtype=response"
     files = {
