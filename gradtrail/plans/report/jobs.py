@@ -44,18 +44,16 @@ def write_student_sheets(
 ) -> DataFrame:
     """Write one wide sheet per class, with a block of columns for each of its semesters.
 
-    The table ``student_details`` is sorted once, and the sheets are cut from that. Returns all
+    The table ``student_details`` is partitioned by class, so a sheet reads and sorts only its own rows. Returns all
     sheets as one, as wide as that of the oldest class.
     """
     students = details.student_details(standing, accounts).drop(*(() if verbose else details.VERBOSE_COLUMNS))
-    stored = write_table(f"{output}/student_details", students)
-    in_order, semesters = run_together(
-        standing.sparkSession,
-        lambda: checkpoint(stored.sort("hs_class", *details.list_order())),
-        lambda: _semesters_by_class(stored, run_date),
-    )
+    stored = write_table(f"{output}/student_details", students, ["hs_class"])
+    semesters = _semesters_by_class(stored, run_date)
     sheets = {
-        f"student_sheets/{hs_class}.csv": details.side_by_side(in_order.where(F.col("hs_class") == hs_class), count)
+        f"student_sheets/{hs_class}.csv": details.side_by_side(
+            stored.where(F.col("hs_class") == hs_class).sort(*details.list_order()), count
+        )
         for hs_class, count in semesters.items()
     }
     publish(standing.sparkSession, output, sheets)
