@@ -2,11 +2,15 @@
 
 The rules are applied one after the other. Under each, the rows that agree in what the rule wants equal
 form a *pool*, and the pool's sessions, in order of start and id, are the *seats* that its stays take.
+
+A group that no task can hold shrinks with every rule, so its pools are counted before each. The counts show which
+rules can be skipped, which need their pools cut into blocks, and when the rest of the group fits one task after all.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from functools import partial
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -14,10 +18,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gradtrail.operators.numbering import descending, number_rows
-from gradtrail.operators.skew import max_group_rows
+from gradtrail.operators.skew import broadcast_if_small, max_group_rows
 from gradtrail.plans.merge import seating
 from gradtrail.plans.merge.cases import GROUP, RULES, Rule
-from gradtrail.session import checkpoint, write_and_reread
+from gradtrail.session import checkpoint, run_together, write_and_reread
 
 cloudpickle.register_pickle_by_value(seating)
 
@@ -40,7 +44,8 @@ def match_in_one_task(sessions: DataFrame, stays: DataFrame) -> DataFrame:
         return rows.selectExpr(*GROUP, *kept, *pools, *(f"{rule.day(side)} AS day_{rule.rank}" for rule in RULES))
 
     def match(free_sessions, free_stays):
-        free_sessions = free_sessions.sort_values(["import_start", "session_id"]).set_index("session_id")
+        free_sessions = free_sessions.sort_values(["import_start", "session_id"], na_position="first")
+        free_sessions = free_sessions.set_index("session_id")
         free_stays = free_stays.set_index("enrollment_id").sort_index(ascending=False)
         matched = []
         for rank, reach in reaches.items():
@@ -61,17 +66,81 @@ def match_in_one_task(sessions: DataFrame, stays: DataFrame) -> DataFrame:
 
 
 def match_across_tasks(sessions: DataFrame, stays: DataFrame) -> Iterator[DataFrame]:
-    """Match groups of any size, yielding the pairs of one rule after the other."""
-    sessions, stays = checkpoint(sessions), checkpoint(stays)
-    for rule in RULES:
-        seats = _under_rule(sessions, rule, "import")
-        queue = _under_rule(stays, rule, "crm").join(seats.select(*_POOL).distinct(), _POOL, "semi")
-        if seats.isEmpty() or queue.isEmpty():
-            continue
-        pairs = checkpoint(_seat_in_blocks(seats, queue, rule))
+    """Match groups of any size, yielding the pairs of the best rules first."""
+    spark, rules = sessions.sparkSession, list(RULES)
+    limit = max_group_rows(spark)
+    while rules:
+        sessions, stays = run_together(spark, partial(write_and_reread, sessions), partial(write_and_reread, stays))
+        pools = _pool_sizes(sessions, stays, rules)
+        by_rank = pools.groupBy("rank").agg(F.max("size"), F.expr("max(size) FILTER (WHERE is_shared)")).dropna()
+        sizes = by_rank.collect()
+        if not sizes:
+            return
+        if all(largest_shared <= limit for _, _, largest_shared in sizes):
+            # The last rule's pools are whole groups. The rules that are done find nothing among the rows they left.
+            groups = broadcast_if_small(pools.where("is_shared").select(*GROUP).distinct())
+            yield match_in_one_task(sessions.join(groups, GROUP, "semi"), stays.join(groups, GROUP, "semi"))
+            return
+
+        largest = {rank: size for rank, size, _ in sizes}
+        rule, *rules = (rule for rule in rules if rule.rank in largest)
+        pairs = _pairs_under(rule, sessions, stays, is_oversized=largest[rule.rank] > limit)
+        pairs = write_and_reread(pairs.select("session_id", "enrollment_id", F.lit(rule.rank).alias("match_rank")))
         yield pairs
-        sessions = checkpoint(sessions.join(pairs, "session_id", "anti"))
-        stays = checkpoint(stays.join(pairs, "enrollment_id", "anti"))
+        sessions, stays = sessions.join(pairs, "session_id", "anti"), stays.join(pairs, "enrollment_id", "anti")
+
+
+def _pool_sizes(sessions: DataFrame, stays: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """Per ``rank`` and pool, the ``size`` of its larger side, and whether it ``is_shared`` by sessions and stays."""
+
+    def kinds(rows: DataFrame, side: str) -> DataFrame:
+        pools = ", ".join(f"{rule.rank}, {rule.pool(side)}" for rule in rules)
+        alike = rows.groupBy(*GROUP, f"{side}_start", f"{side}_end", f"{side}_status").count()
+        return alike.selectExpr(*GROUP, f"stack({len(rules)}, {pools}) AS (rank, pool)", f"count AS {side}_rows")
+
+    both = kinds(sessions, "import").unionByName(kinds(stays, "crm"), allowMissingColumns=True).dropna(subset="pool")
+    seats, queue = F.sum("import_rows"), F.sum("crm_rows")
+    return both.groupBy("rank", *_POOL).agg(
+        F.greatest(seats, queue).alias("size"), (seats.isNotNull() & queue.isNotNull()).alias("is_shared")
+    )
+
+
+def _pairs_under(rule: Rule, sessions: DataFrame, stays: DataFrame, is_oversized: bool) -> DataFrame:
+    seats, queue = _under_rule(sessions, rule, "import"), _under_rule(stays, rule, "crm")
+    if not rule.near:
+        return _seat_in_order(seats, queue, is_oversized)
+    return _seat_in_blocks(seats, queue, rule) if is_oversized else _seat_by_pool(seats, queue, rule)
+
+
+def _seat_in_order(seats: DataFrame, queue: DataFrame, is_oversized: bool) -> DataFrame:
+    """Where every seat is within reach, the n-th stay of a pool takes its n-th seat from the end."""
+
+    def numbered(rows: DataFrame, *names: str) -> DataFrame:
+        order = [descending(name) for name in names]
+        if is_oversized:
+            return number_rows(rows, _POOL, order, "place")
+        in_pool = Window.partitionBy(*_POOL).orderBy(*(key.ordering() for key in order))
+        return rows.withColumn("place", F.row_number().over(in_pool))
+
+    sides = partial(numbered, seats, "import_start", "session_id"), partial(numbered, queue, "enrollment_id")
+    seats, queue = run_together(seats.sparkSession, *sides)
+    return seats.join(queue, [*_POOL, "place"])
+
+
+def _seat_by_pool(seats: DataFrame, queue: DataFrame, rule: Rule) -> DataFrame:
+    """Seat each pool's queue in one piece. Neither side of a pool may be oversized."""
+    reach = rule.reach()
+
+    def seat(session_days, stay_days):
+        pools = zip(map(seating.seats_by_day, session_days), stay_days, strict=True)
+        return pd.Series([list(map(list, seating.take_seats(free, stays, *reach))) for free, stays in pools])
+
+    seats = seats.groupBy(*_POOL).agg(F.expr("sort_array(collect_list(struct(day, session_id))) AS seats"))
+    queue = queue.groupBy(*_POOL).agg(F.expr("sort_array(collect_list(struct(enrollment_id, day)), false) AS stays"))
+    taken = F.pandas_udf(seat, "array<array<int>>")("seats.day", "stays.day")
+    named = """inline(transform(taken, t ->
+                   struct(seats[t[2]].session_id AS session_id, stays[t[0]].enrollment_id AS enrollment_id)))"""
+    return seats.join(queue, _POOL).withColumn("taken", taken).selectExpr(named)
 
 
 def _seat_in_blocks(seats: DataFrame, queue: DataFrame, rule: Rule) -> DataFrame:
@@ -81,8 +150,11 @@ def _seat_in_blocks(seats: DataFrame, queue: DataFrame, rule: Rule) -> DataFrame
     Every pass replaces the assumptions by what those blocks did take, until they hold. Each pass makes at
     least one more block and one more day final, and a queue of one block needs a single pass.
     """
-    seats = number_rows(seats, _POOL, ["import_start", "session_id"], "seat")
-    queue = number_rows(queue, _POOL, [descending("enrollment_id")], "place")
+    seats, queue = run_together(
+        seats.sparkSession,
+        partial(number_rows, seats, _POOL, ["import_start", "session_id"], "seat"),
+        partial(number_rows, queue, _POOL, [descending("enrollment_id")], "place"),
+    )
     block = F.floor((F.col("place") - 1) / max_group_rows(seats.sparkSession)).alias("block")
     in_order = F.expr("sort_array(collect_list(struct(place, day, enrollment_id)))")
     blocks = checkpoint(queue.groupBy(*_POOL, block).agg(in_order.alias("stays")))
@@ -98,8 +170,7 @@ def _seat_in_blocks(seats: DataFrame, queue: DataFrame, rule: Rule) -> DataFrame
         revised = {"last_free": last_free, "was_right": last_free == F.col("last_free")}
         offers = write_and_reread(outcome.withColumns(revised).drop("count"))
         if offers.where("NOT was_right").isEmpty():
-            pairs = seats.join(seated, [*_POOL, "seat"])
-            return pairs.select("session_id", "enrollment_id", F.lit(rule.rank).alias("match_rank"))
+            return seats.join(seated, [*_POOL, "seat"])
 
 
 def _seat_blocks(blocks: DataFrame, offers: DataFrame, rule: Rule) -> DataFrame:

@@ -8,9 +8,8 @@ from gradtrail.defaults import RUN_DATE
 from gradtrail.operators.skew import MAX_GROUP_ROWS_SETTING
 from gradtrail.plans.crm.stored_copy import StoredContacts, StoredEnrollments
 from gradtrail.plans.importer.jobs import RegistryImport
-from gradtrail.plans.merge import assignment, jobs, matches
-from gradtrail.session import settings
-from gradtrail.session import checkpoint
+from gradtrail.plans.merge import assignment, crowded, jobs, matches
+from gradtrail.session import checkpoint, settings
 from gradtrail.sources.store import StoredTable
 from gradtrail.sources.tables import Tables
 from gradtrail.vocabulary import ATTENDING, GRADUATED, MATRICULATING, STARTED, TRANSFERRED, WITHDREW
@@ -62,6 +61,24 @@ def test_each_rule_gives_its_rank(spark):
     assert ranks == [(rank, rank) for rank in range(1, 18)]
 
 
+def greedy_pairs(sessions, imported, enrollments) -> list[tuple]:
+    expected, taken = [], set()
+    candidates = assignment.candidate_pairs(imported, enrollments).collect()
+    starts = {session[0]: session[3] or date.min for session in sessions}
+    for pair in sorted(candidates, key=lambda p: (-p.match_rank, starts[p.session_id], *p[:2]), reverse=True):
+        if taken.isdisjoint(pair[:2]):
+            taken.update(pair[:2])
+            expected.append(tuple(pair))
+    return sorted(expected)
+
+
+def assert_greedy(spark, sessions, stays, limit: int) -> None:
+    imported, enrollments = sides(spark, sessions, stays)
+    expected = greedy_pairs(sessions, imported, enrollments)
+    with settings(spark, {MAX_GROUP_ROWS_SETTING: str(limit)}):
+        assert values(assignment.assign(imported, enrollments), *assignment.PAIR_COLUMNS) == expected
+
+
 @pytest.mark.parametrize("limit", [1_000_000, 200, 12], ids=["pairs listed", "in one task", "across tasks"])
 def test_every_route_gives_the_greedy_matching(spark, limit):
     dice = random.Random(17)
@@ -73,17 +90,28 @@ def test_every_route_gives_the_greedy_matching(spark, limit):
 
     sessions = [(n, *row(STARTED, False)) for n in range(150)]
     stays = [(f"E{n}", *row([*STARTED, MATRICULATING, None], True)) for n in range(160)]
-    imported, enrollments = sides(spark, sessions, stays)
+    assert_greedy(spark, sessions, stays, limit)
 
-    expected, taken = [], set()
-    candidates = assignment.candidate_pairs(imported, enrollments).collect()
-    for pair in sorted(candidates, key=lambda p: (-p.match_rank, sessions[p.session_id][3], *p[:2]), reverse=True):
-        if taken.isdisjoint(pair[:2]):
-            taken.update(pair[:2])
-            expected.append(tuple(pair))
 
-    with settings(spark, {MAX_GROUP_ROWS_SETTING: str(limit)}):
-        assert values(assignment.assign(imported, enrollments), *assignment.PAIR_COLUMNS) == sorted(expected)
+@pytest.mark.parametrize("limit", [1_000_000, 40, 8], ids=["pairs listed", "in one task", "across tasks"])
+def test_sessions_without_a_start_are_matched_last(spark, limit):
+    sessions = [(n, "hot", "A", shifted(n if n % 2 else None), END, WITHDREW) for n in range(30)]
+    assert_greedy(spark, sessions, [(f"E{n}", "hot", "A", shifted(900), END, WITHDREW) for n in range(20)], limit)
+
+
+def test_an_oversized_group_is_finished_in_one_task_once_it_fits(spark):
+    copies = [("hot", "A", START, END, GRADUATED)] * 40 + [("lopsided", "A", START, END, GRADUATED)]
+    sessions = [*copies, ("hot", "A", START, None, ATTENDING), ("hot", "A", shifted(900), None, WITHDREW)]
+    stays = [*copies, *copies[-1:] * 30, *[("hot", "A", shifted(5), END, MATRICULATING)] * 2]
+    imported, enrollments = sides(
+        spark, [(n, *row) for n, row in enumerate(sessions)], [(f"E{n}", *row) for n, row in enumerate(stays)]
+    )
+    named = [
+        rows.toDF(*rows.columns[:3], f"{side}_start", f"{side}_end", f"{side}_status")
+        for side, rows in (("import", imported), ("crm", enrollments))
+    ]
+    with settings(spark, {MAX_GROUP_ROWS_SETTING: "10"}):
+        assert [values(pairs, "match_rank") for pairs in crowded.match_across_tasks(*named)] == [[1] * 41, [7, 17]]
 
 
 def import_records(spark, *sessions):
