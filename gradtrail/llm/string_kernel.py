@@ -3,14 +3,15 @@
 Two strings are alike if they have the same letters in the same order, adjacent or not. Each skipped letter
 multiplies a subsequence's weight by ``DECAY``, so an inserted character weakens a match but does not end it.
 The kernel is normalised, and its features are spelled out and hashed: a trained machine then folds its
-landmarks into one weight table, and scoring costs the same however many landmarks there are.
+landmarks into one weight table, and scoring costs the same however many landmarks there are. Gaps of any length
+count, so the features grow with the fourth power of a string's length: the strings should be words, not texts.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import combinations
+from itertools import chain, combinations
 
 import numpy as np
 
@@ -18,13 +19,12 @@ from gradtrail.llm.arrays import bounds_of, mix, owners_of, pair_hashes, portion
 from gradtrail.llm.linear import SparseRows, minimise
 
 SUBSEQUENCE_LENGTHS = (3, 4)
-MAX_SKIPPED = 2
 DECAY = 0.7
 FEATURE_BITS = 22
 
-_SKIP_BITS = 2
+_SKIP_BITS = 32 - FEATURE_BITS
 _WEIGHT_OF_SKIPS = DECAY ** np.arange(2**_SKIP_BITS, dtype=np.float32)
-_STRINGS_PER_STEP = 2048
+_CELLS_PER_STEP = 2**18
 
 
 @dataclass(frozen=True)
@@ -62,42 +62,63 @@ class Strings:
 
     def features(self) -> Iterator[tuple[np.ndarray, SparseRows]]:
         """The unit feature vectors, a few equally long strings at a time, each time with the strings' numbers."""
-        for length in np.unique(self.lengths).tolist():
-            # The start and the end of a string count as letters.
-            patterns = [_index_patterns(length + 2, size) for size in SUBSEQUENCE_LENGTHS]
-            numbers = np.flatnonzero(self.lengths == length)
-            for chosen in np.array_split(numbers, -(-len(numbers) // _STRINGS_PER_STEP)):
-                letters = np.pad(self.codes[np.arange(length)[:, None] + self.starts[chosen]], ((1, 1), (0, 0)))
-                yield chosen, _unit_vectors(letters, patterns)
+        for chosen, _, columns, skips in self._subsequences():
+            yield chosen, _unit_vectors(columns, skips)
 
     def dot(self, weights: np.ndarray) -> np.ndarray:
+        """The product of each unit feature vector with ``weights``, found without putting the vector together."""
         products = np.empty(len(self), np.float32)
-        for chosen, vectors in self.features():
-            products[chosen] = vectors.times(weights)
+        for chosen, letters, columns, skips in self._subsequences():
+            products[chosen] = np.einsum("p,ps->s", _WEIGHT_OF_SKIPS[skips], weights.take(columns)) / _norms(letters)
         return products
 
+    def _subsequences(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+        """For a few equally long strings at a time: their numbers, letters, hashed subsequences, and what those skip.
+
+        Letters and subsequences have one column per string.
+        """
+        for length in np.unique(self.lengths).tolist():
+            # The start and the end of a string count as letters.
+            patterns = [_index_patterns(length + 2, size) for size in SUBSEQUENCE_LENGTHS]
+            skips = np.concatenate([picks[:, -1] - picks[:, 0] + 1 - picks.shape[1] for picks in patterns])
+            numbers, step = np.flatnonzero(self.lengths == length), -(-_CELLS_PER_STEP // max(len(skips), 1))
+            for chosen in np.split(numbers, range(step, len(numbers), step)):
+                letters = np.pad(self.codes[np.arange(length)[:, None] + self.starts[chosen]], ((1, 1), (0, 0)))
+                yield chosen, letters, np.concatenate([_hashed(letters, picks) for picks in patterns]), skips
+
 
 def _index_patterns(length: int, size: int) -> np.ndarray:
-    """All ways to pick ``size`` of ``length`` positions that skip no more than allowed."""
-    reach = size + MAX_SKIPPED
-    picks = [
-        (at, *rest) for at in range(length) for rest in combinations(range(at + 1, min(at + reach, length)), size - 1)
-    ]
-    return np.array(picks, np.intp).reshape(-1, size)
-
-
-def _unit_vectors(letters: np.ndarray, patterns: list[np.ndarray]) -> SparseRows:
-    """``letters`` has one column per string."""
-    hashed = []
-    for picks in patterns:
-        size = picks.shape[1]
-        cells = np.repeat((picks[:, -1:] - picks[:, :1] + 1 - size).astype(np.uint32), letters.shape[1], axis=1)
-        for place in range(size):
-            table = (pair_hashes(letters, 8 * size + place) >> 64 - FEATURE_BITS).astype(np.uint32) << _SKIP_BITS
-            cells ^= table[picks[:, place]]
-        hashed.append(cells)
+    """All ways to pick ``size`` of ``length`` positions."""
+    return np.fromiter(chain.from_iterable(combinations(range(length), size)), np.intp).reshape(-1, size)
+
+
+def _hashed(letters: np.ndarray, picks: np.ndarray) -> np.ndarray:
+    size, columns = picks.shape[1], np.zeros((len(picks), letters.shape[1]), np.uint32)
+    for place in range(size):
+        table = (pair_hashes(letters, 8 * size + place) >> 64 - FEATURE_BITS).astype(np.uint32)
+        columns ^= table.take(picks[:, place], axis=0)
+    return columns
+
+
+def _norms(letters: np.ndarray) -> np.ndarray:
+    """The root of each string's kernel value with itself, by dynamic programming.
+
+    ``ending[s, i, j]`` weighs the pairs of equal subsequences of string s that end at its places i and j.
+    """
+    gaps = np.subtract.outer(np.arange(len(letters)), np.arange(len(letters))) - 1
+    jumps = np.tril(_WEIGHT_OF_SKIPS[gaps], -1)
+    ending = is_equal = (letters.T[:, :, None] == letters.T[:, None, :]).astype(np.float32, order="C")
+    squares = np.zeros(letters.shape[1], np.float32)
+    for size in range(2, max(SUBSEQUENCE_LENGTHS) + 1):
+        ending = is_equal * (jumps @ ending @ jumps.T.copy())
+        if size in SUBSEQUENCE_LENGTHS:
+            squares += ending.sum(axis=(1, 2))
+    return np.sqrt(squares)
+
+
+def _unit_vectors(columns: np.ndarray, skips: np.ndarray) -> SparseRows:
     # Sorting brings the occurrences of one subsequence together, whose weights add up.
-    cells = np.ascontiguousarray(np.concatenate(hashed).T)
+    cells = np.ascontiguousarray(columns.T << _SKIP_BITS | skips.astype(np.uint32))
     cells.sort(axis=1)
     columns, values = cells >> _SKIP_BITS, _WEIGHT_OF_SKIPS[cells & (2**_SKIP_BITS - 1)]
     rows, places = np.nonzero(columns[:, 1:] == columns[:, :-1])

@@ -6,7 +6,7 @@ that "i.d.i.o.t" and "ixdxixoxt" are one, or a part of a word between punctuatio
 "i d i o t". Inserted and replaced letters are left to the kernel, which tolerates gaps.
 
 Spans also cross word boundaries. Training joins the phrases that lean towards toxic texts although their words do
-not. Scoring joins neighbouring harmless words for as long as they spell a part of some common toxic span, and
+not. Scoring joins neighbouring words for as long as they spell a part of some common toxic span, and
 judges those that spell all of it. That finds both such phrases and an insult that was cut into pieces.
 
 The machine is trained on labelled sentences, each of which stands in by its worst span (a multiple-instance SVM:
@@ -150,8 +150,8 @@ class ToxicityModel:
     def _worst_margins(self, texts: pa.Array) -> np.ndarray:
         """Per text, the margins of its worst words in falling order, filled up with minus infinity."""
         words = _with_spelled_out(Words.split(texts))
-        margins, is_fragment, _ = self._judge(words)
-        is_piece = is_fragment & (margins < 0)
+        margins, is_fragment, is_insult = self._judge(words)
+        is_piece = is_fragment & ~is_insult
         goes_on = np.append(is_piece, False)
         goes_on[bounds_of(words.sizes)] = False
         firsts, length = np.flatnonzero(is_piece), 1

@@ -34,17 +34,21 @@ def test_the_kernel_equals_its_definition():
         padded, weights = f"\0{word}\0", Counter()
         for size in string_kernel.SUBSEQUENCE_LENGTHS:
             for picks in combinations(range(len(padded)), size):
-                if (skipped := picks[-1] - picks[0] + 1 - size) <= string_kernel.MAX_SKIPPED:
-                    weights["".join(padded[pick] for pick in picks)] += string_kernel.DECAY**skipped
+                skipped = picks[-1] - picks[0] + 1 - size
+                weights["".join(padded[pick] for pick in picks)] += string_kernel.DECAY**skipped
         return weights
 
-    words = ["dimwit", "dimxwit", "bananana", "aaaaaa", "a", "wit水"]
+    words = ["dimwit", "dimxwit", "dimxyzzywit", "bananana", "aaaaaa", "a", "wit水"]
     raw = np.array([[sum(a[key] * b[key] for key in a) for b in map(features, words)] for a in map(features, words)])
     lengths = np.array(list(map(len, words)))
     strings = string_kernel.Strings(np.array(list(map(ord, "".join(words)))), bounds_of(lengths)[:-1], lengths)
     expected = raw / np.sqrt(np.outer(raw.diagonal(), raw.diagonal()))
     assert string_kernel.kernel(strings, strings) == pytest.approx(expected, abs=1e-5)
 
+    ((_, first),) = strings[np.array([0])].features()
+    folded = first.transposed_times(np.ones(1), 2**string_kernel.FEATURE_BITS)
+    assert strings.dot(folded) == pytest.approx(expected[0], abs=1e-5)
+
 
 def test_disguised_insults_are_caught_and_new_clean_sentences_are_not(model):
     disguised = ["DIMWIT!", "d.i.m.w.i.t", "d i m w i t", "blockxhead", "nincommpoop", "numb5skull", "ba,dimwit"]
