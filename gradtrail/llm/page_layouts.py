@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import html
 import random
+import re
 import string
 from collections.abc import Sequence
 
@@ -63,13 +64,16 @@ COMMON_WORDS = (
     "article experience content home next help news said policy"
 ).split()
 
+# A longer run without spaces, as in Chinese prose, is dealt out in pieces, which bounds the size of a composed page.
+_FILLER_WORD = re.compile(r"\S{1,40}")
+
 
 def composed_pages(paragraphs: Sequence[str], count: int, seed: int = 0) -> list[str]:
     """So many labelled pages, whose prose comes from ``paragraphs``, from common words and from random letters."""
     dice = random.Random(seed)
     invented = ["".join(dice.choices(string.ascii_lowercase, k=dice.randint(3, 9))) for _ in range(30_000)]
     english = [dice.choice(COMMON_WORDS) if dice.random() < 0.5 else word for word in invented]
-    own = [html.escape(word[:40]) for paragraph in paragraphs for word in paragraph.split()]
+    own = [html.escape(word) for paragraph in paragraphs for word in _FILLER_WORD.findall(paragraph)]
     return [_Layout(dice, dice.choice([english, own or english])).page() for _ in range(count)]
 
 

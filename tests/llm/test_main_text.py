@@ -183,3 +183,7 @@ def test_odd_pages(spark, labeller):
     found = [(row.text, row.n_chars) for row in extract_main_text(pages, labeller).collect()]
     assert found == [(text, len(text)) for text in expected.values()] * 2
     assert extract_main_text(frame(spark, [], LAYOUT), labeller).collect() == []
+
+
+def test_prose_without_spaces_fills_the_composed_pages_to_its_end():
+    assert "水" in "".join(composed_pages(["山" * 100 + "水"], 10))
