@@ -80,15 +80,16 @@ def _slice_no(rows: DataFrame, count: int, keys: Sequence[SortKey]) -> Column |
     chosen = [sample[place * len(sample) // slices] for place in range(1, slices) if sample]
     bounds = F.from_json(F.lit(f"[{','.join(chosen)}]"), ArrayType(rows.select(key).schema[0].dataType))
 
-    def has_reached(bound: Column) -> Column:
-        sides = []
-        for place, part in enumerate(keys):
-            own, other = part.value, bound[f"key{place}"]
-            sides += [(own.isNull(), other.isNull()), (other, own) if part.is_descending else (own, other)]
-        left, right = (F.struct(*(pair[side].alias(f"f{n}") for n, pair in enumerate(sides))) for side in (0, 1))
-        return bound.isNotNull() & (left >= right)
+    def has_reached(bound_no: Column) -> Column:
+        # This runs several times for every row, so the keys are compared in place and no struct is built.
+        reached = F.lit(True)
+        for place, part in reversed(list(enumerate(keys))):
+            own, other = part.value, F.get(bounds, bound_no)[f"key{place}"]
+            is_after = F.coalesce(own < other if part.is_descending else own > other, own.isNull())
+            reached = F.when(own.eqNullSafe(other), reached).otherwise(is_after)
+        return (bound_no < len(chosen)) & reached
 
     def bisect(passed: Column, step: Column) -> Column:
-        return F.when(F.exists(F.array(F.get(bounds, passed + step - 1)), has_reached), passed + step).otherwise(passed)
+        return F.when(has_reached(passed + step - 1), passed + step).otherwise(passed)
 
     return F.aggregate(F.lit([2**power for power in reversed(range((slices - 1).bit_length()))]), F.lit(0), bisect)

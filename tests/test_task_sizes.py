@@ -110,3 +110,15 @@ def test_overlapping_bulk_blocks_give_the_settings_back_after_the_last(spark):
         first.__exit__(None, None, None)
         assert split_bytes(spark) == BULK_SPLIT_BYTES
     assert split_bytes(spark) == own
+
+
+def test_a_refresh_takes_more_tasks_for_more_rows(spark, class_dir):
+    result, tasks = run_in_small_tasks(spark, "warehouse_refresh", class_dir)
+    assert tasks >= 30
+    assert_same_rows(result, QUERIES["warehouse_refresh"](spark, class_dir))
+
+
+def test_a_row_finds_its_slice_without_building_arrays(spark, small_tasks):
+    numbered = number_rows(spark.range(100), [], ["id"], "n")
+    assert "aggregate(" in plan(numbered) and "exists(array(" not in plan(numbered)
+    assert values(numbered, "id", "n") == [(n, n + 1) for n in range(100)]
