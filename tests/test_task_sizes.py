@@ -20,6 +20,7 @@ FEW_ROWS_PER_TASK = {TASK_ROWS_SETTING: "20", MAX_GROUP_ROWS_SETTING: "200"}
 
 SIZED_BY_ROWS = [
     "warehouse_catalog",
+    "lost_bouts",
 ]
 
 
@@ -122,3 +123,8 @@ def test_a_row_finds_its_slice_without_building_arrays(spark, small_tasks):
     numbered = number_rows(spark.range(100), [], ["id"], "n")
     assert "aggregate(" in plan(numbered) and "exists(array(" not in plan(numbered)
     assert values(numbered, "id", "n") == [(n, n + 1) for n in range(100)]
+
+
+def test_oversized_students_and_abbreviated_ones_lose_the_same_bouts(spark, awkward_dir, small_tasks):
+    with settings(spark, {TASK_ROWS_SETTING: "10"}):
+        assert_same_rows(QUERIES["lost_bouts"](spark, awkward_dir), stated(awkward_dir, "lost_bouts"))
