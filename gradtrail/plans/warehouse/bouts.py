@@ -211,9 +211,10 @@ def merge_all_overlaps(bouts: DataFrame) -> DataFrame:
         "graduated <=> 'Y' AS graduated", "1L AS bouts",
     )
     aggregates = {"bout_id": F.max, "graduated": F.bool_or, "bouts": F.sum}
-    is_sound = F.expr("(start_date <= end_date) IS TRUE")
-    merged = merge_intervals(bouts.where(is_sound), [IDENTIFIER, "batch", "college_name"], 0, aggregates)
-    return bouts.where(~is_sound).unionByName(merged)
+    # A key of its own keeps such a bout apart, so the bouts are computed once for both kinds.
+    keyed = bouts.withColumn("lone_bout", F.expr("if(start_date <= end_date, NULL, bout_id)"))
+    merged = merge_intervals(keyed, [IDENTIFIER, "batch", "college_name", "lone_bout"], 0, aggregates)
+    return merged.select(*bouts.columns)
 
 
 def with_next_bout(bouts: Timelines) -> DataFrame:

@@ -21,6 +21,7 @@ FEW_ROWS_PER_TASK = {TASK_ROWS_SETTING: "20", MAX_GROUP_ROWS_SETTING: "200"}
 SIZED_BY_ROWS = [
     "warehouse_catalog",
     "lost_bouts",
+    "overlap_merge_full",
 ]
 
 
@@ -128,3 +129,7 @@ def test_a_row_finds_its_slice_without_building_arrays(spark, small_tasks):
 def test_oversized_students_and_abbreviated_ones_lose_the_same_bouts(spark, awkward_dir, small_tasks):
     with settings(spark, {TASK_ROWS_SETTING: "10"}):
         assert_same_rows(QUERIES["lost_bouts"](spark, awkward_dir), stated(awkward_dir, "lost_bouts"))
+
+
+def test_sound_and_unsound_bouts_are_merged_in_one_pass(spark, class_dir):
+    assert plan(QUERIES["overlap_merge_full"](spark, class_dir)).count("FileScan") == 1
