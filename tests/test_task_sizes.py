@@ -22,6 +22,7 @@ SIZED_BY_ROWS = [
     "warehouse_catalog",
     "lost_bouts",
     "overlap_merge_full",
+    "incremental_term_refresh",
 ]
 
 
