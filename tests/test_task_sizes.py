@@ -23,6 +23,7 @@ SIZED_BY_ROWS = [
     "lost_bouts",
     "overlap_merge_full",
     "incremental_term_refresh",
+    "subgroup_outcomes",
 ]
 
 
