@@ -24,6 +24,7 @@ SIZED_BY_ROWS = [
     "overlap_merge_full",
     "incremental_term_refresh",
     "subgroup_outcomes",
+    "term_enrollments",
 ]
 
 
