@@ -25,6 +25,7 @@ SIZED_BY_ROWS = [
     "incremental_term_refresh",
     "subgroup_outcomes",
     "term_enrollments",
+    "college_going_rates",
 ]
 
 
