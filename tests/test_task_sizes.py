@@ -26,6 +26,7 @@ SIZED_BY_ROWS = [
     "subgroup_outcomes",
     "term_enrollments",
     "college_going_rates",
+    "term_pieces",
 ]
 
 
