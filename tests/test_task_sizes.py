@@ -27,6 +27,7 @@ SIZED_BY_ROWS = [
     "term_enrollments",
     "college_going_rates",
     "term_pieces",
+    "clean_bouts",
 ]
 
 
