@@ -29,6 +29,7 @@ SIZED_BY_ROWS = [
     "term_pieces",
     "clean_bouts",
     "college_enrollments",
+    "college_degrees",
 ]
 
 
