@@ -30,6 +30,7 @@ SIZED_BY_ROWS = [
     "clean_bouts",
     "college_enrollments",
     "college_degrees",
+    "degree_records",
 ]
 
 
@@ -141,3 +142,7 @@ def test_oversized_students_and_abbreviated_ones_lose_the_same_bouts(spark, awkw
 
 def test_sound_and_unsound_bouts_are_merged_in_one_pass(spark, class_dir):
     assert plan(QUERIES["overlap_merge_full"](spark, class_dir)).count("FileScan") == 1
+
+
+def test_raw_rows_are_never_sorted_for_their_degrees(spark, class_dir):
+    assert "Sort" not in plan(QUERIES["degree_records"](spark, class_dir)).rpartition("HashAggregate")[2]
