@@ -31,6 +31,7 @@ SIZED_BY_ROWS = [
     "college_enrollments",
     "college_degrees",
     "degree_records",
+    "warehouse_crm_audit",
 ]
 
 
