@@ -32,6 +32,7 @@ SIZED_BY_ROWS = [
     "college_degrees",
     "degree_records",
     "warehouse_crm_audit",
+    "overlap_merge",
 ]
 
 
