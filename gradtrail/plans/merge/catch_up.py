@@ -20,7 +20,7 @@ from gradtrail.plans.crm.enrollments import FIELDS, typed_enrollments
 from gradtrail.plans.importer.jobs import RegistryImport
 from gradtrail.plans.merge import matches
 from gradtrail.plans.merge.cases import GROUP
-from gradtrail.session import checkpoint, run_together
+from gradtrail.session import bulk_settings, checkpoint, run_together
 from gradtrail.sources.snapshots import direct_rows, direct_snapshots, snapshot_dates
 from gradtrail.sources.store import StoredTable
 from gradtrail.sources.tables import Crm
@@ -75,7 +75,8 @@ class CatchUp:
             self._commit(done)
         if due:
             records = RegistryImport(direct_rows(detail, due), college_list, degree_list, gap_days).records(crm)
-            self._write(_IMPORTS, records.withColumn(_DAY, F.col("verified_date")), due)
+            with bulk_settings(self.spark):
+                self._write(_IMPORTS, records.withColumn(_DAY, F.col("verified_date")), due)
         for day in due:
             outputs = cycle(self._partition(_IMPORTS, day), self._after(done), crm, day)
             dated = {name: rows.withColumn(_DAY, F.lit(day)) for name, rows in outputs.items()}

@@ -48,10 +48,11 @@ def match_sides(imported: DataFrame, in_scope: DataFrame, accounts: DataFrame) -
     sessions = imported.select("session_id", *GROUP, F.struct(*FIELDS).alias("imported"))
     stays = in_scope.select("enrollment_id", *GROUP, F.struct(*FIELDS).alias("crm"))
 
-    # An enrollment without a partner is shuffled by its own id, as null keys would all meet in one task.
-    by_session = F.concat(F.lit("session "), "session_id")
+    # An enrollment without a partner is shuffled by a hash of its id, as null keys would all meet in one task.
+    # Its null ``session_id`` keeps it from a session with the same number.
+    by_session = F.col("session_id")
     stays = stays.join(pairs, "enrollment_id", "left")
-    stays = stays.withColumn("match_key", F.coalesce(by_session, F.concat(F.lit("enrollment "), "enrollment_id")))
+    stays = stays.withColumn("match_key", F.coalesce(by_session, F.xxhash64("enrollment_id")))
     both = sessions.withColumn("match_key", by_session).join(stays, ["match_key", "session_id", *GROUP], "full")
     case_no = (
         F.when(F.isnull("crm"), cases.lone_case("imported", cases.IMPORT_ONLY))

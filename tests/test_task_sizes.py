@@ -4,16 +4,19 @@ import uuid
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from gradtrail.catalog import named_queries
 from gradtrail.operators import abbreviations
 from gradtrail.operators.numbering import number_rows
 from gradtrail.operators.skew import MAX_GROUP_ROWS_SETTING, TASK_ROWS_SETTING
+from gradtrail.plans.crm.enrollments import typed_enrollments
+from gradtrail.plans.merge.matches import match_sides
 from gradtrail.plans.warehouse import bouts, terms
 from gradtrail.session import BULK_SPLIT_BYTES, bulk_settings, settings, write_and_reread
 from gradtrail.sources.csv_records import split_bytes
 from gradtrail.sources.tables import Tables
-from tests.support import assert_same_rows, award, stated, term, values, write_tables
+from tests.support import assert_same_rows, award, crm, stated, term, values, write_tables
 
 QUERIES = named_queries()
 FEW_ROWS_PER_TASK = {TASK_ROWS_SETTING: "20", MAX_GROUP_ROWS_SETTING: "200"}
@@ -148,3 +151,12 @@ def test_sound_and_unsound_bouts_are_merged_in_one_pass(spark, class_dir):
 
 def test_raw_rows_are_never_sorted_for_their_degrees(spark, class_dir):
     assert "Sort" not in plan(QUERIES["degree_records"](spark, class_dir)).rpartition("HashAggregate")[2]
+
+
+def test_the_sides_of_a_match_meet_by_a_number_that_pairs_no_strangers(spark):
+    export = crm(spark, enrollments=[{"enrollment_id": "E1", "account_id": "N/A"}])
+    stays = typed_enrollments(export.enrollments)
+    sessions = stays.withColumn("session_id", F.xxhash64("enrollment_id")).drop("enrollment_id")
+    matched = match_sides(sessions, stays, export.accounts)
+    assert "concat(session " not in plan(matched)
+    assert values(matched, F.isnull("imported"), F.isnull("crm")) == [(False, True), (True, False)]
