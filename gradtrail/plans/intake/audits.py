@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from gradtrail.functions.college_codes import is_well_formed
 from gradtrail.functions.dates import compact_date
 from gradtrail.functions.text import blanks_to_null
+from gradtrail.operators.timelines import Timelines
 from gradtrail.sources.schemas import DETAIL_COLUMNS
 from gradtrail.sources.snapshots import direct_rows, direct_snapshots
 
@@ -35,14 +36,17 @@ def _faults() -> dict[str, Column]:
 def count_faults(detail: DataFrame) -> DataFrame:
     """Count, per feed and snapshot, the rows that would break or distort the cleaning and the import.
 
-    Repeated lines are found by a 128-bit digest, so the text of the rows is never shuffled.
+    Repeated lines are found by a 128-bit digest, so the text of the rows is never shuffled. Equal lines name the
+    same student, so a task holds only the digests of its own students.
     """
     faults = _faults()
     line = ", ".join(f"coalesce({name}, '')" for name in DETAIL_COLUMNS)
     digest = {f"digest_{half}": F.expr(f"xxhash64({half}, {line})") for half in (1, 2)}
     days = {f"{name}_day": compact_date(name) for name in DATE_COLUMNS}
     rows = blanks_to_null(detail.withColumns(digest | days), *DETAIL_COLUMNS).withColumns(faults)
-    lines = rows.groupBy(*digest, "feed", "snapshot_date", *faults).agg(F.count("*").alias("copies"))
+    rows = rows.select(F.hash("your_unique_identifier").alias("student"), *digest, "feed", "snapshot_date", *faults)
+    students = Timelines.of(rows, "student").gathered()
+    lines = students.transform(lambda own: own.groupBy(*rows.columns).agg(F.count("*").alias("copies"))).rows
     return lines.groupBy("feed", "snapshot_date").agg(
         F.sum("copies").alias("row_count"),
         *(F.expr(f"sum(if({name}, copies, 0)) AS {name}") for name in faults),

@@ -36,6 +36,7 @@ SIZED_BY_ROWS = [
     "degree_records",
     "warehouse_crm_audit",
     "overlap_merge",
+    "detail_validation",
 ]
 
 
@@ -160,3 +161,7 @@ def test_the_sides_of_a_match_meet_by_a_number_that_pairs_no_strangers(spark):
     matched = match_sides(sessions, stays, export.accounts)
     assert "concat(session " not in plan(matched)
     assert values(matched, F.isnull("imported"), F.isnull("crm")) == [(False, True), (True, False)]
+
+
+def test_the_faults_of_an_oversized_student_are_counted_with_the_others(spark, awkward_dir, small_tasks):
+    assert_same_rows(QUERIES["detail_validation"](spark, awkward_dir), stated(awkward_dir, "detail_validation"))
