@@ -37,6 +37,7 @@ SIZED_BY_ROWS = [
     "warehouse_crm_audit",
     "overlap_merge",
     "detail_validation",
+    "bout_rollup",
 ]
 
 
