@@ -38,6 +38,7 @@ SIZED_BY_ROWS = [
     "overlap_merge",
     "detail_validation",
     "bout_rollup",
+    "degree_types",
 ]
 
 
