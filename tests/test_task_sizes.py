@@ -1,11 +1,14 @@
 """More rows make more tasks rather than larger ones, few bytes are moved, and neither changes a result."""
 
+import shutil
 import uuid
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from gradtrail import session
 from gradtrail.catalog import named_queries
 from gradtrail.operators import abbreviations
 from gradtrail.operators.numbering import number_rows
@@ -41,6 +44,10 @@ SIZED_BY_ROWS = [
     "degree_types",
 ]
 
+READ_IN_SMALL_SPLITS = [
+    "lost_bouts",
+]
+
 
 @pytest.fixture(scope="module")
 def class_dir(tmp_path_factory) -> str:
@@ -63,16 +70,26 @@ def class_dir(tmp_path_factory) -> str:
     )
 
 
+@pytest.fixture
+def split_dir(class_dir, tmp_path, monkeypatch) -> str:
+    """The same class, with a registry table that is over a dozen small splits long."""
+    folder = shutil.copytree(class_dir, tmp_path / "class")
+    detail = folder / "registry_detail.parquet"
+    pq.write_table(pq.read_table(detail), detail, row_group_size=50)
+    monkeypatch.setattr(session, "BULK_SPLIT_BYTES", detail.stat().st_size // 13)
+    return str(folder)
+
+
 def plan(rows) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
-def run_in_small_tasks(spark, name: str, folder: str):
+def run_in_small_tasks(spark, name: str, folder: str, sizes=FEW_ROWS_PER_TASK):
     """The result of a query, and the most tasks that any of its stages had."""
     context, group = spark.sparkContext, uuid.uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
-        with settings(spark, FEW_ROWS_PER_TASK):
+        with settings(spark, sizes):
             result = QUERIES[name](spark, folder).toArrow()
     finally:
         context.setLocalProperty("spark.jobGroup.id", None)
@@ -167,3 +184,22 @@ def test_the_sides_of_a_match_meet_by_a_number_that_pairs_no_strangers(spark):
 
 def test_the_faults_of_an_oversized_student_are_counted_with_the_others(spark, awkward_dir, small_tasks):
     assert_same_rows(QUERIES["detail_validation"](spark, awkward_dir), stated(awkward_dir, "detail_validation"))
+
+
+@pytest.mark.parametrize("name", READ_IN_SMALL_SPLITS)
+def test_no_task_reads_more_than_a_small_split(spark, split_dir, name):
+    result, tasks = run_in_small_tasks(spark, name, split_dir, sizes={})
+    assert tasks >= 13 and result.num_rows > 0
+    assert_same_rows(result, stated(split_dir, name))
+
+
+def test_small_splits_leave_the_session_and_its_filters_alone(spark, split_dir):
+    own = split_bytes(spark)
+    legacy = Tables(spark, split_dir)["registry_detail"].where("feed = 'legacy'").select("row_id")
+    assert legacy.sparkSession is spark and split_bytes(spark) == own
+    assert "EqualTo(feed,legacy)" in plan(legacy) and "Union" not in plan(legacy)
+    assert legacy.rdd.getNumPartitions() >= 13 and legacy.count() == 150
+
+
+def test_bouts_are_formed_once_for_all_the_ways_to_lose_them(spark, class_dir):
+    assert plan(QUERIES["lost_bouts"](spark, class_dir)).count("FileScan") == 1
