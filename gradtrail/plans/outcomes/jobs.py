@@ -17,6 +17,7 @@ from gradtrail.plans.report.alumni import on_check_dates
 from gradtrail.plans.report.jobs import contact_histories
 from gradtrail.plans.report.standing import with_history, with_standing
 from gradtrail.plans.warehouse.jobs import Warehouse
+from gradtrail.session import in_small_splits
 from gradtrail.sources.snapshots import direct_rows, direct_snapshots
 from gradtrail.sources.store import StoredTable
 from gradtrail.sources.tables import Crm, Tables
@@ -69,4 +70,6 @@ def report_subgroups(warehouse: Warehouse) -> DataFrame:
     profiles, earned = warehouse.table("graduate_profiles").read(), warehouse.table("earned_degrees")
     if not earned.exists():
         warehouse.publish_degrees(warehouse.table("raw").read(), profiles, awards_only=True)
-    return subgroup_outcomes(profiles, warehouse.table("college_enrollments").read(), earned.read())
+    path = warehouse.table("college_enrollments").path
+    enrollments = in_small_splits(warehouse.spark, lambda session: StoredTable(session, path).read())
+    return subgroup_outcomes(profiles, enrollments, earned.read())

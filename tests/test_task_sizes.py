@@ -15,7 +15,9 @@ from gradtrail.operators.numbering import number_rows
 from gradtrail.operators.skew import MAX_GROUP_ROWS_SETTING, TASK_ROWS_SETTING
 from gradtrail.plans.crm.enrollments import typed_enrollments
 from gradtrail.plans.merge.matches import match_sides
+from gradtrail.plans.outcomes.jobs import report_subgroups
 from gradtrail.plans.warehouse import bouts, terms
+from gradtrail.plans.warehouse.jobs import BY_STUDENT, Warehouse
 from gradtrail.session import BULK_SPLIT_BYTES, bulk_settings, settings, write_and_reread
 from gradtrail.sources.csv_records import split_bytes
 from gradtrail.sources.tables import Tables
@@ -203,3 +205,14 @@ def test_small_splits_leave_the_session_and_its_filters_alone(spark, split_dir):
 
 def test_bouts_are_formed_once_for_all_the_ways_to_lose_them(spark, class_dir):
     assert plan(QUERIES["lost_bouts"](spark, class_dir)).count("FileScan") == 1
+
+
+def test_more_graduates_get_more_buckets(spark, class_dir, tmp_path):
+    tables, warehouse = Tables(spark, class_dir), Warehouse(spark, str(tmp_path), database=None)
+    with settings(spark, {TASK_ROWS_SETTING: "100"}):
+        warehouse.publish(tables["registry_detail"], tables.schools())
+    assert all("INTO 16 BUCKETS" in warehouse.table(name).clustering() for name in BY_STUDENT)
+    assert_same_rows(warehouse.table("college_enrollments").read(), stated(class_dir, "college_enrollments"))
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(session, "BULK_SPLIT_BYTES", 4096)
+        assert_same_rows(report_subgroups(warehouse), stated(class_dir, "subgroup_outcomes"))
