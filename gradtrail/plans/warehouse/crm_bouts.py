@@ -72,7 +72,7 @@ def clean_bouts(
 ) -> DataFrame:
     """The numbered bouts of one snapshot, each with its status and degree type."""
     unmerged = bouts_with_degrees(snapshot, gap_days, untitled_awards)
-    merged = bouts.with_next_bout(bouts.merge_overlaps(unmerged, also={"degree_type": "filled_type"}))
+    merged = bouts.with_next_bout(bouts.merge_overlaps(unmerged, also={"degree_type": "filled_type"})).rows
     gap = F.col("days_gap")
     departure = (
         F.when((gap < gap_days) & (F.col("college_name") != F.col("next_college")), bouts.TRANSFERRED_WITHIN)

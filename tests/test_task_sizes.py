@@ -1,5 +1,6 @@
 """More rows make more tasks rather than larger ones, few bytes are moved, and neither changes a result."""
 
+import re
 import shutil
 import uuid
 from datetime import date
@@ -48,6 +49,7 @@ SIZED_BY_ROWS = [
 
 READ_IN_SMALL_SPLITS = [
     "lost_bouts",
+    "term_enrollments",
 ]
 
 
@@ -216,3 +218,9 @@ def test_more_graduates_get_more_buckets(spark, class_dir, tmp_path):
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(session, "BULK_SPLIT_BYTES", 4096)
         assert_same_rows(report_subgroups(warehouse), stated(class_dir, "subgroup_outcomes"))
+
+
+def test_every_shuffle_of_the_terms_follows_the_rows(spark, class_dir):
+    with settings(spark, FEW_ROWS_PER_TASK):
+        planned = plan(QUERIES["term_enrollments"](spark, class_dir))
+    assert re.findall(r"Exchange hashpartitioning\(.*?, (\d+)\),", planned) == ["45", "45"]
