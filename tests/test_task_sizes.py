@@ -51,6 +51,7 @@ READ_IN_SMALL_SPLITS = [
     "lost_bouts",
     "term_enrollments",
     "college_going_rates",
+    "term_pieces",
 ]
 
 
