@@ -226,3 +226,10 @@ def test_every_shuffle_of_the_terms_follows_the_rows(spark, class_dir):
     with settings(spark, FEW_ROWS_PER_TASK):
         planned = plan(QUERIES["term_enrollments"](spark, class_dir))
     assert re.findall(r"Exchange hashpartitioning\(.*?, (\d+)\),", planned) == ["45", "45"]
+
+
+def test_terms_meet_their_profiles_in_more_tasks_for_more_graduates(spark, class_dir):
+    with settings(spark, {TASK_ROWS_SETTING: "100", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        published = QUERIES["college_enrollments"](spark, class_dir)
+    assert len(published.inputFiles()) == 16
+    assert_same_rows(published, stated(class_dir, "college_enrollments"))
