@@ -11,6 +11,7 @@ from gradtrail.functions import check_dates
 from gradtrail.functions.dates import FIRST_MONTH_OF_ACADEMIC_YEAR, academic_year, compact_date
 from gradtrail.functions.text import blank_to_null, student_id
 from gradtrail.operators.skew import broadcast_if_small
+from gradtrail.operators.timelines import Timelines
 from gradtrail.plans.crm.enrollments import typed_enrollments
 from gradtrail.plans.importer.lookups import CODE, with_listed_college
 from gradtrail.plans.report.alumni import EARLIEST_CLASS, on_check_dates, report_contacts
@@ -90,6 +91,11 @@ def _colleges_by_check(crm: Crm, run_date: date) -> DataFrame:
     last = F.least(check_dates.check_on_or_before("end_date"), F.lit(latest))
     studies = typed_enrollments(crm.enrollments).where(is_study).join(accounts, "account_id", "left")
     covered = studies.withColumn("check_index", F.explode(F.when(first <= last, F.sequence(first, last))))
+    covered = covered.dropna(subset="contact_id").select("contact_id", "check_index", "nces_id")
+    return Timelines.of(covered, "contact_id").gathered().transform(_fold_checks).rows
+
+
+def _fold_checks(covered: DataFrame) -> DataFrame:
     checks = covered.groupBy("contact_id", "check_index").agg(
         F.expr("struct(count(*) AS entries, collect_set(nces_id) AS colleges) AS crm")
     )

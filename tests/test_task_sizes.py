@@ -17,7 +17,7 @@ from gradtrail.operators.skew import MAX_GROUP_ROWS_SETTING, TASK_ROWS_SETTING
 from gradtrail.plans.crm.enrollments import typed_enrollments
 from gradtrail.plans.merge.matches import match_sides
 from gradtrail.plans.outcomes.jobs import report_subgroups
-from gradtrail.plans.warehouse import bouts, terms
+from gradtrail.plans.warehouse import audits, bouts, terms
 from gradtrail.plans.warehouse.jobs import BY_STUDENT, Warehouse
 from gradtrail.session import BULK_SPLIT_BYTES, bulk_settings, settings, write_and_reread
 from gradtrail.sources.csv_records import split_bytes
@@ -52,6 +52,7 @@ READ_IN_SMALL_SPLITS = [
     "term_enrollments",
     "college_going_rates",
     "term_pieces",
+    "warehouse_crm_audit",
 ]
 
 
@@ -233,3 +234,12 @@ def test_terms_meet_their_profiles_in_more_tasks_for_more_graduates(spark, class
         published = QUERIES["college_enrollments"](spark, class_dir)
     assert len(published.inputFiles()) == 16
     assert_same_rows(published, stated(class_dir, "college_enrollments"))
+
+
+def test_the_checks_that_stays_cover_are_folded_in_tasks_that_follow_their_number(spark):
+    stay = {"status": "Graduated", "start_date": "2019-09-01", "end_date": "2023-05-20"}
+    export = crm(spark, enrollments=[stay | {"contact_id": f"C{n}"} for n in range(50)] + [stay | {"contact_id": None}])
+    with settings(spark, FEW_ROWS_PER_TASK):
+        folded = audits._colleges_by_check(export, date(2024, 10, 1))
+        (tasks,) = re.findall(r"Exchange hashpartitioning\(contact_id.*?, (\d+)\),", plan(folded))
+    assert int(tasks) >= 20 and folded.count() == 50
