@@ -53,6 +53,7 @@ READ_IN_SMALL_SPLITS = [
     "college_going_rates",
     "term_pieces",
     "warehouse_crm_audit",
+    "overlap_merge",
 ]
 
 
