@@ -54,6 +54,7 @@ READ_IN_SMALL_SPLITS = [
     "term_pieces",
     "warehouse_crm_audit",
     "overlap_merge",
+    "bout_rollup",
 ]
 
 
