@@ -55,6 +55,7 @@ READ_IN_SMALL_SPLITS = [
     "warehouse_crm_audit",
     "overlap_merge",
     "bout_rollup",
+    "degree_records",
 ]
 
 
