@@ -56,6 +56,7 @@ READ_IN_SMALL_SPLITS = [
     "overlap_merge",
     "bout_rollup",
     "degree_records",
+    "degree_types",
 ]
 
 
